@@ -1,0 +1,28 @@
+"""Choices that depend on how much data lies under a DataFrame."""
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_SETTING = "spark.touchline.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest table that ``rows`` is computed from. Runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether even the whole input would be a light load for one task."""
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
+    return input_bytes(rows) < int(limit)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a small input among all cores ahead of costly work on each row.
+
+    A large input is left as it is: its scan already has enough splits to go round.
+    """
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
