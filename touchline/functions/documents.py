@@ -15,49 +15,54 @@ INVALID_JSON = "invalid json"
 NO_MATCHES = "no matches"
 
 
-def _parse_once(text: Column, fields: Callable[[Column, Column], Column]) -> Column:
-    """Generate one row from ``fields(parsed, well_formed)``; the document is ``$[0]`` of parsed.
+def _parse_once(text: Column, read: Callable[[Column, Column], Column]) -> Column:
+    """A one-element array holding ``read(parsed, well_formed)``; the document is at ``$[0]``.
 
     Spark's parser stops after the first JSON value and ignores whatever follows. To notice such
     trailing text, the document is parsed as ``[<text>,<hash of text>]``: the hash comes out as
     the second element only if the text was exactly one value.
-
-    The result is a generator because Spark copies a projected expression into every filter on
-    it, which would parse each document several times. Filters stop at a generator.
     """
     marker = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]"))
 
-    def row(parsed: Column) -> Column:
-        return fields(parsed, F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(marker))
+    def read_parsed(parsed: Column) -> Column:
+        return read(parsed, F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(marker))
 
-    return F.inline_outer(F.transform(F.array(F.try_parse_json(wrapped)), row))
+    return F.transform(F.array(F.try_parse_json(wrapped)), read_parsed)
 
 
-def document_fields(text: Column, schema: str) -> Column:
-    """Generate one column per field of the struct ``schema``; all null for an unreadable text."""
-    return _parse_once(
-        text,
-        lambda parsed, well_formed: F.when(well_formed, F.try_variant_get(parsed, "$[0]", schema)),
-    )
+def read_document(text: Column, schema: str, key: str | None = None) -> Column:
+    """A document, or the value of one top-level key, as ``schema``; null if it is unreadable."""
+    path = "$[0]" if key is None else f"$[0].{key}"
+
+    def read(parsed: Column, well_formed: Column) -> Column:
+        return F.when(well_formed, F.try_variant_get(parsed, path, schema))
+
+    return _parse_once(text, read)[0]
 
 
 def verdict_fields(text: Column) -> Column:
-    """Generate ``verdict`` and ``matches``, the length of the matches array if there is one."""
+    """Generate ``verdict`` and ``matches``, the length of the matches array if there is one.
+
+    This is a generator because Spark copies a projected expression into every filter on it,
+    which would parse each document several times. Filters stop at a generator.
+    """
 
     def fields(parsed: Column, well_formed: Column) -> Column:
         # Only the length matters, so the elements are cast to the cheapest type.
         elements = F.try_variant_get(parsed, "$[0].matches", "array<boolean>")
-        matches = F.when(well_formed, F.array_size(elements))
+        matches = F.when(well_formed, F.array_size(elements).cast("bigint"))
+        # Reading the first element tells an array with elements from anything else.
+        has_matches = F.try_variant_get(parsed, "$[0].matches[0]", "variant").isNotNull()
         verdict = (
             F.when(text.isNull(), UNREACHABLE)
             .when(~well_formed, INVALID_JSON)
-            .when(matches > 0, ACCEPTED)
+            .when(has_matches, ACCEPTED)
             .otherwise(NO_MATCHES)
         )
         return F.struct(verdict.alias("verdict"), matches.alias("matches"))
 
-    return _parse_once(text, fields)
+    return F.inline(_parse_once(text, fields))
 
 
 def json_type(value: Column) -> Column:

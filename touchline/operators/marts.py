@@ -151,7 +151,6 @@ def team_editions(matches: DataFrame) -> DataFrame:
     """Each team's record in each edition, by outcome: a shoot-out is a win and a loss."""
     sides = results.per_side(
         results.with_outcome(matches),
-        team=("team1", "team2"),
         goals_for=("goals1", "goals2"),
         goals_against=("goals2", "goals1"),
     )
@@ -166,17 +165,24 @@ def team_editions(matches: DataFrame) -> DataFrame:
     )
 
 
-def all_time_records(editions: DataFrame, within: Sequence[str] = tuple(COMPETITION)) -> DataFrame:
-    """Add up ``team_editions`` per team: within each competition, or overall for no keys."""
-    return editions.groupBy(*within, "team").agg(
-        F.count("*").alias("tournaments"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
+def add_up_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge team records that cover different editions into one record per key."""
+    return records.groupBy(*keys).agg(
+        F.sum("tournaments").alias("tournaments"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
         *[F.sum(figure).alias(figure) for figure in RECORD_FIGURES],
         rounded(F.sum("won") / F.sum("played"), 3).alias("win_rate"),
     )
 
 
+def all_time_records(editions: DataFrame) -> DataFrame:
+    """Add up the rows of ``team_editions`` for each competition and team."""
+    year = F.col("year")
+    records = editions.withColumns({"tournaments": F.lit(1), "first_year": year, "last_year": year})
+    return add_up_records(records, [*COMPETITION, "team"])
+
+
 def team_records(matches: DataFrame) -> DataFrame:
     """The all-time record of each team in each competition."""
     return all_time_records(team_editions(matches))

@@ -136,6 +136,9 @@ def _split_oversized(
     rows: DataFrame, keys: Keys, order: Order
 ) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of ordinary groups, and the sliced rows of oversized ones if any exist."""
+    if not keys:
+        rows = materialize(rows)
+        return rows.limit(0), _slice(rows, order)
     if is_small(rows):
         return rows, None
     rows, totals = materialize_with_totals(rows, size=F.count("*"))
@@ -151,11 +154,13 @@ def _split_oversized(
     )
     if not found["groups"]:
         return rows, None
+    sliced = _slice(join_null_safe(rows, oversized, keys, "left_semi"), [*keys, *order])
+    return join_null_safe(rows, oversized, keys, "left_anti"), sliced
+
 
+def _slice(rows: DataFrame, order: Order) -> DataFrame:
     # Writing the slices fixes their bounds, which would differ if the ranges were drawn again.
-    ranged = join_null_safe(rows, oversized, keys, "left_semi").repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    return join_null_safe(rows, oversized, keys, "left_anti"), sliced
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _group_row_limit(rows: DataFrame, total: int) -> int:

@@ -3,6 +3,8 @@
 The functions take staged matches and rows of the match feed alike.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,15 @@ from touchline.schemas import MATCH
 
 
 def per_side(matches: DataFrame, **columns: tuple[Column | str, Column | str]) -> DataFrame:
-    """Two rows per match in one scan; each new column has a value for side 1 and one for side 2."""
+    """Two rows per match in one scan, with the ``team`` and ``opponent`` of each side.
+
+    Each of ``columns`` is a pair: its value for side 1 and its value for side 2.
+    """
+    pairs = {"team": ("team1", "team2"), "opponent": ("team2", "team1"), **columns}
 
     def view(index: int) -> Column:
-        values = {name: pair[index] for name, pair in columns.items()}
-        return F.named_struct(*[part for name in values for part in (F.lit(name), values[name])])
+        fields = [(F.lit(name), pair[index]) for name, pair in pairs.items()]
+        return F.named_struct(*chain.from_iterable(fields))
 
     return matches.select("*", F.inline(F.array(view(0), view(1))))
 
@@ -26,8 +32,6 @@ def full_time_sides(matches: DataFrame, rule: PointsRule = ERA_POINTS) -> DataFr
     """Each played match as both teams see it at full time, with the result and its points."""
     sides = per_side(
         matches.where("played"),
-        team=("team1", "team2"),
-        opponent=("team2", "team1"),
         goals_for=("score1_ft", "score2_ft"),
         goals_against=("score2_ft", "score1_ft"),
     )

@@ -15,7 +15,7 @@ def input_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether even the whole input would be a light load for one task."""
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(rows) < int(limit)
+    return not rows.isStreaming and input_bytes(rows) < int(limit)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

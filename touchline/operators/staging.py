@@ -1,90 +1,105 @@
 """From stored JSON documents to typed tournament, match and goal rows.
 
-Where a function takes ``tags``, they name further columns to pass through, so that a caller can
-mark the documents (with a snapshot id, say) and find the mark on the staged rows.
+The input is always a raw table: an edition and its ``payload``. Where a function takes ``tags``,
+they name further columns to pass through, such as the snapshot that a document came from.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing
-from touchline.functions.documents import document_fields
+from touchline.functions.documents import read_document
 from touchline.functions.labels import goal_key, match_key
+from touchline.operators.results import per_side
 from touchline.operators.sizing import spread
-from touchline.schemas import DOCUMENT, EDITION, PERIODS, SIDES
+from touchline.schemas import (
+    DOCUMENT_GOALS,
+    DOCUMENT_MATCHES,
+    DOCUMENT_RESULTS,
+    EDITION,
+    MATCH,
+    PERIODS,
+    SIDES,
+)
+from touchline.sources.scratch import materialize
 
 # An unnamed tournament is called this, followed by its year.
 DEFAULT_NAME_PREFIX = "World Cup "
 
 
-def parse_payloads(raw: DataFrame, schema: str = DOCUMENT, *tags: str) -> DataFrame:
-    """One row per payload with the fields of ``schema``, which are null if it is unreadable."""
-    payloads = spread(raw.select(*EDITION, *tags, "payload"), *EDITION)
-    return payloads.select(*EDITION, *tags, document_fields(F.col("payload"), schema))
-
-
-def stage_tournaments(documents: DataFrame) -> DataFrame:
+def stage_tournaments(raw: DataFrame) -> DataFrame:
     """One row per edition, with its name."""
+    name = read_document(F.col("payload"), "string", key="name")
     default = F.concat(F.lit(DEFAULT_NAME_PREFIX), F.col("year").cast("string"))
-    return documents.select(*EDITION, F.coalesce("name", default).alias("name"))
+    return raw.select(*EDITION, F.coalesce(name, default).alias("name"))
+
+
+def stage_matches(raw: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+    """One typed row per match, played or not. The tag ``place`` gives its place in the array."""
+    return _typed_matches(match_elements(raw, DOCUMENT_RESULTS), tags)
+
+
+def stage_goals(raw: DataFrame) -> DataFrame:
+    """One typed row per goal event. An own goal belongs to the side that it counts for."""
+    return _typed_goals(match_elements(raw, DOCUMENT_GOALS))
+
 
+def stage_for_reuse(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged matches and goals from one parse, written out so that many models can read them."""
+    goal_lists = ["goals1", "goals2"]
+    staged = materialize(_typed_matches(match_elements(raw, DOCUMENT_MATCHES), goal_lists))
+    return staged.drop(*goal_lists), _typed_goals(staged)
 
-def match_elements(documents: DataFrame) -> DataFrame:
-    """One row per element of ``matches``, still untyped, with its ``place`` and ``match_id``.
+
+def match_elements(raw: DataFrame, schema: str) -> DataFrame:
+    """One row per element of ``matches``: its fields as text, its ``place`` and its ``match_id``.
 
     A match is identified by its number, or by its place in the document if it has none. The two
     can collide; such rows are kept for the uniqueness check to find.
     """
-    elements = documents.select("*", F.posexplode("matches").alias("_index", "match"))
+    matches = read_document(F.col("payload"), schema, key="matches")
     place = F.col("_index").cast("bigint") + 1
-    match_id = F.coalesce(parsing.parse_int(F.col("match.num")), place)
-    return elements.withColumns({"place": place, "match_id": match_id}).drop("matches", "_index")
+    return (
+        spread(raw, *EDITION)
+        .select("*", F.posexplode(matches).alias("_index", "_match"))
+        .select("*", "_match.*", place.alias("place"))
+        .withColumn("match_id", F.coalesce(parsing.parse_int(F.col("num")), "place"))
+        .drop("payload", "_index", "_match")
+    )
 
 
-def stage_matches(documents: DataFrame, *tags: str) -> DataFrame:
-    """One typed row per match, played or not."""
-    match = F.col("match")
+def _typed_matches(elements: DataFrame, tags: Sequence[str]) -> DataFrame:
     scores = [
-        parsing.parse_int(F.get(match["score"][period], side - 1)).alias(f"score{side}_{period}")
+        parsing.parse_int(F.get(f"score.{period}", side - 1)).alias(f"score{side}_{period}")
         for period in PERIODS
         for side in SIDES
     ]
-    return match_elements(documents).select(
-        *EDITION,
-        "match_id",
+    return elements.select(
+        *MATCH,
         match_key().alias("match_key"),
-        match["round"].alias("round"),
-        F.when(match["group"].isNull(), "knockout").otherwise("group").alias("stage"),
-        match["group"].alias("match_group"),
-        parsing.parse_date(match["date"]).alias("match_date"),
-        match["team1"].alias("team1"),
-        match["team2"].alias("team2"),
+        "round",
+        F.when(F.col("group").isNull(), "knockout").otherwise("group").alias("stage"),
+        F.col("group").alias("match_group"),
+        parsing.parse_date(F.col("date")).alias("match_date"),
+        "team1",
+        "team2",
         *scores,
-        match["score"].isNotNull().alias("played"),
+        F.col("score").isNotNull().alias("played"),
         *tags,
     )
 
 
-def stage_goals(documents: DataFrame) -> DataFrame:
-    """One typed row per goal event. An own goal belongs to the side that it counts for."""
-    match, goal = F.col("match"), F.col("goal")
-    goal_lists = [
-        F.struct(
-            F.lit(side).alias("side"),
-            match[f"team{side}"].alias("team"),
-            match[f"goals{side}"].alias("goals"),
-        )
-        for side in SIDES
-    ]
+def _typed_goals(elements: DataFrame) -> DataFrame:
+    goal = F.col("goal")
     goals = (
-        match_elements(documents)
-        .select(*EDITION, "match_id", F.inline(F.array(*goal_lists)))
+        per_side(elements, side=(F.lit(1), F.lit(2)), goals=("goals1", "goals2"))
         .select("*", F.posexplode("goals").alias("_index", "goal"))
         .withColumn("goal_index", F.col("_index") + 1)
     )
     return goals.select(
-        *EDITION,
-        "match_id",
+        *MATCH,
         match_key().alias("match_key"),
         goal_key().alias("goal_key"),
         "team",

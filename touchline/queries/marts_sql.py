@@ -1,6 +1,6 @@
 """DuckDB SQL for the five marts."""
 
-from touchline.queries.staging_sql import FEED_CTES
+from touchline.queries.staging_sql import FEED_CTES, RESULT_CTES, STAGING_CTES
 
 # The figures of a team's record, over rows of `appearances`.
 RECORD_AGGREGATES = """
@@ -71,6 +71,8 @@ appearances AS (
 team_records AS (SELECT competition_id, team, {RECORD_AGGREGATES} FROM appearances GROUP BY ALL)"""
 
 FEED_MART_CTES = f"{FEED_CTES}, {MART_CTES}"
+DOCUMENT_MART_CTES = f"{STAGING_CTES}, {RESULT_CTES}, {MART_CTES}"
+STORED_MART_CTES = f"documents AS (FROM raw_payloads), {DOCUMENT_MART_CTES}"
 
 STANDINGS = f"WITH {FEED_MART_CTES} SELECT * FROM standings"
 

@@ -3,26 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import results, staging
-from touchline.schemas import DOCUMENT_GOALS, DOCUMENT_NAME, DOCUMENT_RESULTS
 from touchline.sources.tables import read_table
 
 
 def stg_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored edition with its name, or a default name if the document gives none."""
-    raw = read_table(spark, data_dir, "raw_payloads")
-    return staging.stage_tournaments(staging.parse_payloads(raw, DOCUMENT_NAME))
+    return staging.stage_tournaments(read_table(spark, data_dir, "raw_payloads"))
 
 
 def stg_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of the stored documents as typed, keyed rows."""
-    raw = read_table(spark, data_dir, "raw_payloads")
-    return staging.stage_matches(staging.parse_payloads(raw, DOCUMENT_RESULTS))
+    return staging.stage_matches(read_table(spark, data_dir, "raw_payloads"))
 
 
 def stg_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals of the stored documents as typed, keyed rows with their minutes split up."""
-    raw = read_table(spark, data_dir, "raw_payloads")
-    return staging.stage_goals(staging.parse_payloads(raw, DOCUMENT_GOALS))
+    return staging.stage_goals(read_table(spark, data_dir, "raw_payloads"))
 
 
 def team_match_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,13 +38,10 @@ _RESULT_FIELDS = """
     round: string, group: string, date: string,
     score: struct<ft: array<string>, et: array<string>, p: array<string>>"""
 
-DOCUMENT = f"""struct<
-    name: string, matches: array<struct<{_SIDE_FIELDS}, {_RESULT_FIELDS}, {_GOAL_FIELDS}>>>"""
-
-# Narrower views of a document, for jobs that need not pay for decoding the rest.
-DOCUMENT_NAME = "struct<name: string>"
-DOCUMENT_RESULTS = f"struct<matches: array<struct<{_SIDE_FIELDS}, {_RESULT_FIELDS}>>>"
-DOCUMENT_GOALS = f"struct<matches: array<struct<{_SIDE_FIELDS}, {_GOAL_FIELDS}>>>"
+DOCUMENT_MATCHES = f"array<struct<{_SIDE_FIELDS}, {_RESULT_FIELDS}, {_GOAL_FIELDS}>>"
+# Narrower views of the same array, for jobs that need not pay for decoding the rest.
+DOCUMENT_RESULTS = f"array<struct<{_SIDE_FIELDS}, {_RESULT_FIELDS}>>"
+DOCUMENT_GOALS = f"array<struct<{_SIDE_FIELDS}, {_GOAL_FIELDS}>>"
 
 MARTS = {
     "standings": """

@@ -28,6 +28,10 @@ class Folder:
         """Whether the path exists and is a folder rather than a file."""
         return self._fs.isDirectory(self._root)
 
+    def uri(self) -> str:
+        """The path as a URI, with special characters escaped."""
+        return self._root.toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of names in the path, counted from the root of its file system."""
         return self._root.depth()
