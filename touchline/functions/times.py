@@ -1,4 +1,4 @@
-"""Timestamps without a zone that mean UTC. Nothing here depends on the session's time zone."""
+"""Time expressions. Timestamps have no zone and mean UTC, whatever the session is set to."""
 
 from datetime import UTC, datetime
 
@@ -16,3 +16,8 @@ def utc_time(moment: datetime) -> Column:
 def whole_seconds(time: Column) -> Column:
     """The full seconds that have passed since the start of the year 1."""
     return (time - utc_time(datetime.min)).cast("bigint")
+
+
+def decade(year: Column) -> Column:
+    """A year rounded down to a multiple of ten."""
+    return year - F.pmod(year, F.lit(10))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,9 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over each row's group. Unlike a window, a join can be split for a hot key."""
+    per_group = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    return join_null_safe(rows, per_group, keys)

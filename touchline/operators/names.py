@@ -1,4 +1,6 @@
-"""Team names that are so alike that they probably mean one team."""
+"""Names that are so alike that they probably mean the same thing."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,52 +12,54 @@ from touchline.sources.scratch import materialize
 
 
 def team_name_variants(matches: DataFrame) -> DataFrame:
-    """Pairs of names in one competition that differ by case, outer spaces or one character.
+    """The nearly equal team names of each competition, with the sides that use each spelling."""
+    sides = per_side(matches.where("played")).where(F.col("team").isNotNull())
+    names = sides.groupBy(*COMPETITION, F.col("team").alias("name")).agg(F.count("*").alias("uses"))
+    return near_names(names, COMPETITION)
+
+
+def near_names(names: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Pair the names that differ by case, by outer spaces or by one further character.
+
+    ``names`` has one row per ``name`` within the given keys, with its ``uses``.
 
-    Each name yields one *pattern* per character, with that character blanked, and one per gap,
-    with a blank inserted. Two names are one edit apart exactly when they share a pattern in which
-    at least one of them lost a character. Joining on the pattern therefore brings together only
-    names that belong in the result, and never all the names of a competition.
+    Each name yields *patterns*: itself with one character blanked, or with a blank put into one
+    gap. Two names are one edit apart exactly when they share a pattern for which at least one of
+    them gave up a character. So a join on the pattern brings together only names that belong in
+    the result, however many names there are and however much they have in common.
     """
-    names = materialize(
-        per_side(matches.where("played"))
-        .where(F.col("team").isNotNull())
-        .groupBy(*COMPETITION, F.col("team").alias("name"))
-        .agg(F.count("*").alias("uses"))
-        .withColumn("plain", F.lower(F.trim("name")))
-    )
     plain = F.col("plain")
+    names = materialize(names.withColumn("plain", F.lower(F.trim("name"))))
 
-    def patterns(width: int) -> Column:
-        def blanked(before: Column) -> Column:
-            return F.xxhash64(before, F.left(plain, before), F.substr(plain, before + width + 1))
+    def patterns(blank_width: int) -> Column:
+        def pattern(before: Column) -> Column:
+            rest = F.substr(plain, before + blank_width + 1)
+            return F.xxhash64(before, F.left(plain, before), rest)
 
-        places = F.sequence(F.lit(0), F.length(plain))
-        return F.transform(F.slice(places, 1, F.length(plain) + 1 - width), blanked)
+        places = F.slice(F.sequence(F.lit(0), F.length(plain)), 1, F.length(plain) + 1 - blank_width)
+        return F.transform(places, pattern)
 
     def keyed(role: str, *keys: Column) -> DataFrame:
         return spread(names, "name").select(
-            *COMPETITION,
-            F.struct("name", "uses", "plain").alias(role),
+            *within,
+            F.struct("name", "uses").alias(role),
             F.explode(F.concat(F.array(F.xxhash64(plain)), *keys)).alias("pattern"),
         )
 
-    candidates = keyed("one", patterns(1)).join(
-        keyed("other", patterns(1), patterns(0)), [*COMPETITION, "pattern"]
-    )
-    pairs = candidates.where(F.col("one.name") != F.col("other.name")).select(
-        *COMPETITION, F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")
+    pairs = (
+        keyed("one", patterns(1))
+        .join(keyed("other", patterns(1), patterns(0)), [*within, "pattern"])
+        .where(F.col("one.name") != F.col("other.name"))
+        .select(*within, F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        .distinct()
     )
     # The bounded distance is -1 beyond one edit, which rules out chance collisions of hashes.
-    return (
-        pairs.distinct()
-        .select(
-            *COMPETITION,
-            F.col("a.name").alias("name_a"),
-            F.col("b.name").alias("name_b"),
-            F.levenshtein("a.plain", "b.plain", 1).alias("distance"),
-            F.col("a.uses").alias("uses_a"),
-            F.col("b.uses").alias("uses_b"),
-        )
-        .where(F.col("distance") >= 0)
+    distance = F.levenshtein(F.lower(F.trim("a.name")), F.lower(F.trim("b.name")), 1)
+    return pairs.where(distance >= 0).select(
+        *within,
+        F.col("a.name").alias("name_a"),
+        F.col("b.name").alias("name_b"),
+        distance.alias("distance"),
+        F.col("a.uses").alias("uses_a"),
+        F.col("b.uses").alias("uses_b"),
     )

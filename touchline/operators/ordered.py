@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.operators.combine import join_null_safe, union_all
-from touchline.operators.sizing import is_small
+from touchline.operators.sizing import is_small, task_row_limit
 from touchline.sources.scratch import materialize, materialize_with_totals
 
 Keys = Sequence[str]
 Order = Sequence[Column | str]
 
-GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
-_MIN_OVERSIZED_ROWS = 100_000
 _PROBES_PER_OVERSIZED_GROUP = 500
 _SLICE = "_slice"
 
@@ -142,7 +140,7 @@ def _split_oversized(
     if is_small(rows):
         return rows, None
     rows, totals = materialize_with_totals(rows, size=F.count("*"))
-    limit = _group_row_limit(rows, totals["size"])
+    limit = task_row_limit(rows.sparkSession, totals["size"])
     if totals["size"] <= limit:
         return rows, None
 
@@ -161,10 +159,3 @@ def _split_oversized(
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     # Writing the slices fixes their bounds, which would differ if the ranges were drawn again.
     return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _group_row_limit(rows: DataFrame, total: int) -> int:
-    """Unless set, a group is oversized once it exceeds an average task's share of the rows."""
-    conf = rows.sparkSession.conf
-    fair_share = total // int(conf.get("spark.sql.shuffle.partitions"))
-    return int(conf.get(GROUP_ROWS_SETTING, str(max(fair_share, _MIN_OVERSIZED_ROWS))))

@@ -1,9 +1,11 @@
 """Choices that depend on how much data lies under a DataFrame."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_SETTING = "spark.touchline.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
+_LIGHT_TASK_ROWS = 100_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -18,6 +20,12 @@ def is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and input_bytes(rows) < int(limit)
 
 
+def task_row_limit(spark: SparkSession, total_rows: int) -> int:
+    """The most rows of one key to leave in one task: unless set, an average task's share."""
+    fair_share = total_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(max(fair_share, _LIGHT_TASK_ROWS))))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small input among all cores ahead of costly work on each row.
 

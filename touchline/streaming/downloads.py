@@ -1,4 +1,7 @@
-"""Streaming jobs over the downloads. None uses a watermark, since none may drop a late row."""
+"""Streaming jobs over the downloads.
+
+None uses a watermark, since none may drop a late row. Each returns the main table that it keeps.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +14,18 @@ from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import catch_up
 
 
-def keep_raw_current(downloads: DataFrame, warehouse: Warehouse) -> None:
+def keep_raw_current(downloads: DataFrame, warehouse: Warehouse) -> KeyedTable:
     """Keep the raw table at each edition's newest sound download, and set the rejects aside."""
     checkpoint = f"{warehouse.root}/_checkpoints/raw"
     catch_up(downloads, lambda batch: load.merge_downloads(warehouse, batch), checkpoint)
+    return warehouse.raw
 
 
-def keep_marts_current(downloads: DataFrame, warehouse: Warehouse) -> None:
+def keep_marts_current(downloads: DataFrame, warehouse: Warehouse) -> KeyedTable:
     """Keep the raw table current, and update all five marts for the editions that change."""
     checkpoint = f"{warehouse.root}/_checkpoints/marts"
     catch_up(downloads, lambda batch: update.apply_downloads(warehouse, batch), checkpoint)
+    return warehouse.raw
 
 
 def source_health(downloads: DataFrame, length: str = "3 days", step: str = "1 day") -> DataFrame:
