@@ -177,7 +177,8 @@ def predict_upsets(matches: DataFrame, cutoff: int) -> DataFrame:
     # A team has one row per year here.
     so_far = Window.partitionBy("team").orderBy("year")
     margin, played = (F.sum(F.sum(name)).over(so_far) for name in ("goal_difference", "played"))
-    pedigrees = records.groupBy("team", "year").agg(F.asinh(margin / (played + PRIOR_MATCHES)))
+    pedigree = _clamp(margin / (played + PRIOR_MATCHES), -FREAK_SCORE, FREAK_SCORE)
+    pedigrees = records.groupBy("team", "year").agg(pedigree)
 
     contests = underdog_matches(matches, records)
     columns = contests.columns
@@ -195,8 +196,12 @@ def predict_upsets(matches: DataFrame, cutoff: int) -> DataFrame:
     return later.select(*columns, (odds / (1 + odds)).alias("p_upset"))
 
 
+def _clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def _training_goals(side: int) -> Column:
-    return F.least(F.greatest(f"score{side}_ft", F.lit(0)), F.lit(FREAK_SCORE))
+    return _clamp(F.col(f"score{side}_ft"), 0, FREAK_SCORE)
 
 
 def _recency(cutoff: int) -> Column:
@@ -224,7 +229,7 @@ def _exponential(coefficients: Sequence[float], features: Sequence[Column]) -> C
     """The exponential of a linear predictor, given its intercept and then its weights."""
     intercept, *weights = coefficients
     linear = intercept + sum(weight * feature for weight, feature in zip(weights, features))
-    return F.exp(F.least(F.greatest(linear, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS)))
+    return F.exp(_clamp(linear, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
 
 
 def _one_row(spark: SparkSession) -> DataFrame:
