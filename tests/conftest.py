@@ -24,6 +24,8 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
             "spark.log.level": "ERROR",
+            # In local mode, this lets tasks reuse the code that planning has already compiled.
+            "spark.sql.artifact.isolation.enabled": "false",
         }
     )
 

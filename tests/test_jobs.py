@@ -104,7 +104,7 @@ def test_a_rebuild_replaces_passing_competitions_and_keeps_failing_ones(spark, w
 
     assert leaders(warehouse.mart("standings")) == [(1, "Cole"), (2, "Avon")]
     assert rows_of(warehouse.mart("knockout_upsets"), "competition_id") == [(2,)]
-    views = "SELECT winner, won FROM match_outcomes JOIN team_records USING (competition_id)"
+    views = "SELECT winner, won FROM int_match_outcomes JOIN team_records USING (competition_id)"
     assert rows_of(spark.sql(f"{views} WHERE winner = team")) == [("Cole", 1)]
 
 

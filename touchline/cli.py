@@ -18,7 +18,7 @@ from touchline.queries.catalogue import QUERIES
 from touchline.session import build_session
 from touchline.sources.exports import LAYOUTS
 from touchline.sources.publishing import PublishError, PublishTarget, publish
-from touchline.sources.scratch import materialize_with_totals
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table, read_tables, stream_table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import downloads, feeds, goal_matching
@@ -226,6 +226,6 @@ def _emit(rows: DataFrame, args: Namespace) -> None:
 
 def _emit_with_status(rows: DataFrame, failed: Column, args: Namespace) -> int:
     """Emit a job's report with its failures first, and return 1 if there are any."""
-    rows, totals = materialize_with_totals(rows, failed=F.count_if(failed))
+    rows = materialize(rows)
     _emit(rows.orderBy(~failed, *rows.columns), args)
-    return int(totals["failed"] > 0)
+    return 0 if rows.where(failed).isEmpty() else 1

@@ -67,12 +67,8 @@ def verdict_fields(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """Name a variant's JSON type: null, array, object, string, boolean or number."""
-    # Containers are told apart first, since describing their schema would walk all they hold.
-    return (
-        F.when(F.is_variant_null(value), "null")
-        .when(F.try_variant_get(value, "$", "array<boolean>").isNotNull(), "array")
-        .when(F.try_variant_get(value, "$", "map<string, boolean>").isNotNull(), "object")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    # Spark calls them VOID, ARRAY<...>, OBJECT<...>, STRING, BOOLEAN and several numeric types.
+    names = {"VO": "null", "AR": "array", "OB": "object", "ST": "string", "BO": "boolean"}
+    by_prefix = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    prefix = F.substring(F.schema_of_variant(value), 1, 2)
+    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))

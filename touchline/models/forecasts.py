@@ -20,7 +20,7 @@ from touchline.functions import rules
 from touchline.operators.knockouts import group_records, underdog_matches
 from touchline.operators.results import per_side
 from touchline.schemas import MATCH, SIDES
-from touchline.sources.scratch import cached, materialize, materialize_with_totals
+from touchline.sources.scratch import cached, materialize
 
 RESULTS = ("team1", "draw", "team2")
 KNOWN_TEAM_MATCHES = 10
@@ -70,17 +70,17 @@ class Forecaster:
         earlier = matches.where(F.col("year") < cutoff)
         earlier = materialize(earlier.select("year", "team1", "team2", "score1_ft", "score2_ft"))
         goals = _training_goals(1), _training_goals(2)
-        strengths, totals = materialize_with_totals(
+        strengths = materialize(
             per_side(earlier, scored=goals, conceded=goals[::-1])
             .groupBy("team")
             .agg(
                 F.count("*").alias("matches"),
                 F.sum("scored").alias("scored"),
                 F.sum("conceded").alias("conceded"),
-            ),
-            average=(F.sum("scored") + 1) / (F.sum("matches") + 1),
+            )
         )
-        unfitted = cls(strengths, totals["average"] or 1.0)
+        (average,) = strengths.agg((F.sum("scored") + 1) / (F.sum("matches") + 1)).first()
+        unfitted = cls(strengths, average or 1.0)
         rated = unfitted._rate(earlier, leave_own_out=True).withColumn("weight", _recency(cutoff))
         return cls(strengths, unfitted.average_goals, cls._regress(rated))
 

@@ -4,17 +4,18 @@ The ratings expect settled matches. Both the matches and the teams stay distribu
 only a few totals per pass leave the executors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import rules
 from touchline.operators.combine import union_all, with_group_totals
-from touchline.operators.graphs import connected_components, link_joiner
+from touchline.operators.graphs import connected_components, page_rank, solve_on_links
 from touchline.operators.results import full_time_sides, per_side, with_outcome
-from touchline.sources.scratch import materialize, materialize_with_totals
+from touchline.schemas import SIDES
+from touchline.sources.scratch import materialize
 
 INITIAL_ELO = 1500.0
-# A lead of this many points makes a win ten times as likely as a loss.
+# A lead of this many points makes a team's expected score ten times its opponent's.
 ELO_SCALE = 400
 # A year with n matches moves a rating by ELO_GAIN / (n + ELO_INERTIA) per point of surprise.
 ELO_GAIN = 400
@@ -23,111 +24,41 @@ ELO_INERTIA = 10
 PRIOR_MATCHES = 5
 DAMPING = 0.85
 
-_STEPS_PER_WRITE = 9
-
 
 def team_components(matches: DataFrame) -> DataFrame:
     """The sets of teams linked by played matches; ratings compare only within such a set."""
     edges = matches.where("played").select(F.col("team1").alias("a"), F.col("team2").alias("b"))
     teams = materialize(connected_components(edges).withColumnRenamed("node", "team"))
-    return with_group_totals(
-        teams, ["label"], component=F.min("team"), component_size=F.count("*")
-    ).drop("label")
-
-
-def elo_ratings(matches: DataFrame) -> DataFrame:
-    """Each team's Elo rating before and after each year in which it played.
-
-    A year is one rating period: all its matches use the ratings from before it. So only the years
-    follow one another, and the work within a year is parallel.
-    """
-    actual = rules.by_result(F.col("score1_ft"), F.col("score2_ft"), win=1.0, draw=0.5, loss=0.0)
-    pairings, calendar = materialize_with_totals(
-        matches.groupBy("year", "team1", "team2")
-        .agg(F.count("*").alias("matches"), F.sum(actual).alias("actual"))
-        .sortWithinPartitions("year"),
-        years=F.collect_set("year"),
-    )
-    history = pairings.limit(0).select(
-        F.col("team1").alias("team"),
-        "year",
-        "matches",
-        *[F.lit(INITIAL_ELO).alias(name) for name in ("rating_before", "rating_after")],
-    )
-    states = [history]
-    for year in sorted(calendar["years"]):
-        played = pairings.where(F.col("year") == year)
-        states.append(materialize(_after_year(states[-1], played)))
-    return union_all(states).where(F.col("matches") > 0)
+    figures = {"component": F.min("team"), "component_size": F.count("*")}
+    return with_group_totals(teams, ["label"], **figures).drop("label")
 
 
 def margin_ratings(matches: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """Each team's strength in goals per match, allowing for the strength of its opponents.
 
-    The ratings solve ``(matches + PRIOR_MATCHES) * rating - sum(opponents' ratings) = margin`` to
-    within ``tolerance`` goals for every team. That system is symmetric and positive definite, so
-    it is solved by conjugate gradients, in the form of Chronopoulos and Gear (1989), which needs
-    one pass over the links and one set of totals per step.
+    A rating is the team's margins plus its opponents' ratings, summed over its matches and
+    divided by ``matches + PRIOR_MATCHES``. That holds to within ``tolerance`` for every team.
     """
     meetings = materialize(
         full_time_sides(matches)
         .groupBy(F.col("team").alias("source"), F.col("opponent").alias("target"))
-        .agg(F.count("*").alias("meetings"), F.sum("margin").alias("margin"))
+        .agg(F.count("*").alias("weight"), F.sum("margin").alias("margin"))
     )
-    state = meetings.groupBy(F.col("source").alias("team")).agg(
-        F.sum("meetings").alias("matches"),
-        F.sum("margin").cast("double").alias("residual"),
-        *[F.lit(0.0).alias(name) for name in ("rating", "direction", "image")],
+    equations = meetings.groupBy(F.col("source").alias("node")).agg(
+        (F.sum("weight") + PRIOR_MATCHES).alias("diagonal"), F.sum("margin").alias("constant")
+    )
+    return solve_on_links(equations, meetings.drop("margin"), tolerance).select(
+        F.col("node").alias("team"),
+        (F.col("diagonal") - PRIOR_MATCHES).alias("matches"),
+        F.col("value").alias("rating"),
     )
-    carried = [F.max(name).alias(name) for name in state.columns[1:]]
-    residual = F.col("residual")
-    # How far a team is from its equation, and what the system makes of those errors.
-    error = residual / (F.col("matches") + PRIOR_MATCHES)
-    response = residual - F.col("received")
-
-    with link_joiner(meetings.drop("margin")) as along_links:
-        step = energy = None
-        while True:
-            sent = along_links(state.select(F.col("team").alias("source"), error.alias("error")))
-            inbox = sent.select(
-                F.col("target").alias("team"), (F.col("meetings") * F.col("error")).alias("received")
-            )
-            state, totals = materialize_with_totals(
-                union_all([state, inbox])
-                .groupBy("team")
-                .agg(*carried, F.sum("received").alias("received")),
-                worst=F.max(F.abs(error)),
-                energy=F.sum(error * residual),
-                curvature=F.sum(error * response),
-            )
-            if (totals["worst"] or 0) <= tolerance:
-                return state.select("team", "matches", "rating")
-            momentum = totals["energy"] / energy if energy else 0.0
-            energy = totals["energy"]
-            step = energy / (totals["curvature"] - (momentum * energy / step if step else 0.0))
-            direction = error + momentum * F.col("direction")
-            image = response + momentum * F.col("image")
-            state = state.drop().withColumns(
-                {
-                    "direction": direction,
-                    "image": image,
-                    "rating": F.col("rating") + step * direction,
-                    "residual": residual - step * image,
-                }
-            ).drop("received")
 
 
 def win_rank(matches: DataFrame, tolerance: float = 0.009) -> DataFrame:
-    """PageRank over links from losers to winners, scaled so that the scores average 1.
-
-    Spreading the score of unbeaten teams evenly only rescales the solution, so the iteration lets
-    that score drain away and the result is scaled once at the end. Scores only rise on the way,
-    and once no step adds more than ``tolerance`` times the base score, every score is within that
-    share of its limit.
-    """
+    """PageRank over links from losers to winners, each score within a share ``tolerance``."""
     side, won = F.col("side"), F.col("winning_side")
     meetings = materialize(
-        per_side(with_outcome(matches), side=(F.lit(1), F.lit(2)))
+        per_side(with_outcome(matches))
         .groupBy("team", "opponent")
         .agg(F.count_if(side == won).alias("wins"), F.count_if(side != won).alias("losses"))
     )
@@ -136,55 +67,57 @@ def win_rank(matches: DataFrame, tolerance: float = 0.009) -> DataFrame:
     )
     defeats = (
         meetings.where(F.col("losses") > 0)
-        .select("team", F.col("opponent").alias("target"), F.col("losses").alias("defeats"))
+        .select("team", "opponent", F.col("losses").alias("defeats"))
         .join(teams, "team")
-        .select("team", "target", (DAMPING * F.col("defeats") / F.col("losses")).alias("share"))
+        .select("team", "opponent", F.col("defeats") / F.col("losses"))
+        .toDF("source", "target", "weight")
+    )
+    scores = page_rank(teams.select(F.col("team").alias("node")), defeats, DAMPING, tolerance)
+    return teams.join(scores.withColumnRenamed("node", "team"), "team")
+
+
+def elo_ratings(matches: DataFrame) -> DataFrame:
+    """Each team's Elo rating before and after each year in which it played.
+
+    A year is one rating period: all its matches use the ratings from before it. So only the years
+    follow one another, and the work within a year is parallel.
+    """
+    actual = rules.by_result(F.col("score1_ft"), F.col("score2_ft"), win=1.0, draw=0.5, loss=0.0)
+    # Sorting lets each year's scan skip the other years.
+    pairings = materialize(
+        matches.groupBy("year", "team1", "team2")
+        .agg(F.count("*").alias("matches"), F.sum(actual).alias("actual"))
+        .sortWithinPartitions("year")
+    )
+    nobody = pairings.limit(0).select(
+        F.col("team1").alias("team"),
+        "year",
+        "matches",
+        *[F.lit(INITIAL_ELO).alias(name) for name in ("rating_before", "rating_after")],
     )
-    # An empty link to itself keeps every team in the result and hands it its previous score.
-    loops = teams.select("team", F.col("team").alias("target"), F.lit(0.0).alias("share"))
-    score = F.col("score")
-    with link_joiner(defeats.unionByName(loops).withColumnRenamed("team", "source")) as along_links:
-        scores = teams.select(F.col("team").alias("source"), F.lit(1.0).alias("score"))
-        while True:
-            for _ in range(_STEPS_PER_WRITE):
-                scores = (
-                    along_links(scores.select("source", "score"))
-                    .groupBy("target")
-                    .agg(
-                        (1 + F.sum(F.col("share") * score)).alias("score"),
-                        F.max(F.when(F.col("share") == 0, score)).alias("previous"),
-                    )
-                    .withColumnRenamed("target", "source")
-                )
-            scores, totals = materialize_with_totals(
-                scores, rise=F.max(score - F.col("previous")), mean=F.avg(score)
-            )
-            if (totals["rise"] or 0) <= tolerance:
-                break
-    scaled = scores.select(F.col("source").alias("team"), (score / totals["mean"]).alias("score"))
-    return teams.join(scaled, "team")
+    (years,) = pairings.agg(F.sort_array(F.collect_set("year"))).first()
+    states = [nobody]
+    for year in years:
+        states.append(materialize(_after_year(states[-1], pairings.where(F.col("year") == year))))
+    return union_all(states).where(F.col("matches").isNotNull())
 
 
 def _after_year(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
     """Every known team's rating after one more year; ``matches`` is null if it did not play."""
-    for side in (1, 2):
-        of_side = ratings.select("team", "rating_after").toDF(f"team{side}", f"rating{side}")
-        pairings = pairings.join(of_side, f"team{side}", "left")
-    pairings = pairings.fillna(INITIAL_ELO, ["rating1", "rating2"])
-    surprise = F.col("actual") - F.col("matches") * _expected(F.col("rating1"), F.col("rating2"))
-    sides = per_side(pairings, rating=("rating1", "rating2"), surprise=(surprise, -surprise))
+    ratings = ratings.select("team", F.col("rating_after").alias("rating"))
+    for side in SIDES:
+        pairings = pairings.join(ratings.toDF(f"team{side}", f"rating{side}"), f"team{side}", "left")
+    first, second = (F.coalesce(f"rating{side}", F.lit(INITIAL_ELO)) for side in SIDES)
+    surprise = F.col("actual") - F.col("matches") / (1 + F.pow(10.0, (second - first) / ELO_SCALE))
+    sides = per_side(pairings, rating=(first, second), surprise=(surprise, -surprise))
     gain = ELO_GAIN / (F.sum("matches") + ELO_INERTIA) * F.sum("surprise")
     return (
-        union_all([sides, ratings.select("team", F.col("rating_after").alias("rating"))])
+        union_all([sides, ratings])
         .groupBy("team")
         .agg(
             F.max("year").alias("year"),
             F.sum("matches").alias("matches"),
             F.max("rating").alias("rating_before"),
-            (F.max("rating") + F.coalesce(gain, F.lit(0.0))).alias("rating_after"),
+            (F.max("rating") + F.zeroifnull(gain)).alias("rating_after"),
         )
     )
-
-
-def _expected(own: Column, opposing: Column) -> Column:
-    return 1 / (1 + F.pow(10.0, (opposing - own) / ELO_SCALE))

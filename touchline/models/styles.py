@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.results import full_time_sides
-from touchline.sources.scratch import materialize_with_totals
+from touchline.sources.scratch import materialize
 
 STYLES = 5
 MIN_MATCHES = 10
@@ -17,7 +17,7 @@ _NO_VARIATION = 1e-12
 
 def team_styles(matches: DataFrame, styles: int = STYLES) -> DataFrame:
     """Cluster the teams with enough settled matches by k-means over their standardised traits."""
-    profiles, overall = materialize_with_totals(
+    profiles = materialize(
         full_time_sides(matches)
         .groupBy("team")
         .agg(
@@ -26,20 +26,19 @@ def team_styles(matches: DataFrame, styles: int = STYLES) -> DataFrame:
             F.avg("goals_against").alias("conceded"),
             F.avg((F.col("margin") == 0).cast("int")).alias("draw_share"),
         )
-        .where(F.col("matches") >= MIN_MATCHES),
-        teams=F.count("*"),
-        **{f"mean_{trait}": F.avg(trait) for trait in TRAITS},
-        **{f"deviation_{trait}": F.stddev_pop(trait) for trait in TRAITS},
+        .where(F.col("matches") >= MIN_MATCHES)
     )
-    varying = [trait for trait in TRAITS if (overall[f"deviation_{trait}"] or 0) > _NO_VARIATION]
-    if not varying:
+    moments = [F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS]
+    teams, *scales = profiles.agg(F.count("*"), *moments).first()
+    standardised = [
+        (F.col(trait) - mean) / deviation
+        for trait, (mean, deviation) in zip(TRAITS, scales)
+        if teams and deviation > _NO_VARIATION
+    ]
+    if not standardised:
         return profiles.withColumn("cluster", F.lit(0))
-
-    def standardised(trait: str) -> Column:
-        return (F.col(trait) - overall[f"mean_{trait}"]) / overall[f"deviation_{trait}"]
-
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(standardised, varying))))
-    model = _best_fit(points, styles, total_variation=overall["teams"] * len(varying))
+    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+    model = _best_fit(points, styles, total_variation=teams * len(standardised))
     return model.transform(points).drop("features")
 
 

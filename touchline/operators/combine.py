@@ -1,7 +1,6 @@
 """Small helpers for combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,12 @@ from pyspark.sql import functions as F
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+    parts = list(parts)
+    if len(parts) < 2:
+        return parts[0]
+    # Spark analyses the plan anew for each union, so halving beats adding one part at a time.
+    top, bottom = parts[: len(parts) // 2], parts[len(parts) // 2 :]
+    return union_all(top).unionByName(union_all(bottom), allowMissingColumns=True)
 
 
 def join_null_safe(

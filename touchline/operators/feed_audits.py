@@ -33,14 +33,20 @@ def incomplete_records(match_rows: DataFrame, goal_rows: DataFrame) -> DataFrame
 def repeated_keys(match_rows: DataFrame, goal_rows: DataFrame) -> DataFrame:
     """Match and goal keys with several rows; one distinct record means a repeated delivery."""
 
-    def keyed(model: str, rows: DataFrame, key: Column) -> DataFrame:
-        return rows.select(
-            F.lit(model).alias("model"), *COMPETITION, key.alias("key_value"), "record_id"
+    # Grouping by the numbers and spelling out only the violations keeps text out of the shuffle.
+    def repeats(model: str, rows: DataFrame, parts: list[str], key: Column) -> DataFrame:
+        others = [part for part in parts if part != "match_id"]
+        records = F.count_distinct("record_id").alias("records")
+        return checks.repeated_values(rows, "match_id", others, [records]).select(
+            F.lit(model).alias("model"),
+            *COMPETITION,
+            key.alias("key_value"),
+            "occurrences",
+            "records",
         )
 
-    keys = [keyed("match_rows", match_rows, match_key()), keyed("goal_rows", goal_rows, goal_key())]
-    records = F.count_distinct("record_id").alias("records")
-    return checks.repeated_values(union_all(keys), "key_value", ["model", *COMPETITION], [records])
+    of_matches = repeats("match_rows", match_rows, MATCH, match_key())
+    return of_matches.unionByName(repeats("goal_rows", goal_rows, GOAL, goal_key()))
 
 
 def unknown_stages(match_rows: DataFrame) -> DataFrame:

@@ -3,41 +3,16 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.sizing import task_row_limit
-from touchline.sources.scratch import cached, materialize, materialize_with_totals
+from touchline.operators.combine import union_all
+from touchline.operators.sizing import is_small, task_row_limit
+from touchline.sources.scratch import cached, materialize
 
-
-@contextmanager
-def link_joiner(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins values keyed by ``source`` to the links that leave each source.
-
-    For an algorithm that does this many times, the links are partitioned once and stay in place;
-    only the values move. The links of a hub are divided into shards that each get its value.
-    """
-    links, totals = materialize_with_totals(links, size=F.count("*"))
-    limit = task_row_limit(links.sparkSession, totals["size"])
-    if totals["size"] <= limit:
-        yield lambda values: links.join(values, "source")
-        return
-
-    degrees = links.groupBy("source").agg(F.ceil(F.count("*") / limit).alias("_shards"))
-    hubs, found = materialize_with_totals(degrees.where(F.col("_shards") > 1), hubs=F.count("*"))
-    shards = F.coalesce("_shards", F.lit(1))
-    keys = ["source", "_shard"] if found["hubs"] else ["source"]
-
-    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
-        if not found["hubs"]:
-            return rows
-        return rows.join(hubs, "source", "left").withColumn("_shard", shard).drop("_shards")
-
-    own_shard = F.pmod(F.xxhash64("target"), shards)
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    with cached(sharded(links, own_shard).repartition(*keys).sortWithinPartitions(*keys)) as placed:
-        yield lambda values: placed.join(sharded(values, every_shard), keys)
+_STEPS_PER_WRITE = 9
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,10 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
         contracted = edges.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-        edges, left = materialize_with_totals(
-            _undirected(contracted.where(F.col("a") != F.col("b"))), size=F.count("*")
-        )
-        if not left["size"]:
+        edges = materialize(_undirected(contracted.where(F.col("a") != F.col("b"))))
+        if edges.isEmpty():
             break
 
     labels = merges.pop()
@@ -76,31 +49,118 @@ def follow_to_end(nodes: DataFrame, within: Sequence[str], node: str, successor:
     Chains must not be circular. Every pass doubles the distance that a node has covered.
     """
     has_successor = F.col(successor).isNotNull()
-    paths = nodes.withColumns(
-        {
-            "end": F.coalesce(successor, node),
-            "steps": has_successor.cast("bigint"),
-            "_open": has_successor,
-        }
-    ).drop(successor)
-    while True:
-        paths, totals = materialize_with_totals(paths, open=F.count_if("_open"))
-        if not totals["open"]:
-            return paths.drop("_open")
-        onward = F.struct("end", "steps", "_open").alias("_onward")
-        ahead = paths.select(*within, F.col(node).alias("end"), onward)
-        advanced = (
-            paths.where("_open")
-            .join(ahead, [*within, "end"])
-            .withColumns(
-                {
-                    "end": F.col("_onward.end"),
-                    "steps": F.col("steps") + F.col("_onward.steps"),
-                    "_open": F.col("_onward._open"),
-                }
-            )
-        )
-        paths = paths.where(~F.col("_open")).unionByName(advanced.drop("_onward"))
+    first_step = {
+        "end": F.coalesce(successor, node),
+        "steps": has_successor.cast("bigint"),
+        "_open": has_successor,
+    }
+    doubled = {
+        "end": F.col("_onward.end"),
+        "steps": F.col("steps") + F.col("_onward.steps"),
+        "_open": F.col("_onward._open"),
+    }
+    paths = materialize(nodes.withColumns(first_step).drop(successor))
+    while not paths.where("_open").isEmpty():
+        onward = paths.select(*within, F.col(node).alias("end"), F.struct(*doubled).alias("_onward"))
+        advanced = paths.where("_open").join(onward, [*within, "end"]).withColumns(doubled)
+        paths = materialize(paths.where(~F.col("_open")).unionByName(advanced.drop("_onward")))
+    return paths.drop("_open")
+
+
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The ``score`` of every ``node``, scaled to average 1 and exact to a share ``tolerance``.
+
+    A link has a ``source``, a different ``target`` and a ``weight``; the weights that leave one
+    node add up to 1. A node without links spreads its score evenly. That only rescales the
+    solution, so the iteration lets such score drain away and the result is scaled at the end.
+
+    Starting from a base score of 1, scores only rise. Once no step adds more than ``tolerance``
+    to any of them, each is within that share of its limit.
+    """
+    node, score = F.col("node"), F.col("score")
+    # A weightless link to itself keeps every node in the result and hands it its previous score.
+    loops = nodes.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("weight"))
+    step = [
+        (1 + damping * F.sum(F.col("weight") * score)).alias("score"),
+        F.max(F.when(F.col("source") == F.col("target"), score)).alias("previous"),
+    ]
+    scores, rise = nodes.withColumn("score", F.lit(1.0)), inf
+    with _link_joiner(materialize(links.unionByName(loops))) as along_links:
+        while rise and rise > tolerance:
+            for _ in range(_STEPS_PER_WRITE):
+                sent = along_links(scores.select(node.alias("source"), score))
+                scores = sent.groupBy(F.col("target").alias("node")).agg(*step)
+            scores = materialize(scores)
+            rise, mean = scores.agg(F.max(score - F.col("previous")), F.avg(score)).first()
+    return scores.select(node, (score / mean).alias("score"))
+
+
+def solve_on_links(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+    """Find each node's ``value`` in ``diagonal * value - sum(weight * linked value) = constant``.
+
+    ``links`` (``source``, ``target``, ``weight``) must be a written table and symmetric, and each
+    ``diagonal`` must exceed the node's weights. In the end, no value is further than ``tolerance``
+    from what its own equation asks for.
+
+    The method is conjugate gradients with the diagonal as preconditioner, in the form of
+    Chronopoulos and Gear (1989), which needs one pass over the links and one set of totals a step.
+    """
+    residual = F.col("residual")
+    error = residual / F.col("diagonal")
+    # The system's matrix applied to the errors; "image" is the same for the search direction.
+    response = residual - F.zeroifnull("received")
+    totals = [F.max(F.abs(error)), F.sum(error * residual), F.sum(error * response)]
+
+    zeros = [F.lit(0.0).alias(name) for name in ("value", "direction", "image")]
+    state = equations.select("node", "diagonal", F.col("constant").alias("residual"), *zeros)
+    gathered = [F.max(name).alias(name) for name in state.columns[1:]]
+    gathered.append(F.sum(F.col("weight") * F.col("error")).alias("received"))
+    last_energy, last_step = inf, inf
+    with _link_joiner(links) as along_links:
+        while True:
+            sent = along_links(state.select(F.col("node").alias("source"), error.alias("error")))
+            inboxes = union_all([state, sent.withColumnRenamed("target", "node")])
+            state = materialize(inboxes.groupBy("node").agg(*gathered))
+            worst, energy, curvature = state.agg(*totals).first()
+            if worst is None or worst <= tolerance:
+                return state.select("node", "diagonal", "value")
+
+            momentum = energy / last_energy
+            step = energy / (curvature - momentum * energy / last_step)
+            last_energy, last_step = energy, step
+            direction = error + momentum * F.col("direction")
+            image = response + momentum * F.col("image")
+            moved = {"value": F.col("value") + step * direction, "residual": residual - step * image}
+            state = state.withColumns({**moved, "direction": direction, "image": image})
+
+
+@contextmanager
+def _link_joiner(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins values keyed by ``source`` to the links that leave each source.
+
+    For an algorithm that does this many times, the links are partitioned once and stay in place;
+    only the values move. The links of a hub are divided into shards that each get its value.
+    """
+    if is_small(links):
+        yield lambda values: links.join(values, "source")
+        return
+
+    limit = task_row_limit(links.sparkSession, links.count())
+    degrees = links.groupBy("source").agg(F.ceil(F.count("*") / limit).alias("_shards"))
+    hubs = materialize(degrees.where(F.col("_shards") > 1))
+    has_hubs = not hubs.isEmpty()
+    keys = ["source", "_shard"] if has_hubs else ["source"]
+
+    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
+        if not has_hubs:
+            return rows
+        return rows.join(hubs, "source", "left").withColumn("_shard", shard).drop("_shards")
+
+    shards = F.coalesce("_shards", F.lit(1))
+    own_shard = F.pmod(F.xxhash64("target"), shards)
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    with cached(sharded(links, own_shard).repartition(*keys).sortWithinPartitions(*keys)) as placed:
+        yield lambda values: placed.join(sharded(values, every_shard), keys)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

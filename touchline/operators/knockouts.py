@@ -60,7 +60,7 @@ def resolve_fixtures(matches: DataFrame) -> DataFrame:
     """Who each winner or loser placeholder among the current matches stands for, if known yet."""
     placeholder = F.col("placeholder")
     slots = (
-        per_side(matches.where(~F.col("played")), side=(F.lit(1), F.lit(2)))
+        per_side(matches.where(~F.col("played")))
         .select(*MATCH, "side", F.col("team").alias("placeholder"))
         .where(placeholder.rlike(PLACEHOLDER))
         .withColumn("source_id", F.substr(placeholder, F.lit(2)).try_cast("bigint"))

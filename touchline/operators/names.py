@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators import checks
 from touchline.operators.results import per_side
 from touchline.operators.sizing import spread
 from touchline.schemas import COMPETITION
@@ -23,43 +24,38 @@ def near_names(names: DataFrame, within: Sequence[str]) -> DataFrame:
 
     ``names`` has one row per ``name`` within the given keys, with its ``uses``.
 
-    Each name yields *patterns*: itself with one character blanked, or with a blank put into one
-    gap. Two names are one edit apart exactly when they share a pattern for which at least one of
-    them gave up a character. So a join on the pattern brings together only names that belong in
-    the result, however many names there are and however much they have in common.
+    Two names are within one edit only if they are equal after deleting at most one character from
+    each. So every name is filed under each such *remnant*, and names meet only where they share
+    one, however many names there are and however much they have in common. Nearly all remnants
+    belong to a single name; they are weeded out as bare hashes before any text is shuffled.
     """
-    plain = F.col("plain")
+    plain, cut = F.col("plain"), F.col("cut")
     names = materialize(names.withColumn("plain", F.lower(F.trim("name"))))
-
-    def patterns(blank_width: int) -> Column:
-        def pattern(before: Column) -> Column:
-            rest = F.substr(plain, before + blank_width + 1)
-            return F.xxhash64(before, F.left(plain, before), rest)
-
-        places = F.slice(F.sequence(F.lit(0), F.length(plain)), 1, F.length(plain) + 1 - blank_width)
-        return F.transform(places, pattern)
-
-    def keyed(role: str, *keys: Column) -> DataFrame:
-        return spread(names, "name").select(
+    remnant = F.concat(F.left(plain, cut), F.substr(plain, cut + 2))
+    filed = (
+        spread(names, "name")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(plain))))
+        .withColumn("remnant", F.xxhash64(*within, remnant))
+    )
+    shared = materialize(checks.repeated_values(filed, "remnant").select("remnant"))
+    keys = [*within, "remnant"]
+    suspects = materialize(
+        filed.join(shared, "remnant", "left_semi").select(
+            *keys, F.struct("name", "uses", "plain").alias("a")
+        )
+    )
+    # The bounded distance is -1 beyond one edit.
+    distance = F.levenshtein("a.plain", "b.plain", 1)
+    return (
+        suspects.join(suspects.withColumnRenamed("a", "b"), keys)
+        .where((F.col("a.name") < F.col("b.name")) & (distance >= 0))
+        .select(
             *within,
-            F.struct("name", "uses").alias(role),
-            F.explode(F.concat(F.array(F.xxhash64(plain)), *keys)).alias("pattern"),
+            F.col("a.name").alias("name_a"),
+            F.col("b.name").alias("name_b"),
+            distance.alias("distance"),
+            F.col("a.uses").alias("uses_a"),
+            F.col("b.uses").alias("uses_b"),
         )
-
-    pairs = (
-        keyed("one", patterns(1))
-        .join(keyed("other", patterns(1), patterns(0)), [*within, "pattern"])
-        .where(F.col("one.name") != F.col("other.name"))
-        .select(*within, F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .distinct()
     )
-    # The bounded distance is -1 beyond one edit, which rules out chance collisions of hashes.
-    distance = F.levenshtein(F.lower(F.trim("a.name")), F.lower(F.trim("b.name")), 1)
-    return pairs.where(distance >= 0).select(
-        *within,
-        F.col("a.name").alias("name_a"),
-        F.col("b.name").alias("name_b"),
-        distance.alias("distance"),
-        F.col("a.uses").alias("uses_a"),
-        F.col("b.uses").alias("uses_b"),
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.combine import join_null_safe, union_all
 from touchline.operators.sizing import is_small, task_row_limit
-from touchline.sources.scratch import materialize, materialize_with_totals
+from touchline.sources.scratch import materialize
 
 Keys = Sequence[str]
 Order = Sequence[Column | str]
@@ -139,18 +139,17 @@ def _split_oversized(
         return rows.limit(0), _slice(rows, order)
     if is_small(rows):
         return rows, None
-    rows, totals = materialize_with_totals(rows, size=F.count("*"))
-    limit = task_row_limit(rows.sparkSession, totals["size"])
-    if totals["size"] <= limit:
+    rows = materialize(rows)
+    size = rows.count()
+    limit = task_row_limit(rows.sparkSession, size)
+    if size <= limit:
         return rows, None
 
     # The probe only chooses which way a group goes; every row is processed either way.
     fraction = min(1.0, _PROBES_PER_OVERSIZED_GROUP / limit)
-    probed = rows.sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_probes"))
-    oversized, found = materialize_with_totals(
-        probed.where(F.col("_probes") > limit * fraction).select(*keys), groups=F.count("*")
-    )
-    if not found["groups"]:
+    probed = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    oversized = materialize(probed.where(F.col("count") > limit * fraction).select(*keys))
+    if oversized.isEmpty():
         return rows, None
     sliced = _slice(join_null_safe(rows, oversized, keys, "left_semi"), [*keys, *order])
     return join_null_safe(rows, oversized, keys, "left_anti"), sliced

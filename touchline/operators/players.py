@@ -6,7 +6,7 @@ The rules are cautious, because a wrong merge is harder to notice than a missed
 * A rare team spelling one edit away from a common one in its competition is the same team.
 * One name on two teams is two people. So is one name on one team after a long absence, or over
   more years than a career lasts.
-* "H. Kane" is the full name that fits it on that team in those years, if exactly one does.
+* "A. Bell" is the full name that fits it on that team in those years, if exactly one does.
 * Goals by "Unknown", by nobody, or for no known team stay unidentified.
 """
 
@@ -15,7 +15,6 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.combine import union_all
 from touchline.operators.feeds import credited_goals
 from touchline.operators.names import near_names
 from touchline.schemas import COMPETITION
@@ -28,13 +27,16 @@ LONGEST_CAREER_YEARS = 20
 SLIP_RATIO = 4
 
 _ABBREVIATED = r"\A\p{L}\. "
-_ACCENTED_LETTERS = "".join(
+_ACCENTED = "".join(
     letter
     for letter in map(chr, range(0xC0, 0x250))
     if letter.islower() and unicodedata.normalize("NFD", letter) != letter
 )
-_BASE_LETTERS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED_LETTERS)
-_SEASON = ["club", "name", "year"]
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+_COMBINING_MARK = r"\p{InCombiningDiacriticalMarks}"
+# All the spellings that could mean one person share these. Since goals are counted up first, such
+# a block has one row per spelling and year, however prolific the name is.
+_BLOCK = ["club", "short_name"]
 
 
 def resolve_players(goals: DataFrame) -> DataFrame:
@@ -50,51 +52,59 @@ def resolve_players(goals: DataFrame) -> DataFrame:
         .groupBy(*COMPETITION, "team", "scorer", "year")
         .agg(F.count("*").alias("goals"))
     )
-    sightings = materialize(
-        tallies.join(_team_slips(tallies), [*COMPETITION, "team"], "left").withColumns(
-            {"club": _normalised(F.coalesce("meant", "team")), "name": _normalised(F.col("scorer"))}
-        )
+    sightings = (
+        tallies.join(_team_slips(tallies), [*COMPETITION, "team"], "left")
+        .groupBy("scorer", "team", F.coalesce("meant", "team").alias("club"), "year")
+        .agg(F.sum("goals").alias("goals"))
+        .withColumns({"club": _normalised(F.col("club")), "name": _normalised(F.col("scorer"))})
+        .withColumn("short_name", F.regexp_replace("name", r"\A(\p{L})\S* ", "$1. "))
+        .withColumn("in_full", ~F.col("name").rlike(_ABBREVIATED))
     )
-    identifiable = (F.col("club") != "") & ~F.col("name").isin(*PLACEHOLDER_NAMES)
-    people = _people(sightings.where(identifiable).select(_SEASON).distinct())
-    spellings = materialize(
-        sightings.join(people, _SEASON, "left")
-        .groupBy("player_id", "scorer", "team")
+    spellings = (
+        _with_person(sightings.repartition(*_BLOCK))
+        .groupBy(*_BLOCK, "person", "scorer", "team", "in_full")
         .agg(
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
             F.sum("goals").alias("goals"),
-            F.every(~F.col("name").rlike(_ABBREVIATED)).alias("in_full"),
         )
     )
-    identified = spellings.where(F.col("player_id").isNotNull())
-    careers = identified.groupBy("player_id").agg(
-        F.max(F.struct("in_full", "goals", "scorer"))["scorer"].alias("player"),
-        F.sum("goals").alias("career_goals"),
-    )
-    parts = [identified.join(careers, "player_id"), spellings.where(F.col("player_id").isNull())]
-    return union_all(parts).select(
-        "player_id", "player", "scorer", "team", "first_year", "last_year", "goals", "career_goals"
+    career = Window.partitionBy(*_BLOCK, "person")
+    identified = F.col("person").isNotNull()
+    preferred = F.max(F.struct("in_full", "goals", "scorer")).over(career)["scorer"]
+    return spellings.select(
+        F.when(identified, F.md5(F.concat_ws("\n", "club", "person"))).alias("player_id"),
+        F.when(identified, preferred).alias("player"),
+        "scorer",
+        "team",
+        "first_year",
+        "last_year",
+        "goals",
+        F.when(identified, F.sum("goals").over(career)).alias("career_goals"),
     )
 
 
 def _normalised(name: Column) -> Column:
     """Lower case, without accents, with single spaces and a space after each full stop."""
-    unaccented = F.translate(F.lower(name), _ACCENTED_LETTERS, _BASE_LETTERS)
-    spaced = F.replace(F.regexp_replace(unaccented, r"[̀-ͯ]", ""), F.lit("."), F.lit(". "))
-    return F.trim(F.regexp_replace(spaced, r"[\s ]+", " "))
+    lower = F.lower(name)
+    unaccented = F.regexp_replace(F.translate(lower, _ACCENTED, _UNACCENTED), _COMBINING_MARK, "")
+    plain = F.when(F.octet_length(name) == F.length(name), lower).otherwise(unaccented)
+    return F.trim(F.regexp_replace(F.replace(plain, F.lit("."), F.lit(". ")), r"[\s\h]+", " "))
 
 
 def _team_slips(tallies: DataFrame) -> DataFrame:
     """Each misspelt ``team`` of a competition, with the name that was ``meant``."""
-    named = tallies.where(F.col("team").isNotNull())
-    names = named.groupBy(*COMPETITION, F.col("team").alias("name")).agg(F.sum("goals").alias("uses"))
+    names = (
+        tallies.where(F.col("team").isNotNull())
+        .groupBy(*COMPETITION, F.col("team").alias("name"))
+        .agg(F.sum("goals").alias("uses"))
+    )
     a, b = (
         F.struct(F.col(f"uses_{end}").alias("uses"), F.col(f"name_{end}").alias("name"))
         for end in "ab"
     )
     rare, common = F.least(a, b), F.greatest(a, b)
-    return (
+    return materialize(
         near_names(names, COMPETITION)
         .where(common["uses"] >= SLIP_RATIO * rare["uses"])
         .groupBy(*COMPETITION, rare["name"].alias("team"))
@@ -102,35 +112,22 @@ def _team_slips(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _people(seasons: DataFrame) -> DataFrame:
-    """The ``player_id`` for each club, name and year in which that name scored."""
-    year = F.col("year")
-    # These windows hold one row per year.
-    in_order = Window.partitionBy("club", "name").orderBy("year")
-    carries_on = year - F.lag("year").over(in_order) <= LONGEST_ABSENCE_YEARS
-    spell_start = F.max(F.when(~F.col("carries_on").eqNullSafe(True), year)).over(in_order)
+def _with_person(sightings: DataFrame) -> DataFrame:
+    """Add who each sighting is within its club, as a name and a debut year; null if unknown."""
+    year, career = F.col("year"), F.col("career")
+    same_name = Window.partitionBy(*_BLOCK, "name").orderBy(year)
+    carries_on = year - F.lag(year).over(same_name) <= LONGEST_ABSENCE_YEARS
+    spell_start = F.max(F.when(~F.col("carries_on").eqNullSafe(True), year)).over(same_name)
     debut = year - (year - spell_start) % (LONGEST_CAREER_YEARS + 1)
-    seasons = materialize(
-        seasons.withColumn("carries_on", carries_on).select(
-            *_SEASON, F.md5(F.to_json(F.struct("club", "name", debut))).alias("player_id")
-        )
-    )
 
-    is_abbreviated = F.col("name").rlike(_ABBREVIATED)
-    short_form = F.regexp_replace("name", r"\A(\p{L})\S* ", "$1. ")
-    careers = (
-        seasons.where(~is_abbreviated)
-        .groupBy("club", short_form.alias("name"), F.col("player_id").alias("candidate"))
-        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    )
-    absence = F.greatest(F.col("first_year") - year, year - F.col("last_year"))
-    expansions = (
-        seasons.where(is_abbreviated)
-        .join(careers, ["club", "name"])
-        .where(absence <= LONGEST_ABSENCE_YEARS)
-        .groupBy(_SEASON)
-        .agg(F.when(F.count("*") == 1, F.max("candidate")).alias("full_id"))
-    )
-    return seasons.join(expansions, _SEASON, "left").select(
-        *_SEASON, F.coalesce("full_id", "player_id").alias("player_id")
+    around = Window.partitionBy(_BLOCK).orderBy(year)
+    around = around.rangeBetween(-LONGEST_ABSENCE_YEARS, LONGEST_ABSENCE_YEARS)
+    candidate = F.when(F.col("in_full"), career)
+    first, last = F.min(candidate).over(around), F.max(candidate).over(around)
+    person = F.when(~F.col("in_full") & (first == last), first).otherwise(career)
+    identifiable = (F.col("club") != "") & ~F.col("name").isin(*PLACEHOLDER_NAMES)
+    return (
+        sightings.withColumn("carries_on", carries_on)
+        .withColumn("career", F.concat_ws("\n", "name", debut))
+        .withColumn("person", F.when(identifiable, person))
     )

@@ -15,11 +15,12 @@ from touchline.schemas import MATCH
 
 
 def per_side(matches: DataFrame, **columns: tuple[Column | str, Column | str]) -> DataFrame:
-    """Two rows per match in one scan, with the ``team`` and ``opponent`` of each side.
+    """Two rows per match in one scan, each with its ``side``, ``team`` and ``opponent``.
 
     Each of ``columns`` is a pair: its value for side 1 and its value for side 2.
     """
-    pairs = {"team": ("team1", "team2"), "opponent": ("team2", "team1"), **columns}
+    teams = ("team1", "team2")
+    pairs = {"side": (F.lit(1), F.lit(2)), "team": teams, "opponent": teams[::-1], **columns}
 
     def view(index: int) -> Column:
         fields = [(F.lit(name), pair[index]) for name, pair in pairs.items()]

@@ -94,7 +94,7 @@ def _typed_matches(elements: DataFrame, tags: Sequence[str]) -> DataFrame:
 def _typed_goals(elements: DataFrame) -> DataFrame:
     goal = F.col("goal")
     goals = (
-        per_side(elements, side=(F.lit(1), F.lit(2)), goals=("goals1", "goals2"))
+        per_side(elements, goals=("goals1", "goals2"))
         .select("*", F.posexplode("goals").alias("_index", "goal"))
         .withColumn("goal_index", F.col("_index") + 1)
     )

@@ -55,8 +55,8 @@ def staged_models(raw: DataFrame, matches: DataFrame, goals: DataFrame) -> dict[
         "stg_tournaments": staging.stage_tournaments(raw),
         "stg_matches": matches,
         "stg_goals": goals,
-        "team_match_results": results.team_match_results(matches),
-        "match_outcomes": results.match_outcomes(matches),
+        "int_team_match_results": results.team_match_results(matches),
+        "int_match_outcomes": results.match_outcomes(matches),
     }
 
 
@@ -86,11 +86,11 @@ def build_marts(raw: DataFrame, warehouse: Warehouse) -> Build:
     A passing competition's rows are replaced whole. All others keep the rows that they had.
     """
     build = derive_and_test(raw)
-    passing = materialize(build.verdicts.where("passed").select(COMPETITION))
+    passing = build.verdicts.where("passed").select(COMPETITION)
 
     def write(name: str) -> None:
         table = warehouse.derived[name]
-        rebuilt = build.models[name].join(passing, COMPETITION, "left_semi")
+        rebuilt = build.models[name].join(build.failures, COMPETITION, "left_anti")
         table.overwrite(rebuilt.unionByName(table.read().join(passing, COMPETITION, "left_anti")))
 
     run_concurrently(warehouse.spark, write, warehouse.derived)

@@ -10,7 +10,7 @@ from touchline.operators import snapshots
 from touchline.operators.snapshots import is_accepted
 from touchline.schemas import EDITION
 from touchline.sources.document_files import read_document_files
-from touchline.sources.scratch import materialize, materialize_with_totals
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
 
@@ -37,11 +37,10 @@ def validate_downloads(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
 def pending_documents(warehouse: Warehouse, downloads: DataFrame) -> DataFrame | None:
     """Set the rejects aside; return the raw rows that are newer than those stored, if any."""
     candidates = snapshots.with_novelty(snapshots.triage(downloads), warehouse.raw.read())
-    kept, found = materialize_with_totals(
-        candidates.where(F.col("is_newer") | ~is_accepted()), documents=F.count_if(is_accepted())
-    )
+    kept = materialize(candidates.where(F.col("is_newer") | ~is_accepted()))
     set_aside(warehouse, kept)
-    return snapshots.as_raw(kept.where(is_accepted())) if found["documents"] else None
+    documents = snapshots.as_raw(kept.where(is_accepted()))
+    return None if documents.isEmpty() else documents
 
 
 def merge_downloads(warehouse: Warehouse, downloads: DataFrame) -> None:

@@ -33,8 +33,7 @@ def full_refresh(
     extracted = loads.where(F.col("failed_year").isNull()).select(COMPETITION)
     log.info("documents loaded; building and testing the marts")
     build = build_marts(warehouse.raw.read(only=extracted), warehouse)
-    published = publish(warehouse.marts(), target)
-    log.info("no target is set" if published is None else f"published {published} rows")
+    publish(warehouse.marts(), target)
     return _report(loads, build)
 
 

@@ -1,12 +1,14 @@
 """Parquet tables in which rows are replaced key by key, safely and without rewriting the rest."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.combine import union_all
+from touchline.operators.combine import join_null_safe, union_all
 from touchline.sources.folders import Folder
 
 _FULL, _FOLDED, _CHANGES = "full", "folded", "changes"
@@ -16,7 +18,7 @@ _VOID = "_void"
 
 
 class KeyedTable:
-    """A table whose unit of change is all the rows of one non-null key.
+    """A table whose unit of change is all the rows of one key.
 
     Overwriting Parquet in place can lose data if the job stops half-way. So every write adds a
     new generation folder instead: a full copy of the table, or just the changed keys. A reader
@@ -39,16 +41,23 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; no rows if the table does not exist yet.
 
-        ``only`` holds some or all of the key columns, and limits the result to their values.
+        ``only`` limits the result to its non-null values of some of the key columns. Their range
+        is pushed into the scan, which can then skip most of the sorted files.
         """
         live = self._live_generations()
         if not live:
-            empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*empty).limit(0)
-        *change_sets, full = live
-        rows = self._scan(full, only).drop(_VOID)
+            empty = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema]
+            return self.spark.range(0).selectExpr(*empty).toDF(*self.schema.names).limit(0)
+        scans = [self._scan(generation) for generation in live]
+        if only is not None:
+            in_range = _within_range_of(only)
+            scans = [rows.where(in_range).join(only, only.columns, "left_semi") for rows in scans]
+        *change_sets, rows = scans
         if change_sets:
-            rows = self._apply(self._newest_changes(change_sets, only), rows)
+            changes = self._newest(change_sets)
+            changed_keys = changes.select(self.keys).distinct()
+            untouched = join_null_safe(rows, changed_keys, self.keys, "left_anti")
+            rows = untouched.unionByName(changes.where(~F.col(_VOID)))
         return rows.select(self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -92,28 +101,30 @@ class KeyedTable:
         if sum(map(self._folder.size, change_sets)) > self._folder.size(full) / 4:
             self.overwrite(self.read())
         else:
-            self._write(self._newest_changes(change_sets), _FOLDED)
+            self._write(self._newest([self._scan(name) for name in change_sets]), _FOLDED)
 
-    def _newest_changes(self, change_sets: list[str], only: DataFrame | None = None) -> DataFrame:
+    def _newest(self, change_sets: list[DataFrame]) -> DataFrame:
+        """Each key's rows from the first of the change sets that mentions it."""
         if len(change_sets) == 1:
-            return self._scan(change_sets[0], only)
-        changes = union_all(
-            self._scan(name, only).withColumn("_age", F.lit(age))
-            for age, name in enumerate(change_sets)
-        )
+            return change_sets[0]
+        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(change_sets)]
+        changes = union_all(aged)
         newest = changes.groupBy(self.keys).agg(F.min("_age").alias("_age"))
-        return changes.join(newest, [*self.keys, "_age"], "left_semi").drop("_age")
-
-    def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(self.keys).distinct(), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_VOID)).drop(_VOID))
+        return join_null_safe(changes, newest, newest.columns, "left_semi").drop("_age")
 
-    def _scan(self, generation: str, only: DataFrame | None) -> DataFrame:
+    def _scan(self, generation: str) -> DataFrame:
         schema = StructType(self.schema.fields.copy()).add(_VOID, "boolean")
-        rows = self.spark.read.schema(schema).parquet(f"{self._folder.path}/{generation}")
-        return rows if only is None else rows.join(only, only.columns, "left_semi")
+        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{generation}")
 
     def _write(self, rows: DataFrame, kind: str) -> None:
+        # Changes mostly concern the year that is being played, so the year leads the order.
+        order = sorted(self.keys, key=lambda key: key != "year")
         generation = self._folder.next_generation(kind)
-        rows.write.parquet(f"{self._folder.path}/{generation}")
+        rows.sortWithinPartitions(order).write.parquet(f"{self._folder.path}/{generation}")
         self._folder.mark_complete(generation)
+
+
+def _within_range_of(values: DataFrame) -> Column:
+    """Whether a row lies between the least and the greatest value in each column of ``values``."""
+    ranges = values.agg(*[F.array(F.min(name), F.max(name)) for name in values.columns]).first()
+    return reduce(and_, [F.col(name).between(*ends) for name, ends in zip(values.columns, ranges)])

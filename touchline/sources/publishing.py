@@ -1,13 +1,16 @@
 """Copying the finished marts to a second target, for consumers outside the warehouse."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.session import run_concurrently
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.touchline.publish."
 
 # Left to their defaults, these formats would drop nulls, column names or outer spaces.
@@ -51,7 +54,8 @@ class PublishTarget:
         own = below(SETTINGS_PREFIX)
         if not own.get("location"):
             return None
-        return cls(own["location"], own.get("format", cls.format), below(f"{SETTINGS_PREFIX}option."))
+        options = below(f"{SETTINGS_PREFIX}option.")
+        return cls(own["location"], own.get("format", cls.format), options)
 
     def table_options(self, name: str) -> dict[str, str]:
         """The reader or writer options that address one table."""
@@ -69,16 +73,18 @@ def with_iso_dates(rows: DataFrame) -> DataFrame:
 def publish(tables: Mapping[str, DataFrame], target: PublishTarget | None) -> int | None:
     """Truncate and load each table. Returns the rows published, or None without a target."""
     if target is None:
+        log.info("no target is set, so nothing is published")
         return None
 
     def load(name: str) -> int:
-        written = Observation()
-        rows = with_iso_dates(tables[name]).observe(written, F.count("*").alias("rows"))
+        rows = with_iso_dates(tables[name])
         try:
             rows.write.save(format=target.format, mode="overwrite", **target.table_options(name))
         except Exception as error:
             raise PublishError(f"could not publish {name}: {error}") from error
-        return written.get["rows"]
+        return rows.count()
 
     spark = next(iter(tables.values())).sparkSession
-    return sum(run_concurrently(spark, load, tables).values())
+    total = sum(run_concurrently(spark, load, tables).values())
+    log.info("published %d rows in %d tables", total, len(tables))
+    return total

@@ -5,72 +5,92 @@ written table rather than in streaming state that a watermark would expire.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import marts
+from touchline.operators.combine import join_null_safe
 from touchline.operators.feeds import current_goals, current_matches
 from touchline.operators.serving import SCORERS_SHOWN
-from touchline.schemas import EDITION, GOAL, MARTS, MATCH
+from touchline.schemas import EDITION, GOAL, GROUP, INPUT_TABLES, MARTS, MATCH
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.scratch import materialize
 from touchline.streaming.runner import catch_up
 
 
+class Feed(NamedTuple):
+    """A feed's schema, the keys of what it reports on, and how to pick the latest records."""
+
+    schema: str
+    keys: list[str]
+    latest: Callable[[DataFrame], DataFrame]
+
+
+MATCH_FEED = Feed(INPUT_TABLES["match_rows"], MATCH, current_matches)
+GOAL_FEED = Feed(INPUT_TABLES["goal_rows"], GOAL, current_goals)
+
+
 def keep_current_matches(match_rows: DataFrame, root: str) -> KeyedTable:
     """Keep a table of each match's latest record."""
-    table = _record_table(match_rows, f"{root}/current_matches", MATCH)
-    checkpoint = f"{root}/_checkpoints/current_matches"
-    catch_up(match_rows, lambda batch: _upsert(table, current_matches(batch)), checkpoint)
+    table = KeyedTable(match_rows.sparkSession, f"{root}/current_matches", MATCH_FEED.schema, MATCH)
+
+    def apply(batch: DataFrame) -> None:
+        table.replace(_news(MATCH_FEED, batch, _stored_editions(table, batch)))
+
+    catch_up(match_rows, apply, f"{root}/_checkpoints/current_matches")
     return table
 
 
 def keep_standings(match_rows: DataFrame, root: str) -> KeyedTable:
     """Keep the group tables of the current results; a corrected result is taken back."""
-    return _keep_mart(match_rows, root, "standings", MATCH, current_matches, marts.standings)
+    return _keep_mart(MATCH_FEED, match_rows, root, "standings", GROUP, marts.standings)
 
 
 def keep_top_scorers(goal_rows: DataFrame, root: str, limit: int = SCORERS_SHOWN) -> KeyedTable:
     """Keep each edition's leading scorers; a goal that is sent again counts once."""
-
-    def leaders(goals: DataFrame) -> DataFrame:
-        return marts.top_scorers(goals, limit)
-
-    return _keep_mart(goal_rows, root, "top_scorers", GOAL, current_goals, leaders)
+    leaders = partial(marts.top_scorers, limit=limit)
+    return _keep_mart(GOAL_FEED, goal_rows, root, "top_scorers", EDITION, leaders)
 
 
 def _keep_mart(
-    feed: DataFrame,
+    feed: Feed,
+    stream: DataFrame,
     root: str,
     name: str,
-    keys: list[str],
-    latest: Callable[[DataFrame], DataFrame],
+    unit: list[str],
     derive: Callable[[DataFrame], DataFrame],
 ) -> KeyedTable:
-    """Upsert each batch's latest records, then derive the mart again for the editions it names.
+    """Keep a mart current by deriving it again for each ``unit`` that gains or loses a record.
 
-    The editions come from the batch itself, not from what it changed, so a batch that is replayed
-    after a stop between the two writes still brings the mart up to date.
+    The mart is written before the records. A batch that is replayed after a stop between the two
+    therefore finds the same news as before, and changes the same units in the same way.
     """
-    records = _record_table(feed, f"{root}/live_{name}_records", keys)
-    mart = KeyedTable(feed.sparkSession, f"{root}/live_{name}", MARTS[name], EDITION)
+    spark = stream.sparkSession
+    records = KeyedTable(spark, f"{root}/live_{name}_records", feed.schema, feed.keys)
+    mart = KeyedTable(spark, f"{root}/live_{name}", MARTS[name], unit)
 
     def apply(batch: DataFrame) -> None:
-        editions = materialize(batch.select(EDITION).distinct())
-        _upsert(records, latest(batch), editions)
-        mart.replace(derive(records.read(only=editions)), editions)
-
-    catch_up(feed, apply, f"{root}/_checkpoints/live_{name}")
+        stored = _stored_editions(records, batch)
+        news = materialize(_news(feed, batch, stored))
+        displaced = stored.join(news, feed.keys, "left_semi")
+        current = stored.join(news, feed.keys, "left_anti").unionByName(news)
+        affected = materialize(news.unionByName(displaced).select(unit).distinct())
+        mart.replace(derive(join_null_safe(current, affected, unit, "left_semi")), affected)
+        records.replace(news)
+
+    catch_up(stream, apply, f"{root}/_checkpoints/live_{name}")
     return mart
 
 
-def _record_table(feed: DataFrame, path: str, keys: list[str]) -> KeyedTable:
-    return KeyedTable(feed.sparkSession, path, feed.schema.toNullable().toDDL(), keys)
+def _stored_editions(records: KeyedTable, batch: DataFrame) -> DataFrame:
+    return records.read(only=batch.select(EDITION).distinct())
 
 
-def _upsert(table: KeyedTable, records: DataFrame, editions: DataFrame | None = None) -> None:
-    """Store those of ``records``, one per key, that are later than the stored record."""
-    stored = table.read(only=editions).select(*table.keys, F.col("record_id").alias("stored_id"))
+def _news(feed: Feed, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's latest record for each key, where that is later than the stored one."""
+    known = stored.select(*feed.keys, F.col("record_id").alias("stored_id"))
     is_later = F.coalesce(F.col("record_id") > F.col("stored_id"), F.lit(True))
-    table.replace(records.join(stored, table.keys, "left").where(is_later))
+    return feed.latest(batch).join(known, feed.keys, "left").where(is_later).drop("stored_id")

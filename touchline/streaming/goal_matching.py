@@ -5,13 +5,13 @@ the newest unconfirmed goals. Here both feeds are kept in tables instead, and ea
 again just the goals that it can affect.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.times import whole_seconds
+from touchline.functions.times import utc_time, whole_seconds
 from touchline.operators.combine import union_all
 from touchline.schemas import MATCH
 from touchline.session import run_concurrently
@@ -22,9 +22,10 @@ from touchline.streaming.runner import catch_up
 TOLERANCE = timedelta(minutes=60)
 
 _MATCH_FIELDS = "competition_id bigint, year int, match_id bigint"
-_GOALS = f"goal_record_id bigint, {_MATCH_FIELDS}, side int, goal_at timestamp_ntz"
+_GOALS = f"goal_record_id bigint, {_MATCH_FIELDS}, side int, reported_at timestamp_ntz"
 _REPORTS = f"""
-    match_record_id bigint, {_MATCH_FIELDS}, team1 string, team2 string, report_at timestamp_ntz"""
+    match_record_id bigint, {_MATCH_FIELDS}, team1 string, team2 string,
+    reported_at timestamp_ntz"""
 _PAIRS = f"""
     goal_record_id bigint, match_record_id bigint, {_MATCH_FIELDS}, opponent string,
     lag_seconds bigint"""
@@ -38,54 +39,63 @@ def keep_goal_pairs(
     goals = KeyedTable(spark, f"{root}/goal_pairs_goals", _GOALS, ["goal_record_id"])
     reports = KeyedTable(spark, f"{root}/goal_pairs_reports", _REPORTS, ["match_record_id"])
     pairs = KeyedTable(spark, f"{root}/goal_pairs", _PAIRS, ["goal_record_id"])
+    feeds = {goals: goal_rows, reports: match_rows.where("played")}
 
     def apply(batch: DataFrame) -> None:
         records = materialize(batch.distinct())
-        new = {
-            table: records.dropna(subset=table.keys).select(table.schema.names)
-            for table in (goals, reports)
-        }
-        earlier_goals = goals.read().join(new[goals], goals.keys, "left_anti")
-        run_concurrently(spark, lambda table: table.replace(new[table]), new)
+        if records.isEmpty():
+            return
+        new = {table: records.dropna(subset=table.keys).select(table.schema.names) for table in feeds}
+        nearby = _near_in_time(records, tolerance)
+        earlier_goals = goals.read().where(nearby).join(new[goals], goals.keys, "left_anti")
         reopened = _join_by_time(earlier_goals, new[reports], tolerance, "left_semi")
-        pairs.replace(_pair(new[goals].unionByName(reopened), reports.read(), tolerance))
+        run_concurrently(spark, lambda table: table.replace(new[table]), feeds)
+        affected = new[goals].unionByName(reopened)
+        pairs.replace(pair_goals(affected, reports.read().where(nearby), tolerance))
 
-    feeds = [
-        goal_rows.select("record_id", *MATCH, "side", "reported_at").toDF(*goals.schema.names),
-        match_rows.where("played")
-        .select("record_id", *MATCH, "team1", "team2", "reported_at")
-        .toDF(*reports.schema.names),
-    ]
-    catch_up(union_all(feeds), apply, f"{root}/_checkpoints/goal_pairs")
+    both_feeds = union_all(
+        rows.withColumnRenamed("record_id", *table.keys).select(table.schema.names)
+        for table, rows in feeds.items()
+    )
+    catch_up(both_feeds, apply, f"{root}/_checkpoints/goal_pairs")
     return pairs
 
 
-def _pair(goals: DataFrame, reports: DataFrame, tolerance: timedelta) -> DataFrame:
-    goal_at, report_at = F.col("goal_at"), F.col("report_at")
+def pair_goals(goals: DataFrame, reports: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Each goal with every report of its match that lies within the tolerance, if any."""
+    lag = whole_seconds(F.col("reported_at")) - whole_seconds(F.col("report.reported_at"))
+    opponent = F.when(F.col("side") == 1, F.col("report.team2")).otherwise(F.col("report.team1"))
     return _join_by_time(goals, reports, tolerance, "left").select(
         "goal_record_id",
-        "match_record_id",
+        "report.match_record_id",
         *MATCH,
-        F.when(F.col("side") == 1, F.col("team2")).otherwise(F.col("team1")).alias("opponent"),
-        (whole_seconds(goal_at) - whole_seconds(report_at)).alias("lag_seconds"),
+        opponent.alias("opponent"),
+        lag.alias("lag_seconds"),
     )
 
 
+def _near_in_time(records: DataFrame, tolerance: timedelta) -> Column:
+    """A filter for the stored rows that could pair with ``records``; it lets scans skip the rest."""
+    span = records.agg(F.min("reported_at").cast("string"), F.max("reported_at").cast("string"))
+    first, last = (utc_time(datetime.fromisoformat(time)) for time in span.first())
+    return F.col("reported_at").between(first - F.lit(tolerance), last + F.lit(tolerance))
+
+
 def _join_by_time(
     goals: DataFrame, reports: DataFrame, tolerance: timedelta, how: str
 ) -> DataFrame:
     """Join goals to the reports of their match that lie within the tolerance.
 
-    Time is cut into slots as long as the tolerance, and each report is offered to its own slot
-    and both neighbours. A match with many records is thus joined slot by slot, not all at once.
+    Time is cut into slots twice as long as the tolerance, and each report is offered to the two
+    slots that it reaches. A match with many records is thus joined slot by slot, not all at once.
     """
-
-    def slot(time: str) -> Column:
-        return F.floor(whole_seconds(F.col(time)) / max(ceil(tolerance.total_seconds()), 1))
-
-    offers = reports.withColumnsRenamed({key: f"report_{key}" for key in MATCH}).withColumn(
-        "slot", F.explode(F.sequence(slot("report_at") - 1, slot("report_at") + 1))
-    )
-    same_match = [F.col(key) == F.col(f"report_{key}") for key in MATCH]
-    in_time = F.abs(F.col("goal_at") - F.col("report_at")) <= F.lit(tolerance)
-    return goals.join(offers, [*same_match, slot("goal_at") == F.col("slot"), in_time], how)
+    reach = max(ceil(tolerance.total_seconds()), 1)
+    seconds = whole_seconds(F.col("reported_at"))
+    slots = F.array(*[F.floor((seconds + shift) / (2 * reach)) for shift in (-reach, reach)])
+    offers = reports.select(F.struct("*").alias("report"), F.explode(slots).alias("slot"))
+    conditions = [
+        *[F.col(key) == F.col(f"report.{key}") for key in MATCH],
+        F.floor(seconds / (2 * reach)) == F.col("slot"),
+        F.abs(F.col("reported_at") - F.col("report.reported_at")) <= F.lit(tolerance),
+    ]
+    return goals.join(offers, conditions, how)
