@@ -18,7 +18,7 @@ TEAMS = [
     *["avon", " Avon ", "Aavon", "Avn", "Bree𝔉", "Bree～", "Šumava", "", "x", None],
     *['x"y,z', "back\\slash", "two\nlines\r", "null"],
 ]
-PLACEHOLDERS = ["W1", "L2", "W003", "L9", "W999", "W1\n", "w1", "W" + "9" * 19, "1A"]
+PLACEHOLDERS = ["W1", "L2", "W003", "L9", "W999", "W1\n", "w1", "W" + "9" * 19, "1A", "2B", "1Z"]
 SCORERS = [*["Ana Bell"] * 4, "A. Bell", "ana bell", "Cy", "Unknown", "", 'O"Neil\n', "Žan", None]
 MINUTES = ["7", "45", "45+3", "45+3'", "+3", "90+", "0", "120", "121", " 12", "x", "٤٥", "45+1\n"]
 MINUTES += ["9" * 12, "90+" + "9" * 12, "", None, *map(str, range(10, 90, 2))]

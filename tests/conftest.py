@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 from touchline.operators.sizing import GROUP_ROWS_SETTING, SMALL_INPUT_SETTING
-from touchline.session import build_session
-from touchline.sources.folders import Folder
+from touchline.session import build_session, temporary_settings
+from touchline.sources.generations import FULL, Generations
 from touchline.sources.warehouse import Warehouse
 
 
@@ -56,7 +56,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, large):
+    with temporary_settings(spark, large):
         yield
 
 
@@ -71,15 +71,15 @@ def stop_before(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractCont
 
     @contextmanager
     def stopping(table: str) -> Iterator[None]:
-        name_generation = Folder.next_generation
+        start_generation = Generations.new
 
-        def stop(folder: Folder, kind: str) -> str:
-            if folder.path.endswith(f"/{table}"):
+        def stop(generations: Generations, kind: str = FULL) -> AbstractContextManager:
+            if generations.path.endswith(f"/{table}"):
                 raise RuntimeError("simulated stop")
-            return name_generation(folder, kind)
+            return start_generation(generations, kind)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-            patch.setattr(Folder, "next_generation", stop)
+            patch.setattr(Generations, "new", stop)
             yield
 
     return stopping

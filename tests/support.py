@@ -1,8 +1,7 @@
 """Builders for small inputs, and comparison of results."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -124,39 +123,26 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All or some columns of a result, as tuples in ascending order with nulls last."""
     if columns:
         result = result.select(list(columns))
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return in_order(zip(*(column.to_pylist() for column in _as_table(result).columns)))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(1,) if value is None else (0, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal column names and equal rows in any order; doubles may differ by rounding."""
-    table = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert actual.columns == table.column_names
-    found, wanted = rows_of(actual), rows_of(table)
+    actual, expected = _as_table(actual), _as_table(expected)
+    assert actual.column_names == expected.column_names
+    found, wanted = rows_of(actual), rows_of(expected)
     assert len(found) == len(wanted)
     for found_row, wanted_row in zip(found, wanted):
         if found_row != wanted_row:
             assert found_row == tuple(map(_loosely, wanted_row))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = spark.conf.getAll
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
-                spark.conf.unset(key)
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _loosely(value: object) -> object:

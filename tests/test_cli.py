@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import deliver, document, fixture, match, rows_of, settings, snapshot, write_tables
+from tests.support import deliver, document, fixture, match, rows_of, snapshot, write_tables
 from touchline.cli import main
+from touchline.session import temporary_settings
 
 
 @pytest.fixture
@@ -26,9 +27,9 @@ def run(spark, tmp_path, capsys):
 
 
 def test_a_working_day(spark, run, tmp_path):
-    with settings(spark, {"spark.touchline.publish.location": str(tmp_path / "target")}):
+    with temporary_settings(spark, {"spark.touchline.publish.location": str(tmp_path / "target")}):
         assert "published" in run("refresh", "DATA", "HOUSE")
-    assert spark.read.parquet(str(tmp_path / "target" / "team_records")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "target/team_records/00000001-full")).count() == 2
 
     shown = {
         "tournaments": "World Cup 2026",

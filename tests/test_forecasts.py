@@ -34,7 +34,8 @@ def with_later_scores_swapped(matches, where):
 
 def test_results_beat_the_base_rates(spark, sample_dir):
     earlier = select(sample_dir, "FROM matches WHERE year < 2018").to_pandas()
-    shares = np.sign(earlier.score2_ft - earlier.score1_ft).value_counts(normalize=True).sort_index()
+    results = np.sign(earlier.score2_ft - earlier.score1_ft)
+    shares = results.value_counts(normalize=True).sort_index()
     known = estimates.predict_match_results(spark, sample_dir).where("known_teams").toPandas()
     actual = known.actual.map(forecasts.RESULTS.index)
     given = known[CHANCES].to_numpy()[np.arange(len(known)), actual]
@@ -78,7 +79,7 @@ def test_later_knockout_scores_have_no_influence_on_upset_chances(spark, awkward
     matches = settled_matches(read_table(spark, awkward_dir, "match_rows"))
     swapped = with_later_scores_swapped(matches, F.col("stage") == "knockout")
     first, second = (
-        {row[:3]: row[3] for row in rows_of(forecasts.predict_upsets(rows, 2018), *MATCH, "p_upset")}
+        {row[:3]: row[-1] for row in rows_of(forecasts.predict_upsets(rows, 2018))}
         for rows in (matches, swapped)
     )
     assert first and first == pytest.approx(second)
@@ -91,8 +92,8 @@ def test_every_later_match_gets_a_forecast(spark, awkward_dir):
         (estimates.predict_match_results, "matches"),
         (estimates.predict_goals, "current_matches"),
     ):
-        expected = select(awkward_dir, f"{keys} FROM {source} WHERE year >= 2018 AND team1 <> team2")
-        assert rows_of(query(spark, awkward_dir), *MATCH, "known_teams") == rows_of(expected)
+        later = select(awkward_dir, f"{keys} FROM {source} WHERE year >= 2018 AND team1 <> team2")
+        assert rows_of(query(spark, awkward_dir), *MATCH, "known_teams") == rows_of(later)
 
 
 @pytest.mark.parametrize("history", [0, 30])

@@ -1,7 +1,5 @@
 """Loading, building, updating and the daily run, including reruns and stops."""
 
-import pytest
-
 from tests.support import (
     assert_same_rows,
     document,
@@ -46,7 +44,8 @@ def test_merging_twice_writes_nothing_more(spark, warehouse, tmp_path):
     load.merge_downloads(warehouse, downloads)
 
     assert sorted(tmp_path.rglob("*")) == files
-    assert rows_of(warehouse.raw.read(), "competition_id", "payload") == [(1, CORRECTED), (2, SOUND)]
+    stored = rows_of(warehouse.raw.read(), "competition_id", "payload")
+    assert stored == [(1, CORRECTED), (2, SOUND)]
     assert rows_of(warehouse.rejects.read(), "body", "verdict") == [("{", "invalid json")]
 
 
@@ -95,7 +94,7 @@ def test_each_kind_of_check_can_fail(spark):
         (1, check, 1) for check in ("accepted_values", "not_null", "relationships", "unique")
     ]
     verdicts = quality.competition_verdicts(models["parent"], failures)
-    assert rows_of(verdicts) == [(1, 4, False), (2, 0, True)]
+    assert rows_of(verdicts.drop("failed_checks")) == [(1, False, 4), (2, True, 0)]
 
 
 def test_a_rebuild_replaces_passing_competitions_and_keeps_failing_ones(spark, warehouse):
@@ -165,5 +164,4 @@ def test_the_daily_run_isolates_failures_and_survives_a_stop(
     assert (causes[1], causes[3], causes[4]) == (None, "unreachable", "missing")
     assert "stg_matches.team2 not_null" in causes[2]
     assert rows_of(warehouse.raw.read().where("competition_id = 3"), "year") == [(2022,), (2026,)]
-    published = spark.read.parquet(f"{target.location}/standings")
-    assert leaders(published) == [(1, "Cole"), (2, "Avon"), (3, "Avon")]
+    assert leaders(target.read(spark, "standings")) == [(1, "Cole"), (2, "Avon"), (3, "Avon")]

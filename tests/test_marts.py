@@ -107,7 +107,7 @@ def test_mart_has_its_declared_schema(built, warehouse, name):
 
 
 def test_sound_editions_pass_every_check(built):
-    assert rows_of(built.verdicts) == [(1, 0, True)]
+    assert rows_of(built.verdicts) == [(1, True, 0, "")]
 
 
 def test_reports_take_their_parameters(built):

@@ -47,11 +47,11 @@ def edit_distance(first: str, second: str) -> int:
 
 
 def test_near_names_equal_a_comparison_of_all_pairs(spark):
-    names = sorted("".join(letters) for size in range(4) for letters in product("aB𝔉 ", repeat=size))
+    names = sorted("".join(word) for size in range(4) for word in product("aB𝔉 ", repeat=size))
     plain = {name: name.strip(" ").lower() for name in names}
     distances = ((a, b, edit_distance(plain[a], plain[b])) for a, b in combinations(names, 2))
-    rows = spark.createDataFrame([(1, name, 1) for name in names], "scope int, name string, uses int")
-    found = rows_of(near_names(rows, ["scope"]), "name_a", "name_b", "distance")
+    rows = spark.createDataFrame([(1, name, 1) for name in names], "cup int, name string, uses int")
+    found = rows_of(near_names(rows, ["cup"]), "name_a", "name_b", "distance")
     assert found == [pair for pair in distances if pair[2] <= 1]
 
 
@@ -75,7 +75,9 @@ def test_every_goal_is_accounted_for_once(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     resolved = analytics.resolve_players(spark, data_dir)
     exact = f"""WITH {CURRENT_CTES}
-        SELECT scorer, team, count(*) FROM current_goals WHERE is_owngoal IS NOT TRUE GROUP BY ALL"""
-    assert rows_of(resolved.groupBy("scorer", "team").sum("goals")) == rows_of(run_sql(data_dir, exact))
+        SELECT scorer, team, count(*) FROM current_goals
+        WHERE is_owngoal IS NOT TRUE GROUP BY ALL"""
+    per_spelling = resolved.groupBy("scorer", "team").sum("goals")
+    assert rows_of(per_spelling) == rows_of(run_sql(data_dir, exact))
     careers = resolved.dropna(subset="player_id").groupBy("player_id", "career_goals").sum("goals")
     assert all(career == total for _, career, total in rows_of(careers))

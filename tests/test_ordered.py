@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 from touchline.operators import ordered
 from touchline.operators.sizing import SMALL_INPUT_SETTING
+from touchline.session import temporary_settings
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
     random = Random(0)
-    keys = ["hot"] * 200 + [None] * 40 + ["warm"] * 9 + [f"cold{number % 9}" for number in range(20)]
+    keys = ["hot"] * 200 + [None] * 40 + ["warm"] * 9 + [f"cold{n % 9}" for n in range(20)]
     places = random.sample(range(10_000), len(keys))
     values = [(key, place, random.choice([None, -2, 1, 5])) for key, place in zip(keys, places)]
     return spark.createDataFrame(values, "key string, place int, value int").checkpoint()
@@ -55,7 +56,7 @@ def test_a_group_with_a_third_of_the_rows_is_shared_among_tasks(spark):
     size, number = 600_000, F.col("id")
     rows = spark.range(size).withColumn("key", F.when(number % 3 == 0, -1).otherwise(number % 999))
     large = {SMALL_INPUT_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with temporary_settings(spark, large):
         hot = ordered.number_rows(rows, ["key"], ["id"], "place").where("key = -1")
         tasks = hot.groupBy(F.spark_partition_id()).agg(
             F.count("*").alias("rows"), F.every(F.col("place") == number / 3 + 1).alias("right")

@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
+import re
+
 import pytest
 
 from touchline.queries.catalogue import QUERIES
@@ -33,9 +35,7 @@ def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
 
 
-@pytest.mark.parametrize(
-    "name", ["standings_for_year", "scorers_for_year", "year_summary"]
-)
+@pytest.mark.parametrize("name", ["standings_for_year", "scorers_for_year", "year_summary"])
 def test_the_year_reaches_the_scan(plan_of, name):
     assert "EqualTo(year,2026)" in plan_of(name, "formatted")
 
@@ -55,7 +55,7 @@ def test_documents_are_parsed_once(plan_of, name):
 
 @pytest.mark.parametrize("name", ["scorers_for_year", "head_to_head", "score_progression"])
 def test_groups_are_trimmed_before_the_shuffle(plan_of, name):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(name).split("\n"))
+    assert re.search("WindowGroupLimit.*Partial", plan_of(name))
 
 
 @pytest.mark.parametrize(

@@ -2,11 +2,16 @@
 
 import importlib
 import importlib.util
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, run_sql
 from touchline.queries.catalogue import QUERIES
+from touchline.session import temporary_settings
 
 
 def sql_of(name: str) -> str | None:
@@ -40,35 +45,63 @@ ORDERED = [
 TIMED = ["daily_load_audit", "standings_as_of", "stream_source_health", "stream_goal_matching"]
 
 
-def check(spark, data_dir: str, name: str) -> None:
+@pytest.fixture(scope="module")
+def finished() -> dict[str, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def result_on(spark, request, finished, name) -> Callable[[str], pa.Table]:
+    """The named query's result on a folder.
+
+    On small tables a query keeps few cores busy. So the first case of a test runs the queries of
+    all its selected cases, several at a time, and each case then picks up its own result or error.
+    """
+    test = request.node.originalname
+
+    def on(data_dir: str) -> pa.Table:
+        def run(query: str) -> pa.Table:
+            return QUERIES[query](spark, data_dir).toArrow()
+
+        if test not in finished:
+            cases = [item for item in request.session.items if item.function is request.function]
+            queries = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                finished[test] = {query: pool.submit(run, query) for query in queries}
+        return finished[test][name].result()
+
+    return on
+
+
+def check(found: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     expected = run_sql(data_dir, sql_of(name))
     assert expected.num_rows, "an empty result would prove nothing"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_agrees_with_sql_on_sample_tables(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+def test_agrees_with_sql_on_sample_tables(result_on, sample_dir, name):
+    check(result_on(sample_dir), sample_dir, name)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_agrees_with_sql_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, awkward_dir, name)
+def test_agrees_with_sql_on_awkward_tables(result_on, awkward_dir, name):
+    check(result_on(awkward_dir), awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_agrees_with_sql_when_groups_are_sliced(spark, awkward_dir, as_if_large, name):
-    check(spark, awkward_dir, name)
+def test_agrees_with_sql_when_groups_are_sliced(result_on, awkward_dir, as_if_large, name):
+    check(result_on(awkward_dir), awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", TIMED)
-def test_ignores_the_session_time_zone(spark, awkward_dir, name):
+def test_ignores_the_session_time_zone(spark, result_on, awkward_dir, name):
     # The awkward reports fall in the hour that this zone skips in spring.
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        check(spark, awkward_dir, name)
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        check(result_on(awkward_dir), awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
+def test_runs_on_empty_tables(result_on, empty_dir, name):
     fixed_rows = {"quality_report": 27, "publish_marts": 5}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert result_on(empty_dir).num_rows == fixed_rows.get(name, 0)

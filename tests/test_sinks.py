@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, frame, goal, match, rows_of, settings
+from tests.support import assert_same_rows, frame, goal, match, rows_of
 from touchline.operators import marts
 from touchline.plans.export import export_year
+from touchline.session import temporary_settings
 from touchline.sources import exports
 from touchline.sources.publishing import PublishError, PublishTarget, publish, with_iso_dates
 
@@ -35,12 +36,18 @@ def export(spark, tmp_path):
     return run
 
 
-def test_the_target_comes_from_settings():
+def test_the_target_comes_from_settings(upsets, tmp_path):
     prefix = "spark.touchline.publish."
-    settings = {"location": "lake.{table}_v1", "format": "orc", "option.compression": "zstd"}
+    settings = {"location": str(tmp_path), "format": "json", "option.compression": "gzip"}
     target = PublishTarget.from_settings({prefix + key: value for key, value in settings.items()})
-    assert target.format == "orc"
-    assert target.table_options("standings") == {"compression": "zstd", "path": "lake.standings_v1"}
+    publish({"upsets": upsets}, target)
+    assert any((tmp_path / "upsets").rglob("*.json.gz"))
+
+
+def test_a_connector_needs_an_address_for_each_table(upsets):
+    assert publish({"upsets": upsets}, PublishTarget("dataset.{table}", "noop")) == 4
+    with pytest.raises(ValueError, match="placeholder"):
+        PublishTarget("dataset", "noop")
 
 
 def test_publishing_is_skipped_without_a_target(upsets):
@@ -53,8 +60,7 @@ def test_publishing_replaces_a_table_and_loses_nothing(spark, upsets, tmp_path,
     publish({"upsets": upsets.union(upsets)}, target)
     assert publish({"upsets": upsets, "none": upsets.limit(0)}, target) == 4
 
-    schema = with_iso_dates(upsets).schema
-    found = spark.read.load(format=file_format, schema=schema, **target.table_options("upsets"))
+    found = target.read(spark, "upsets", with_iso_dates(upsets).schema)
     assert rows_of(found) == [("", None), (ODD_NAME, "1990-06-05"), (None, None), (None, None)]
 
 
@@ -83,11 +89,11 @@ def test_a_csv_export_quotes_every_value(export):
 def test_a_new_export_replaces_the_earlier_one(spark, export):
     export("csv", competition_id=1)
     root = str(export("csv", competition_id=2).parent)
-    assert rows_of(exports.read_csv_export(spark, root).select("competition_id").distinct()) == [(2,)]
+    assert set(rows_of(exports.read_csv_export(spark, root), "competition_id")) == {(2,)}
 
 
 def test_a_file_that_is_read_in_splits_keeps_its_order(spark, export):
     root = str(export("csv").parent)
     whole = exports.read_csv_export(spark, root).toArrow()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
         assert_same_rows(exports.read_csv_export(spark, root), whole)

@@ -52,7 +52,7 @@ def test_a_write_that_stopped_is_invisible(table, rows, tmp_path):
     assert rows_of(table.read()) == [(1, "old")]
     table.replace(rows((2, "next")))
     assert rows_of(table.read()) == [(1, "old"), (2, "next")]
-    assert [Path(folder).name for folder in table.expired()] == ["00000002-changes"]
+    assert [Path(folder).name for folder in table.generations.expired()] == ["00000002-changes"]
 
 
 @pytest.mark.parametrize(("size", "consolidated"), [(5, "full"), (20_000, "folded")])
@@ -61,7 +61,8 @@ def test_many_writes_equal_a_dictionary(table, rows, tmp_path, size, consolidate
     model = {key: [f"first {random.random()}"] for key in range(size)}
     table.overwrite(rows(*[(key, values[0]) for key, values in model.items()]))
     for step in range(11):
-        change = {key: [f"step {step}"] * random.randrange(3) for key in random.sample(range(12), 3)}
+        keys = random.sample(range(12), 3)
+        change = {key: [f"step {step}"] * random.randrange(3) for key in keys}
         model |= change
         new = [(key, value) for key, values in change.items() for value in values]
         table.replace(rows(*new), keys=rows(*[(key, "") for key in change]))
@@ -70,7 +71,8 @@ def test_many_writes_equal_a_dictionary(table, rows, tmp_path, size, consolidate
     assert rows_of(table.read()) == expected
     assert (tmp_path / "table" / f"00000010-{consolidated}").exists()
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert table.expired() and in_use.isdisjoint(Path(folder).name for folder in table.expired())
+    expired = {Path(folder).name for folder in table.generations.expired()}
+    assert expired and expired.isdisjoint(in_use)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

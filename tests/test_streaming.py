@@ -14,7 +14,8 @@ from touchline.streaming import downloads, feeds, goal_matching
 
 
 def raw_table(stream, warehouse):
-    return describe_payloads(downloads.keep_raw_current(stream("source_snapshots"), warehouse).read())
+    downloads.keep_raw_current(stream("source_snapshots"), warehouse)
+    return describe_payloads(warehouse.raw.read())
 
 
 def scoring_trends(stream, warehouse):

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import serving, staging
-from touchline.plans import build, load, quality, refresh
+from touchline.plans import build, load, quality, refresh, update
 from touchline.plans.export import export_year
 from touchline.queries.catalogue import QUERIES
 from touchline.session import build_session
 from touchline.sources.exports import LAYOUTS
+from touchline.sources.folders import Folder
+from touchline.sources.generations import Generations
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.publishing import PublishError, PublishTarget, publish
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table, read_tables, stream_table
@@ -74,8 +77,8 @@ def run_publish(spark: SparkSession, args: Namespace) -> None:
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Export one year's group tables and scorers of each competition, and print the folder."""
-    marts = _built_warehouse(spark, args).marts()
-    print(export_year(marts["standings"], marts["top_scorers"], args.year, args.folder, args.format))
+    standings, scorers = map(_built_warehouse(spark, args).mart, ("standings", "top_scorers"))
+    print(export_year(standings, scorers, args.year, args.folder, args.format))
 
 
 def run_report(spark: SparkSession, args: Namespace) -> None:
@@ -115,9 +118,16 @@ def run_follow(spark: SparkSession, args: Namespace) -> None:
     def stream(name: str) -> DataFrame:
         return stream_table(spark, args.data, name, args.files_per_batch)
 
+    def live_marts() -> KeyedTable:
+        # These marts skip the data tests, so they are kept apart from those that get published.
+        live = Warehouse(spark, f"{root}/live")
+        update.initialise(live, warehouse.raw.read())
+        downloads.keep_marts_current(stream("source_snapshots"), live)
+        return live.derived["scoring_trends"]
+
     jobs = {
         "raw": lambda: downloads.keep_raw_current(stream("source_snapshots"), warehouse),
-        "marts": lambda: downloads.keep_marts_current(stream("source_snapshots"), warehouse),
+        "marts": live_marts,
         "source-health": lambda: downloads.keep_source_health(stream("source_snapshots"), root),
         "matches": lambda: feeds.keep_current_matches(stream("match_rows"), root),
         "standings": lambda: feeds.keep_standings(stream("match_rows"), root),
@@ -135,10 +145,11 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_expired(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of old table generations, which may be deleted once no job reads them."""
-    for table in Warehouse(spark, args.warehouse).tables():
-        for folder in table.expired():
-            print(folder)
+    """List the old generations in a warehouse, target or export folder, for a retention job."""
+    subfolders = [f"{args.folder}/{name}" for name in Folder(spark, args.folder).names()]
+    for folder in [args.folder, *subfolders]:
+        for path in Generations(spark, folder).expired():
+            print(path)
 
 
 def build_parser() -> ArgumentParser:
@@ -179,8 +190,9 @@ def build_parser() -> ArgumentParser:
     follow = add("follow", run_follow, "data", "warehouse", "output")
     follow.add_argument("name", choices=_STREAMS)
     follow.add_argument("--files-per-batch", type=int)
-    add("query", run_query, "data", "output").add_argument("name", choices=sorted(QUERIES))
-    add("expired", run_expired, "warehouse")
+    query = add("query", run_query, "data", "output")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
+    add("expired", run_expired).add_argument("folder")
     return parser
 
 

@@ -97,7 +97,7 @@ class Forecaster:
         prior_goals = PRIOR_MATCHES * self.average_goals
         for side in SIDES:
             played, scored, conceded = (
-                F.coalesce(f"{figure}{side}", F.lit(0)) for figure in ("matches", "scored", "conceded")
+                F.zeroifnull(f"{figure}{side}") for figure in ("matches", "scored", "conceded")
             )
             if leave_own_out:
                 played -= 1

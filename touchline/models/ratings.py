@@ -106,7 +106,8 @@ def _after_year(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
     """Every known team's rating after one more year; ``matches`` is null if it did not play."""
     ratings = ratings.select("team", F.col("rating_after").alias("rating"))
     for side in SIDES:
-        pairings = pairings.join(ratings.toDF(f"team{side}", f"rating{side}"), f"team{side}", "left")
+        of_side = ratings.toDF(f"team{side}", f"rating{side}")
+        pairings = pairings.join(of_side, f"team{side}", "left")
     first, second = (F.coalesce(f"rating{side}", F.lit(INITIAL_ELO)) for side in SIDES)
     surprise = F.col("actual") - F.col("matches") / (1 + F.pow(10.0, (second - first) / ELO_SCALE))
     sides = per_side(pairings, rating=(first, second), surprise=(surprise, -surprise))

@@ -12,7 +12,16 @@ from touchline.operators import checks
 from touchline.operators.combine import union_all
 from touchline.operators.feeds import current_matches
 from touchline.operators.results import with_outcome
-from touchline.schemas import COMPETITION, EDITION, GOAL, MATCH, PERIODS, SCORE_COLUMNS, SIDES, STAGES
+from touchline.schemas import (
+    COMPETITION,
+    EDITION,
+    GOAL,
+    MATCH,
+    PERIODS,
+    SCORE_COLUMNS,
+    SIDES,
+    STAGES,
+)
 
 KEPT = "kept"
 QUARANTINED = "quarantined"
@@ -57,7 +66,8 @@ def unknown_stages(match_rows: DataFrame) -> DataFrame:
 
 def goals_without_match(goal_rows: DataFrame, match_rows: DataFrame) -> DataFrame:
     """The goal rows that name a match which no match row reports."""
-    return checks.orphans(goal_rows, match_rows, MATCH).select("record_id", *MATCH, "team", "scorer")
+    orphans = checks.orphans(goal_rows, match_rows, MATCH)
+    return orphans.select("record_id", *MATCH, "team", "scorer")
 
 
 def quarantine_reason() -> Column:
@@ -70,7 +80,9 @@ def quarantine_reason() -> Column:
     )
 
 
-def record_dispositions(match_rows: DataFrame, kept: DataFrame, quarantined: DataFrame) -> DataFrame:
+def record_dispositions(
+    match_rows: DataFrame, kept: DataFrame, quarantined: DataFrame
+) -> DataFrame:
     """What became of each record of the feed; one that is in neither output was superseded."""
     placed = union_all(
         [
@@ -111,6 +123,24 @@ def impossible_scores(match_rows: DataFrame) -> DataFrame:
     return broken.select("record_id", "rule", *MATCH).distinct()
 
 
+def fixture_clashes(match_rows: DataFrame) -> DataFrame:
+    """The days on which a team played more than one current match, in whatever competition."""
+    return (
+        current_matches(match_rows)
+        .where("played")
+        .withColumn("team", F.explode(F.array_distinct(F.array("team1", "team2"))))
+        .dropna(subset=["team", "match_date"])
+        .groupBy("team", "match_date")
+        .agg(
+            F.count("*").alias("matches"),
+            F.min("record_id").alias("first_record_id"),
+            F.max("record_id").alias("last_record_id"),
+            (F.min("competition_id") != F.max("competition_id")).alias("across_competitions"),
+        )
+        .where(F.col("matches") > 1)
+    )
+
+
 def goal_coverage(match_rows: DataFrame, goal_rows: DataFrame) -> DataFrame:
     """How far each edition's goal events account for its scores."""
     listed = (

@@ -12,7 +12,7 @@ from touchline.operators.combine import union_all
 from touchline.operators.sizing import is_small, task_row_limit
 from touchline.sources.scratch import cached, materialize
 
-_STEPS_PER_WRITE = 9
+_STEPS_PER_WRITE = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def follow_to_end(nodes: DataFrame, within: Sequence[str], node: str, successor:
     }
     paths = materialize(nodes.withColumns(first_step).drop(successor))
     while not paths.where("_open").isEmpty():
-        onward = paths.select(*within, F.col(node).alias("end"), F.struct(*doubled).alias("_onward"))
+        onward = paths.select(*within, node, F.struct(*doubled)).toDF(*within, "end", "_onward")
         advanced = paths.where("_open").join(onward, [*within, "end"]).withColumns(doubled)
         paths = materialize(paths.where(~F.col("_open")).unionByName(advanced.drop("_onward")))
     return paths.drop("_open")
@@ -74,25 +74,31 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     node add up to 1. A node without links spreads its score evenly. That only rescales the
     solution, so the iteration lets such score drain away and the result is scaled at the end.
 
-    Starting from a base score of 1, scores only rise. Once no step adds more than ``tolerance``
-    to any of them, each is within that share of its limit.
+    Starting from nothing, scores only rise. If the second half of the steps so far added at most
+    a share g to any score, all further steps can add at most g*g / (1 - g). Being relative, this
+    test does not wait longer for a hub with a huge score than for any other node.
     """
     node, score = F.col("node"), F.col("score")
-    # A weightless link to itself keeps every node in the result and hands it its previous score.
+    # A weightless link to itself keeps every node in the result.
     loops = nodes.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("weight"))
-    step = [
-        (1 + damping * F.sum(F.col("weight") * score)).alias("score"),
-        F.max(F.when(F.col("source") == F.col("target"), score)).alias("previous"),
-    ]
-    scores, rise = nodes.withColumn("score", F.lit(1.0)), inf
+    received = (1 + damping * F.sum(F.col("weight") * score)).alias("score")
+
     with _link_joiner(materialize(links.unionByName(loops))) as along_links:
-        while rise and rise > tolerance:
+
+        def advance(scores: DataFrame) -> DataFrame:
             for _ in range(_STEPS_PER_WRITE):
-                sent = along_links(scores.select(node.alias("source"), score))
-                scores = sent.groupBy(F.col("target").alias("node")).agg(*step)
-            scores = materialize(scores)
-            rise, mean = scores.agg(F.max(score - F.col("previous")), F.avg(score)).first()
-    return scores.select(node, (score / mean).alias("score"))
+                sent = along_links(scores.withColumnRenamed("node", "source"))
+                scores = sent.groupBy(F.col("target").alias("node")).agg(received)
+            return materialize(scores)
+
+        history = [nodes.withColumn("score", F.lit(0.0))]
+        while True:
+            history.append(advance(history[-1]))
+            history.append(advance(history[-1]))
+            compared = history[-1].join(history[len(history) // 2].toDF("node", "halfway"), "node")
+            gain, mean = compared.agg(F.max(score / F.col("halfway") - 1), F.avg(score)).first()
+            if gain is None or gain * gain <= tolerance * (1 - gain):
+                return history[-1].withColumn("score", score / mean)
 
 
 def solve_on_links(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
@@ -130,8 +136,14 @@ def solve_on_links(equations: DataFrame, links: DataFrame, tolerance: float) ->
             last_energy, last_step = energy, step
             direction = error + momentum * F.col("direction")
             image = response + momentum * F.col("image")
-            moved = {"value": F.col("value") + step * direction, "residual": residual - step * image}
-            state = state.withColumns({**moved, "direction": direction, "image": image})
+            state = state.withColumns(
+                {
+                    "value": F.col("value") + step * direction,
+                    "residual": residual - step * image,
+                    "direction": direction,
+                    "image": image,
+                }
+            )
 
 
 @contextmanager

@@ -31,11 +31,9 @@ def standings_head_to_head(matches: DataFrame) -> DataFrame:
             *_ENTRY, "opponent", "points", "margin", "goals_for"
         )
     )
-    totals = materialize(
-        with_group_totals(
-            sides.groupBy(_ENTRY).agg(*_criteria()), [*GROUP, *TABLE_CRITERIA], tied_teams=F.count("*")
-        )
-    )
+    totals = materialize(sides.groupBy(_ENTRY).agg(*_criteria()))
+    tie = [*GROUP, *TABLE_CRITERIA]
+    totals = materialize(with_group_totals(totals, tie, tied_teams=F.count("*")))
     ties = totals.where(F.col("tied_teams") > 1).select(*_ENTRY, F.struct(*TABLE_CRITERIA))
     meetings = sides
     for role in ("team", "opponent"):
@@ -105,7 +103,8 @@ def qualification_outlook(matches: DataFrame, year: int, cut: int) -> DataFrame:
     fixtures = group_stage(matches).where(
         (F.col("year") == year) & F.col("match_group").isNotNull() & rules.has_two_teams()
     )
-    sides = per_side(fixtures, scored=("score1_ft", "score2_ft"), conceded=("score2_ft", "score1_ft"))
+    scores = ("score1_ft", "score2_ft")
+    sides = per_side(fixtures, scored=scores, conceded=scores[::-1])
     earned = ERA_POINTS.for_score(F.lit(year), F.col("scored"), F.col("conceded"))
     points = F.sum(F.when(F.col("played"), earned).otherwise(0))
     remaining = F.count_if(~F.col("played"))

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from touchline.functions import rules
 from touchline.functions.rules import ERA_POINTS
 from touchline.operators.graphs import follow_to_end
+from touchline.operators.marts import standings
 from touchline.operators.ordered import accumulate, running_min
 from touchline.operators.results import full_time_sides, group_stage, knockout_wins, per_side
-from touchline.schemas import EDITION, MATCH
+from touchline.schemas import EDITION, GROUP, MATCH
+from touchline.sources.scratch import materialize
 
 # "W25" stands for the winner of match 25 and "L25" for its loser.
 PLACEHOLDER = r"\A[WL][0-9]{1,18}\z"
+# "1A" stands for the winner of Group A and "2A" for its runner-up.
+GROUP_PLACEHOLDER = r"\A[12][0-9A-Z]+\z"
 
 
 def group_records(matches: DataFrame) -> DataFrame:
@@ -59,12 +63,8 @@ def upset_rates(matches: DataFrame) -> DataFrame:
 def resolve_fixtures(matches: DataFrame) -> DataFrame:
     """Who each winner or loser placeholder among the current matches stands for, if known yet."""
     placeholder = F.col("placeholder")
-    slots = (
-        per_side(matches.where(~F.col("played")))
-        .select(*MATCH, "side", F.col("team").alias("placeholder"))
-        .where(placeholder.rlike(PLACEHOLDER))
-        .withColumn("source_id", F.substr(placeholder, F.lit(2)).try_cast("bigint"))
-    )
+    source_id = F.substr(placeholder, F.lit(2)).try_cast("bigint")
+    slots = _open_slots(matches, PLACEHOLDER).withColumn("source_id", source_id)
     sources = matches.select(
         *EDITION,
         F.col("match_id").alias("source_id"),
@@ -87,6 +87,33 @@ def resolve_fixtures(matches: DataFrame) -> DataFrame:
     )
 
 
+def resolve_group_places(matches: DataFrame) -> DataFrame:
+    """Who each group placeholder among the current matches stands for, once its group is over."""
+    matches = materialize(matches)
+    placeholder = F.col("placeholder")
+    slots = _open_slots(matches, GROUP_PLACEHOLDER).withColumns(
+        {
+            "match_group": F.concat(F.lit("Group "), F.substr(placeholder, F.lit(2))),
+            "position": F.substring(placeholder, 1, 1).try_cast("bigint"),
+        }
+    )
+    wanted = slots.select(GROUP).distinct()
+    named = materialize(group_stage(matches).join(wanted, GROUP, "left_semi"))
+    progress = named.groupBy(GROUP).agg(F.every("played").alias("finished"))
+    status = (
+        F.when(F.col("finished").isNull(), "unknown group")
+        .when(~F.col("finished"), "waiting")
+        .when(F.col("team").isNull(), "undecided")
+        .otherwise("resolved")
+    )
+    team = F.when(F.col("finished"), F.col("team"))
+    return (
+        slots.join(progress, GROUP, "left")
+        .join(standings(named), [*GROUP, "position"], "left")
+        .select(*MATCH, "side", "placeholder", status.alias("status"), team.alias("team"))
+    )
+
+
 def elimination_chains(matches: DataFrame) -> DataFrame:
     """From each settled knockout win, follow the winner's next defeat to the team left standing."""
     wins = knockout_wins(matches).select(*MATCH, "winner", "loser")
@@ -108,3 +135,9 @@ def elimination_chains(matches: DataFrame) -> DataFrame:
         F.col("end").alias("last_match_id"),
         "last_winner",
     )
+
+
+def _open_slots(matches: DataFrame, pattern: str) -> DataFrame:
+    """The sides of unplayed matches whose team is a ``placeholder`` of the given pattern."""
+    sides = per_side(matches.where(~F.col("played"))).where(F.col("team").rlike(pattern))
+    return sides.select(*MATCH, "side", F.col("team").alias("placeholder"))

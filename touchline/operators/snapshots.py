@@ -52,8 +52,10 @@ def as_raw(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*EDITION, "fetched_at", F.col("body").alias("payload"), "snapshot_id")
 
 
-def with_unknown_origin(raw: DataFrame) -> DataFrame:
-    """Raw rows that do not record their download, with a null ``snapshot_id``."""
+def with_origin(raw: DataFrame) -> DataFrame:
+    """Give raw rows a null ``snapshot_id``, unless they record which download they came from."""
+    if "snapshot_id" in raw.columns:
+        return raw
     return raw.withColumn("snapshot_id", F.lit(None).cast("bigint"))
 
 
@@ -77,7 +79,7 @@ def with_novelty(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 def replacements(raw: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The raw rows that merging ``snapshots`` would put into a raw table of unknown origin."""
     candidates = newest_accepted(snapshots)
-    newer = with_novelty(candidates, with_unknown_origin(raw)).where("is_newer")
+    newer = with_novelty(candidates, with_origin(raw)).where("is_newer")
     return newer.select(candidates.columns)
 
 

@@ -40,7 +40,7 @@ class Build:
     Attributes:
         models: every model by name, failing competitions included.
         failures: the number of failures per competition and check.
-        verdicts: per competition, its total ``failures`` and whether it ``passed``.
+        verdicts: per competition, whether it ``passed``, and else which checks it failed.
     """
 
     models: Mapping[str, DataFrame]

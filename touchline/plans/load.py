@@ -16,7 +16,7 @@ from touchline.sources.warehouse import Warehouse
 
 def import_raw(warehouse: Warehouse, raw: DataFrame) -> None:
     """Make an existing table of documents the warehouse's raw table."""
-    warehouse.raw.overwrite(snapshots.with_unknown_origin(raw))
+    warehouse.raw.overwrite(snapshots.with_origin(raw))
 
 
 def set_aside(warehouse: Warehouse, checked: DataFrame) -> None:
@@ -28,8 +28,9 @@ def set_aside(warehouse: Warehouse, checked: DataFrame) -> None:
 
 def validate_downloads(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Give each download its verdict and set the rejects aside, without loading anything."""
+    checked = snapshots.with_verdict(downloads)
     faulty_body = F.when(~is_accepted(), F.col("body"))
-    checked = materialize(snapshots.with_verdict(downloads).withColumn("body", faulty_body).distinct())
+    checked = materialize(checked.withColumn("body", faulty_body).distinct())
     set_aside(warehouse, checked)
     return checked.select("snapshot_id", *EDITION, "verdict", "matches")
 
@@ -73,10 +74,10 @@ def load_document_files(warehouse: Warehouse, folder: str, expected: DataFrame)
     expected = expected.select(EDITION).distinct()
     loaded_at = utc_time(datetime.now(UTC))
     files = read_document_files(spark, folder).join(expected, EDITION, "left_semi")
-    downloads = snapshots.with_unknown_origin(files.withColumn("fetched_at", loaded_at))
+    downloads = snapshots.with_origin(files.withColumn("fetched_at", loaded_at))
     warehouse.raw.replace(snapshots.as_raw(snapshots.with_verdict(downloads).where(is_accepted())))
 
-    landed = snapshots.describe_payloads(warehouse.raw.read().where(F.col("fetched_at") == loaded_at))
-    return expected.join(landed, EDITION, "left").select(
+    landed = warehouse.raw.read().where(F.col("fetched_at") == loaded_at)
+    return expected.join(snapshots.describe_payloads(landed), EDITION, "left").select(
         *EDITION, F.col("fetched_at").isNotNull().alias("loaded"), "matches", "payload_bytes"
     )

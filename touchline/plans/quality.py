@@ -64,10 +64,17 @@ def count_failures(models: Mapping[str, DataFrame], suite: Suite = SUITE) -> Dat
 
 
 def competition_verdicts(raw: DataFrame, failures: DataFrame) -> DataFrame:
-    """Each stored competition's total ``failures``, and whether it ``passed`` with none."""
-    counts = union_all([raw.select(*COMPETITION, F.lit(0).alias("failures")), failures])
-    total = F.sum("failures")
-    return counts.groupBy(COMPETITION).agg(total.alias("failures"), (total == 0).alias("passed"))
+    """Whether each stored competition ``passed``, with its ``failures`` and ``failed_checks``."""
+    named = failures.withColumn("check", F.format_string("%s.%s %s", *CHECK))
+    return (
+        union_all([raw.select(*COMPETITION, F.lit(0).alias("failures")), named])
+        .groupBy(COMPETITION)
+        .agg(
+            (F.sum("failures") == 0).alias("passed"),
+            F.sum("failures").alias("failures"),
+            F.array_join(F.sort_array(F.collect_list("check")), ", ").alias("failed_checks"),
+        )
+    )
 
 
 def summarise(failures: DataFrame, suite: Suite = SUITE) -> DataFrame:

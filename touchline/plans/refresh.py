@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from touchline.operators import snapshots
 from touchline.plans.build import Build, build_marts, control_totals
-from touchline.plans.quality import CHECK
 from touchline.schemas import COMPETITION, EDITION
 from touchline.sources.publishing import PublishTarget, publish
 from touchline.sources.scratch import materialize
@@ -40,9 +39,8 @@ def full_refresh(
 def _load_expected(warehouse: Warehouse, expected: DataFrame, downloads: DataFrame) -> DataFrame:
     """Load each competition's years in order, up to the first whose newest download is unusable."""
     newest = snapshots.with_verdict(snapshots.newest(downloads))
-    attempts = materialize(
-        expected.select(EDITION).distinct().join(newest, EDITION, "left").fillna("missing", "verdict")
-    )
+    attempts = expected.select(EDITION).distinct().join(newest, EDITION, "left")
+    attempts = materialize(attempts.fillna("missing", "verdict"))
     stops = (
         attempts.where(~snapshots.is_accepted())
         .groupBy(COMPETITION)
@@ -63,10 +61,6 @@ def _load_expected(warehouse: Warehouse, expected: DataFrame, downloads: DataFra
 
 
 def _report(loads: DataFrame, build: Build) -> DataFrame:
-    check_names = F.sort_array(F.collect_list(F.format_string("%s.%s %s", *CHECK)))
-    failed_checks = build.failures.groupBy(COMPETITION).agg(
-        F.sum("failures").alias("failures"), F.array_join(check_names, ", ").alias("checks")
-    )
     mart_rows = control_totals(build.models).groupBy(COMPETITION).agg(F.sum("rows").alias("rows"))
     status = (
         F.when(F.col("failed_year").isNotNull(), EXTRACT_FAILED)
@@ -74,7 +68,7 @@ def _report(loads: DataFrame, build: Build) -> DataFrame:
         .otherwise(PUBLISHED)
     )
     return (
-        loads.join(failed_checks, COMPETITION, "left")
+        loads.join(build.verdicts, COMPETITION, "left")
         .join(mart_rows, COMPETITION, "left")
         .select(
             *COMPETITION,
@@ -82,8 +76,8 @@ def _report(loads: DataFrame, build: Build) -> DataFrame:
             "failed_year",
             "editions_loaded",
             "matches_loaded",
-            F.when(status != EXTRACT_FAILED, F.zeroifnull("failures")).alias("failures"),
+            "failures",
             F.zeroifnull(F.when(status == PUBLISHED, F.col("rows"))).alias("rows_published"),
-            F.coalesce("rejection", "checks").alias("cause"),
+            F.when(status != PUBLISHED, F.coalesce("rejection", "failed_checks")).alias("cause"),
         )
     )

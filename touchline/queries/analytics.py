@@ -61,6 +61,12 @@ def resolve_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return knockouts.resolve_fixtures(current_matches(read_table(spark, data_dir, "match_rows")))
 
 
+def resolve_group_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams behind placeholders such as 1A in unplayed matches, where the group is over."""
+    matches = current_matches(read_table(spark, data_dir, "match_rows"))
+    return knockouts.resolve_group_places(matches)
+
+
 def elimination_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each knockout defeat, the way from conqueror to conqueror to the team left standing."""
     return knockouts.elimination_chains(settled_matches(read_table(spark, data_dir, "match_rows")))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the analytics. It favours the plainest form, even where that would not scale."""
 
-from touchline.queries.marts_sql import FEED_MART_CTES
+from touchline.queries.marts_sql import FEED_MART_CTES, MART_CTES
 from touchline.queries.staging_sql import (
     CURRENT_CTES,
     FEED_CTES,
@@ -194,6 +194,30 @@ SELECT slots.* EXCLUDE (source_id), ifnull(state, 'unknown match') AS status,
 FROM slots LEFT JOIN sources USING (competition_id, year, source_id)
 """
 
+RESOLVE_GROUP_PLACES = f"""
+WITH {_CURRENT_RESULT_CTES}, goals AS (FROM current_goals), {MART_CTES},
+slots AS (
+    SELECT *, 'Group ' || placeholder[2:] AS match_group,
+           try_cast(placeholder[1] AS BIGINT) AS position
+    FROM (
+        SELECT competition_id, year, match_id, unnest([1, 2]) AS side,
+               unnest([team1, team2]) AS placeholder
+        FROM matches WHERE NOT played
+    )
+    WHERE regexp_full_match(placeholder, '[12][0-9A-Z]+')
+)
+SELECT slots.* EXCLUDE (match_group, position),
+       CASE WHEN unplayed > 0 THEN 'waiting' WHEN unplayed IS NULL THEN 'unknown group'
+            WHEN standings.team IS NULL THEN 'undecided' ELSE 'resolved' END AS status,
+       if(unplayed = 0, standings.team, NULL) AS team
+FROM slots
+LEFT JOIN (
+    SELECT competition_id, year, match_group, count(*) FILTER (NOT played) AS unplayed
+    FROM matches WHERE stage = 'group' GROUP BY ALL
+) USING (competition_id, year, match_group)
+LEFT JOIN standings USING (competition_id, year, match_group, position)
+"""
+
 ELIMINATION_CHAINS = f"""
 WITH RECURSIVE {SETTLED_CTES},
 wins AS (

@@ -43,6 +43,11 @@ def impossible_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.impossible_scores(read_table(spark, data_dir, "match_rows"))
 
 
+def fixture_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams with two matches on one day, a sign of a wrong date or of two teams with one name."""
+    return feed_audits.fixture_clashes(read_table(spark, data_dir, "match_rows"))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the source has sent for each year."""
     return document_audits.schema_drift(read_table(spark, data_dir, "source_snapshots"))

@@ -99,6 +99,14 @@ IMPOSSIBLE_SCORES = " UNION ".join(
     }.items()
 )
 
+FIXTURE_CLASHES = f"""
+WITH {CURRENT_CTES}
+SELECT team, match_date, count(DISTINCT record_id) AS matches, min(record_id) AS first_record_id,
+       max(record_id) AS last_record_id, count(DISTINCT competition_id) > 1 AS across_competitions
+FROM (SELECT *, unnest([team1, team2]) AS team FROM current_matches WHERE played)
+WHERE team IS NOT NULL AND match_date IS NOT NULL GROUP BY ALL HAVING matches > 1
+"""
+
 PAYLOAD_SCHEMA_DRIFT = f"""
 WITH {SNAPSHOT_CTES},
 items AS (SELECT competition_id, year, unnest(body::JSON -> '$.matches[*]') AS item FROM accepted),

@@ -39,6 +39,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.summarise(tested.failures)
 
 
+def publishable_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored competition may be published, and which checks hold it back."""
+    return build.derive_and_test(read_table(spark, data_dir, "raw_payloads")).verdicts
+
+
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the marts from the stored documents, and write the competitions that pass."""
     warehouse = Warehouse(spark, scratch_folder(spark))
@@ -54,8 +59,7 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(tables, target)
 
     def describe(name: str) -> DataFrame:
-        schema = with_iso_dates(tables[name]).schema
-        rows = spark.read.load(format=target.format, schema=schema, **target.table_options(name))
+        rows = target.read(spark, name, with_iso_dates(tables[name]).schema)
         dates = F.col("match_date") if "match_date" in rows.columns else F.lit(None).cast("string")
         return rows.agg(
             F.lit(name).alias("mart"),

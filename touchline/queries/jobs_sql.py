@@ -76,6 +76,16 @@ FROM (VALUES {", ".join(map(repr, _VIOLATIONS))}) declared(model, column_name, c
 LEFT JOIN violations USING (model, column_name, check_name) GROUP BY ALL
 """
 
+PUBLISHABLE_COMPETITIONS = f"""
+WITH {STORED_MART_CTES}, {_TESTED_CTES}
+SELECT competition_id, count(label) = 0 AS passed, count(label) AS failures,
+       ifnull(string_agg(DISTINCT label, ', ' ORDER BY label), '') AS failed_checks
+FROM (SELECT DISTINCT competition_id FROM raw_payloads) LEFT JOIN (
+    SELECT competition_id, model || '.' || column_name || ' ' || check_name AS label FROM violations
+) USING (competition_id)
+GROUP BY competition_id
+"""
+
 BUILD_MARTS = f"""
 WITH {STORED_MART_CTES}, {_TESTED_CTES}
 SELECT *, if(passed, rows_built, 0) AS rows_written

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.combine import union_all
 from touchline.operators.ordered import accumulate, number_rows, running_count, running_sum
-from touchline.sources.folders import Folder
+from touchline.sources.generations import Generations
 from touchline.sources.text_files import read_text_files, write_text_files
 
 FILE = ["competition_id", "file_name"]
@@ -64,20 +64,9 @@ def write_export(reports: Mapping[str, Report], root: str, file_format: str) ->
         text = F.concat(lead_in, layout.record)
         pieces.append(rows.select(path, order, text).toDF("path", "piece_no", "text"))
 
-    exports = Folder(pieces[0].sparkSession, root)
-    generation = exports.next_generation(file_format)
-    write_text_files(union_all(pieces), f"{exports.path}/{generation}", layout.closing)
-    exports.mark_complete(generation)
-    return f"{exports.path}/{generation}"
-
-
-def current_export(spark: SparkSession, root: str) -> str:
-    """The folder of the newest complete export under ``root``."""
-    exports = Folder(spark, root)
-    generation = next(filter(exports.is_complete, exports.generations()), None)
-    if generation is None:
-        raise FileNotFoundError(f"nothing has been exported to {root}")
-    return f"{exports.path}/{generation}"
+    with Generations(pieces[0].sparkSession, root).new() as folder:
+        write_text_files(union_all(pieces), folder, layout.closing)
+    return folder
 
 
 def read_json_export(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +94,8 @@ def read_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def _lines(spark: SparkSession, root: str, file_format: str) -> DataFrame:
     """Files are read line by line rather than whole, so that a large one is split among tasks."""
-    lines = read_text_files(spark, current_export(spark, root), f"*.{file_format}", lineSep="\n")
+    folder = Generations(spark, root).current()
+    lines = read_text_files(spark, folder, f"*.{file_format}", lineSep="\n")
     return lines.withColumns(
         {"competition_id": F.get("path", 0).cast("bigint"), "file_name": F.get("path", 1)}
     ).drop("path")

@@ -1,33 +1,18 @@
 """Folders on any file system that Spark can reach."""
 
-import re
-
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
-_GENERATION_NAME = re.compile(r"[0-9]{8}-[a-z]+")
-
 
 class Folder:
-    """A folder addressed through the session's Hadoop configuration.
-
-    A folder can hold *generations*: numbered subfolders that are written once and never changed.
-    A generation counts only when it carries a success marker, so a write that stops half-way is
-    invisible to readers and what came before it stays intact.
-    """
+    """A folder addressed through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
         self.path: str = self._root.toString()
 
-    def is_folder(self) -> bool:
-        """Whether the path exists and is a folder rather than a file."""
-        return self._fs.isDirectory(self._root)
-
     def uri(self) -> str:
         """The path as a URI, with special characters escaped."""
         return self._root.toUri().toASCIIString()
@@ -36,9 +21,23 @@ class Folder:
         """The number of names in the path, counted from the root of its file system."""
         return self._root.depth()
 
-    def size(self, child: str) -> int:
-        """The bytes stored below a subfolder."""
-        return self._fs.getContentSummary(self._child(child)).getLength()
+    def size(self) -> int:
+        """The bytes stored below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names of what the folder holds."""
+        if not self._fs.isDirectory(self._root):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+
+    def holds(self, relative_path: str) -> bool:
+        """Whether something exists at a path below the folder."""
+        return self._fs.exists(self._hadoop_path(self._root, relative_path))
+
+    def touch(self, relative_path: str) -> None:
+        """Create an empty file below the folder, unless it exists."""
+        self._fs.createNewFile(self._hadoop_path(self._root, relative_path))
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
@@ -46,26 +45,3 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
-
-    def generations(self) -> list[str]:
-        """The names of all generations, complete or not, newest first."""
-        if not self.is_folder():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
-        return sorted(filter(_GENERATION_NAME.fullmatch, names), reverse=True)
-
-    def next_generation(self, kind: str) -> str:
-        """The name for a generation that follows all others, such as ``00000003-full``."""
-        newest = next(iter(self.generations()), "0")
-        return f"{int(newest.partition('-')[0]) + 1:08d}-{kind}"
-
-    def is_complete(self, generation: str) -> bool:
-        """Whether a generation was written to its end."""
-        return self._fs.exists(self._child(f"{generation}/{SUCCESS_MARKER}"))
-
-    def mark_complete(self, generation: str) -> None:
-        """Make a generation visible to readers."""
-        self._fs.createNewFile(self._child(f"{generation}/{SUCCESS_MARKER}"))
-
-    def _child(self, name: str):
-        return self._hadoop_path(self._root, name)

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.combine import join_null_safe, union_all
 from touchline.sources.folders import Folder
+from touchline.sources.generations import CHANGES, FOLDED, FULL, Generations
 
-_FULL, _FOLDED, _CHANGES = "full", "folded", "changes"
 _MAX_CHANGE_SETS = 8
 # A row with this flag holds only a key, and says that the key's earlier rows are void.
 _VOID = "_void"
@@ -20,35 +20,31 @@ _VOID = "_void"
 class KeyedTable:
     """A table whose unit of change is all the rows of one key.
 
-    Overwriting Parquet in place can lose data if the job stops half-way. So every write adds a
-    new generation folder instead: a full copy of the table, or just the changed keys. A reader
-    takes each key from the newest complete generation that mentions it. Repeating a write is
-    therefore harmless, and a DataFrame from ``read`` is not affected by later writes.
-
-    A table must have one writer at a time. Nothing is ever deleted; see ``expired``.
+    Every write adds a generation: a full copy of the table, or just the changed keys. A reader
+    takes each key from the newest generation that mentions it. Repeating a write is therefore
+    harmless, and a DataFrame from ``read`` is not affected by later writes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.spark = spark
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema)
-        self._folder = Folder(spark, path)
+        self.generations = Generations(spark, path)
 
     def exists(self) -> bool:
         """Whether anything has been written, even if it was no rows."""
-        return bool(self._live_generations())
+        return bool(self.generations.live())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; no rows if the table does not exist yet.
 
         ``only`` limits the result to its non-null values of some of the key columns. Their range
-        is pushed into the scan, which can then skip most of the sorted files.
+        is pushed into the scan, which can then skip the parts of the sorted files outside it.
         """
-        live = self._live_generations()
-        if not live:
+        scans = [self._scan(path) for path in self.generations.live()]
+        if not scans:
             empty = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema]
             return self.spark.range(0).selectExpr(*empty).toDF(*self.schema.names).limit(0)
-        scans = [self._scan(generation) for generation in live]
         if only is not None:
             in_range = _within_range_of(only)
             scans = [rows.where(in_range).join(only, only.columns, "left_semi") for rows in scans]
@@ -62,11 +58,11 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.select(self.schema.names), _FULL)
+        self._write(rows.select(self.schema.names), FULL)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace all rows of the keys in ``rows``. Any further ``keys`` are left without rows."""
-        live = self._live_generations()
+        live = self.generations.live()
         if not live:
             self.overwrite(rows)
             return
@@ -75,33 +71,15 @@ class KeyedTable:
         changes = rows.select(*self.schema.names, F.lit(False).alias(_VOID))
         if keys is not None:
             changes = union_all([changes, keys.select(*self.keys, F.lit(True).alias(_VOID))])
-        self._write(changes, _CHANGES)
-
-    def expired(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to clear away."""
-        live = self._live_generations()
-        newest = live[0] if live else ""
-        unused = [name for name in self._folder.generations() if name < newest and name not in live]
-        return [f"{self._folder.path}/{name}" for name in unused]
-
-    def _live_generations(self) -> list[str]:
-        """The generations that make up the table, from the newest back to the last full one."""
-        live: list[str] = []
-        for name in self._folder.generations():
-            already_folded = bool(live) and live[-1].endswith(_FOLDED) and not name.endswith(_FULL)
-            if not already_folded and self._folder.is_complete(name):
-                live.append(name)
-                if name.endswith(_FULL):
-                    break
-        return live
+        self._write(changes, CHANGES)
 
     def _consolidate(self, live: list[str]) -> None:
         """Keep reads short: fold the change sets into one, or into a full copy if they are big."""
-        *change_sets, full = live
-        if sum(map(self._folder.size, change_sets)) > self._folder.size(full) / 4:
+        *change_sizes, full_size = (Folder(self.spark, path).size() for path in live)
+        if sum(change_sizes) > full_size / 4:
             self.overwrite(self.read())
         else:
-            self._write(self._newest([self._scan(name) for name in change_sets]), _FOLDED)
+            self._write(self._newest([self._scan(path) for path in live[:-1]]), FOLDED)
 
     def _newest(self, change_sets: list[DataFrame]) -> DataFrame:
         """Each key's rows from the first of the change sets that mentions it."""
@@ -112,16 +90,15 @@ class KeyedTable:
         newest = changes.groupBy(self.keys).agg(F.min("_age").alias("_age"))
         return join_null_safe(changes, newest, newest.columns, "left_semi").drop("_age")
 
-    def _scan(self, generation: str) -> DataFrame:
+    def _scan(self, path: str) -> DataFrame:
         schema = StructType(self.schema.fields.copy()).add(_VOID, "boolean")
-        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{generation}")
+        return self.spark.read.schema(schema).parquet(path)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         # Changes mostly concern the year that is being played, so the year leads the order.
         order = sorted(self.keys, key=lambda key: key != "year")
-        generation = self._folder.next_generation(kind)
-        rows.sortWithinPartitions(order).write.parquet(f"{self._folder.path}/{generation}")
-        self._folder.mark_complete(generation)
+        with self.generations.new(kind) as path:
+            rows.sortWithinPartitions(order).write.parquet(path)
 
 
 def _within_range_of(values: DataFrame) -> Column:

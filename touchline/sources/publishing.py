@@ -4,17 +4,22 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.session import run_concurrently
+from touchline.sources.generations import Generations
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.touchline.publish."
 
-# Left to their defaults, these formats would drop nulls, column names or outer spaces.
-_LOSSLESS_OPTIONS = {
+# The plain file formats, with the options that keep nulls, column names and outer spaces.
+_FILE_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "avro": {},
     "json": {"ignoreNullFields": "false"},
     "csv": {
         "header": "true",
@@ -33,16 +38,24 @@ class PublishError(RuntimeError):
 
 @dataclass(frozen=True)
 class PublishTarget:
-    """Where and how to publish, for any Spark data source that is addressed by a path.
+    """Where and how to publish.
 
-    Each table goes to ``<location>/<name>``, unless the location has a ``{table}`` placeholder,
-    as in ``project.dataset.{table}``.
+    For a file format, ``location`` is a folder, and a table is the newest generation below
+    ``<location>/<name>``. Any other format must be a connector to a table store, and its
+    ``location`` an address with a placeholder, such as ``project.dataset.{table}``.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.format not in _FILE_FORMATS and "{table}" not in self.location:
+            raise ValueError(
+                f"use one of the file formats {', '.join(_FILE_FORMATS)}, or give the connector "
+                f"{self.format!r} a location with a {{table}} placeholder"
+            )
+
     @classmethod
     def from_settings(cls, settings: Mapping[str, str]) -> "PublishTarget | None":
         """Read ``location``, ``format`` and ``option.*`` below the prefix; None if unconfigured."""
@@ -57,11 +70,28 @@ class PublishTarget:
         options = below(f"{SETTINGS_PREFIX}option.")
         return cls(own["location"], own.get("format", cls.format), options)
 
-    def table_options(self, name: str) -> dict[str, str]:
-        """The reader or writer options that address one table."""
-        template = self.location if "{table}" in self.location else f"{self.location}/{{table}}"
-        path = template.replace("{table}", name)
-        return {**_LOSSLESS_OPTIONS.get(self.format, {}), **self.options, "path": path}
+    def truncate_and_load(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of one table."""
+        writer = rows.write.format(self.format).options(**self._options_for(name))
+        if self.format in _FILE_FORMATS:
+            with Generations(rows.sparkSession, f"{self.location}/{name}").new() as path:
+                writer.save(path)
+        else:
+            writer.mode("overwrite").save()
+
+    def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
+        """One table as its consumers find it."""
+        reader = spark.read.format(self.format).options(**self._options_for(name))
+        if self.format in _FILE_FORMATS:
+            path = Generations(spark, f"{self.location}/{name}").current()
+            return reader.load(path, schema=schema)
+        return reader.load()
+
+    def _options_for(self, name: str) -> dict[str, str]:
+        if self.format in _FILE_FORMATS:
+            return {**_FILE_FORMATS[self.format], **self.options}
+        address_option = "dbtable" if self.format == "jdbc" else "table"
+        return {**self.options, address_option: self.location.replace("{table}", name)}
 
 
 def with_iso_dates(rows: DataFrame) -> DataFrame:
@@ -77,12 +107,11 @@ def publish(tables: Mapping[str, DataFrame], target: PublishTarget | None) -> in
         return None
 
     def load(name: str) -> int:
-        rows = with_iso_dates(tables[name])
         try:
-            rows.write.save(format=target.format, mode="overwrite", **target.table_options(name))
+            target.truncate_and_load(name, with_iso_dates(tables[name]))
         except Exception as error:
             raise PublishError(f"could not publish {name}: {error}") from error
-        return rows.count()
+        return tables[name].count()
 
     spark = next(iter(tables.values())).sparkSession
     total = sum(run_concurrently(spark, load, tables).values())

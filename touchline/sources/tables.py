@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import INPUT_TABLES
+from touchline.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +20,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of the files that arrive in it."""
+    if not Folder(spark, data_dir).holds(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -11,9 +11,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.session import temporary_settings
 from touchline.sources.folders import Folder
 
 _BUFFER_BYTES = 64 * 1024
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_text_files(pieces: DataFrame, folder: str, closing: str = "") -> int:
@@ -60,8 +62,12 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str, **options: o
     """
     root = Folder(spark, folder)
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **options)
+    # By default Spark starts a task per subfolder, which costs far more than listing it.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+        lines = reader.load(root.path, format="text")
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return reader.load(root.path, format="text").select(
+    return lines.select(
         _names_below(root, F.col("_metadata.file_path")).alias("path"),
         position.alias("position"),
         F.col("value").alias("text"),

@@ -43,7 +43,3 @@ class Warehouse:
     def marts(self) -> dict[str, DataFrame]:
         """The current rows of all five marts, by name."""
         return {name: self.mart(name) for name in MARTS}
-
-    def tables(self) -> list[KeyedTable]:
-        """Every table of the warehouse."""
-        return [self.raw, self.rejects, *self.derived.values()]

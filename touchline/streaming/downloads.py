@@ -1,7 +1,4 @@
-"""Streaming jobs over the downloads.
-
-None uses a watermark, since none may drop a late row. Each returns the main table that it keeps.
-"""
+"""Streaming jobs over the downloads. None uses a watermark, since none may drop a late row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +18,14 @@ def keep_raw_current(downloads: DataFrame, warehouse: Warehouse) -> KeyedTable:
     return warehouse.raw
 
 
-def keep_marts_current(downloads: DataFrame, warehouse: Warehouse) -> KeyedTable:
-    """Keep the raw table current, and update all five marts for the editions that change."""
+def keep_marts_current(downloads: DataFrame, warehouse: Warehouse) -> None:
+    """Keep the raw table current, and update all five marts for the editions that change.
+
+    The warehouse must be empty or come from ``update.initialise``, so that the marts start level
+    with the raw table. No data test holds anything back.
+    """
     checkpoint = f"{warehouse.root}/_checkpoints/marts"
     catch_up(downloads, lambda batch: update.apply_downloads(warehouse, batch), checkpoint)
-    return warehouse.raw
 
 
 def source_health(downloads: DataFrame, length: str = "3 days", step: str = "1 day") -> DataFrame:

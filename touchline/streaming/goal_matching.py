@@ -45,7 +45,9 @@ def keep_goal_pairs(
         records = materialize(batch.distinct())
         if records.isEmpty():
             return
-        new = {table: records.dropna(subset=table.keys).select(table.schema.names) for table in feeds}
+        new = {
+            table: records.dropna(subset=table.keys).select(table.schema.names) for table in feeds
+        }
         nearby = _near_in_time(records, tolerance)
         earlier_goals = goals.read().where(nearby).join(new[goals], goals.keys, "left_anti")
         reopened = _join_by_time(earlier_goals, new[reports], tolerance, "left_semi")
@@ -75,7 +77,7 @@ def pair_goals(goals: DataFrame, reports: DataFrame, tolerance: timedelta) -> Da
 
 
 def _near_in_time(records: DataFrame, tolerance: timedelta) -> Column:
-    """A filter for the stored rows that could pair with ``records``; it lets scans skip the rest."""
+    """A filter for the stored rows that could pair with ``records``, so scans skip the rest."""
     span = records.agg(F.min("reported_at").cast("string"), F.max("reported_at").cast("string"))
     first, last = (utc_time(datetime.fromisoformat(time)) for time in span.first())
     return F.col("reported_at").between(first - F.lit(tolerance), last + F.lit(tolerance))
