@@ -115,7 +115,7 @@ def test_an_update_equals_a_rebuild_even_after_a_stop(spark, warehouse, awkward_
     update.initialise(warehouse, raw)
     update.apply_downloads(warehouse, downloads)
 
-    rebuilt = build.derive_and_test(warehouse.raw.read()).models
+    rebuilt = build.derive_models(warehouse.raw.read())
     for name in MARTS:
         assert_same_rows(warehouse.mart(name), rebuilt[name])
 

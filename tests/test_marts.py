@@ -7,7 +7,7 @@ import pytest
 from tests.support import document, frame, goal, in_order, match, payload, rows_of
 from touchline.functions.rules import PointsRule
 from touchline.operators import marts, serving, staging
-from touchline.plans.build import derive_and_test
+from touchline.plans.build import derive_models, run_checks
 from touchline.schemas import MARTS
 
 
@@ -93,7 +93,7 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def built(spark):
     raw = [payload(text, year=year) for year, text in EDITIONS.items()]
-    return derive_and_test(frame(spark, "raw_payloads", raw))
+    return run_checks(derive_models(frame(spark, "raw_payloads", raw)))
 
 
 @pytest.mark.parametrize("name", EXPECTED)

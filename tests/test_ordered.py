@@ -21,9 +21,8 @@ def rows(spark):
     return spark.createDataFrame(values, "key string, place int, value int").checkpoint()
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_running_aggregates(rows, as_if_large, keys):
-    value, order = F.col("value"), [F.desc("place")]
+def test_running_aggregates(rows, as_if_large):
+    keys, order, value = ["key"], [F.desc("place")], F.col("value")
     so_far = Window.partitionBy(*keys).orderBy(*order)
     found = ordered.accumulate(
         rows, keys, order, total=ordered.running_sum(value), least=ordered.running_min(value)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.support import deliver, goal, match
 from touchline.queries.catalogue import QUERIES
+from touchline.session import temporary_settings
 
 
 @pytest.fixture
@@ -65,3 +67,29 @@ def test_groups_are_trimmed_before_the_shuffle(plan_of, name):
 def test_joins_have_keys_and_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "Python"))
+
+
+@pytest.fixture(scope="module")
+def hot_key_dir(tmp_path_factory):
+    """Tables in several files, in which one match, one winner and one placeholder dominate."""
+    folder, many = tmp_path_factory.mktemp("hot"), range(300)
+    for _ in range(4):
+        deliver(folder, "goal_rows", [goal("Ana", match_id=-1) for _ in many])
+        rows = [match("Avon", f"team{n}", stage="knockout") for n in many]
+        rows += [match("W0", "Bree", played=False) for _ in many]
+        deliver(folder, "match_rows", [*rows, match("Avon", "team0", match_id=0)])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["check_relationships", "upset_rates", "resolve_fixtures"])
+def test_a_hot_join_key_is_split(spark, hot_key_dir, as_if_large, capsys, name):
+    tiny_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with temporary_settings(spark, tiny_tasks):
+        result = QUERIES[name](spark, hot_key_dir)
+        assert result.collect()
+        result.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -23,25 +23,6 @@ def sql_of(name: str) -> str | None:
 
 EXACT = [name for name in QUERIES if sql_of(name)]
 
-# The queries that order rows within groups of any size.
-ORDERED = [
-    "standings",
-    "top_scorers",
-    "list_tournaments",
-    "standings_for_year",
-    "export_csv",
-    "edition_versions",
-    "source_outages",
-    "team_form",
-    "team_streaks",
-    "standings_head_to_head",
-    "standings_by_date",
-    "points_rule_comparison",
-    "elimination_chains",
-    "scoring_outliers",
-    "score_progression",
-]
-
 TIMED = ["daily_load_audit", "standings_as_of", "stream_source_health", "stream_goal_matching"]
 
 
@@ -89,8 +70,8 @@ def test_agrees_with_sql_on_awkward_tables(result_on, awkward_dir, name):
     check(result_on(awkward_dir), awkward_dir, name)
 
 
-@pytest.mark.parametrize("name", ORDERED)
-def test_agrees_with_sql_when_groups_are_sliced(result_on, awkward_dir, as_if_large, name):
+@pytest.mark.parametrize("name", EXACT)
+def test_agrees_with_sql_on_the_ways_for_large_data(result_on, awkward_dir, as_if_large, name):
     check(result_on(awkward_dir), awkward_dir, name)
 
 

@@ -66,7 +66,7 @@ def run_build(spark: SparkSession, args: Namespace) -> int:
 
 def run_check(spark: SparkSession, args: Namespace) -> int:
     """Run the data tests on the raw table and all models built from it, writing no mart."""
-    tested = build.derive_and_test(_loaded_warehouse(spark, args).raw.read())
+    tested = build.run_checks(build.derive_models(_loaded_warehouse(spark, args).raw.read()))
     return _emit_with_status(quality.summarise(tested.failures), F.col("failures") > 0, args)
 
 

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.sizing import as_lookup
+
 
 def broken_rules(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataFrame:
     """Repeat each row once per rule whose condition is true, with the rule in column ``name``."""
@@ -42,8 +44,10 @@ def unaccepted_values(
 
 def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The child rows whose key has no null part and occurs in no parent row."""
-    known = parents.select(*keys).distinct()
-    return children.dropna(subset=list(keys)).join(known, list(keys), "left_anti")
+    keys = list(keys)
+    # Comparing distinct keys first means that no key is hot and no child row need be shuffled.
+    wanted, known = children.select(keys).dropna().distinct(), parents.select(keys).distinct()
+    return children.join(as_lookup(wanted.join(known, keys, "left_anti")), keys, "left_semi")
 
 
 def _per_value(

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_undirected(edges))
     for seed in count():
-        leaders = _lowest_neighbours(edges, seed)
+        leaders = materialize(_lowest_neighbours(edges, seed))
         merges.append(leaders)
         for end in ("a", "b"):
             edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)

@@ -9,6 +9,7 @@ from touchline.operators.combine import join_null_safe, with_group_totals
 from touchline.operators.marts import TABLE_CRITERIA, group_totals, table_order
 from touchline.operators.ordered import number_rows, top_per_group
 from touchline.operators.results import full_time_sides, group_stage, per_side
+from touchline.operators.sizing import as_lookup
 from touchline.schemas import COMPETITION, GROUP
 from touchline.sources.scratch import materialize
 
@@ -125,7 +126,7 @@ def qualification_outlook(matches: DataFrame, year: int, cut: int) -> DataFrame:
         .when(F.col("max_points") < F.col("to_reach"), "out")
         .otherwise("open")
     )
-    unfinished = (
+    unfinished = as_lookup(
         teams.where(F.col("remaining") > 0)
         .select(group)
         .distinct()

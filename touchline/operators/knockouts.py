@@ -9,6 +9,7 @@ from touchline.operators.graphs import follow_to_end
 from touchline.operators.marts import standings
 from touchline.operators.ordered import accumulate, running_min
 from touchline.operators.results import full_time_sides, group_stage, knockout_wins, per_side
+from touchline.operators.sizing import as_lookup
 from touchline.schemas import EDITION, GROUP, MATCH
 from touchline.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ def upset_rates(matches: DataFrame) -> DataFrame:
     """How often the underdog wins a settled knockout match, by era and gap in group points."""
     era = F.when(F.col("year") < ERA_POINTS.change_year, "two points").otherwise("three points")
     return (
-        underdog_matches(matches, group_records(matches))
+        underdog_matches(matches, as_lookup(group_records(matches)))
         .groupBy(era.alias("era"), "points_gap")
         .agg(F.count("*").alias("matches"), F.count_if("upset").alias("upsets"))
         .withColumn("upset_rate", F.col("upsets") / F.col("matches"))
@@ -65,13 +66,16 @@ def resolve_fixtures(matches: DataFrame) -> DataFrame:
     placeholder = F.col("placeholder")
     source_id = F.substr(placeholder, F.lit(2)).try_cast("bigint")
     slots = _open_slots(matches, PLACEHOLDER).withColumn("source_id", source_id)
-    sources = matches.select(
-        *EDITION,
-        F.col("match_id").alias("source_id"),
-        "played",
-        "team1",
-        "team2",
-        F.when(F.col("played"), rules.winning_side()).alias("winning_side"),
+    wanted = slots.select(*EDITION, F.col("source_id").alias("match_id")).distinct()
+    sources = as_lookup(
+        matches.join(wanted, MATCH, "left_semi").select(
+            *EDITION,
+            F.col("match_id").alias("source_id"),
+            "played",
+            "team1",
+            "team2",
+            F.when(F.col("played"), rules.winning_side()).alias("winning_side"),
+        )
     )
     won = F.col("winning_side")
     status = (
@@ -89,7 +93,6 @@ def resolve_fixtures(matches: DataFrame) -> DataFrame:
 
 def resolve_group_places(matches: DataFrame) -> DataFrame:
     """Who each group placeholder among the current matches stands for, once its group is over."""
-    matches = materialize(matches)
     placeholder = F.col("placeholder")
     slots = _open_slots(matches, GROUP_PLACEHOLDER).withColumns(
         {
@@ -97,9 +100,9 @@ def resolve_group_places(matches: DataFrame) -> DataFrame:
             "position": F.substring(placeholder, 1, 1).try_cast("bigint"),
         }
     )
-    wanted = slots.select(GROUP).distinct()
+    wanted = as_lookup(slots.select(GROUP).distinct())
     named = materialize(group_stage(matches).join(wanted, GROUP, "left_semi"))
-    progress = named.groupBy(GROUP).agg(F.every("played").alias("finished"))
+    progress = as_lookup(named.groupBy(GROUP).agg(F.every("played").alias("finished")))
     status = (
         F.when(F.col("finished").isNull(), "unknown group")
         .when(~F.col("finished"), "waiting")
@@ -140,4 +143,4 @@ def elimination_chains(matches: DataFrame) -> DataFrame:
 def _open_slots(matches: DataFrame, pattern: str) -> DataFrame:
     """The sides of unplayed matches whose team is a ``placeholder`` of the given pattern."""
     sides = per_side(matches.where(~F.col("played"))).where(F.col("team").rlike(pattern))
-    return sides.select(*MATCH, "side", F.col("team").alias("placeholder"))
+    return materialize(sides.select(*MATCH, "side", F.col("team").alias("placeholder")))

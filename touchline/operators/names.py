@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import checks
 from touchline.operators.results import per_side
-from touchline.operators.sizing import spread
+from touchline.operators.sizing import as_lookup, spread
 from touchline.schemas import COMPETITION
 from touchline.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def near_names(names: DataFrame, within: Sequence[str]) -> DataFrame:
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(plain))))
         .withColumn("remnant", F.xxhash64(*within, remnant))
     )
-    shared = materialize(checks.repeated_values(filed, "remnant").select("remnant"))
+    shared = as_lookup(checks.repeated_values(filed, "remnant").select("remnant"))
     keys = [*within, "remnant"]
     suspects = materialize(
         filed.join(shared, "remnant", "left_semi").select(

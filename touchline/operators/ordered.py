@@ -5,7 +5,7 @@ consecutive *slices* of their order. Each slice is worked on by its own task, an
 of each slice (its totals, or its first and last few rows) is brought together to join the slices
 up. All other groups take the plain window, and the result is the same either way.
 
-``order`` must be a total order within each group, or else ties must be interchangeable.
+There must be at least one key, and ``order`` must leave no ties that matter within a group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -134,9 +134,6 @@ def _split_oversized(
     rows: DataFrame, keys: Keys, order: Order
 ) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of ordinary groups, and the sliced rows of oversized ones if any exist."""
-    if not keys:
-        rows = materialize(rows)
-        return rows.limit(0), _slice(rows, order)
     if is_small(rows):
         return rows, None
     rows = materialize(rows)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.feeds import credited_goals
 from touchline.operators.names import near_names
+from touchline.operators.sizing import as_lookup
 from touchline.schemas import COMPETITION
 from touchline.sources.scratch import materialize
 
@@ -104,7 +105,7 @@ def _team_slips(tallies: DataFrame) -> DataFrame:
         for end in "ab"
     )
     rare, common = F.least(a, b), F.greatest(a, b)
-    return materialize(
+    return as_lookup(
         near_names(names, COMPETITION)
         .where(common["uses"] >= SLIP_RATIO * rare["uses"])
         .groupBy(*COMPETITION, rare["name"].alias("team"))

@@ -57,9 +57,11 @@ def scoring_outliers(matches: DataFrame) -> DataFrame:
     def quantile(share: float) -> Column:
         return F.max(F.when(F.col("place") == F.ceil(F.col("editions") * share), mean))
 
+    # Both broadcast tables have one row per year.
+    sizes = means.groupBy("year").agg(F.count("*").alias("editions"))
     quartiles = (
         number_rows(means, ["year"], [mean, *COMPETITION], "place")
-        .join(means.groupBy("year").agg(F.count("*").alias("editions")), "year")
+        .join(F.broadcast(sizes), "year")
         .groupBy("year")
         .agg(
             quantile(0.25).alias("lower_quartile"),
@@ -70,7 +72,7 @@ def scoring_outliers(matches: DataFrame) -> DataFrame:
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     reach = FENCE_SPREADS * (upper - lower) + _FENCE_SLACK
     outlier = F.when(mean > upper + reach, "high").when(mean < lower - reach, "low").otherwise("no")
-    return means.join(quartiles, "year").select(
+    return means.join(F.broadcast(quartiles), "year").select(
         *means.columns, lower, "year_median", upper, outlier.alias("outlier")
     )
 

@@ -26,8 +26,12 @@ def in_year(rows: DataFrame, year: int) -> DataFrame:
 
 def list_tournaments(tournaments: DataFrame) -> DataFrame:
     """All editions, numbered by year and then competition."""
-    listed = number_rows(tournaments, [], ["year", *COMPETITION], "row_no")
-    return listed.select("row_no", *EDITION, "name")
+    # Each year is numbered on its own and then shifted. The shifts are one row per year.
+    earlier = F.sum("count").over(Window.orderBy("year")) - F.col("count")
+    shifts = tournaments.groupBy("year").count().select("year", earlier.alias("shift"))
+    listed = number_rows(tournaments, ["year"], COMPETITION, "place")
+    row_no = (F.col("shift") + F.col("place")).alias("row_no")
+    return listed.join(F.broadcast(shifts), "year").select(row_no, *EDITION, "name")
 
 
 def standings_for_year(standings: DataFrame, year: int) -> DataFrame:

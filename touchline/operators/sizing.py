@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources.scratch import materialize
+
 SMALL_INPUT_SETTING = "spark.touchline.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
@@ -34,3 +36,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     if not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare rows for a join with a table in which one key may be hot.
+
+    Unless the input is small, the rows are written out. Spark then knows their true size, and
+    broadcasts them only if they fit. If they do not, it can split the hot key among tasks, which
+    it cannot do for a join that directly follows an aggregation on the same key.
+    """
+    return rows if is_small(rows) else materialize(rows)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import marts, results, staging
 from touchline.operators.combine import union_all
+from touchline.operators.sizing import as_lookup
 from touchline.plans import quality
 from touchline.schemas import COMPETITION, MARTS
 from touchline.session import run_concurrently
@@ -66,18 +67,19 @@ def register_views(models: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def derive_and_test(raw: DataFrame) -> Build:
-    """Compute all models once into scratch tables and run every check on them."""
+def derive_models(raw: DataFrame) -> dict[str, DataFrame]:
+    """Every model by name. The documents are parsed now, once for all of them."""
     matches, goals = staging.stage_for_reuse(raw)
-    models = staged_models(raw, matches, goals)
-    models |= run_concurrently(
-        raw.sparkSession,
-        lambda name: materialize(EDITION_TABLES[name](matches, goals)),
-        EDITION_TABLES,
-    )
-    models["team_records"] = marts.all_time_records(models["team_editions"])
+    tables = {name: derive(matches, goals) for name, derive in EDITION_TABLES.items()}
+    tables["team_records"] = marts.all_time_records(tables["team_editions"])
+    return {**staged_models(raw, matches, goals), **tables}
+
+
+def run_checks(models: Mapping[str, DataFrame]) -> Build:
+    """Run every check on the models, whatever fails."""
     failures = materialize(quality.count_failures(models))
-    return Build(models, failures, quality.competition_verdicts(raw, failures))
+    verdicts = as_lookup(quality.competition_verdicts(models["raw_payloads"], failures))
+    return Build(models, failures, verdicts)
 
 
 def build_marts(raw: DataFrame, warehouse: Warehouse) -> Build:
@@ -85,15 +87,18 @@ def build_marts(raw: DataFrame, warehouse: Warehouse) -> Build:
 
     A passing competition's rows are replaced whole. All others keep the rows that they had.
     """
-    build = derive_and_test(raw)
+    spark, models = warehouse.spark, derive_models(raw)
+    # The checks and the writes then read the same drafts, so what is written is what was tested.
+    drafts = run_concurrently(spark, lambda name: materialize(models[name]), warehouse.derived)
+    build = run_checks({**models, **drafts})
     passing = build.verdicts.where("passed").select(COMPETITION)
 
     def write(name: str) -> None:
         table = warehouse.derived[name]
-        rebuilt = build.models[name].join(build.failures, COMPETITION, "left_anti")
+        rebuilt = drafts[name].join(passing, COMPETITION, "left_semi")
         table.overwrite(rebuilt.unionByName(table.read().join(passing, COMPETITION, "left_anti")))
 
-    run_concurrently(warehouse.spark, write, warehouse.derived)
+    run_concurrently(spark, write, warehouse.derived)
     register_views({**build.models, **warehouse.marts()})
     return build
 

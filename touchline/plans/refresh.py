@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import snapshots
+from touchline.operators.sizing import as_lookup
 from touchline.plans.build import Build, build_marts, control_totals
 from touchline.schemas import COMPETITION, EDITION
 from touchline.sources.publishing import PublishTarget, publish
@@ -41,7 +42,7 @@ def _load_expected(warehouse: Warehouse, expected: DataFrame, downloads: DataFra
     newest = snapshots.with_verdict(snapshots.newest(downloads))
     attempts = expected.select(EDITION).distinct().join(newest, EDITION, "left")
     attempts = materialize(attempts.fillna("missing", "verdict"))
-    stops = (
+    stops = as_lookup(
         attempts.where(~snapshots.is_accepted())
         .groupBy(COMPETITION)
         .agg(F.min("year").alias("failed_year"), F.min_by("verdict", "year").alias("rejection"))

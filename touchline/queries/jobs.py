@@ -35,13 +35,14 @@ def replace_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the 27 data tests on the stored documents and all built from them."""
-    tested = build.derive_and_test(read_table(spark, data_dir, "raw_payloads"))
-    return quality.summarise(tested.failures)
+    models = build.derive_models(read_table(spark, data_dir, "raw_payloads"))
+    return quality.summarise(build.run_checks(models).failures)
 
 
 def publishable_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored competition may be published, and which checks hold it back."""
-    return build.derive_and_test(read_table(spark, data_dir, "raw_payloads")).verdicts
+    models = build.derive_models(read_table(spark, data_dir, "raw_payloads"))
+    return build.run_checks(models).verdicts
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:

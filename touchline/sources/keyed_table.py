@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.combine import join_null_safe, union_all
+from touchline.operators.sizing import as_lookup
 from touchline.sources.folders import Folder
 from touchline.sources.generations import CHANGES, FOLDED, FULL, Generations
 
@@ -46,6 +47,7 @@ class KeyedTable:
             empty = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema]
             return self.spark.range(0).selectExpr(*empty).toDF(*self.schema.names).limit(0)
         if only is not None:
+            only = as_lookup(only.distinct())
             in_range = _within_range_of(only)
             scans = [rows.where(in_range).join(only, only.columns, "left_semi") for rows in scans]
         *change_sets, rows = scans

@@ -33,8 +33,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors. It also gives later plans
-    the true size of the rows, so Spark broadcasts them only if they really are small.
+    This cuts the lineage in a way that survives the loss of executors, and lets several plans
+    share the rows without computing them again.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

@@ -38,7 +38,7 @@ def keep_current_matches(match_rows: DataFrame, root: str) -> KeyedTable:
     table = KeyedTable(match_rows.sparkSession, f"{root}/current_matches", MATCH_FEED.schema, MATCH)
 
     def apply(batch: DataFrame) -> None:
-        table.replace(_news(MATCH_FEED, batch, _stored_editions(table, batch)))
+        table.replace(_news(MATCH_FEED, batch, table.read(only=batch.select(EDITION))))
 
     catch_up(match_rows, apply, f"{root}/_checkpoints/current_matches")
     return table
@@ -73,7 +73,7 @@ def _keep_mart(
     mart = KeyedTable(spark, f"{root}/live_{name}", MARTS[name], unit)
 
     def apply(batch: DataFrame) -> None:
-        stored = _stored_editions(records, batch)
+        stored = records.read(only=batch.select(EDITION))
         news = materialize(_news(feed, batch, stored))
         displaced = stored.join(news, feed.keys, "left_semi")
         current = stored.join(news, feed.keys, "left_anti").unionByName(news)
@@ -85,10 +85,6 @@ def _keep_mart(
     return mart
 
 
-def _stored_editions(records: KeyedTable, batch: DataFrame) -> DataFrame:
-    return records.read(only=batch.select(EDITION).distinct())
-
-
 def _news(feed: Feed, batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's latest record for each key, where that is later than the stored one."""
     known = stored.select(*feed.keys, F.col("record_id").alias("stored_id"))
