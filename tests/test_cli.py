@@ -45,6 +45,8 @@ def test_a_working_day(spark, run, tmp_path):
     assert "2026-1-1-1" in run("sql", "SELECT goal_key FROM stg_goals", "HOUSE")
     folder = run("export", "csv", str(tmp_path / "out"), "HOUSE").strip().removeprefix("file:")
     assert (Path(folder) / "1" / "standings_2026.csv").exists()
+    run("export", "csv", str(tmp_path / "out"), "HOUSE")
+    assert run("expired", str(tmp_path / "out")) == f"file:{folder}\n"
 
 
 def test_failing_data_gives_status_one(run, tmp_path):
@@ -58,6 +60,15 @@ def test_a_missing_warehouse_gives_status_two(run, caplog):
     assert "has no marts" in caplog.text
 
 
+def test_a_stream_over_a_missing_table_gives_status_two(run, tmp_path):
+    run("follow", "matches", f"--data={tmp_path / 'mistyped'}", "HOUSE", status=2)
+
+
+def test_untested_live_marts_cannot_be_published(run):
+    assert "goals_per_match" in run("follow", "marts", "DATA", "HOUSE")
+    run("publish", "HOUSE", status=2)
+
+
 def test_streams_and_queries(spark, run, tmp_path):
     assert "Cole" in run("follow", "standings", "DATA", "HOUSE")
     run("query", "head_to_head", "DATA", f"--output={tmp_path / 'result'}")

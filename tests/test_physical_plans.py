@@ -77,11 +77,13 @@ def hot_key_dir(tmp_path_factory):
         deliver(folder, "goal_rows", [goal("Ana", match_id=-1) for _ in many])
         rows = [match("Avon", f"team{n}", stage="knockout") for n in many]
         rows += [match("W0", "Bree", played=False) for _ in many]
-        deliver(folder, "match_rows", [*rows, match("Avon", "team0", match_id=0)])
+        deliver(folder, "match_rows", [*rows, match("team0", "Avon", match_id=0)])
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["check_relationships", "upset_rates", "resolve_fixtures"])
+@pytest.mark.parametrize(
+    "name", ["check_relationships", "knockout_upsets", "upset_rates", "resolve_fixtures"]
+)
 def test_a_hot_join_key_is_split(spark, hot_key_dir, as_if_large, capsys, name):
     tiny_tasks = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import goal, rows_of, run_sql, write_tables
+from tests.support import deliver, goal, rows_of, run_sql, write_tables
 from touchline.queries import estimates
 from touchline.queries.staging_sql import minute_sql
 
@@ -14,7 +14,9 @@ def crowded_dir(tmp_path_factory):
     names = [f"rare {number}" for number in range(40_000)]
     names += [f"common {count}" for count in range(30, 130, 5) for _ in range(count)]
     rows = [goal(name, minute_raw=str(place * place % 977)) for place, name in enumerate(names)]
-    return write_tables(tmp_path_factory.mktemp("crowded"), goal_rows=rows[::2] + rows[1::2])
+    folder = tmp_path_factory.mktemp("crowded")
+    deliver(folder, "goal_rows", rows[::2])
+    return write_tables(folder, goal_rows=rows[1::2][::-1])
 
 
 @pytest.fixture(params=["sample", "awkward", "crowded"])

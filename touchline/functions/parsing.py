@@ -21,9 +21,14 @@ def parse_flag(text: Column) -> Column:
 
 def parse_minute(text: Column) -> Column:
     """The regular minute of a goal: 45 for both ``45`` and ``45+3``."""
-    return F.regexp_extract(text, r"\A([0-9]+)", 1).try_cast("int")
+    return _captured_int(text, r"\A([0-9]+)")
 
 
 def parse_stoppage(text: Column) -> Column:
     """The minutes into stoppage time: 3 for ``45+3``, null for ``45``."""
-    return F.regexp_extract(text, r"\+([0-9]+)\z", 1).try_cast("int")
+    return _captured_int(text, r"\+([0-9]+)\z")
+
+
+def _captured_int(text: Column, pattern: str) -> Column:
+    # No match gives empty text, and a cast that fails costs an exception inside the JVM.
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("int")

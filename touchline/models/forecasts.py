@@ -5,6 +5,7 @@ top turns two teams' strengths into chances or goals, so the fitted part does no
 teams. Its coefficients are applied as plain column expressions, which need no UDF.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -37,7 +38,7 @@ _MAX_LOG_ODDS = 15.0
 
 
 @dataclass(frozen=True)
-class Forecaster:
+class Forecaster(ABC):
     """A trained model.
 
     Attributes:
@@ -85,8 +86,9 @@ class Forecaster:
         return cls(strengths, unfitted.average_goals, cls._regress(rated))
 
     @classmethod
+    @abstractmethod
     def _regress(cls, rated: DataFrame) -> list[list[float]]:
-        raise NotImplementedError
+        """Fit the coefficients to the rated and weighted training matches."""
 
     def _rate(self, matches: DataFrame, leave_own_out: bool = False) -> DataFrame:
         """Add each side's ``attack`` and ``leak``: its goals for and against, as log ratios.

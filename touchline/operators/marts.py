@@ -130,12 +130,15 @@ def upset_pairings(matches: DataFrame) -> DataFrame:
     )
 
 
-def unfold_pairings(pairings: DataFrame) -> DataFrame:
-    """Repeat each row of ``upset_pairings`` once per pair of group records that it stands for."""
+def unfold_pairings(pairings: DataFrame, enough: int | None = None) -> DataFrame:
+    """Repeat each row of ``upset_pairings`` once per pair of group records that it stands for.
+
+    A report of the first n upsets cannot show more than n copies, and may say that n is ``enough``.
+    """
     for copies in ("winner_copies", "loser_copies"):
-        repeats = F.explode(F.sequence(F.lit(1), F.col(copies)))
-        pairings = pairings.withColumn("_copy", repeats).drop("_copy", copies)
-    return pairings
+        repeats = F.col(copies) if enough is None else F.least(copies, F.lit(enough))
+        pairings = pairings.withColumn(copies, F.explode(F.sequence(F.lit(1), repeats)))
+    return pairings.drop("winner_copies", "loser_copies")
 
 
 def knockout_upsets(matches: DataFrame) -> DataFrame:

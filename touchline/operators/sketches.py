@@ -12,6 +12,7 @@ from touchline.schemas import MATCH
 
 # 2**14 registers give a standard error of about 0.8%.
 _LOG_REGISTERS = 14
+_MERGE_GROUPS = 1000
 _QUANTILE_ACCURACY = 1000
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -55,11 +56,21 @@ def frequent_scorers(goals: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch with m counters is off by at most 3.5 N / m. It is sized to keep that
     below a quarter of the share, and names are reported from three quarters of the share up.
     """
-    counters, most_names = ceil(14 / share), ceil(2 / share)
-    heaviest = F.call_function("approx_top_k", F.col("scorer"), F.lit(most_names), F.lit(counters))
-    return (
+    counters, most_names = F.lit(ceil(14 / share)), F.lit(ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("scorer"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", merged, most_names)
+    # Every input split yields a sketch. They are merged in two levels, so no task gets them all.
+    sketches = (
         goals.where(F.col("scorer").isNotNull())
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("total_goals"))
+        .select("scorer", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("goals"))
+    )
+    # Without any grouping key, Spark's merge of these sketches fails on an empty partition.
+    return (
+        sketches.groupBy(F.lit("all"))
+        .agg(heaviest.alias("heaviest"), F.sum("goals").alias("total_goals"))
         .select(F.inline("heaviest").alias("scorer", "estimated_goals"), "total_goals")
         .where(F.col("estimated_goals") >= 0.75 * share * F.col("total_goals"))
     )

@@ -7,7 +7,7 @@ from touchline.operators.feed_audits import quarantine_reason, record_dispositio
 from touchline.operators.feeds import current_matches
 from touchline.schemas import INPUT_TABLES, MATCH
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import cached
+from touchline.sources.scratch import materialize
 
 
 def clean_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -29,7 +29,7 @@ def clean_match_feed(match_rows: DataFrame, root: str) -> DataFrame:
     """
     spark = match_rows.sparkSession
     clean, quarantine = clean_table(spark, root), quarantine_table(spark, root)
-    with cached(current_matches(match_rows).withColumn("reason", quarantine_reason())) as current:
-        clean.overwrite(current.where(F.col("reason").isNull()))
-        quarantine.overwrite(current.where(F.col("reason").isNotNull()))
+    current = materialize(current_matches(match_rows).withColumn("reason", quarantine_reason()))
+    clean.overwrite(current.where(F.col("reason").isNull()))
+    quarantine.overwrite(current.where(F.col("reason").isNotNull()))
     return record_dispositions(match_rows, clean.read(), quarantine.read())

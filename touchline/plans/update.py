@@ -40,22 +40,20 @@ def update_marts(
     run_concurrently(warehouse.spark, update, names)
 
 
-def initialise(warehouse: Warehouse, raw: DataFrame, names: Collection[str] = ALL_MARTS) -> None:
+def initialise(warehouse: Warehouse, raw: DataFrame) -> None:
     """Start a warehouse from a table of documents. One that has a raw table is left alone."""
     if not warehouse.raw.exists():
-        update_marts(warehouse, raw, names)
+        update_marts(warehouse, raw)
         load.import_raw(warehouse, raw)
 
 
-def apply_downloads(
-    warehouse: Warehouse, downloads: DataFrame, names: Collection[str] = ALL_MARTS
-) -> None:
-    """Merge downloads into the raw table and bring the named marts up to date.
+def apply_downloads(warehouse: Warehouse, downloads: DataFrame) -> None:
+    """Merge downloads into the raw table and bring all marts up to date.
 
     The raw table is written last. If the job stops before that, the documents still count as new
     on the next attempt, which then repeats the update in full.
     """
     documents = load.pending_documents(warehouse, downloads)
     if documents is not None:
-        update_marts(warehouse, documents, names)
+        update_marts(warehouse, documents)
         warehouse.raw.replace(documents)

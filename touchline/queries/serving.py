@@ -47,7 +47,7 @@ def top_upsets(spark: SparkSession, data_dir: str, limit: int = UPSETS_SHOWN) ->
     pairings = marts.upset_pairings(read_table(spark, data_dir, "match_rows"))
     # Every pairing stands for at least one upset, so the leading upsets are among its leaders.
     leading = pairings.orderBy(serving.upset_order()).limit(limit)
-    return serving.top_upsets(marts.unfold_pairings(leading), limit)
+    return serving.top_upsets(marts.unfold_pairings(leading, enough=limit), limit)
 
 
 def top_teams(spark: SparkSession, data_dir: str, limit: int = TEAMS_SHOWN) -> DataFrame:
