@@ -133,7 +133,7 @@ def standings_as_of(snapshots: DataFrame, moment: datetime) -> DataFrame:
     """The group tables as the source had them at ``moment``, each with its snapshot's id."""
     known = snapshots.where(F.col("fetched_at") <= utc_time(moment))
     tags = ["snapshot_id"]
-    return marts.standings(stage_matches(newest_accepted(known), tags), tags=tags)
+    return marts.standings(stage_matches(newest_accepted(known), tags), tags=tags, bounded=True)
 
 
 def match_changes(raw: DataFrame, snapshots: DataFrame) -> DataFrame:

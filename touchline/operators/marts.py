@@ -2,6 +2,9 @@
 
 Every input row counts, so a feed with corrections should go through ``operators.feeds`` first if
 only its current state is wanted. Names compare exactly, and a null name is a value of its own.
+
+Rows staged from documents may be marked ``bounded``: an edition that fitted into one document
+cannot be too large to rank in one task.
 """
 
 from collections.abc import Sequence
@@ -46,14 +49,18 @@ def group_totals(
 
 
 def standings(
-    matches: DataFrame, rule: PointsRule = ERA_POINTS, tags: Sequence[str] = ()
+    matches: DataFrame,
+    rule: PointsRule = ERA_POINTS,
+    tags: Sequence[str] = (),
+    bounded: bool = False,
 ) -> DataFrame:
     """The group tables of every edition. ``tags`` are edition-wide columns to pass through."""
-    ranked = number_rows(group_totals(matches, rule, tags), GROUP, table_order(), "position")
+    totals = group_totals(matches, rule, tags)
+    ranked = number_rows(totals, GROUP, table_order(), "position", bounded)
     return ranked.select(*GROUP, "team", *TABLE_FIGURES, "position", *tags)
 
 
-def top_scorers(goals: DataFrame, limit: int | None = None) -> DataFrame:
+def top_scorers(goals: DataFrame, limit: int | None = None, bounded: bool = False) -> DataFrame:
     """The scorer leaderboard of every edition: all of it, or its first ``limit`` places."""
     tallies = (
         credited_goals(goals)
@@ -62,7 +69,7 @@ def top_scorers(goals: DataFrame, limit: int | None = None) -> DataFrame:
     )
     order = [F.desc("goals"), F.asc_nulls_last("player"), F.asc_nulls_last("team")]
     if limit is None:
-        return number_rows(tallies, EDITION, order, "scorer_rank")
+        return number_rows(tallies, EDITION, order, "scorer_rank", bounded)
     return top_per_group(tallies, EDITION, order, limit, "scorer_rank")
 
 

@@ -77,8 +77,15 @@ def accumulate(rows: DataFrame, keys: Keys, order: Order, **columns: Running) ->
     return result.unionByName(joined_up.drop(_SLICE, "_carried"))
 
 
-def number_rows(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1, as a 64-bit column."""
+def number_rows(
+    rows: DataFrame, keys: Keys, order: Order, name: str, bounded: bool = False
+) -> DataFrame:
+    """Number each group's rows from 1, as a 64-bit column.
+
+    A caller that knows its groups to be ``bounded`` saves the search for oversized ones.
+    """
+    if bounded:
+        return rows.withColumn(name, F.row_number().over(_window(keys, order)).cast("bigint"))
     return accumulate(rows, keys, order, **{name: running_sum(F.lit(1))})
 
 

@@ -17,8 +17,8 @@ from touchline.sources.warehouse import Warehouse
 
 # The tables whose rows depend on one edition alone, as functions of its matches and goals.
 EDITION_TABLES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "standings": lambda matches, goals: marts.standings(matches),
-    "top_scorers": lambda matches, goals: marts.top_scorers(goals),
+    "standings": lambda matches, goals: marts.standings(matches, bounded=True),
+    "top_scorers": lambda matches, goals: marts.top_scorers(goals, bounded=True),
     "scoring_trends": lambda matches, goals: marts.scoring_trends(matches),
     "knockout_upsets": lambda matches, goals: marts.knockout_upsets(matches),
     "team_editions": lambda matches, goals: marts.team_editions(matches),

@@ -76,7 +76,7 @@ def edition_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.edition_pages(
         staging.stage_tournaments(raw),
         marts.scoring_trends(matches),
-        marts.standings(matches),
+        marts.standings(matches, bounded=True),
         marts.top_scorers(goals, SCORERS_SHOWN),
         marts.knockout_upsets(matches),
     )
