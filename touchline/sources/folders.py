@@ -45,3 +45,8 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
+
+    def remove_temporary(self) -> None:
+        """Remove the folder now, provided that this application made it as a temporary one."""
+        if self._fs.cancelDeleteOnExit(self._root):
+            self._fs.delete(self._root, True)

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,9 @@ from touchline.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,23 +28,55 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Create an empty shared folder that lasts until the application ends."""
+def _new_folder(spark: SparkSession) -> Folder:
     folder = Folder(spark, f"{_shared_root(spark)}/touchline-{uuid.uuid4().hex}")
     folder.create_temporary()
-    return folder.path
+    if (scope := _open_scope.get()) is not None:
+        scope.append(folder)
+    return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch table and read them back.
+def scratch_folder(spark: SparkSession) -> str:
+    """Create an empty shared folder that lasts until its scope, or else the application, ends."""
+    return _new_folder(spark).path
+
+
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Write rows to a scratch table, with any Parquet ``options``, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and lets several plans
     share the rows without computing them again.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    rows.write.options(**options).parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned. Other DataFrames are ignored."""
+    for table in tables:
+        if (folder := _table_folders.pop(table, None)) is not None:
+            folder.remove_temporary()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all scratch space taken within a block when it ends.
+
+    The block is given a version of ``materialize`` for results that must outlive it.
+    """
+    outside = copy_context()
+    folders: list[Folder] = []
+    entered = _open_scope.set(folders)
+    try:
+        yield lambda rows: outside.copy().run(materialize, rows)
+    finally:
+        _open_scope.reset(entered)
+        for folder in folders:
+            folder.remove_temporary()
 
 
 @contextmanager
