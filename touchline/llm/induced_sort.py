@@ -182,7 +182,8 @@ class _PrefixTracker:
 
     def __init__(self, text: _Text, depth: int):
         self._depth = depth
-        self._last_inducer = text.array(text.alphabet)
+        # For each key, the first slot that was popped after the latest push to it.
+        self._since_push = text.array(text.alphabet)
         self._last_slot_by_length = np.full(depth + 1, -1)
 
     def induced(
@@ -195,9 +196,9 @@ class _PrefixTracker:
         least = _range_minima(common, since, inducers)
 
         last_slot_up_to = np.maximum.accumulate(self._last_slot_by_length)
-        before = last_slot_up_to.searchsorted(self._last_inducer[keys[firsts]], "right")
+        before = last_slot_up_to.searchsorted(self._since_push[keys[firsts]])
         least[firsts] = np.minimum(least[firsts], before)
-        self._last_inducer[keys[firsts - 1]] = start + inducers[firsts - 1]
+        self._since_push[keys[firsts - 1]] = start + inducers[firsts - 1] + 1
         np.maximum.at(self._last_slot_by_length, common, np.arange(start, start + len(common)))
         return np.minimum(least + 1, self._depth)
 
