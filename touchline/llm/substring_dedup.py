@@ -159,7 +159,7 @@ def _route_pieces(
     singles = singles.set_column(singles.schema.get_field_index("route"), "route", own_hashes)
 
     later = pa.concat_tables([copies, hot_copies, single_copies])
-    decided = _spans(lot.number, *merge_spans(later["start"].to_numpy(), later["end"].to_numpy()))
+    decided = _spans(lot.number, *_merged(lot, later))
     decided = decided.append_column("route", decided["start"])
     return pa.concat_tables([sent, singles, decided], promote_options="default")
 
@@ -235,17 +235,11 @@ def _repeated_windows(
 
 
 def _cut_out(lot: Lot, repeats: pa.Table) -> pa.Table:
-    """Merge a lot's spans within each document, and remove them from its text."""
-    starts, ends = repeats["start"].to_numpy(), repeats["end"].to_numpy()
-    # Moving each document one byte further than the last keeps their spans from touching.
-    documents = np.searchsorted(lot.offsets, starts, "right") - 1
-    starts, ends = merge_spans(starts + documents, ends + documents)
-    span_offsets = np.searchsorted(starts, lot.offsets + np.arange(len(lot.offsets)))
-    documents = np.repeat(np.arange(len(lot.ranks)), np.diff(span_offsets))
-    starts, ends = starts - documents, ends - documents
-
+    """Remove the spans from a lot's texts."""
+    starts, ends = _merged(lot, repeats)
+    span_offsets = np.searchsorted(starts, lot.offsets)
     removed_before = offsets_of(ends - starts)[span_offsets]
-    origins = lot.offsets[documents]
+    origins = np.repeat(lot.offsets[:-1], np.diff(span_offsets))
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     kept = lot.data[~_coverage(starts, ends, len(lot.data))]
     return pa.table(
@@ -259,6 +253,16 @@ def _cut_out(lot: Lot, repeats: pa.Table) -> pa.Table:
     )
 
 
+def _merged(lot: Lot, spans: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that spans cover within each document."""
+    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+    # Moving each document one byte further than the last keeps their spans from touching.
+    shifts = np.searchsorted(lot.offsets, starts, "right") - 1
+    starts, ends = merge_spans(starts + shifts, ends + shifts)
+    shifts = np.searchsorted(lot.offsets + np.arange(len(lot.offsets)), starts, "right") - 1
+    return starts - shifts, ends - shifts
+
+
 def _spans(lot: np.ndarray | int, starts: np.ndarray, ends: np.ndarray, **more: object) -> pa.Table:
     return pa.table({"lot": np.full(len(starts), lot), "start": starts, "end": ends, **more})
 
