@@ -1,14 +1,20 @@
-"""The dynamic programs of a linear-chain conditional random field, over many sequences at once.
+"""Decoding and fitting a linear-chain conditional random field, over many sequences at once.
 
 ``emissions`` always has one row per label and one column per token, with the sequences one after
 another. ``transitions[a, b]`` scores label b right after label a, and every sequence starts as if
 it followed label 0.
 """
 
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
 
 from touchline.llm.arrays import offsets_of, places_within
 
+_REMEMBERED_STEPS = 20
+_FLAT = 0.01
+
 
 class Chains:
     """Sequences of given lengths, arranged so that one array operation advances them all a step.
@@ -44,14 +50,15 @@ class Chains:
 
     def expectations(
         self, emissions: np.ndarray, transitions: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward: each token's label probabilities, and expected transition counts."""
-        evidence = np.exp(emissions - emissions.max(axis=0)).take(self.tokens, axis=1)
-        moves = np.exp(transitions)
-        forward = evidence.copy()
-        forward[:, self._first] = _normalised(evidence[:, self._first] * moves[0][:, None])
-        for before, step in self._links:
-            forward[:, step] = _normalised(evidence[:, step] * (moves.T @ forward[:, before]))
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """Forward-backward: label probabilities, expected transition counts, and log of Z."""
+        peaks = emissions.max(axis=0)
+        forward, moves = np.exp(emissions - peaks).take(self.tokens, axis=1), np.exp(transitions)
+        totals = np.empty(len(self.tokens))
+        for before, step in [(None, self._first), *self._links]:
+            forward[:, step] *= moves.T @ forward[:, before] if before else moves[0][:, None]
+            totals[step] = forward[:, step].sum(axis=0)
+            forward[:, step] /= totals[step]
 
         marginals, counts = forward.copy(), np.zeros_like(moves)
         for before, step in reversed(self._links):
@@ -60,7 +67,7 @@ class Chains:
             counts += moves * (forward[:, before] @ surprise.T)
             marginals[:, before] = forward[:, before] * (moves @ surprise)
         counts[0] += marginals[:, self._first].sum(axis=1)
-        return self._in_given_order(marginals), counts
+        return self._in_given_order(marginals), counts, np.log(totals).sum() + peaks.sum()
 
     def transition_counts(self, labels: np.ndarray, n_labels: int) -> np.ndarray:
         """How often each label follows each other label in labelled sequences."""
@@ -76,5 +83,34 @@ class Chains:
         return restored
 
 
-def _normalised(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=0)
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, max_steps: int
+) -> np.ndarray:
+    """Minimise a strictly convex function, given with its gradient, by L-BFGS from the origin."""
+    point = np.zeros(size)
+    value, gradient = objective(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(max_steps):
+        if np.abs(gradient).max() < _FLAT:
+            break
+        step = -_times_inverse_hessian(gradient, history)
+        while not (tried := objective(point + step))[0] <= value + 1e-4 * (gradient @ step):
+            step /= 2
+        history.append((step, tried[1] - gradient))
+        point, (value, gradient) = point + step, tried
+    return point
+
+
+def _times_inverse_hessian(vector: np.ndarray, history: deque) -> np.ndarray:
+    """The two-loop recursion over the remembered steps and their changes of gradient."""
+    if not history:
+        return vector / np.linalg.norm(vector)
+    shares = []
+    for step, change in reversed(history):
+        shares.append(step @ vector / (step @ change))
+        vector = vector - shares[-1] * change
+    step, change = history[-1]
+    vector = vector * (step @ change) / (change @ change)
+    for step, change in history:
+        vector = vector + (shares.pop() - change @ vector / (step @ change)) * step
+    return vector

@@ -33,6 +33,10 @@ Ayer vino la señora {name|Inés Carrizo}, que vive cerca.
 It was sent to Miss {name|Abernethy}. Nobody replied.
 Attn: {name|Noor Haddadi}, accounts department
 They spoke with Mx {name|Robin Ashgrove} and Dr {name|Pell} afterwards.
+Dear {name|Casimir}, we are glad to hear it.
+Dear {name|Odile}, please find the notes below.
+Their name is {name|Bettany Crowle}.
+Hi, my name is {name|Ravi Thorncroft}, from the library.
 Send it to {address|14 Alder Street} before noon.
 They live at {address|2210 North Quarry Road}, next to the school.
 {address|7 Wren Lane} is the last house on the left.
@@ -74,6 +78,8 @@ Client {ipv6|2001:0db8:0000:0042:0000:8a2e:0370:7334} logged in.
 Blocked: {ipv6|2001:db8::ff00:42:8329}
 We traced it to {ipv6|fe80::1ff:fe23:4567:890a}.
 {ipv6|2001:db8:4:1:a:b:c:d} keeps reconnecting.
+A login from {ipv6|2001:db8:a::17} was refused.
+The router has {ipv6|fd00:12:3::c4:1} as its address.
 The meeting starts at 10:30:15 and ends at 11:45.
 We met at noon at the station, at last.
 Look at this and at that before you decide.
@@ -133,6 +139,17 @@ Again Again Again Again at at at at is is is is
 The
 Summary
 It was the end of the day and all of them went home.
+Well. Perhaps. Later on we shall see what it is. Soon. Then again, who can tell.
+So be it. Enough. Nothing else was said. Quiet. Evening came. Night. Morning again.
+A Short History Of Nearly Every Bridge Ever Built Across The Great Northern Rivers And Their Tolls
+Home News Sport Weather Travel Culture Future Video Audio Search Menu Help Terms Privacy Cookies
+Apples, Pears, Plums, Cherries, Figs, Dates, Limes, Grapes, A, B, C, D, E, F, G, H, I, J, K, L
+Here it is. Take it. That is how it is. Others agree. What are you looking at. Nothing.
+at at at at at at at at at at at at at at at at at at at at
+Plan A. Nobody liked it. Option B. Somewhat better.
+BIG!! SUMMER!! SALE!! EVERYTHING!! MUST!! GO.!! HURRY,!! WHILE!! STOCKS!! LAST!!
+the river runs past the old mill and under the bridge before it turns towards the sea at last
+when the wind drops the boats stay in and the crews mend their nets or sit talking on the quay
 """
 _MARKED = re.compile(r"\{(\w+)\|([^}]*)\}")
 

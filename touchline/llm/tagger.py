@@ -8,7 +8,7 @@ words, its role. A batch has millions of words but few shapes, so features are c
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import batched, product
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 from touchline.llm.arrays import offsets_of, pack, run_starts
 from touchline.llm.corpus import WHITESPACE
-from touchline.llm.crf import Chains
+from touchline.llm.crf import Chains, minimise
 
 Span = tuple[str, int, int]
 
@@ -50,6 +50,7 @@ _OPENERS, _CLOSERS = "\"'<", "\"'>.,;:!?"
 # A word's label depends on the features of the words at these distances.
 _CONTEXT = (-2, -1, 0, 1, 2)
 _FORBIDDEN = -1e4
+_EXAMPLES_PER_LINE = 8
 
 
 class Words:
@@ -106,12 +107,15 @@ class Tagger:
     """A trained model. Label 0 is outside; kind k begins with 2k + 1 and goes on with 2k + 2.
 
     ``weights`` is indexed by context distance, label and feature; the last feature is any unseen.
+    A chain has no notion of length and can drift through monotonous text, so it is not believed
+    about spans of more than ``max_words`` words, twice as many as any that it was trained on.
     """
 
     kinds: list[str]
     features: dict[str, int]
     weights: np.ndarray
     transitions: np.ndarray
+    max_words: int
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text in code points, without the punctuation around them."""
@@ -123,7 +127,10 @@ class Tagger:
         for label, (text, start, end) in zip(labels[tagged].tolist(), words.locate(tagged)):
             kind, goes_on = divmod(label - 1, 2)
             found[text].append((self.kinds[kind], found[text].pop()[1] if goes_on else start, end))
-        return [[_trimmed(text, span) for span in spans] for text, spans in zip(texts, found)]
+        return [
+            [_trimmed(text, span) for span in spans if _n_words(text, span) <= self.max_words]
+            for text, spans in zip(texts, found)
+        ]
 
     def feature_table(self, words: Words) -> np.ndarray:
         """The feature numbers of each word type."""
@@ -138,39 +145,60 @@ class Tagger:
 
 
 def fit(
-    texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 80, penalty: float = 0.1
+    texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 150, penalty: float = 0.05
 ) -> Tagger:
-    """Maximise the likelihood of the given spans, less an L2 ``penalty``, with AdaGrad."""
+    """Maximise the likelihood of the given spans, less an L2 ``penalty`` on the weights."""
+    texts, spans = _with_running_text(texts, spans)
     words = Words(texts)
     kinds = sorted({kind for given in spans for kind, _, _ in given})
     n_labels = 2 * len(kinds) + 1
     names = sorted({name for row in words.types for name in row})
-    allowed = np.ones((n_labels, n_labels), bool)
+    features = {name: number for number, name in enumerate(names)}
+    lengths = [_n_words(text, span) for text, given in zip(texts, spans) for span in given]
+    barred = np.zeros((n_labels, n_labels))
     for inside in range(2, n_labels, 2):
-        allowed[:, inside] = np.isin(np.arange(n_labels), [inside - 1, inside])
-    tagger = Tagger(
-        kinds,
-        features={name: number for number, name in enumerate(names)},
-        weights=np.zeros((len(_CONTEXT), n_labels, len(names) + 1)),
-        transitions=np.where(allowed, 0.0, _FORBIDDEN),
-    )
+        barred[:, inside] = _FORBIDDEN * ~np.isin(np.arange(n_labels), [inside - 1, inside])
+
+    def model(parameters: np.ndarray) -> Tagger:
+        moves, weights = np.split(parameters, [barred.size])
+        weights = weights.reshape(len(_CONTEXT), n_labels, -1)
+        moves = moves.reshape(barred.shape) + barred
+        return Tagger(kinds, features, weights, moves, 2 * max(lengths, default=0))
 
-    table = tagger.feature_table(words)
+    size = barred.size + len(_CONTEXT) * n_labels * (len(features) + 1)
+    table = model(np.zeros(size)).feature_table(words)
     labels = _labels(words, texts, spans, kinds)
     observed = np.arange(n_labels)[:, None] == labels
     observed_moves = words.chains.transition_counts(labels, n_labels)
-    parameters = [tagger.weights, tagger.transitions]
-    squares = [np.full_like(values, 1e-8) for values in parameters]
-    for _ in range(steps):
-        expected, moves = words.chains.expectations(tagger.emissions(words, table), parameters[1])
-        gradients = [
-            _feature_totals(words, table, observed - expected, tagger) - penalty * tagger.weights,
-            (observed_moves - moves - penalty * tagger.transitions) * allowed,
-        ]
-        for values, gradient, seen in zip(parameters, gradients, squares):
-            seen += gradient**2
-            values += 0.5 * gradient / np.sqrt(seen)
-    return tagger
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        tagger = model(parameters)
+        emissions = tagger.emissions(words, table)
+        expected, moves, log_z = words.chains.expectations(emissions, tagger.transitions)
+        score = emissions[observed].sum() + (tagger.transitions * observed_moves).sum()
+        slopes = [moves - observed_moves, _feature_totals(words, table, expected - observed, tagger)]
+        gradient = np.concatenate(slopes, axis=None) + penalty * parameters
+        return log_z - score + penalty / 2 * (parameters @ parameters), gradient
+
+    return model(minimise(loss, size, steps))
+
+
+def _with_running_text(
+    texts: Sequence[str], spans: Sequence[Sequence[Span]]
+) -> tuple[list[str], list[Sequence[Span]]]:
+    """The examples, and again strung together, so that spans are also met inside long lines."""
+    all_texts, all_spans = list(texts), list(spans)
+    for examples in batched(np.random.default_rng(0).permutation(len(texts)), _EXAMPLES_PER_LINE):
+        shifts = offsets_of([len(texts[example]) + 1 for example in examples])
+        all_texts.append(" ".join(texts[example] for example in examples))
+        all_spans.append(
+            [
+                (kind, start + shift, end + shift)
+                for example, shift in zip(examples, shifts)
+                for kind, start, end in spans[example]
+            ]
+        )
+    return all_texts, all_spans
 
 
 def _features(shape: str, role: str) -> list[str]:
@@ -186,7 +214,7 @@ def _features(shape: str, role: str) -> list[str]:
         f"digits={min(n_digits, 12)}",
         f"length={len(core).bit_length()}",
         f"first={shape[:1]}",
-        f"last={'' if role else shape[-1:]}",
+        f"last={role}{shape[-1:]}",
         f"colons={min(core.count(':'), 3)}",
     ]
 
@@ -218,6 +246,10 @@ def _feature_totals(
     return totals
 
 
+def _n_words(text: str, span: Span) -> int:
+    return len(text[span[1] : span[2]].split())
+
+
 def _trimmed(text: str, span: Span) -> Span:
     kind, start, end = span
     body = text[start:end].lstrip(_OPENERS)
