@@ -97,11 +97,12 @@ def count_links(
     """
 
     def degrees(queries: TokenGroup, group: TokenGroup) -> Iterator[tuple[int, int]]:
-        is_itself = int(queries.nodes[0] == group.nodes[0])
+        is_another = queries.nodes[0] != group.nodes[0]
         received = np.zeros(len(group.nodes), np.int64)
         for query, linked in group.search(queries, percent):
-            received[linked] += 1 - is_itself
-            yield queries.nodes[query], len(linked) - is_itself
+            node = queries.nodes[query]
+            received[linked] += is_another
+            yield node, np.count_nonzero(group.nodes[linked] != node)
         yield from zip(group.nodes[received > 0], received[received > 0])
 
     with work_tables(docs.sparkSession) as keep:
