@@ -2,8 +2,10 @@
 
 from datetime import date
 
+import pytest
+
 from tests.support import document, fixture, frame, in_order, payload, rows_of, snapshot
-from touchline.operators import snapshots, staging
+from touchline.operators import document_audits, snapshots, staging
 
 VERDICTS = {
     None: "unreachable",
@@ -28,6 +30,15 @@ VERDICTS = {
     '\n {"\\u006datches" : [1, {}]}\r\n': "accepted",
 }
 
+# Well-formed values for a key that the library does not know.
+EXTREME_NOTES = {
+    "long string": lambda: f'"{"x" * 20_100_000}"',
+    "long number": lambda: "9" * 1001,
+    "deep arrays": lambda: "[" * 1000 + "]" * 1000,
+    "very deep objects": lambda: '{"]\\"[":' * 50_000 + "1" + "}" * 50_000,
+    "repeated keys": lambda: '{"name": 1, "name": 2}, "notes": null',
+}
+
 MINUTES = {
     "45": (45, None),
     "45+3": (45, 3),
@@ -51,6 +62,17 @@ def test_verdicts(spark):
     assert dict(found) == VERDICTS
 
 
+@pytest.mark.parametrize("notes", EXTREME_NOTES)
+def test_an_extreme_unknown_value_costs_no_match(spark, notes):
+    text = f'{{"notes": {EXTREME_NOTES[notes]()}, "matches": [{{"team1": "[Avon"}}, {{}}]}}'
+    downloads = frame(spark, "source_snapshots", [snapshot(text), snapshot(f"{text}]")])
+    verdicts = rows_of(snapshots.with_verdict(downloads), "verdict", "matches")
+    assert verdicts == [("accepted", 2), ("invalid json", None)]
+    matches = staging.stage_matches(frame(spark, "raw_payloads", [payload(text)]))
+    assert rows_of(matches, "match_id", "team1") == [(1, "[Avon"), (2, None)]
+    assert any("notes" in row for row in rows_of(document_audits.schema_drift(downloads)))
+
+
 def test_minutes(spark):
     raw = raw_of(spark, {"goals1": [{"minute": minute} for minute in MINUTES]})
     found = rows_of(staging.stage_goals(raw), "minute_raw", "minute", "stoppage_offset")

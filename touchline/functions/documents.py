@@ -6,37 +6,93 @@ then nulls only itself, where ``from_json`` would lose the whole array around it
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import let, running
+
 ACCEPTED = "accepted"
 UNREACHABLE = "unreachable"
 INVALID_JSON = "invalid json"
 NO_MATCHES = "no matches"
+# Well-formed, but beyond the 128 MiB that Spark can hold in one parsed value.
+TOO_LARGE = "too large"
+
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+# A string, a bracket, or whatever lies between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
+# Nothing that is read lies more than a few levels deep.
+_DEEPEST_LEVEL = 100
+# A parsed value takes less than eight times the space of its text.
+_ALWAYS_FITS_BYTES = 16 << 20
+
+
+def allowing_repeated_keys(documents: DataFrame) -> DataFrame:
+    """Have the last of a repeated key count. Spark offers this only as a session's setting."""
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return documents
+
+
+def is_too_large(text: Column) -> Column:
+    """Whether a document is well-formed and yet cannot be read. Most are not even parsed."""
+    unread = _parse_once(text, lambda _, was_read: ~was_read)[0]
+    return (F.octet_length(text) > _ALWAYS_FITS_BYTES) & unread & _is_well_formed(text)
 
 
 def _parse_once(text: Column, read: Callable[[Column, Column], Column]) -> Column:
-    """A one-element array holding ``read(parsed, well_formed)``; the document is at ``$[0]``.
+    """A one-element array holding ``read(parsed, was_read)``; the document is at ``$[0]``.
 
     Spark's parser stops after the first JSON value and ignores whatever follows. To notice such
     trailing text, the document is parsed as ``[<text>,<hash of text>]``: the hash comes out as
     the second element only if the text was exactly one value.
+
+    The fast parser also refuses very long strings and numbers and very deep nesting. Only the
+    documents that it refuses are looked at again, without those limits.
     """
     marker = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]"))
+    unlimited = F.from_json(_without_depths(wrapped), "variant", _STRICT_AND_UNLIMITED)
+    parsed = F.coalesce(F.try_parse_json(wrapped), F.when(_is_well_formed(text), unlimited))
+
+    def read_parsed(value: Column) -> Column:
+        return read(value, F.try_variant_get(value, "$[1]", "bigint").eqNullSafe(marker))
+
+    return F.transform(F.array(parsed), read_parsed)
+
+
+def _is_well_formed(text: Column) -> Column:
+    """Check the syntax alone, by skipping over the document to a hash that is placed after it."""
+    marker = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"skip":'), text, F.format_string(',"end":%d}', marker))
+    return F.from_json(wrapped, "end bigint", _STRICT_AND_UNLIMITED)["end"].eqNullSafe(marker)
+
+
+def _without_depths(text: Column) -> Column:
+    """Well-formed JSON with its deepest containers emptied, lest they overflow the stack."""
+
+    def keep_shallow(tokens: Column) -> Column:
+        def step(token: Column) -> Column:
+            return token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+
+        def if_shallow(token: Column, level_after: Column) -> Column:
+            return F.when(F.least(level_after, level_after - step(token)) < _DEEPEST_LEVEL, token)
 
-    def read_parsed(parsed: Column) -> Column:
-        return read(parsed, F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(marker))
+        levels = let(F.transform(tokens, step), lambda steps: running(steps, lambda a, b: a + b))
+        return F.array_join(F.zip_with(tokens, levels, if_shallow), "")
 
-    return F.transform(F.array(F.try_parse_json(wrapped)), read_parsed)
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), keep_shallow)
 
 
 def read_document(text: Column, schema: str, key: str | None = None) -> Column:
     """A document, or the value of one top-level key, as ``schema``; null if it is unreadable."""
     path = "$[0]" if key is None else f"$[0].{key}"
 
-    def read(parsed: Column, well_formed: Column) -> Column:
-        return F.when(well_formed, F.try_variant_get(parsed, path, schema))
+    def read(parsed: Column, was_read: Column) -> Column:
+        return F.when(was_read, F.try_variant_get(parsed, path, schema))
 
     return _parse_once(text, read)[0]
 
@@ -48,15 +104,15 @@ def verdict_fields(text: Column) -> Column:
     which would parse each document several times. Filters stop at a generator.
     """
 
-    def fields(parsed: Column, well_formed: Column) -> Column:
+    def fields(parsed: Column, was_read: Column) -> Column:
         # Only the length matters, so the elements are cast to the cheapest type.
         elements = F.try_variant_get(parsed, "$[0].matches", "array<boolean>")
-        matches = F.when(well_formed, F.array_size(elements).cast("bigint"))
+        matches = F.when(was_read, F.array_size(elements).cast("bigint"))
         # Reading the first element tells an array with elements from anything else.
         has_matches = F.try_variant_get(parsed, "$[0].matches[0]", "variant").isNotNull()
         verdict = (
             F.when(text.isNull(), UNREACHABLE)
-            .when(~well_formed, INVALID_JSON)
+            .when(~was_read, F.when(_is_well_formed(text), TOO_LARGE).otherwise(INVALID_JSON))
             .when(has_matches, ACCEPTED)
             .otherwise(NO_MATCHES)
         )
