@@ -16,8 +16,8 @@ from math import floor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import let
 from touchline.llm.corpus import doc_id, whole_text
-from touchline.llm.expressions import let
 from touchline.llm.license_templates import TEMPLATES, Template
 
 _WORD = r"[\p{L}\p{N}]+"

@@ -18,8 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import let
 from touchline.llm.corpus import doc_id, whole_text
-from touchline.llm.expressions import find_all, let, redacted
+from touchline.llm.expressions import find_all, redacted
 
 
 class Pattern(NamedTuple):
