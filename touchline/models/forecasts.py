@@ -7,7 +7,7 @@ teams. Its coefficients are applied as plain column expressions, which need no U
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml import Estimator, Model
@@ -29,7 +29,7 @@ KNOWN_TEAM_MATCHES = 10
 PRIOR_MATCHES = 8
 # Scoring drifts over the decades, so a match's weight in the regression halves every so often.
 HALF_LIFE_YEARS = 20
-# In training, a freak score counts as this many goals, so that it cannot swamp a team's record.
+# The default for ``goal_cap``: the most goals that a freak score counts for in training.
 FREAK_SCORE = 20
 _REGULARISATION = 1e-4
 _CONVERGENCE = 1e-4
@@ -44,11 +44,13 @@ class Forecaster(ABC):
     Attributes:
         strengths: each team's ``matches``, ``scored`` and ``conceded`` in the training years.
         average_goals: the goals of an average side in those years.
+        goal_cap: the most goals that one side's score counted for.
         coefficients: per output of the regression, its intercept and then its feature weights.
     """
 
     strengths: DataFrame
     average_goals: float
+    goal_cap: float
     coefficients: Sequence[Sequence[float]] = ()
 
     def save(self, path: str) -> None:
@@ -56,6 +58,7 @@ class Forecaster(ABC):
         self.strengths.write.parquet(f"{path}/strengths")
         _one_row(self.strengths.sparkSession).select(
             F.lit(self.average_goals).alias("average_goals"),
+            F.lit(self.goal_cap).alias("goal_cap"),
             F.lit(self.coefficients).alias("coefficients"),
         ).write.parquet(f"{path}/parameters")
 
@@ -66,11 +69,15 @@ class Forecaster(ABC):
         return cls(spark.read.parquet(f"{path}/strengths"), **parameters.asDict())
 
     @classmethod
-    def train(cls, matches: DataFrame, cutoff: int) -> Self:
-        """Learn from those settled matches that lie in the years before ``cutoff``."""
+    def train(cls, matches: DataFrame, cutoff: int, goal_cap: float = FREAK_SCORE) -> Self:
+        """Learn from those settled matches that lie in the years before ``cutoff``.
+
+        A score counts for at most ``goal_cap`` goals, so that one freak result cannot swamp a
+        team's record. No match is left out, and ``math.inf`` turns the cap off.
+        """
         earlier = matches.where(F.col("year") < cutoff)
         earlier = materialize(earlier.select("year", "team1", "team2", "score1_ft", "score2_ft"))
-        goals = _training_goals(1), _training_goals(2)
+        goals = _training_goals(1, goal_cap), _training_goals(2, goal_cap)
         strengths = materialize(
             per_side(earlier, scored=goals, conceded=goals[::-1])
             .groupBy("team")
@@ -81,13 +88,12 @@ class Forecaster(ABC):
             )
         )
         (average,) = strengths.agg((F.sum("scored") + 1) / (F.sum("matches") + 1)).first()
-        unfitted = cls(strengths, average or 1.0)
+        unfitted = cls(strengths, average or 1.0, goal_cap)
         rated = unfitted._rate(earlier, leave_own_out=True).withColumn("weight", _recency(cutoff))
-        return cls(strengths, unfitted.average_goals, cls._regress(rated))
+        return replace(unfitted, coefficients=unfitted._regress(rated))
 
-    @classmethod
     @abstractmethod
-    def _regress(cls, rated: DataFrame) -> list[list[float]]:
+    def _regress(self, rated: DataFrame) -> list[list[float]]:
         """Fit the coefficients to the rated and weighted training matches."""
 
     def _rate(self, matches: DataFrame, leave_own_out: bool = False) -> DataFrame:
@@ -103,8 +109,8 @@ class Forecaster(ABC):
             )
             if leave_own_out:
                 played -= 1
-                scored -= _training_goals(side)
-                conceded -= _training_goals(3 - side)
+                scored -= _training_goals(side, self.goal_cap)
+                conceded -= _training_goals(3 - side, self.goal_cap)
             usual = played * self.average_goals + prior_goals
             of_side = self.strengths.toDF(*[f"{name}{side}" for name in self.strengths.columns])
             matches = matches.join(of_side, f"team{side}", "left").withColumns(
@@ -127,12 +133,11 @@ class ResultForecaster(Forecaster):
         actual = rules.by_result(F.col("score1_ft"), F.col("score2_ft"), *RESULTS)
         return self._rate(matches).select(*MATCH, "known_teams", actual.alias("actual"), *chances)
 
-    @classmethod
-    def _regress(cls, rated: DataFrame) -> list[list[float]]:
+    def _regress(self, rated: DataFrame) -> list[list[float]]:
         labels = range(len(RESULTS))
         label = rules.by_result(F.col("score1_ft"), F.col("score2_ft"), *labels)
         estimator = LogisticRegression(family="multinomial")
-        fit = _fit(estimator, rated.withColumn("label", label), cls._features(), labels)
+        fit = _fit(estimator, rated.withColumn("label", label), self._features(), labels)
         rows = zip(fit.interceptVector.toArray().tolist(), fit.coefficientMatrix.toArray().tolist())
         return [[intercept, *weights] for intercept, weights in rows]
 
@@ -156,10 +161,10 @@ class GoalForecaster(Forecaster):
         ]
         return self._rate(matches).select(*MATCH, "known_teams", *goals, *expected)
 
-    @classmethod
-    def _regress(cls, rated: DataFrame) -> list[list[float]]:
-        features = dict(zip(("attack", "leak", "at_home"), zip(*map(cls._features, SIDES))))
-        sides = per_side(rated, label=(_training_goals(1), _training_goals(2)), **features)
+    def _regress(self, rated: DataFrame) -> list[list[float]]:
+        features = dict(zip(("attack", "leak", "at_home"), zip(*map(self._features, SIDES))))
+        goals = tuple(_training_goals(side, self.goal_cap) for side in SIDES)
+        sides = per_side(rated, label=goals, **features)
         estimator = GeneralizedLinearRegression(family="poisson")
         fit = _fit(estimator, sides, list(map(F.col, features)), labels=[1, 2])
         return [[fit.intercept, *fit.coefficients.toArray().tolist()]]
@@ -169,17 +174,18 @@ class GoalForecaster(Forecaster):
         return [F.col(f"attack{side}"), F.col(f"leak{3 - side}"), F.lit(float(side == 1))]
 
 
-def predict_upsets(matches: DataFrame, cutoff: int) -> DataFrame:
+def predict_upsets(matches: DataFrame, cutoff: int, goal_cap: float = FREAK_SCORE) -> DataFrame:
     """The underdog's chance in each settled knockout match from ``cutoff`` on.
 
     Besides the gap in this edition's groups, the model sees how both teams have done in all group
-    matches up to that year. No knockout score from ``cutoff`` on has any influence.
+    matches up to that year, as a mean margin of at most ``goal_cap`` goals either way. No knockout
+    score from ``cutoff`` on has any influence.
     """
     records = materialize(group_records(matches))
     # A team has one row per year here.
     so_far = Window.partitionBy("team").orderBy("year")
     margin, played = (F.sum(F.sum(name)).over(so_far) for name in ("goal_difference", "played"))
-    pedigree = _clamp(margin / (played + PRIOR_MATCHES), -FREAK_SCORE, FREAK_SCORE)
+    pedigree = _clamp(margin / (played + PRIOR_MATCHES), -goal_cap, goal_cap)
     pedigrees = records.groupBy("team", "year").agg(pedigree)
 
     contests = underdog_matches(matches, records)
@@ -202,8 +208,8 @@ def _clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
-def _training_goals(side: int) -> Column:
-    return _clamp(F.col(f"score{side}_ft"), 0, FREAK_SCORE)
+def _training_goals(side: int, goal_cap: float) -> Column:
+    return _clamp(F.col(f"score{side}_ft"), 0, goal_cap)
 
 
 def _recency(cutoff: int) -> Column:
