@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
-from touchline.operators.sizing import GROUP_ROWS_SETTING, SMALL_INPUT_SETTING
+from tests.support import rows_of, write_tables
+from touchline.operators.graphs import HUB_LINKS_SETTING
+from touchline.queries.catalogue import QUERIES
 from touchline.session import build_session, temporary_settings
 from touchline.sources.generations import FULL, Generations
 from touchline.sources.warehouse import Warehouse
@@ -33,6 +34,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The mid-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -49,10 +52,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the ways meant for large, skewed data: slices, shards and shuffles."""
+    """Make Spark treat a few rows as it would many: no broadcasts, no merged tasks, and hubs."""
     large = {
-        SMALL_INPUT_SETTING: "0",
-        GROUP_ROWS_SETTING: "4",
+        HUB_LINKS_SETTING: "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
@@ -60,6 +62,17 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """The sorted rows of a query, or some of their columns, on the given input tables."""
+
+    def run(name: str, columns: str = "", **tables: list[dict]) -> list[tuple]:
+        result = QUERIES[name](spark, write_tables(tmp_path / "inputs", **tables))
+        return rows_of(result, *columns.split())
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

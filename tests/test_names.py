@@ -1,6 +1,7 @@
 """Near-equal names and the people behind scorer names. All names are made up."""
 
 from itertools import combinations, product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ PEOPLE = [
             ("Žofie Nanez", "Avon Town", 2018),
             ("Ž. Ñañez", "Avon Town", 2022),
             ("Z.Nanez", "avon town ", 2010),
-            ("Žofie Ñañez", "Avon Twn", 2014),
         ],
     ),
     ("Žofie Ñañez", [("Žofie Ñañez", "Bree", 2014)]),
@@ -30,8 +30,11 @@ PEOPLE = [
     ("Abe van Bell", [("Abe van Bell", "Cole", 2018)]),
     ("A. van Bell", [("A. van Bell", "Cole", 2014)]),
     ("Ana van Bell", [("Ana van Bell", "Colt", 2014)]),
-    ("Cy", [("Cy", "Dale", year) for year in range(1970, 1991, 4)]),
-    ("Cy", [("Cy", "Dale", 1994), ("Cy", "Dale", 2002)]),
+    ("Cy", [("Cy", "Dale", year) for year in range(1970, 1999, 4)]),
+    ("Eli Moor", [("Eli Moor", "Dale", 1982), ("Eli Moor", "Dale", 1994)]),
+    ("Eli Moor", [("Eli Moor", "Dale", 2006), ("Eli Moor", "Dale", 2010)]),
+    ("Ali Navid", [("Ali Navid", "Iran", 2014)] * 8),
+    ("Ali Navid", [("Ali Navid", "Iraq", 2014)] * 2),
 ]
 UNIDENTIFIED = [("Unknown", "Dale"), ("", "Dale"), (None, "Dale"), ("Cy", None)]
 
@@ -70,6 +73,25 @@ def test_spellings_are_merged_and_namesakes_split(spark):
     assert rows_of(unidentified, "scorer", "team") == in_order(UNIDENTIFIED)
 
 
+def test_precision_and_recall_with_planted_misspellings(spark):
+    random, goals, truth = Random(0), [], {}
+    names = [f"{first} {last}" for first in ("Ana", "Béa", "Cy") for last in ("Moor", "Núñez")]
+    teams = ["Iran", "Iraq", "Avon Town", "Avon Down", "Bree"]
+    for match_id, (team, _) in enumerate(product(teams, range(30))):
+        for index, name in enumerate(random.choices(names, k=random.randint(1, 4))):
+            scorer = random.choice([name] * 6 + [name.upper(), f"{name[0]}. {name.split()[1]}"])
+            spelling = random.choice([team] * 12 + [team.lower(), team[0] + team[2:]])
+            goals.append(goal(scorer, spelling, match_id=match_id, goal_index=index))
+            truth[scorer, spelling] = name, team
+
+    resolved = resolve_players(frame(spark, "goal_rows", goals))
+    pairs = list(combinations(rows_of(resolved, "scorer", "team", "player_id"), 2))
+    merged = {(a, b) for a, b in pairs if a[2] == b[2]}
+    same = {(a, b) for a, b in pairs if truth[a[:2]] == truth[b[:2]]}
+    assert merged <= same
+    assert len(merged) >= 0.95 * len(same)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_every_goal_is_accounted_for_once(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

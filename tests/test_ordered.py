@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from touchline.operators import ordered
-from touchline.operators.sizing import SMALL_INPUT_SETTING
+from touchline.operators.ordered import Order
 from touchline.session import temporary_settings
 
 
+def by_place(direction=F.asc) -> Order:
+    return Order([direction("place")], slices=[F.floor(F.col("place") / 1500)])
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     random = Random(0)
@@ -22,8 +26,8 @@ def rows(spark):
 
 
 def test_running_aggregates(rows, as_if_large):
-    keys, order, value = ["key"], [F.desc("place")], F.col("value")
-    so_far = Window.partitionBy(*keys).orderBy(*order)
+    keys, order, value = ["key"], by_place(F.desc), F.col("value")
+    so_far = Window.partitionBy(*keys).orderBy(*order.columns)
     found = ordered.accumulate(
         rows, keys, order, total=ordered.running_sum(value), least=ordered.running_min(value)
     )
@@ -40,7 +44,7 @@ def test_neighbours_across_slices(rows, as_if_large, reach):
             "around": F.sum("value").over(window.rowsBetween(-reach, reach)),
         }
 
-    found = ordered.with_neighbours(rows, ["key"], ["place"], columns, reach)
+    found = ordered.with_neighbours(rows, ["key"], by_place(), columns, reach)
     assert_same_rows(found, rows.withColumns(columns(Window.partitionBy("key").orderBy("place"))))
 
 
@@ -48,15 +52,15 @@ def test_neighbours_across_slices(rows, as_if_large, reach):
 def test_top_rows(rows, as_if_large, limit):
     rank = F.row_number().over(Window.partitionBy("key").orderBy("place"))
     expected = rows.withColumn("rank", rank).where(F.col("rank") <= limit)
-    assert_same_rows(ordered.top_per_group(rows, ["key"], ["place"], limit, "rank"), expected)
+    assert_same_rows(ordered.top_per_group(rows, ["key"], by_place(), limit, "rank"), expected)
 
 
 def test_a_group_with_a_third_of_the_rows_is_shared_among_tasks(spark):
     size, number = 600_000, F.col("id")
     rows = spark.range(size).withColumn("key", F.when(number % 3 == 0, -1).otherwise(number % 999))
-    large = {SMALL_INPUT_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with temporary_settings(spark, large):
-        hot = ordered.number_rows(rows, ["key"], ["id"], "place").where("key = -1")
+    order = Order(["id"], slices=[ordered.magnitude("id")])
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        hot = ordered.number_rows(rows, ["key"], order, "place").where("key = -1")
         tasks = hot.groupBy(F.spark_partition_id()).agg(
             F.count("*").alias("rows"), F.every(F.col("place") == number / 3 + 1).alias("right")
         )

@@ -18,18 +18,24 @@ def plan_of(spark, sample_dir, capsys):
     return plan
 
 
+@pytest.fixture
+def executed_plan(capsys):
+    def plan(result) -> str:
+        assert result.collect()
+        result.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return plan
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
         ("match_outcomes", 0),
         ("team_match_results", 0),
         ("scoring_trends", 1),
-        ("standings", 2),
-        ("top_scorers", 2),
         ("team_records", 2),
         ("head_to_head", 2),
-        ("team_form", 2),
-        ("team_streaks", 2),
     ],
 )
 def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
@@ -37,6 +43,22 @@ def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("standings", 4), ("top_scorers", 4), ("team_form", 3), ("score_progression", 4)],
+)
+def test_sliced_windows_are_lazy_and_scan_once(
+    spark, sample_dir, as_if_large, executed_plan, name, shuffles
+):
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    result = QUERIES[name](spark, sample_dir)
+    assert set(tracker.getJobIdsForGroup()) <= jobs_before
+    plan = executed_plan(result)
+    assert "ReusedExchange" in plan and "hashpartitioning(_slice_hash" in plan
+    assert (plan.count("FileScan"), plan.count("- Exchange")) == (1, shuffles)
+
+
 @pytest.mark.parametrize("name", ["standings_for_year", "scorers_for_year", "year_summary"])
 def test_the_year_reaches_the_scan(plan_of, name):
     assert "EqualTo(year,2026)" in plan_of(name, "formatted")
@@ -51,8 +73,8 @@ def test_unused_columns_are_not_read(plan_of):
     "name",
     ["stg_tournaments", "stg_matches", "stg_goals", "edition_versions", "payload_schema_drift"],
 )
-def test_documents_are_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_documents_are_parsed_once(spark, sample_dir, executed_plan, name):
+    assert executed_plan(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
 
 
 @pytest.mark.parametrize("name", ["scorers_for_year", "head_to_head", "score_progression"])

@@ -5,12 +5,13 @@ from random import Random
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, rows_of
-from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import materialize, scratch_folder
+from touchline.sources.keyed_table import KeyedTable, by_edition
+from touchline.sources.scratch import materialize, release, scratch_folder, scratch_scope
 
 SCHEMA = "key int, value string"
 
@@ -75,6 +76,33 @@ def test_many_writes_equal_a_dictionary(table, rows, tmp_path, size, consolidate
     assert expired and expired.isdisjoint(in_use)
 
 
+def test_a_read_opens_only_the_partitions_of_its_editions(spark, tmp_path):
+    schema, keys = "competition_id bigint, year int", ["competition_id", "year"]
+    table = KeyedTable(spark, str(tmp_path), schema, keys, by_edition())
+    editions = [(competition, year) for competition in range(12) for year in (1930, 1978, 2026)]
+    for _ in range(2):
+        table.replace(spark.createDataFrame(editions, schema))
+
+    wanted, spoilt = [(0, 1930), (11, 2026)], 0
+    for file in tmp_path.rglob("*.parquet"):
+        if set(wanted).isdisjoint(rows_of(pq.ParquetFile(file).read(), *keys)):
+            spoilt += bool(file.write_text("corrupted on purpose, so that reading it fails"))
+    assert spoilt > 12
+    assert rows_of(table.read(only=spark.createDataFrame(wanted, schema))) == wanted
+
+
+def test_scratch_tables_are_freed_with_their_scope_or_on_request(spark):
+    def folder_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    with scratch_scope() as keep:
+        inner = materialize(spark.range(3))
+        result = keep(inner.where("id > 1"))
+    assert not folder_of(inner).exists() and rows_of(result) == [(2,)]
+    release(result, spark.range(1))
+    assert not folder_of(result).exists()
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

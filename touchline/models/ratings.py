@@ -12,7 +12,7 @@ from touchline.operators.combine import union_all, with_group_totals
 from touchline.operators.graphs import connected_components, page_rank, solve_on_links
 from touchline.operators.results import full_time_sides, per_side, with_outcome
 from touchline.schemas import SIDES
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, release, scratch_scope
 
 INITIAL_ELO = 1500.0
 # A lead of this many points makes a team's expected score ten times its opponent's.
@@ -23,6 +23,8 @@ ELO_INERTIA = 10
 # Margin ratings are pulled towards zero as if by this many draws against an average team.
 PRIOR_MATCHES = 5
 DAMPING = 0.85
+# The one table of all current ratings is written anew after this many years.
+_YEARS_PER_STATE = 4
 
 
 def team_components(matches: DataFrame) -> DataFrame:
@@ -83,27 +85,39 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     follow one another, and the work within a year is parallel.
     """
     actual = rules.by_result(F.col("score1_ft"), F.col("score2_ft"), win=1.0, draw=0.5, loss=0.0)
-    # Sorting lets each year's scan skip the other years.
-    pairings = materialize(
-        matches.groupBy("year", "team1", "team2")
-        .agg(F.count("*").alias("matches"), F.sum(actual).alias("actual"))
-        .sortWithinPartitions("year")
+    pairings = matches.groupBy("year", "team1", "team2").agg(
+        F.count("*").alias("matches"), F.sum(actual).alias("actual")
     )
-    nobody = pairings.limit(0).select(
+    with scratch_scope() as keep:
+        # Sorting lets each year's scan skip the other years.
+        return keep(union_all(_yearly_ratings(materialize(pairings.sortWithinPartitions("year")))))
+
+
+def _yearly_ratings(pairings: DataFrame) -> list[DataFrame]:
+    """A table for each year, with only the teams that played in it."""
+    settled = pairings.limit(0).select(
         F.col("team1").alias("team"),
         "year",
         "matches",
         *[F.lit(INITIAL_ELO).alias(name) for name in ("rating_before", "rating_after")],
     )
     (years,) = pairings.agg(F.sort_array(F.collect_set("year"))).first()
-    states = [nobody]
+    history, recent = [settled], []
     for year in years:
-        states.append(materialize(_after_year(states[-1], pairings.where(F.col("year") == year))))
-    return union_all(states).where(F.col("matches").isNotNull())
+        current = union_all([settled, *recent]).groupBy("team")
+        current = current.agg(F.max("year"), F.max_by("rating_after", "year"))
+        current = current.toDF("team", "year", "rating_after")
+        if len(recent) == _YEARS_PER_STATE:
+            current = materialize(current)
+            release(settled)
+            settled, recent = current, []
+        recent.append(materialize(_after_year(current, pairings.where(F.col("year") == year))))
+        history.append(recent[-1])
+    return history
 
 
 def _after_year(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
-    """Every known team's rating after one more year; ``matches`` is null if it did not play."""
+    """The ratings of the teams that play in one more year."""
     ratings = ratings.select("team", F.col("rating_after").alias("rating"))
     for side in SIDES:
         of_side = ratings.toDF(f"team{side}", f"rating{side}")
@@ -112,13 +126,8 @@ def _after_year(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
     surprise = F.col("actual") - F.col("matches") / (1 + F.pow(10.0, (second - first) / ELO_SCALE))
     sides = per_side(pairings, rating=(first, second), surprise=(surprise, -surprise))
     gain = ELO_GAIN / (F.sum("matches") + ELO_INERTIA) * F.sum("surprise")
-    return (
-        union_all([sides, ratings])
-        .groupBy("team")
-        .agg(
-            F.max("year").alias("year"),
-            F.sum("matches").alias("matches"),
-            F.max("rating").alias("rating_before"),
-            (F.max("rating") + F.zeroifnull(gain)).alias("rating_after"),
-        )
+    return sides.groupBy("team", "year").agg(
+        F.sum("matches").alias("matches"),
+        F.max("rating").alias("rating_before"),
+        (F.max("rating") + gain).alias("rating_after"),
     )

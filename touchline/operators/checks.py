@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.sizing import as_lookup
+from touchline.sources.scratch import materialize
 
 
 def broken_rules(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataFrame:
@@ -47,7 +47,7 @@ def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Dat
     keys = list(keys)
     # Comparing distinct keys first means that no key is hot and no child row need be shuffled.
     wanted, known = children.select(keys).dropna().distinct(), parents.select(keys).distinct()
-    return children.join(as_lookup(wanted.join(known, keys, "left_anti")), keys, "left_semi")
+    return children.join(materialize(wanted.join(known, keys, "left_anti")), keys, "left_semi")
 
 
 def _per_value(

@@ -29,3 +29,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     """Add aggregates over each row's group. Unlike a window, a join can be split for a hot key."""
     per_group = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
     return join_null_safe(rows, per_group, keys)
+
+
+def count_on_both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each distinct row of two like tables, with its copies in each: ``n_left`` and ``n_right``."""
+    sides = [left.withColumn("_left", F.lit(True)), right.withColumn("_left", F.lit(False))]
+    counts = [F.count_if("_left").alias("n_left"), F.count_if(~F.col("_left")).alias("n_right")]
+    return union_all(sides).groupBy(left.columns).agg(*counts)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing
-from touchline.functions.documents import json_type, read_document
-from touchline.operators.sizing import spread
+from touchline.functions.documents import allowing_repeated_keys, json_type, read_document
 from touchline.operators.staging import match_elements
 from touchline.schemas import DOCUMENT_MATCHES, EDITION, PERIODS, SIDES
 
@@ -83,7 +82,7 @@ def _objects(snapshots: DataFrame) -> DataFrame:
 
     members, itself = F.col("members"), F.array(F.struct("level", "members"))
     top = F.array(at("document", read_document(F.col("body"), _OBJECT)))
-    documents = descend(spread(snapshots, "snapshot_id"), top).where(
+    documents = descend(allowing_repeated_keys(snapshots), top).where(
         F.try_variant_get(members["matches"], "$[0]", "variant").isNotNull()
     )
     with_matches = descend(documents, _joined(itself, listed("match", members["matches"])))

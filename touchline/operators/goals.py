@@ -7,7 +7,7 @@ from touchline.functions import rules
 from touchline.functions.labels import dashed
 from touchline.functions.parsing import parse_minute, parse_stoppage
 from touchline.operators.feeds import credited_goals
-from touchline.operators.ordered import accumulate, running_count
+from touchline.operators.ordered import Order, accumulate, magnitude, running_count
 from touchline.operators.results import with_outcome
 from touchline.schemas import EDITION, MATCH, SIDES
 from touchline.sources.scratch import materialize
@@ -50,7 +50,10 @@ def score_progression(goals: DataFrame) -> DataFrame:
         parse_minute(F.col("minute_raw")).alias("minute"),
         F.coalesce(parse_stoppage(F.col("minute_raw")), F.lit(0)).alias("stoppage"),
     )
-    order = [F.asc_nulls_last("minute"), "stoppage", "side", "goal_index"]
+    order = Order(
+        [F.asc_nulls_last("minute"), "stoppage", "side", "goal_index"],
+        slices=["minute", "stoppage", "side", magnitude("goal_index")],
+    )
     replayed = accumulate(
         timed, MATCH, order, score1=running_count(side == 1), score2=running_count(side == 2)
     )

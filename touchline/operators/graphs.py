@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.combine import union_all
-from touchline.operators.sizing import is_small, task_row_limit
-from touchline.sources.scratch import cached, materialize
+from touchline.sources.scratch import cached, materialize, release, scratch_scope
 
+HUB_LINKS_SETTING = "spark.touchline.maxHubLinks"
+
+_LIGHT_TASK_ROWS = 100_000
 _STEPS_PER_WRITE = 10
 
 
@@ -22,15 +24,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges into the neighbour with the lowest hash, which shrinks the graph by a constant factor,
     so even one long chain takes only a logarithmic number of passes. A null end links nothing.
     """
+    with scratch_scope() as keep:
+        return keep(_contract(materialize(_undirected(edges))))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     merges = []
-    edges = materialize(_undirected(edges))
     for seed in count():
         leaders = materialize(_lowest_neighbours(edges, seed))
         merges.append(leaders)
+        led = previous = edges
         for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
-        contracted = edges.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
+            led = led.join(leaders.toDF(end, f"leader_{end}"), end)
+        contracted = led.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
         edges = materialize(_undirected(contracted.where(F.col("a") != F.col("b"))))
+        release(previous)
         if edges.isEmpty():
             break
 
@@ -63,7 +71,9 @@ def follow_to_end(nodes: DataFrame, within: Sequence[str], node: str, successor:
     while not paths.where("_open").isEmpty():
         onward = paths.select(*within, node, F.struct(*doubled)).toDF(*within, "end", "_onward")
         advanced = paths.where("_open").join(onward, [*within, "end"]).withColumns(doubled)
+        previous = paths
         paths = materialize(paths.where(~F.col("_open")).unionByName(advanced.drop("_onward")))
+        release(previous)
     return paths.drop("_open")
 
 
@@ -83,7 +93,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     loops = nodes.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("weight"))
     received = (1 + damping * F.sum(F.col("weight") * score)).alias("score")
 
-    with _link_joiner(materialize(links.unionByName(loops))) as along_links:
+    links = links.unionByName(loops)
+    with scratch_scope() as keep, _link_joiner(materialize(links)) as along_links:
 
         def advance(scores: DataFrame) -> DataFrame:
             for _ in range(_STEPS_PER_WRITE):
@@ -98,7 +109,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
             compared = history[-1].join(history[len(history) // 2].toDF("node", "halfway"), "node")
             gain, mean = compared.agg(F.max(score / F.col("halfway") - 1), F.avg(score)).first()
             if gain is None or gain * gain <= tolerance * (1 - gain):
-                return history[-1].withColumn("score", score / mean)
+                return keep(history[-1].withColumn("score", score / mean))
 
 
 def solve_on_links(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
@@ -122,14 +133,17 @@ def solve_on_links(equations: DataFrame, links: DataFrame, tolerance: float) ->
     gathered = [F.max(name).alias(name) for name in state.columns[1:]]
     gathered.append(F.sum(F.col("weight") * F.col("error")).alias("received"))
     last_energy, last_step = inf, inf
-    with _link_joiner(links) as along_links:
+    with scratch_scope() as keep, _link_joiner(links) as along_links:
+        written = state
         while True:
             sent = along_links(state.select(F.col("node").alias("source"), error.alias("error")))
             inboxes = union_all([state, sent.withColumnRenamed("target", "node")])
             state = materialize(inboxes.groupBy("node").agg(*gathered))
+            release(written)
+            written = state
             worst, energy, curvature = state.agg(*totals).first()
             if worst is None or worst <= tolerance:
-                return state.select("node", "diagonal", "value")
+                return keep(state.select("node", "diagonal", "value"))
 
             momentum = energy / last_energy
             step = energy / (curvature - momentum * energy / last_step)
@@ -153,11 +167,9 @@ def _link_joiner(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]
     For an algorithm that does this many times, the links are partitioned once and stay in place;
     only the values move. The links of a hub are divided into shards that each get its value.
     """
-    if is_small(links):
-        yield lambda values: links.join(values, "source")
-        return
-
-    limit = task_row_limit(links.sparkSession, links.count())
+    settings = links.sparkSession.conf
+    fair_share = links.count() // int(settings.get("spark.sql.shuffle.partitions"))
+    limit = int(settings.get(HUB_LINKS_SETTING, str(max(fair_share, _LIGHT_TASK_ROWS))))
     degrees = links.groupBy("source").agg(F.ceil(F.count("*") / limit).alias("_shards"))
     hubs = materialize(degrees.where(F.col("_shards") > 1))
     has_hubs = not hubs.isEmpty()

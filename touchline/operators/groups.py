@@ -7,9 +7,8 @@ from touchline.functions import rules
 from touchline.functions.rules import ERA_POINTS
 from touchline.operators.combine import join_null_safe, with_group_totals
 from touchline.operators.marts import TABLE_CRITERIA, group_totals, table_order
-from touchline.operators.ordered import number_rows, top_per_group
+from touchline.operators.ordered import Order, number_rows, top_per_group
 from touchline.operators.results import full_time_sides, group_stage, per_side
-from touchline.operators.sizing import as_lookup
 from touchline.schemas import COMPETITION, GROUP
 from touchline.sources.scratch import materialize
 
@@ -118,7 +117,7 @@ def qualification_outlook(matches: DataFrame, year: int, cut: int) -> DataFrame:
     )
 
     def threshold(figure: str, place: int, name: str) -> DataFrame:
-        leaders = top_per_group(teams, group, [F.desc(figure)], place, "place")
+        leaders = top_per_group(teams, group, Order([F.desc(figure)], [figure]), place, "place")
         return leaders.where(F.col("place") == place).select(*group, F.col(figure).alias(name))
 
     outlook = (
@@ -126,7 +125,7 @@ def qualification_outlook(matches: DataFrame, year: int, cut: int) -> DataFrame:
         .when(F.col("max_points") < F.col("to_reach"), "out")
         .otherwise("open")
     )
-    unfinished = as_lookup(
+    unfinished = materialize(
         teams.where(F.col("remaining") > 0)
         .select(group)
         .distinct()

@@ -10,7 +10,14 @@ from touchline.functions.labels import dashed
 from touchline.functions.times import utc_time
 from touchline.operators import marts
 from touchline.operators.combine import union_all
-from touchline.operators.ordered import accumulate, number_rows, running_count, with_neighbours
+from touchline.operators.ordered import (
+    Order,
+    accumulate,
+    magnitude,
+    number_rows,
+    running_count,
+    with_neighbours,
+)
 from touchline.operators.snapshots import is_accepted, newest_accepted, replacements, verdicts
 from touchline.operators.staging import stage_matches
 from touchline.schemas import EDITION, MATCH, SCORE_COLUMNS
@@ -93,8 +100,8 @@ def edition_versions(snapshots: DataFrame) -> DataFrame:
 
     # Texts are compared by digest, so that no body is shuffled.
     accepted = verdicts(snapshots.withColumn("digest", F.sha2("body", 256))).where(is_accepted())
-    marked = with_neighbours(accepted, EDITION, _FETCH_ORDER, neighbours)
-    numbered = accumulate(marked, EDITION, _FETCH_ORDER, version=running_count(F.col("is_new")))
+    marked = with_neighbours(accepted, EDITION, _fetch_order(), neighbours)
+    numbered = accumulate(marked, EDITION, _fetch_order(), version=running_count(F.col("is_new")))
     place = F.struct(*_FETCH_ORDER)
     return numbered.groupBy(*EDITION, "version").agg(
         F.min_by("snapshot_id", place).alias("snapshot_id"),
@@ -108,7 +115,7 @@ def edition_versions(snapshots: DataFrame) -> DataFrame:
 def source_outages(snapshots: DataFrame) -> DataFrame:
     """Each run of failed downloads of an edition, and when the next sound one came."""
     counted = accumulate(
-        verdicts(snapshots), EDITION, _FETCH_ORDER, successes=running_count(is_accepted())
+        verdicts(snapshots), EDITION, _fetch_order(), successes=running_count(is_accepted())
     )
     # A run of failures and the success that ends it have equally many successes before them.
     stretch = (F.col("successes") - is_accepted().cast("int")).alias("stretch")
@@ -125,7 +132,8 @@ def source_outages(snapshots: DataFrame) -> DataFrame:
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .where(F.col("failures") > 0)
     )
-    numbered = number_rows(outages, EDITION, ["stretch"], "outage_no")
+    in_turn = Order(["stretch"], slices=[magnitude("stretch")])
+    numbered = number_rows(outages, EDITION, in_turn, "outage_no")
     return numbered.select(*EDITION, "outage_no", *figures)
 
 
@@ -168,3 +176,7 @@ def match_changes(raw: DataFrame, snapshots: DataFrame) -> DataFrame:
         .select(*MATCH, change.alias("change"), score("old"), score("new"))
         .where(F.col("change").isNotNull())
     )
+
+
+def _fetch_order() -> Order:
+    return Order(_FETCH_ORDER, slices=[F.to_date("fetched_at"), F.hour("fetched_at")])

@@ -7,9 +7,8 @@ from touchline.functions import rules
 from touchline.functions.rules import ERA_POINTS
 from touchline.operators.graphs import follow_to_end
 from touchline.operators.marts import standings
-from touchline.operators.ordered import accumulate, running_min
+from touchline.operators.ordered import Order, accumulate, magnitude, running_min
 from touchline.operators.results import full_time_sides, group_stage, knockout_wins, per_side
-from touchline.operators.sizing import as_lookup
 from touchline.schemas import EDITION, GROUP, MATCH
 from touchline.sources.scratch import materialize
 
@@ -54,7 +53,7 @@ def upset_rates(matches: DataFrame) -> DataFrame:
     """How often the underdog wins a settled knockout match, by era and gap in group points."""
     era = F.when(F.col("year") < ERA_POINTS.change_year, "two points").otherwise("three points")
     return (
-        underdog_matches(matches, as_lookup(group_records(matches)))
+        underdog_matches(matches, materialize(group_records(matches)))
         .groupBy(era.alias("era"), "points_gap")
         .agg(F.count("*").alias("matches"), F.count_if("upset").alias("upsets"))
         .withColumn("upset_rate", F.col("upsets") / F.col("matches"))
@@ -67,7 +66,7 @@ def resolve_fixtures(matches: DataFrame) -> DataFrame:
     source_id = F.substr(placeholder, F.lit(2)).try_cast("bigint")
     slots = _open_slots(matches, PLACEHOLDER).withColumn("source_id", source_id)
     wanted = slots.select(*EDITION, F.col("source_id").alias("match_id")).distinct()
-    sources = as_lookup(
+    sources = materialize(
         matches.join(wanted, MATCH, "left_semi").select(
             *EDITION,
             F.col("match_id").alias("source_id"),
@@ -100,9 +99,9 @@ def resolve_group_places(matches: DataFrame) -> DataFrame:
             "position": F.substring(placeholder, 1, 1).try_cast("bigint"),
         }
     )
-    wanted = as_lookup(slots.select(GROUP).distinct())
+    wanted = materialize(slots.select(GROUP).distinct())
     named = materialize(group_stage(matches).join(wanted, GROUP, "left_semi"))
-    progress = as_lookup(named.groupBy(GROUP).agg(F.every("played").alias("finished")))
+    progress = materialize(named.groupBy(GROUP).agg(F.every("played").alias("finished")))
     status = (
         F.when(F.col("finished").isNull(), "unknown group")
         .when(~F.col("finished"), "waiting")
@@ -125,7 +124,7 @@ def elimination_chains(matches: DataFrame) -> DataFrame:
     linked = accumulate(
         wins.withColumn("team", F.explode(F.array("winner", "loser"))),
         [*EDITION, "team"],
-        [F.desc("match_id")],
+        Order([F.desc("match_id")], slices=[magnitude("match_id")]),
         next_defeat=running_min(F.when(team == F.col("loser"), F.col("match_id"))),
     ).where(team == F.col("winner"))
     chains = follow_to_end(linked.drop("team"), EDITION, "match_id", "next_defeat")

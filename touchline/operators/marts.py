@@ -9,7 +9,7 @@ cannot be too large to rank in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import rules
@@ -17,7 +17,7 @@ from touchline.functions.labels import dashed, rounded
 from touchline.functions.rules import ERA_POINTS, PointsRule
 from touchline.operators import results
 from touchline.operators.feeds import credited_goals
-from touchline.operators.ordered import number_rows, top_per_group
+from touchline.operators.ordered import Order, initials, number_rows, top_per_group
 from touchline.schemas import COMPETITION, EDITION, GROUP
 
 RECORD_FIGURES = ["played", "won", "drawn", "lost", "goals_for", "goals_against"]
@@ -25,9 +25,10 @@ TABLE_FIGURES = [*RECORD_FIGURES, "goal_difference", "points"]
 TABLE_CRITERIA = ["points", "goal_difference", "goals_for"]
 
 
-def table_order(criteria: Sequence[str] = tuple(TABLE_CRITERIA)) -> list[Column]:
+def table_order(criteria: Sequence[str] = tuple(TABLE_CRITERIA)) -> Order:
     """The order of a group table: the criteria from high to low, then the team's name."""
-    return [*map(F.desc_nulls_last, criteria), F.asc_nulls_last("team")]
+    columns = [*map(F.desc_nulls_last, criteria), F.asc_nulls_last("team")]
+    return Order(columns, slices=[*criteria, initials("team", 1)])
 
 
 def group_totals(
@@ -67,7 +68,15 @@ def top_scorers(goals: DataFrame, limit: int | None = None, bounded: bool = Fals
         .groupBy(*EDITION, F.col("scorer").alias("player"), "team")
         .agg(F.count("*").alias("goals"))
     )
-    order = [F.desc("goals"), F.asc_nulls_last("player"), F.asc_nulls_last("team")]
+    return rank_scorers(tallies, limit, bounded)
+
+
+def rank_scorers(tallies: DataFrame, limit: int | None = None, bounded: bool = False) -> DataFrame:
+    """Rank rows of ``player``, ``team`` and ``goals`` within their editions."""
+    order = Order(
+        [F.desc("goals"), F.asc_nulls_last("player"), F.asc_nulls_last("team")],
+        slices=["goals", initials("player")],
+    )
     if limit is None:
         return number_rows(tallies, EDITION, order, "scorer_rank", bounded)
     return top_per_group(tallies, EDITION, order, limit, "scorer_rank")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from touchline.operators import checks
 from touchline.operators.results import per_side
-from touchline.operators.sizing import as_lookup, spread
 from touchline.schemas import COMPETITION
 from touchline.sources.scratch import materialize
 
@@ -32,12 +31,9 @@ def near_names(names: DataFrame, within: Sequence[str]) -> DataFrame:
     plain, cut = F.col("plain"), F.col("cut")
     names = materialize(names.withColumn("plain", F.lower(F.trim("name"))))
     remnant = F.concat(F.left(plain, cut), F.substr(plain, cut + 2))
-    filed = (
-        spread(names, "name")
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(plain))))
-        .withColumn("remnant", F.xxhash64(*within, remnant))
-    )
-    shared = as_lookup(checks.repeated_values(filed, "remnant").select("remnant"))
+    cuts = names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(plain))))
+    filed = cuts.withColumn("remnant", F.xxhash64(*within, remnant))
+    shared = materialize(checks.repeated_values(filed, "remnant").select("remnant"))
     keys = [*within, "remnant"]
     suspects = materialize(
         filed.join(shared, "remnant", "left_semi").select(

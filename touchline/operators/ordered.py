@@ -1,11 +1,11 @@
 """Window calculations that stay parallel when one group holds much of the data.
 
-A plain window sorts each group in a single task. Here, groups too large for that are cut into
-consecutive *slices* of their order. Each slice is worked on by its own task, and only a summary
-of each slice (its totals, or its first and last few rows) is brought together to join the slices
-up. All other groups take the plain window, and the result is the same either way.
+A plain window sorts each group in a single task. Here every group is cut into consecutive *slices*
+of its order, by the values of its leading sort keys. Each slice is worked on wherever it hashes to,
+and only a summary of it (its last row, or its first and last few) is brought together with the
+group's other slices to join them up. The plan is lazy, and the same at every size.
 
-There must be at least one key, and ``order`` must leave no ties that matter within a group.
+There must be at least one key, and an order must leave no ties that matter within a group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,15 +14,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.combine import join_null_safe, union_all
-from touchline.operators.sizing import is_small, task_row_limit
-from touchline.sources.scratch import materialize
-
 Keys = Sequence[str]
-Order = Sequence[Column | str]
+Columns = Sequence[Column | str]
+
+# The hash comes first so that sorts and joins mostly compare plain integers.
+_SLICE = ["_slice_hash", "_slice"]
+
 
-_PROBES_PER_OVERSIZED_GROUP = 500
-_SLICE = "_slice"
+class Order(NamedTuple):
+    """The sort ``columns`` of a group, and the coarser values by which it is cut into ``slices``.
+
+    Rows that agree in ``slices`` must be neighbours in the order. Leading sort keys will do, the
+    last of which may be blurred in an order-preserving way, as by ``initials`` or ``magnitude``.
+    """
+
+    columns: Columns
+    slices: Columns
 
 
 class Running(NamedTuple):
@@ -33,6 +40,16 @@ class Running(NamedTuple):
     merge: Callable[[Column, Column], Column]
 
 
+def initials(name: str, length: int = 2) -> Column:
+    """The first characters of a text, for slicing an order by that text."""
+    return F.left(name, F.lit(length))
+
+
+def magnitude(number: Column | str) -> Column:
+    """A number to within about 1%, for slicing an order by numbers of any scale."""
+    return F.signum(number).cast("int") * F.floor(F.log1p(F.hypot(number, 0)) * 128)
+
+
 def running_sum(value: Column) -> Running:
     """The sum so far, skipping nulls."""
     return Running(value, F.sum, lambda first, second: F.coalesce(first + second, first, second))
@@ -50,31 +67,22 @@ def running_min(value: Column) -> Running:
 
 def accumulate(rows: DataFrame, keys: Keys, order: Order, **columns: Running) -> DataFrame:
     """Add aggregates over each row and the rows before it in its group."""
-
-    def within(part: DataFrame, partition: Keys) -> DataFrame:
-        so_far = _window(partition, order).rowsBetween(Window.unboundedPreceding, 0)
-        return part.withColumns(
-            {name: run.aggregate(run.value).over(so_far) for name, run in columns.items()}
-        )
-
-    ordinary, sliced = _split_oversized(rows, keys, order)
-    result = within(ordinary, keys)
-    if sliced is None:
-        return result
-
-    slice_keys = [*keys, _SLICE]
-    slice_totals = sliced.groupBy(slice_keys).agg(
-        *[run.aggregate(run.value).alias(name) for name, run in columns.items()]
+    in_slice = _window(_SLICE, order.columns)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    local = _sliced(rows, keys, order).select(
+        "*",
+        *[run.aggregate(run.value).over(so_far).alias(name) for name, run in columns.items()],
+        F.lead(_SLICE[0]).over(in_slice).isNull().alias("_last"),
     )
-    earlier = _window(keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _window(keys, order.columns).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(
         *[run.aggregate(F.col(name)).over(earlier).alias(name) for name, run in columns.items()]
     )
-    carries = slice_totals.select(*slice_keys, carried.alias("_carried"))
-    joined_up = join_null_safe(within(sliced, slice_keys), carries, slice_keys).withColumns(
-        {name: run.merge(F.col("_carried")[name], F.col(name)) for name, run in columns.items()}
-    )
-    return result.unionByName(joined_up.drop(_SLICE, "_carried"))
+    carries = local.where("_last").select(*_SLICE, carried.alias("_carried"))
+    totals = [
+        run.merge(F.col("_carried")[name], F.col(name)).alias(name) for name, run in columns.items()
+    ]
+    return local.join(carries, _SLICE).select(*rows.columns, *totals)
 
 
 def number_rows(
@@ -82,10 +90,11 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1, as a 64-bit column.
 
-    A caller that knows its groups to be ``bounded`` saves the search for oversized ones.
+    Groups that the caller knows to be ``bounded``, whatever the size of the data, need no slices.
     """
     if bounded:
-        return rows.withColumn(name, F.row_number().over(_window(keys, order)).cast("bigint"))
+        number = F.row_number().over(_window(keys, order.columns))
+        return rows.withColumn(name, number.cast("bigint"))
     return accumulate(rows, keys, order, **{name: running_sum(F.lit(1))})
 
 
@@ -97,66 +106,46 @@ def with_neighbours(
     reach: int = 1,
 ) -> DataFrame:
     """Add new window columns that look at most ``reach`` rows back or ahead."""
-    ordinary, sliced = _split_oversized(rows, keys, order)
-    whole_group = columns(_window(keys, order))
-    result = ordinary.withColumns(whole_group)
-    if sliced is None:
-        return result
-
-    in_slice = _window([*keys, _SLICE], order)
+    in_slice = _window(_SLICE, order.columns)
 
     def near_an_end(distance: int) -> Column:
-        before, after = F.lag(_SLICE, distance), F.lead(_SLICE, distance)
+        before, after = F.lag(_SLICE[0], distance), F.lead(_SLICE[0], distance)
         return before.over(in_slice).isNull() | after.over(in_slice).isNull()
 
     # Rows at the edge of a slice have neighbours in other slices. Those neighbours all lie within
     # twice the reach of an end, so a window over just these margins puts the edges right.
-    local = sliced.withColumns(
+    local = _sliced(rows, keys, order).withColumns(
         {**columns(in_slice), "_edge": near_an_end(reach), "_margin": near_an_end(2 * reach)}
     )
-    edges = local.where("_margin").withColumns(whole_group).where("_edge")
-    return union_all([result, local.where(~F.col("_edge")), edges]).select(result.columns)
+    edges = local.where("_margin").withColumns(columns(_window(keys, order.columns))).where("_edge")
+    return local.where(~F.col("_edge")).unionByName(edges).drop(*_SLICE, "_edge", "_margin")
 
 
 def top_per_group(rows: DataFrame, keys: Keys, order: Order, limit: int, name: str) -> DataFrame:
     """Keep the first ``limit`` rows of each group, numbered from 1 in the column ``name``."""
     # Below this threshold, Spark trims each group on the map side, before the shuffle.
     if limit < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = rows.withColumn(name, F.row_number().over(_window(keys, order)))
+        numbered = rows.withColumn(name, F.row_number().over(_window(keys, order.columns)))
     else:
         numbered = number_rows(rows, keys, order, name)
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
 
 
-def first_per_group(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Keys, order: Columns) -> DataFrame:
     """Keep the first row of each group; each task sends on at most one row per group."""
-    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+    numbered = rows.withColumn("_place", F.row_number().over(_window(keys, order)))
+    return numbered.where(F.col("_place") == 1).drop("_place")
 
 
-def _window(keys: Keys, order: Order) -> WindowSpec:
+def _window(keys: Keys, order: Columns) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
 
 
-def _split_oversized(
-    rows: DataFrame, keys: Keys, order: Order
-) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows of ordinary groups, and the sliced rows of oversized ones if any exist."""
-    if is_small(rows):
-        return rows, None
-    rows = materialize(rows)
-    size = rows.count()
-    limit = task_row_limit(rows.sparkSession, size)
-    if size <= limit:
-        return rows, None
-
-    # The probe only chooses which way a group goes; every row is processed either way.
-    fraction = min(1.0, _PROBES_PER_OVERSIZED_GROUP / limit)
-    probed = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    oversized = materialize(probed.where(F.col("count") > limit * fraction).select(*keys))
-    if oversized.isEmpty():
-        return rows, None
-
-    # Writing the slices fixes their bounds, which would differ if the ranges were drawn again.
-    ranged = join_null_safe(rows, oversized, keys, "left_semi").repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    return join_null_safe(rows, oversized, keys, "left_anti"), sliced
+def _sliced(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
+    """The rows, partitioned by slice in one shuffle that the slices and their summaries share.
+
+    Spark reuses a shuffle only for readers of the same columns, so each row travels as one value.
+    """
+    values = [*keys, *order.slices]
+    packed = rows.select(F.xxhash64(*values), F.struct(*values), F.array(F.struct("*")))
+    return packed.toDF(*_SLICE, "_row").repartition(*_SLICE).select(*_SLICE, F.inline_outer("_row"))

@@ -3,9 +3,10 @@
 The rules are cautious, because a wrong merge is harder to notice than a missed one:
 
 * Spellings that differ only in case, accents or spacing are one name.
-* A rare team spelling one edit away from a common one in its competition is the same team.
-* One name on two teams is two people. So is one name on one team after a long absence, or over
-  more years than a career lasts.
+* Two team spellings are one team if they are one edit apart and both scored for the same side of
+  one match. Resemblance alone is not enough: Iran and Iraq are one edit apart too.
+* One name on two teams is two people. So is one name on one team that returns after a break, if the
+  years on both sides of the break are too many for one career. An unbroken run is never cut.
 * "A. Bell" is the full name that fits it on that team in those years, if exactly one does.
 * Goals by "Unknown", by nobody, or for no known team stay unidentified.
 """
@@ -15,17 +16,14 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.combine import with_group_totals
 from touchline.operators.feeds import credited_goals
-from touchline.operators.names import near_names
-from touchline.operators.sizing import as_lookup
-from touchline.schemas import COMPETITION
+from touchline.schemas import COMPETITION, MATCH
 from touchline.sources.scratch import materialize
 
 PLACEHOLDER_NAMES = ("", "unknown", "n/a", "?")
 LONGEST_ABSENCE_YEARS = 8
-LONGEST_CAREER_YEARS = 20
-# A team spelling counts as a slip only if its neighbour is used this many times as often.
-SLIP_RATIO = 4
+LONGEST_CAREER_YEARS = 24
 
 _ABBREVIATED = r"\A\p{L}\. "
 _ACCENTED = "".join(
@@ -54,7 +52,7 @@ def resolve_players(goals: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("goals"))
     )
     sightings = (
-        tallies.join(_team_slips(tallies), [*COMPETITION, "team"], "left")
+        tallies.join(_team_slips(goals, tallies), [*COMPETITION, "team"], "left")
         .groupBy("scorer", "team", F.coalesce("meant", "team").alias("club"), "year")
         .agg(F.sum("goals").alias("goals"))
         .withColumns({"club": _normalised(F.col("club")), "name": _normalised(F.col("scorer"))})
@@ -93,33 +91,46 @@ def _normalised(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.replace(plain, F.lit("."), F.lit(". ")), r"[\s\h]+", " "))
 
 
-def _team_slips(tallies: DataFrame) -> DataFrame:
-    """Each misspelt ``team`` of a competition, with the name that was ``meant``."""
-    names = (
-        tallies.where(F.col("team").isNotNull())
-        .groupBy(*COMPETITION, F.col("team").alias("name"))
-        .agg(F.sum("goals").alias("uses"))
-    )
-    a, b = (
-        F.struct(F.col(f"uses_{end}").alias("uses"), F.col(f"name_{end}").alias("name"))
-        for end in "ab"
-    )
-    rare, common = F.least(a, b), F.greatest(a, b)
-    return as_lookup(
-        near_names(names, COMPETITION)
-        .where(common["uses"] >= SLIP_RATIO * rare["uses"])
-        .groupBy(*COMPETITION, rare["name"].alias("team"))
-        .agg(F.max(common)["name"].alias("meant"))
+def _team_slips(goals: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each misspelt ``team`` of a competition, with the name that was ``meant``.
+
+    Every spelling on a side of a match is compared with that side's most used one, and no other.
+    """
+    side, team = [*MATCH, "side"], [*COMPETITION, "team"]
+    spelled = goals.select(*side, "team").dropna().distinct()
+    disputed = materialize(spelled.groupBy(side).count().where("count > 1").select(side))
+    uses = tallies.groupBy(team).agg(F.sum("goals").alias("uses"))
+    rivals = materialize(spelled.join(disputed, side).join(uses, team))
+    usual = F.max(F.struct("uses", "team"))
+    distance = F.levenshtein(_normalised(F.col("team")), _normalised(F.col("usual.team")))
+    return materialize(
+        with_group_totals(rivals, side, usual=usual)
+        .where((F.col("team") != F.col("usual.team")) & (distance <= 1))
+        .groupBy(team)
+        .agg(F.max("usual")["team"].alias("meant"))
     )
 
 
+def _debuts(spells: Column) -> Column:
+    """The first years of the careers that ordered spells add up to, each as long as can be."""
+
+    def add(debuts: Column, spell: Column) -> Column:
+        fits = spell["last"] - F.try_element_at(debuts, F.lit(-1)) <= LONGEST_CAREER_YEARS
+        return F.when(fits, debuts).otherwise(F.array_append(debuts, spell["first"]))
+
+    return F.aggregate(spells, F.array().cast("array<int>"), add)
+
+
 def _with_person(sightings: DataFrame) -> DataFrame:
     """Add who each sighting is within its club, as a name and a debut year; null if unknown."""
     year, career = F.col("year"), F.col("career")
-    same_name = Window.partitionBy(*_BLOCK, "name").orderBy(year)
-    carries_on = year - F.lag(year).over(same_name) <= LONGEST_ABSENCE_YEARS
-    spell_start = F.max(F.when(~F.col("carries_on").eqNullSafe(True), year)).over(same_name)
-    debut = year - (year - spell_start) % (LONGEST_CAREER_YEARS + 1)
+    same_name = Window.partitionBy(*_BLOCK, "name")
+    so_far = same_name.orderBy(year)
+    carries_on = year - F.lag(year).over(so_far) <= LONGEST_ABSENCE_YEARS
+    spell_start = F.max(F.when(~F.col("carries_on").eqNullSafe(True), year)).over(so_far)
+    spell_end = F.max(year).over(Window.partitionBy(*_BLOCK, "name", "first"))
+    spells = F.sort_array(F.collect_set(F.struct("first", "last")).over(same_name))
+    debut = F.array_max(F.filter(_debuts(F.col("spells")), lambda first: first <= year))
 
     around = Window.partitionBy(_BLOCK).orderBy(year)
     around = around.rangeBetween(-LONGEST_ABSENCE_YEARS, LONGEST_ABSENCE_YEARS)
@@ -129,6 +140,9 @@ def _with_person(sightings: DataFrame) -> DataFrame:
     identifiable = (F.col("club") != "") & ~F.col("name").isin(*PLACEHOLDER_NAMES)
     return (
         sightings.withColumn("carries_on", carries_on)
+        .withColumn("first", spell_start)
+        .withColumn("last", spell_end)
+        .withColumn("spells", spells)
         .withColumn("career", F.concat_ws("\n", "name", debut))
         .withColumn("person", F.when(identifiable, person))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import rules
 from touchline.functions.times import decade
-from touchline.operators.ordered import number_rows
+from touchline.operators.ordered import Order, magnitude, number_rows
 from touchline.operators.results import with_outcome
 from touchline.schemas import COMPETITION, EDITION, STAGES
 from touchline.sources.scratch import materialize
@@ -60,7 +60,7 @@ def scoring_outliers(matches: DataFrame) -> DataFrame:
     # Both broadcast tables have one row per year.
     sizes = means.groupBy("year").agg(F.count("*").alias("editions"))
     quartiles = (
-        number_rows(means, ["year"], [mean, *COMPETITION], "place")
+        number_rows(means, ["year"], Order([mean, *COMPETITION], [magnitude(mean)]), "place")
         .join(F.broadcast(sizes), "year")
         .groupBy("year")
         .agg(

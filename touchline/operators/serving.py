@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import labels
 from touchline.operators import marts
-from touchline.operators.ordered import number_rows
+from touchline.operators.ordered import Order, initials, magnitude, number_rows
 from touchline.schemas import COMPETITION, EDITION, GROUP
 
 CURRENT_YEAR = 2026
@@ -29,7 +29,8 @@ def list_tournaments(tournaments: DataFrame) -> DataFrame:
     # Each year is numbered on its own and then shifted. The shifts are one row per year.
     earlier = F.sum("count").over(Window.orderBy("year")) - F.col("count")
     shifts = tournaments.groupBy("year").count().select("year", earlier.alias("shift"))
-    listed = number_rows(tournaments, ["year"], COMPETITION, "place")
+    order = Order(COMPETITION, slices=[magnitude(*COMPETITION)])
+    listed = number_rows(tournaments, ["year"], order, "place")
     row_no = (F.col("shift") + F.col("place")).alias("row_no")
     return listed.join(F.broadcast(shifts), "year").select(row_no, *EDITION, "name")
 
@@ -37,7 +38,14 @@ def list_tournaments(tournaments: DataFrame) -> DataFrame:
 def standings_for_year(standings: DataFrame, year: int) -> DataFrame:
     """One year's group tables, numbered within each competition by group and position."""
     tables = in_year(standings, year).withColumnRenamed("match_group", "group")
-    listed = number_rows(tables, COMPETITION, [F.asc_nulls_last("group"), "position"], "row_no")
+    # Many groups share a slice by their initials. One whose name is shorter has slices of its own.
+    prefix_length = len("Group 123")
+    is_named_in_full = F.zeroifnull(F.length("group")) < prefix_length
+    order = Order(
+        [F.asc_nulls_last("group"), "position"],
+        [initials("group", prefix_length), F.when(is_named_in_full, F.shiftright("position", 16))],
+    )
+    listed = number_rows(tables, COMPETITION, order, "row_no")
     return listed.select(*COMPETITION, "row_no", "group", "position", "team", *marts.TABLE_FIGURES)
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import ACCEPTED, verdict_fields
+from touchline.functions.documents import ACCEPTED, allowing_repeated_keys, verdict_fields
 from touchline.operators.ordered import first_per_group
-from touchline.operators.sizing import spread
 from touchline.schemas import EDITION
 
 
@@ -21,7 +20,7 @@ def newest_first() -> list[Column]:
 
 def with_verdict(snapshots: DataFrame) -> DataFrame:
     """Add the ``verdict`` on each ``body`` and, if it is accepted, its number of ``matches``."""
-    checked = spread(snapshots, *EDITION, "fetched_at").select("*", verdict_fields(F.col("body")))
+    checked = allowing_repeated_keys(snapshots).select("*", verdict_fields(F.col("body")))
     return checked.withColumn("matches", F.when(is_accepted(), F.col("matches")))
 
 
@@ -85,5 +84,6 @@ def replacements(raw: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def describe_payloads(raw: DataFrame) -> DataFrame:
     """Replace each payload by its size in bytes and the length of its matches array."""
-    sized = raw.withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+    size = F.octet_length("payload").cast("bigint")
+    sized = allowing_repeated_keys(raw).withColumn("payload_bytes", size)
     return sized.select("*", verdict_fields(F.col("payload"))).drop("payload", "verdict")

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing
-from touchline.functions.documents import read_document
+from touchline.functions.documents import allowing_repeated_keys, read_document
 from touchline.functions.labels import goal_key, match_key
 from touchline.operators.results import per_side
-from touchline.operators.sizing import spread
 from touchline.schemas import (
     DOCUMENT_GOALS,
     DOCUMENT_MATCHES,
@@ -33,7 +32,7 @@ def stage_tournaments(raw: DataFrame) -> DataFrame:
     """One row per edition, with its name."""
     name = read_document(F.col("payload"), "string", key="name")
     default = F.concat(F.lit(DEFAULT_NAME_PREFIX), F.col("year").cast("string"))
-    return raw.select(*EDITION, F.coalesce(name, default).alias("name"))
+    return allowing_repeated_keys(raw).select(*EDITION, F.coalesce(name, default).alias("name"))
 
 
 def stage_matches(raw: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +61,7 @@ def match_elements(raw: DataFrame, schema: str) -> DataFrame:
     matches = read_document(F.col("payload"), schema, key="matches")
     place = F.col("_index").cast("bigint") + 1
     return (
-        spread(raw, *EDITION)
+        allowing_repeated_keys(raw)
         .select("*", F.posexplode(matches).alias("_index", "_match"))
         .select("*", "_match.*", place.alias("place"))
         .withColumn("match_id", F.coalesce(parsing.parse_int(F.col("num")), "place"))

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions import rules
-from touchline.operators.ordered import accumulate, first_per_group, running_count, with_neighbours
+from touchline.operators.ordered import (
+    Order,
+    accumulate,
+    first_per_group,
+    magnitude,
+    running_count,
+    with_neighbours,
+)
 from touchline.operators.results import full_time_sides, knockout_wins, with_outcome
 from touchline.schemas import COMPETITION, EDITION, MATCH
 
@@ -32,7 +39,7 @@ def team_form(matches: DataFrame, length: int = FORM_MATCHES) -> DataFrame:
     sides = _dated_sides(matches).select(
         *MATCH, "team", *_PLAYING_ORDER, "points", "margin", letter.alias("letter")
     )
-    with_form = with_neighbours(sides, ["team"], _PLAYING_ORDER, form, reach=length)
+    with_form = with_neighbours(sides, ["team"], _playing_order(), form, reach=length)
     return with_form.drop("record_id", "points", "margin", "letter")
 
 
@@ -42,7 +49,7 @@ def team_streaks(matches: DataFrame) -> DataFrame:
     counted = accumulate(
         _dated_sides(matches).select("team", *_PLAYING_ORDER, "margin"),
         ["team"],
-        _PLAYING_ORDER,
+        _playing_order(),
         wins=running_count(margin > 0),
         draws=running_count(margin == 0),
         losses=running_count(margin < 0),
@@ -127,5 +134,9 @@ def team_titles(matches: DataFrame) -> DataFrame:
     )
 
 
+def _playing_order() -> Order:
+    return Order(_PLAYING_ORDER, slices=["match_date", magnitude("record_id")])
+
+
 def _dated_sides(matches: DataFrame) -> DataFrame:
     return full_time_sides(matches.where(F.col("match_date").isNotNull()))

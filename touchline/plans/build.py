@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.documents import is_too_large
 from touchline.operators import marts, results, staging
 from touchline.operators.combine import union_all
-from touchline.operators.sizing import as_lookup
 from touchline.plans import quality
 from touchline.schemas import COMPETITION, MARTS
 from touchline.session import run_concurrently
@@ -76,16 +76,23 @@ def derive_models(raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_checks(models: Mapping[str, DataFrame]) -> Build:
-    """Run every check on the models, whatever fails."""
-    failures = materialize(quality.count_failures(models))
-    verdicts = as_lookup(quality.competition_verdicts(models["raw_payloads"], failures))
+    """Run every check on the models, whatever fails.
+
+    A well-formed document that is too large to stage counts as a missing payload. Its competition
+    is thus held back, rather than published without that edition.
+    """
+    readable = F.when(~is_too_large(F.col("payload")), F.col("payload"))
+    raw = models["raw_payloads"].withColumn("payload", readable)
+    failures = materialize(quality.count_failures({**models, "raw_payloads": raw}))
+    verdicts = materialize(quality.competition_verdicts(models["raw_payloads"], failures))
     return Build(models, failures, verdicts)
 
 
-def build_marts(raw: DataFrame, warehouse: Warehouse) -> Build:
+def build_marts(raw: DataFrame, warehouse: Warehouse, with_views: bool = True) -> Build:
     """Rebuild the marts of the competitions in ``raw`` that pass every check.
 
-    A passing competition's rows are replaced whole. All others keep the rows that they had.
+    A passing competition's rows are replaced whole. All others keep the rows that they had. Only
+    the editions that come out differently are written, so a build with nothing new stores nothing.
     """
     spark, models = warehouse.spark, derive_models(raw)
     # The checks and the writes then read the same drafts, so what is written is what was tested.
@@ -96,10 +103,11 @@ def build_marts(raw: DataFrame, warehouse: Warehouse) -> Build:
     def write(name: str) -> None:
         table = warehouse.derived[name]
         rebuilt = drafts[name].join(passing, COMPETITION, "left_semi")
-        table.overwrite(rebuilt.unionByName(table.read().join(passing, COMPETITION, "left_anti")))
+        table.exchange(table.read().join(passing, COMPETITION, "left_semi"), rebuilt)
 
     run_concurrently(spark, write, warehouse.derived)
-    register_views({**build.models, **warehouse.marts()})
+    if with_views:
+        register_views({**build.models, **warehouse.marts()})
     return build
 
 

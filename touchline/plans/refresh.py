@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import snapshots
-from touchline.operators.sizing import as_lookup
 from touchline.plans.build import Build, build_marts, control_totals
 from touchline.schemas import COMPETITION, EDITION
 from touchline.sources.publishing import PublishTarget, publish
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, scratch_scope
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 PUBLISHED = "published"
+PUBLISH_SKIPPED = "publish skipped"
 EXTRACT_FAILED = "extract failed"
 TESTS_FAILED = "tests failed"
 
@@ -27,22 +27,32 @@ def full_refresh(
 
     Competitions succeed or fail independently. One that fails keeps its earlier mart rows, and
     since the target is a copy of the marts, its earlier published rows too. Every stage replaces
-    rather than appends, so a run that stopped is simply started again.
+    rather than appends, so a run that stopped is simply started again, and one that finds nothing
+    new takes no more space. Without a target, a competition that passed is ``publish skipped``.
     """
-    loads = _load_expected(warehouse, expected, downloads)
-    extracted = loads.where(F.col("failed_year").isNull()).select(COMPETITION)
-    log.info("documents loaded; building and testing the marts")
-    build = build_marts(warehouse.raw.read(only=extracted), warehouse)
-    publish(warehouse.marts(), target)
-    return _report(loads, build)
+    with scratch_scope() as keep:
+        loads = _load_expected(warehouse, expected, downloads)
+        extracted = loads.where(F.col("failed_year").isNull())
+        log.info("documents loaded; building and testing the marts")
+        raw = warehouse.raw.read().join(extracted, COMPETITION, "left_semi")
+        build = build_marts(raw, warehouse, with_views=False)
+        was_skipped = publish(warehouse.marts(), target) is None
+        return keep(_report(loads, build, PUBLISH_SKIPPED if was_skipped else PUBLISHED))
+
+
+def _newest_of(editions: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The editions' newest downloads, chosen on their keys so that no other body is sorted."""
+    versions = downloads.drop("body").join(editions, EDITION, "left_semi")
+    chosen = materialize(snapshots.newest(versions).select("snapshot_id"))
+    return snapshots.newest(downloads.join(chosen, "snapshot_id", "left_semi"))
 
 
 def _load_expected(warehouse: Warehouse, expected: DataFrame, downloads: DataFrame) -> DataFrame:
     """Load each competition's years in order, up to the first whose newest download is unusable."""
-    newest = snapshots.with_verdict(snapshots.newest(downloads))
+    newest = snapshots.with_verdict(_newest_of(expected, downloads))
     attempts = expected.select(EDITION).distinct().join(newest, EDITION, "left")
     attempts = materialize(attempts.fillna("missing", "verdict"))
-    stops = as_lookup(
+    stops = materialize(
         attempts.where(~snapshots.is_accepted())
         .groupBy(COMPETITION)
         .agg(F.min("year").alias("failed_year"), F.min_by("verdict", "year").alias("rejection"))
@@ -52,7 +62,9 @@ def _load_expected(warehouse: Warehouse, expected: DataFrame, downloads: DataFra
 
     version = [*EDITION, "snapshot_id"]
     documents = snapshots.as_raw(attempts.where(is_loaded))
-    warehouse.raw.replace(documents.join(warehouse.raw.read(), version, "left_anti"))
+    documents = documents.join(warehouse.raw.read(), version, "left_anti")
+    if not (warehouse.raw.exists() and documents.isEmpty()):
+        warehouse.raw.replace(documents)
     return materialize(
         attempts.groupBy(*COMPETITION, "failed_year", "rejection").agg(
             F.count_if(is_loaded).alias("editions_loaded"),
@@ -61,12 +73,12 @@ def _load_expected(warehouse: Warehouse, expected: DataFrame, downloads: DataFra
     )
 
 
-def _report(loads: DataFrame, build: Build) -> DataFrame:
+def _report(loads: DataFrame, build: Build, success: str) -> DataFrame:
     mart_rows = control_totals(build.models).groupBy(COMPETITION).agg(F.sum("rows").alias("rows"))
     status = (
         F.when(F.col("failed_year").isNotNull(), EXTRACT_FAILED)
         .when(F.col("failures") > 0, TESTS_FAILED)
-        .otherwise(PUBLISHED)
+        .otherwise(success)
     )
     return (
         loads.join(build.verdicts, COMPETITION, "left")
@@ -79,6 +91,7 @@ def _report(loads: DataFrame, build: Build) -> DataFrame:
             "matches_loaded",
             "failures",
             F.zeroifnull(F.when(status == PUBLISHED, F.col("rows"))).alias("rows_published"),
-            F.when(status != PUBLISHED, F.coalesce("rejection", "failed_checks")).alias("cause"),
+            F.zeroifnull("rows").alias("rows_built"),
+            F.when(status != success, F.coalesce("rejection", "failed_checks")).alias("cause"),
         )
     )

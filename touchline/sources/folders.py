@@ -1,5 +1,9 @@
 """Folders on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -7,10 +11,12 @@ class Folder:
     """A folder addressed through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._hadoop_path = self._hadoop("Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
+        self._is_own = False
         self.path: str = self._root.toString()
 
     def uri(self) -> str:
@@ -31,6 +37,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def visible_names(self) -> list[str]:
+        """Those names that readers of a table do not skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def holds(self, relative_path: str) -> bool:
         """Whether something exists at a path below the folder."""
         return self._fs.exists(self._hadoop_path(self._root, relative_path))
@@ -39,14 +49,48 @@ class Folder:
         """Create an empty file below the folder, unless it exists."""
         self._fs.createNewFile(self._hadoop_path(self._root, relative_path))
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def copy_in(self, file: str, name: str) -> str:
+        """Copy a file of the same file system into the folder, and return the copy's path."""
+        source, copy = self._hadoop_path(file), self._hadoop_path(self._root, name)
+        self._hadoop("FileUtil").copy(self._fs, source, self._fs, copy, False, self._fs.getConf())
+        return copy.toString()
+
+    def move_in(self, file: str, name: str) -> None:
+        """Make a file of the same file system the new version of ``name`` in the folder."""
+        mode = self._hadoop("Options$Rename")
+        modes = self._spark.sparkContext._gateway.new_array(mode, 1)
+        modes[0] = mode.OVERWRITE
+        files = self._hadoop("FileContext").getFileContext(self._root.toUri(), self._fs.getConf())
+        files.rename(self._hadoop_path(file), self._hadoop_path(self._root, name), modes)
+
+    def claim(self) -> None:
+        """Declare that this application is about to make the folder, and so may remove it."""
         if self._fs.exists(self._root):
             raise FileExistsError(self.path)
+        self._is_own = True
+
+    def remove_own(self) -> None:
+        """Remove the folder if it was claimed through this object; any other is left alone."""
+        if self._is_own:
+            self._fs.cancelDeleteOnExit(self._root)
+            self._fs.delete(self._root, True)
+            self._is_own = False
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.claim()
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
-    def remove_temporary(self) -> None:
-        """Remove the folder now, provided that this application made it as a temporary one."""
-        if self._fs.cancelDeleteOnExit(self._root):
-            self._fs.delete(self._root, True)
+    @contextmanager
+    def draft(self) -> Iterator["Folder"]:
+        """A new hidden subfolder that lasts for the length of a block."""
+        draft = Folder(self._spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
+        draft.create_temporary()
+        try:
+            yield draft
+        finally:
+            draft.remove_own()
+
+    def _hadoop(self, name: str) -> object:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -1,8 +1,9 @@
 """Replacing the contents of a folder without a moment in which they are missing or half there.
 
 Overwriting files in place loses data if the job stops half-way. So each write goes to a new,
-numbered subfolder, a *generation*, which counts only once it carries a success marker. Nothing is
-ever changed or deleted here; ``expired`` tells a retention job what it may clear away.
+numbered subfolder, a *generation*, which counts only once it carries a success marker. What an
+earlier run wrote is never changed or deleted here; ``expired`` tells a retention job what it may
+clear away.
 """
 
 import re
@@ -24,6 +25,8 @@ class Generations:
     """The generations in one folder, which must have one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._own: list[Folder] = []
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -32,7 +35,10 @@ class Generations:
         """Yield the path of the next generation, and make it count if the block succeeds."""
         number = max((int(name.partition("-")[0]) for name in self._newest_first()), default=0)
         name = f"{number + 1:08d}-{kind}"
-        yield f"{self.path}/{name}"
+        generation = Folder(self._spark, f"{self.path}/{name}")
+        generation.claim()
+        self._own.append(generation)
+        yield generation.path
         self._folder.touch(f"{name}/{_SUCCESS_MARKER}")
 
     def live(self) -> list[str]:
@@ -59,5 +65,13 @@ class Generations:
         paths = [f"{self.path}/{name}" for name in self._newest_first()]
         return [path for path in paths if live and path < live[0] and path not in live]
 
+    def free_own_expired(self) -> None:
+        """Remove the expired generations that this object wrote. Nothing may still read them."""
+        expired = set(self.expired())
+        for generation in self._own:
+            if generation.path in expired:
+                generation.remove_own()
+        self._own = [generation for generation in self._own if generation.path not in expired]
+
     def _newest_first(self) -> list[str]:
         return [name for name in reversed(self._folder.names()) if _NAME.fullmatch(name)]

@@ -1,23 +1,48 @@
 """Parquet tables in which rows are replaced key by key, safely and without rewriting the rest."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.combine import join_null_safe, union_all
-from touchline.operators.sizing import as_lookup
+from touchline.operators.combine import count_on_both_sides, join_null_safe, union_all
 from touchline.sources.folders import Folder
 from touchline.sources.generations import CHANGES, FOLDED, FULL, Generations
+from touchline.sources.scratch import materialize, scratch_scope
 
 _MAX_CHANGE_SETS = 8
 # A row with this flag holds only a key, and says that the key's earlier rows are void.
 _VOID = "_void"
 
 
+class Partition(NamedTuple):
+    """One level of subfolders, named by an integer that SQL derives from one column.
+
+    All rows of one key must get the same value, and the values must be few enough to list.
+    """
+
+    name: str
+    column: str
+    formula: str = "{}"
+
+    def value(self) -> Column:
+        """The partition of a row."""
+        return F.expr(self.formula.format(self.column)).cast("int").alias(self.name)
+
+
+def by_edition(buckets: int = 4) -> list[Partition]:
+    """Partitions by year and by a hash of the competition. A table keeps its number of buckets."""
+    bucket = Partition("in_bucket", "competition_id", f"pmod(xxhash64({{}}), {buckets})")
+    return [Partition("in_year", "year"), bucket]
+
+
+def by_day(column: str) -> list[Partition]:
+    """Partitions by the day of a timestamp."""
+    return [Partition("on_day", column, "unix_date(CAST({} AS DATE))")]
+
+
 class KeyedTable:
     """A table whose unit of change is all the rows of one key.
 
@@ -26,8 +51,16 @@ class KeyedTable:
     harmless, and a DataFrame from ``read`` is not affected by later writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partitions: Sequence[Partition] = (),
+    ):
         self.spark = spark
+        self.partitions = list(partitions)
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema)
         self.generations = Generations(spark, path)
@@ -36,20 +69,22 @@ class KeyedTable:
         """Whether anything has been written, even if it was no rows."""
         return bool(self.generations.live())
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
+    def read(self, only: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows; no rows if the table does not exist yet.
 
-        ``only`` limits the result to its non-null values of some of the key columns. Their range
-        is pushed into the scan, which can then skip the parts of the sorted files outside it.
+        ``near`` limits the scan to the partitions that its own rows would lie in. So does
+        ``only``, which also limits the result to its non-null values of some of the key columns.
         """
         scans = [self._scan(path) for path in self.generations.live()]
         if not scans:
             empty = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema]
             return self.spark.range(0).selectExpr(*empty).toDF(*self.schema.names).limit(0)
         if only is not None:
-            only = as_lookup(only.distinct())
-            in_range = _within_range_of(only)
-            scans = [rows.where(in_range).join(only, only.columns, "left_semi") for rows in scans]
+            only = near = materialize(only.distinct())
+            scans = [rows.join(only, only.columns, "left_semi") for rows in scans]
+        if near is not None:
+            in_reach = self._in_partitions_of(near)
+            scans = [rows.where(in_reach) for rows in scans]
         *change_sets, rows = scans
         if change_sets:
             changes = self._newest(change_sets)
@@ -75,6 +110,17 @@ class KeyedTable:
             changes = union_all([changes, keys.select(*self.keys, F.lit(True).alias(_VOID))])
         self._write(changes, CHANGES)
 
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in place of the stored rows ``old``, writing only the keys that differ."""
+        if not self.exists():
+            self.overwrite(new)
+            return
+        with scratch_scope():
+            differences = count_on_both_sides(old, new.select(old.columns)).where("n_left != n_right")
+            changed = materialize(differences.select(self.keys).distinct())
+            if not changed.isEmpty():
+                self.replace(join_null_safe(new, changed, self.keys, "left_semi"), changed)
+
     def _consolidate(self, live: list[str]) -> None:
         """Keep reads short: fold the change sets into one, or into a full copy if they are big."""
         *change_sizes, full_size = (Folder(self.spark, path).size() for path in live)
@@ -92,18 +138,28 @@ class KeyedTable:
         newest = changes.groupBy(self.keys).agg(F.min("_age").alias("_age"))
         return join_null_safe(changes, newest, newest.columns, "left_semi").drop("_age")
 
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        levels = [level for level in self.partitions if level.column in rows.columns]
+        if not levels:
+            return F.lit(True)
+        # At most one row per partition leaves the executors.
+        wanted = rows.select(F.concat_ws("/", *[level.value() for level in levels])).distinct()
+        folder = F.concat_ws("/", *[level.name for level in levels])
+        return folder.isin([name for (name,) in wanted.collect()])
+
     def _scan(self, path: str) -> DataFrame:
         schema = StructType(self.schema.fields.copy()).add(_VOID, "boolean")
+        for level in self.partitions:
+            schema.add(level.name, "integer")
         return self.spark.read.schema(schema).parquet(path)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
+        folders = [level.name for level in self.partitions]
+        if folders:
+            # Rebalancing avoids a file per task and partition, and still splits a hot partition.
+            values = [level.value() for level in self.partitions]
+            rows = rows.select("*", *values).hint("rebalance", *map(F.col, folders))
         # Changes mostly concern the year that is being played, so the year leads the order.
         order = sorted(self.keys, key=lambda key: key != "year")
         with self.generations.new(kind) as path:
-            rows.sortWithinPartitions(order).write.parquet(path)
-
-
-def _within_range_of(values: DataFrame) -> Column:
-    """Whether a row lies between the least and the greatest value in each column of ``values``."""
-    ranges = values.agg(*[F.array(F.min(name), F.max(name)) for name in values.columns]).first()
-    return reduce(and_, [F.col(name).between(*ends) for name, ends in zip(values.columns, ranges)])
+            rows.sortWithinPartitions(*folders, *order).write.partitionBy(folders).parquet(path)

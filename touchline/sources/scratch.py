@@ -41,15 +41,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark).path
 
 
-def materialize(rows: DataFrame, **options: str) -> DataFrame:
-    """Write rows to a scratch table, with any Parquet ``options``, and read them back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to a scratch table and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and lets several plans
     share the rows without computing them again.
     """
     spark = rows.sparkSession
     folder = _new_folder(spark)
-    rows.write.options(**options).parquet(f"{folder.path}/rows")
+    rows.write.parquet(f"{folder.path}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _table_folders[table] = folder
     return table
@@ -59,7 +59,7 @@ def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned. Other DataFrames are ignored."""
     for table in tables:
         if (folder := _table_folders.pop(table, None)) is not None:
-            folder.remove_temporary()
+            folder.remove_own()
 
 
 @contextmanager
@@ -76,7 +76,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _open_scope.reset(entered)
         for folder in folders:
-            folder.remove_temporary()
+            folder.remove_own()
 
 
 @contextmanager

@@ -1,15 +1,22 @@
 """The written tables of one installation: the raw documents, the rejects and the marts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import COMPETITION, EDITION, INPUT_TABLES, MARTS
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.keyed_table import KeyedTable, Partition, by_day, by_edition
 
 _RAW = f"{INPUT_TABLES['raw_payloads']}, snapshot_id bigint"
 _REJECTS = f"{INPUT_TABLES['source_snapshots']}, verdict string"
 _TEAM_EDITIONS = """
     competition_id bigint, year int, team string, played bigint, won bigint, drawn bigint,
     lost bigint, goals_for bigint, goals_against bigint"""
+_RUN_LOG = """
+    run_no int, competition_id bigint, stage string, outcome string, row_count bigint,
+    failed_year int, failures bigint"""
+_DISPLACED = f"{_RAW}, verdict string, failures bigint, failed_checks string"
+_DISCREPANCIES = "competition_id bigint, mart string, side string, copies bigint, row string"
 
 
 class Warehouse:
@@ -21,20 +28,32 @@ class Warehouse:
         rejects: the downloads that were turned away, with their verdicts.
         derived: the five marts by name, and ``team_editions``, the per-edition parts that let
             ``team_records`` be updated without reading old documents again.
+        downloads: a stored copy of the log of downloads, which can be pruned.
+        run_log: the outcome of every stage of every daily run, per competition.
+        displaced: the documents that a repair took out of the raw table, with their faults.
+        discrepancies: the rows in which the marts and their published copy last differed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, schema: str, keys: list[str]) -> KeyedTable:
-            return KeyedTable(spark, f"{root}/{name}", schema, keys)
+        def table(
+            name: str, schema: str, keys: list[str], partitions: Sequence[Partition] = ()
+        ) -> KeyedTable:
+            return KeyedTable(spark, f"{root}/{name}", schema, keys, partitions)
 
         self.spark = spark
         self.root = root
-        self.raw = table("raw_payloads", _RAW, EDITION)
+        self.raw = table("raw_payloads", _RAW, EDITION, by_edition(buckets=1))
         self.rejects = table("rejected_downloads", _REJECTS, ["snapshot_id"])
         self.derived = {
             name: table(name, schema, COMPETITION if name == "team_records" else EDITION)
             for name, schema in {**MARTS, "team_editions": _TEAM_EDITIONS}.items()
         }
+        self.downloads = table(
+            "downloads", INPUT_TABLES["source_snapshots"], ["snapshot_id"], by_day("fetched_at")
+        )
+        self.run_log = table("run_log", _RUN_LOG, ["run_no"])
+        self.displaced = table("displaced", _DISPLACED, [*EDITION, "fetched_at", "snapshot_id"])
+        self.discrepancies = table("discrepancies", _DISCREPANCIES, COMPETITION)
 
     def mart(self, name: str) -> DataFrame:
         """The current rows of one mart."""
