@@ -5,6 +5,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, frame, goal, match, rows_of
@@ -30,8 +31,8 @@ def export(spark, tmp_path):
         matches = frame(spark, "match_rows", [match(ODD_NAME, None, **edition)])
         goals = frame(spark, "goal_rows", [goal("Ana", ODD_NAME, **edition)])
         tables = marts.standings(matches), marts.top_scorers(goals)
-        folder = export_year(*tables, 1990, str(tmp_path / "out box"), file_format)
-        return Path(folder.removeprefix("file:"))
+        export_year(*tables, 1990, str(tmp_path / "out box"), file_format)
+        return tmp_path / "out box"
 
     return run
 
@@ -64,6 +65,25 @@ def test_publishing_replaces_a_table_and_loses_nothing(spark, upsets, tmp_path,
     assert rows_of(found) == [("", None), (ODD_NAME, "1990-06-05"), (None, None), (None, None)]
 
 
+def test_any_reader_finds_just_the_last_publish_at_the_tables_address(spark, tmp_path):
+    target = PublishTarget(str(tmp_path))
+    for rows in (spark.range(100, 200, numPartitions=5), *[spark.range(3, numPartitions=2)] * 2):
+        publish({"numbers": rows}, target)
+    address = str(tmp_path / "numbers")
+    recursive = spark.read.option("recursiveFileLookup", True)
+    for table in (spark.read.parquet(address), recursive.parquet(address), pq.read_table(address)):
+        assert rows_of(table) == [(0,), (1,), (2,)]
+
+
+def test_a_folder_with_foreign_files_is_refused_and_left_alone(upsets, tmp_path):
+    foreign = tmp_path / "upsets" / "thesis.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("the only copy")
+    with pytest.raises(PublishError, match="thesis.txt"):
+        publish({"upsets": upsets}, PublishTarget(str(tmp_path)))
+    assert list(foreign.parent.iterdir()) == [foreign]
+
+
 def test_a_failed_load_names_its_table(spark, upsets, tmp_path):
     tables = {"upsets": upsets, "nested": spark.sql("SELECT array(1) AS unsupported")}
     with pytest.raises(PublishError, match="could not publish nested"):
@@ -87,13 +107,21 @@ def test_a_csv_export_quotes_every_value(export):
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, export):
-    export("csv", competition_id=1)
-    root = str(export("csv", competition_id=2).parent)
-    assert set(rows_of(exports.read_csv_export(spark, root), "competition_id")) == {(2,)}
+    root = export("csv", competition_id=1)
+    (root / "1" / "notes.txt").write_text("not part of any export")
+    for _ in range(2):
+        export("csv", competition_id=2)
+    filled = [file for file in root.rglob("*") if file.is_file() and file.stat().st_size]
+    assert sorted(str(file.relative_to(root)) for file in filled) == [
+        "1/notes.txt",
+        "2/scorers_1990.csv",
+        "2/standings_1990.csv",
+    ]
+    assert rows_of(exports.read_csv_export(spark, str(root)), "competition_id") == [(2,)] * 5
 
 
 def test_a_file_that_is_read_in_splits_keeps_its_order(spark, export):
-    root = str(export("csv").parent)
+    root = str(export("csv"))
     whole = exports.read_csv_export(spark, root).toArrow()
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
         assert_same_rows(exports.read_csv_export(spark, root), whole)

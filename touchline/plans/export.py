@@ -9,8 +9,8 @@ from touchline.sources.exports import Report, write_export
 
 def export_year(
     standings: DataFrame, top_scorers: DataFrame, year: int, root: str, file_format: str
-) -> str:
-    """Export both reports of each competition from the two marts; returns the export's folder."""
+) -> None:
+    """Export both reports of each competition from the two marts."""
     reports = {
         f"standings_{year}": Report(
             serving.standings_for_year(standings, year),
@@ -23,4 +23,4 @@ def export_year(
             fields=["rank", "player", "team", "goals"],
         ),
     }
-    return write_export(reports, root, file_format)
+    write_export(reports, root, file_format)

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.combine import union_all
-from touchline.operators.ordered import accumulate, number_rows, running_count, running_sum
-from touchline.sources.generations import Generations
-from touchline.sources.text_files import read_text_files, write_text_files
+from touchline.operators.ordered import Order, accumulate, number_rows, running_count, running_sum
+from touchline.sources.folders import Folder
+from touchline.sources.scratch import materialize
+from touchline.sources.text_files import list_files, read_text_files, write_text_files
 
 FILE = ["competition_id", "file_name"]
 
@@ -50,11 +51,12 @@ def _csv_layout(fields: Sequence[str]) -> Layout:
 LAYOUTS = {"json": _json_layout, "csv": _csv_layout}
 
 
-def write_export(reports: Mapping[str, Report], root: str, file_format: str) -> str:
-    """Write ``<competition_id>/<report name>.<format>`` files, and return the folder they are in.
+def write_export(reports: Mapping[str, Report], root: str, file_format: str) -> None:
+    """Write ``<root>/<competition_id>/<report name>.<format>`` files, in place of earlier ones.
 
-    The export goes into a new generation of ``root`` and replaces the earlier one as a whole once
-    it is complete, so nobody sees half an export or a file that has gone stale.
+    Each file is replaced at once, when it is complete. A competition without rows gets no file.
+    If it had one, that is left empty rather than stale, since the library deletes nothing that an
+    earlier run wrote. Files under any other name are not touched.
     """
     pieces = []
     for name, (rows, order, fields) in reports.items():
@@ -64,9 +66,12 @@ def write_export(reports: Mapping[str, Report], root: str, file_format: str) ->
         text = F.concat(lead_in, layout.record)
         pieces.append(rows.select(path, order, text).toDF("path", "piece_no", "text"))
 
-    with Generations(pieces[0].sparkSession, root).new() as folder:
-        write_text_files(union_all(pieces), folder, layout.closing)
-    return folder
+    spark = pieces[0].sparkSession
+    if Folder(spark, root).names():
+        earlier = list_files(spark, root, f"{{{','.join(reports)}}}.{file_format}")
+        own = earlier.where(F.col("path").rlike(r"\A-?[0-9]+/[^/]+\z"))
+        pieces.append(own.withColumns({"piece_no": F.lit(0), "text": F.lit("")}))
+    write_text_files(union_all(pieces), root, layout.closing)
 
 
 def read_json_export(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +79,7 @@ def read_json_export(spark: SparkSession, root: str) -> DataFrame:
     text = F.col("text")
     objects = _lines(spark, root, "json").where(text.startswith("{"))
     fields = F.from_json(F.rtrim(text, F.lit(",")), "map<string, string>", {"mode": "FAILFAST"})
-    return number_rows(objects, FILE, ["position"], "record_no").select(
+    return number_rows(objects, FILE, _file_order(), "record_no").select(
         *FILE, "record_no", F.explode(fields).alias("field", "value")
     )
 
@@ -84,18 +89,22 @@ def read_csv_export(spark: SparkSession, root: str) -> DataFrame:
     # A line starts a record unless an odd number of quotes before it leaves a value open.
     quotes = F.length("text") - F.length(F.replace("text", F.lit('"')))
     starts_record = (F.col("quotes") - quotes).bitwiseAND(1) == 0
-    lines = accumulate(_lines(spark, root, "csv"), FILE, ["position"], quotes=running_sum(quotes))
-    lines = accumulate(lines, FILE, ["position"], records=running_count(starts_record))
+    lines = materialize(_lines(spark, root, "csv"))
+    lines = accumulate(lines, FILE, _file_order(), quotes=running_sum(quotes))
+    lines = accumulate(lines, FILE, _file_order(), records=running_count(starts_record))
     parts = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
     return lines.groupBy(*FILE, (F.col("records") - 1).alias("line_no")).agg(
         F.array_join(parts, "\n").alias("line")
     )
 
 
+def _file_order() -> Order:
+    return Order(["position"], slices=["position.split"])
+
+
 def _lines(spark: SparkSession, root: str, file_format: str) -> DataFrame:
     """Files are read line by line rather than whole, so that a large one is split among tasks."""
-    folder = Generations(spark, root).current()
-    lines = read_text_files(spark, folder, f"*.{file_format}", lineSep="\n")
+    lines = read_text_files(spark, root, f"*.{file_format}", lineSep="\n")
     return lines.withColumns(
         {"competition_id": F.get("path", 0).cast("bigint"), "file_name": F.get("path", 1)}
     ).drop("path")

@@ -4,12 +4,12 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.session import run_concurrently
-from touchline.sources.generations import Generations
+from touchline.sources import plain_table
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ class PublishError(RuntimeError):
 class PublishTarget:
     """Where and how to publish.
 
-    For a file format, ``location`` is a folder, and a table is the newest generation below
+    For a file format, ``location`` is a folder, and a table is the plain folder of files
     ``<location>/<name>``. Any other format must be a connector to a table store, and its
     ``location`` an address with a placeholder, such as ``project.dataset.{table}``.
     """
@@ -72,21 +72,26 @@ class PublishTarget:
 
     def truncate_and_load(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of one table."""
-        writer = rows.write.format(self.format).options(**self._options_for(name))
+        options = self._options_for(name)
         if self.format in _FILE_FORMATS:
-            with Generations(rows.sparkSession, f"{self.location}/{name}").new() as path:
-                writer.save(path)
+            plain_table.truncate_and_load(rows, f"{self.location}/{name}", self.format, options)
         else:
-            writer.mode("overwrite").save()
+            rows.write.format(self.format).options(**options).mode("overwrite").save()
 
     def read(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
         """One table as its consumers find it."""
         reader = spark.read.format(self.format).options(**self._options_for(name))
         if self.format in _FILE_FORMATS:
-            path = Generations(spark, f"{self.location}/{name}").current()
-            return reader.load(path, schema=schema)
+            return reader.load(f"{self.location}/{name}", schema=schema)
         return reader.load()
 
+    def read_copies(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The published copy of each of the tables, by name."""
+        return {
+            name: self.read(rows.sparkSession, name, with_iso_dates(rows).schema)
+            for name, rows in tables.items()
+        }
+
     def _options_for(self, name: str) -> dict[str, str]:
         if self.format in _FILE_FORMATS:
             return {**_FILE_FORMATS[self.format], **self.options}
@@ -107,11 +112,13 @@ def publish(tables: Mapping[str, DataFrame], target: PublishTarget | None) -> in
         return None
 
     def load(name: str) -> int:
+        written = Observation()
+        rows = with_iso_dates(tables[name]).observe(written, F.count("*").alias("rows"))
         try:
-            target.truncate_and_load(name, with_iso_dates(tables[name]))
+            target.truncate_and_load(name, rows)
         except Exception as error:
             raise PublishError(f"could not publish {name}: {error}") from error
-        return tables[name].count()
+        return written.get["rows"]
 
     spark = next(iter(tables.values())).sparkSession
     total = sum(run_concurrently(spark, load, tables).values())

@@ -1,12 +1,13 @@
 """Named text files, written and read by the executors."""
 
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from posixpath import dirname
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def write_text_files(pieces: DataFrame, folder: str, closing: str = "") -> int:
     """Write UTF-8 files below ``folder`` and return how many there are.
 
     ``pieces`` has a relative ``path``, a ``piece_no`` and a ``text``. A file is its pieces in
-    order, followed by ``closing``.
+    order, followed by ``closing`` unless they are all empty.
 
     Spark's own writers cannot choose file names, so the tasks write through Arrow's file systems.
     A file is streamed from a sorted partition and never held in memory, and it takes its name
@@ -32,19 +33,27 @@ def write_text_files(pieces: DataFrame, folder: str, closing: str = "") -> int:
     # Arrow knows Hadoop's s3a scheme as s3.
     root = Folder(spark, folder).uri().replace("s3a://", "s3://", 1)
 
-    # This function uses nothing from the package, so executors need not have it installed.
+    # These functions use nothing from the package, so executors need not have it installed.
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        """All the text that a batch holds of one file, as a slice of the batch's own buffer."""
+        for batch in batches:
+            paths, texts = pc.run_end_encode(batch["path"]), batch["text"].cast(pa.large_binary())
+            _, offsets, data = texts.buffers()
+            offsets = memoryview(offsets).cast("q")[texts.offset :]
+            bounds = pairwise(offsets[row] for row in [0, *paths.run_ends.to_pylist()])
+            for path, (start, end) in zip(paths.values.to_pylist(), bounds):
+                yield path, data[start:end]
+
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(root)
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         written = 0
-        for path, texts in groupby(rows, key=itemgetter(0)):
+        for path, texts in groupby(blocks(batches), key=itemgetter(0)):
             final = f"{base}/{path}"
             draft = f"{dirname(final)}/.{uuid4().hex}"
             files.create_dir(dirname(final))
             with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
-                for _, text in texts:
-                    stream.write(text.encode())
-                stream.write(closing.encode())
+                if sum(stream.write(block) for _, block in texts):
+                    stream.write(closing.encode())
             files.move(draft, final)
             written += 1
         yield pa.record_batch({"files": [written]})
@@ -58,15 +67,12 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str, **options: o
     """Read the files below ``folder`` whose names match a glob pattern.
 
     Each row has the file's relative ``path`` as a list of names, a ``text`` and a ``position``
-    that orders the rows of one file. ``options`` go to Spark's text reader.
+    that orders the rows of one file, led by their ``split``. ``options`` go to Spark's text reader.
     """
     root = Folder(spark, folder)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **options)
-    # By default Spark starts a task per subfolder, which costs far more than listing it.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
-        lines = reader.load(root.path, format="text")
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = _load(spark, root, pattern, format="text", **options)
+    split = F.col("_metadata.file_block_start")
+    position = F.struct(split.alias("split"), F.monotonically_increasing_id())
     return lines.select(
         _names_below(root, F.col("_metadata.file_path")).alias("path"),
         position.alias("position"),
@@ -74,6 +80,20 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str, **options: o
     )
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The relative ``path`` of each non-empty file below ``folder`` whose name fits a pattern."""
+    root = Folder(spark, folder)
+    files = _load(spark, root, pattern, format="binaryFile")
+    return files.select(F.array_join(_names_below(root, F.col("path")), "/").alias("path"))
+
+
+def _load(spark: SparkSession, root: Folder, pattern: str, **options: object) -> DataFrame:
+    # By default Spark starts a task per subfolder, which costs far more than listing it.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+        return spark.read.load(root.path, recursiveFileLookup=True, pathGlobFilter=pattern, **options)
+
+
 def _names_below(root: Folder, uri: Column) -> Column:
     names = F.split(F.regexp_replace(uri, "^[^/]+(//[^/]*)?/", ""), "/")
     return F.slice(names, root.depth() + 1, F.size(names))
