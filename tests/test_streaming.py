@@ -1,14 +1,26 @@
 """Streaming jobs end in the same state whatever the order, batching and stops on the way."""
 
+from datetime import timedelta
+from operator import itemgetter
 from random import Random
 
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, deliver, goal, match, rows_of, run_sql, write_tables
+from tests.support import (
+    START,
+    assert_same_rows,
+    deliver,
+    goal,
+    match,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from touchline.operators.snapshots import describe_payloads
 from touchline.plans import update
 from touchline.queries import streams_sql
+from touchline.schemas import MARTS
 from touchline.sources.tables import read_table, stream_table
 from touchline.streaming import downloads, feeds, goal_matching
 
@@ -44,16 +56,26 @@ def goal_pairs(stream, warehouse):
     return goal_matching.keep_goal_pairs(*streams, warehouse.root).read()
 
 
-# Each job with its final state in SQL and the table that it writes last in a batch.
+# Each job with its final state in SQL and all the tables that a batch writes, in their order.
 JOBS = {
-    raw_table: (streams_sql.STREAM_REFRESH, "raw_payloads"),
-    scoring_trends: (streams_sql.STREAM_MART_REFRESH, "raw_payloads"),
-    source_health: (streams_sql.STREAM_SOURCE_HEALTH, "source_health"),
-    current_matches: (streams_sql.STREAM_CURRENT_MATCHES, "current_matches"),
-    standings: (streams_sql.STREAM_STANDINGS, "live_standings"),
-    top_scorers: (streams_sql.STREAM_TOP_SCORERS, "live_top_scorers"),
-    goal_pairs: (streams_sql.STREAM_GOAL_MATCHING, "goal_pairs"),
+    raw_table: (streams_sql.STREAM_REFRESH, ["rejected_downloads", "raw_payloads"]),
+    scoring_trends: (
+        streams_sql.STREAM_MART_REFRESH,
+        ["rejected_downloads", "team_editions", *MARTS, "raw_payloads"],
+    ),
+    source_health: (streams_sql.STREAM_SOURCE_HEALTH, ["source_verdicts", "source_health"]),
+    current_matches: (streams_sql.STREAM_CURRENT_MATCHES, ["current_matches"]),
+    standings: (streams_sql.STREAM_STANDINGS, ["live_standings", "live_standings_records"]),
+    top_scorers: (
+        streams_sql.STREAM_TOP_SCORERS,
+        ["live_top_scorers_tallies", "live_top_scorers", "live_top_scorers_records"],
+    ),
+    goal_pairs: (
+        streams_sql.STREAM_GOAL_MATCHING,
+        ["goal_pairs_goals", "goal_pairs_reports", "goal_pairs"],
+    ),
 }
+TIMES = {"source_snapshots": "fetched_at", "match_rows": "reported_at", "goal_rows": "reported_at"}
 
 
 @pytest.fixture
@@ -70,7 +92,7 @@ def stream(spark, inbox):
 def test_batches_and_a_stop_do_not_change_the_result(
     spark, inbox, stream, warehouse, stop_before, tmp_path, job
 ):
-    sql, last_table = JOBS[job]
+    sql, (*_, last_table) = JOBS[job]
     tables, random = awkward_tables(seed=2), Random(0)
     write_tables(inbox, raw_payloads=tables.pop("raw_payloads"))
     if job is scoring_trends:
@@ -94,6 +116,48 @@ def test_batches_and_a_stop_do_not_change_the_result(
     assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
+@pytest.mark.parametrize("backwards", [False, True], ids=["forwards", "backwards"])
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_batches_narrow_in_time_with_a_stop_before_each_write(
+    spark, inbox, stream, warehouse, stop_before, job, backwards
+):
+    sql, written = JOBS[job]
+    tables = awkward_tables(seed=3)
+    write_tables(inbox, raw_payloads=tables.pop("raw_payloads"))
+    if job is scoring_trends:
+        update.initialise(warehouse, read_table(spark, str(inbox), "raw_payloads"))
+
+    for part in range(3):
+        for name, time in TIMES.items():
+            rows = sorted(tables[name], key=itemgetter(time), reverse=backwards)
+            deliver(inbox, name, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
+        # Going backwards, later batches bring nothing newer, so there may be no write to stop.
+        for table in written if part == 1 and not backwards else []:
+            with stop_before(table):
+                job(stream, warehouse)
+        result = job(stream, warehouse)
+    expected = run_sql(str(inbox), sql)
+    assert_same_rows(result.select(expected.column_names), expected)
+
+
+def test_a_second_report_leaves_the_first_pair_standing(inbox, stream, warehouse):
+    # The first report lies on the day before the goal, beyond the reach of the second.
+    first, scored, second = (START + timedelta(minutes=minute - 10) for minute in (0, 50, 100))
+    report = match("Avon", "Bree", match_id=1, reported_at=first)
+    write_tables(inbox, goal_rows=[goal("Ana", match_id=1, reported_at=scored)], match_rows=[report])
+    assert rows_of(goal_pairs(stream, warehouse), "lag_seconds") == [(3000,)]
+    deliver(inbox, "match_rows", [match("Avon", "Bree", match_id=1, reported_at=second)])
+    assert rows_of(goal_pairs(stream, warehouse), "lag_seconds") == [(-3000,), (3000,)]
+
+
+def test_a_corrected_goal_moves_to_its_new_scorer(inbox, stream, warehouse):
+    versions = [("Ana", False, ["Ana"]), ("Bo", False, ["Bo"]), ("Bo", True, [])]
+    for scorer, own_goal, leaders in versions:
+        deliver(inbox, "goal_rows", [goal(scorer, match_id=1, is_owngoal=own_goal)])
+        found = rows_of(top_scorers(stream, warehouse), "player", "goals")
+        assert found == [(player, 1) for player in leaders]
+
+
 def test_a_withdrawn_result_leaves_no_trace(inbox, stream, warehouse):
     first, stale, withdrawn = (match("Avon", "Bree", match_id=1) for _ in range(3))
     deliver(inbox, "match_rows", [first])

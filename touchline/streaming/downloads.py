@@ -1,15 +1,23 @@
 """Streaming jobs over the downloads. None uses a watermark, since none may drop a late row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.documents import INVALID_JSON, NO_MATCHES, UNREACHABLE
 from touchline.operators.snapshots import is_accepted, verdicts
 from touchline.plans import load, update
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.keyed_table import KeyedTable, by_day
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.runner import catch_up
 
+HEALTH_DAYS = 3
+
+_SEEN = "snapshot_id bigint, fetched_at timestamp_ntz, verdict string"
+_HEALTH = """
+    window_start timestamp_ntz, window_end timestamp_ntz, downloads bigint, unreachable bigint,
+    invalid_json bigint, no_matches bigint, failure_rate double"""
+
 
 def keep_raw_current(downloads: DataFrame, warehouse: Warehouse) -> KeyedTable:
     """Keep the raw table at each edition's newest sound download, and set the rejects aside."""
@@ -28,11 +36,8 @@ def keep_marts_current(downloads: DataFrame, warehouse: Warehouse) -> None:
     catch_up(downloads, lambda batch: update.apply_downloads(warehouse, batch), checkpoint)
 
 
-def source_health(downloads: DataFrame, length: str = "3 days", step: str = "1 day") -> DataFrame:
-    """Downloads and failures in sliding windows, for a stream or a batch alike.
-
-    On a stream, the state is one small row per download: its id and verdict, but not its body.
-    """
+def source_health(judged: DataFrame, days: int = HEALTH_DAYS) -> DataFrame:
+    """Downloads and failures in windows that start at every midnight, from rows of ``verdicts``."""
     verdict = F.col("verdict")
     figures = {
         "downloads": F.count("*"),
@@ -41,20 +46,34 @@ def source_health(downloads: DataFrame, length: str = "3 days", step: str = "1 d
         "no_matches": F.count_if(verdict == NO_MATCHES),
         "failure_rate": F.count_if(~is_accepted()) / F.count("*"),
     }
-    return (
-        verdicts(downloads)
-        .groupBy(F.window("fetched_at", length, step))
-        .agg(*figures.values())
-        .toDF("window", *figures)
-        .select("window.start", "window.end", *figures)
-        .toDF("window_start", "window_end", *figures)
-    )
-
-
-def keep_source_health(downloads: DataFrame, root: str) -> KeyedTable:
-    """Keep a table of ``source_health``; each batch rewrites the windows that it changed."""
-    windows = source_health(downloads)
-    schema = windows.schema.toNullable().toDDL()
-    table = KeyedTable(downloads.sparkSession, f"{root}/source_health", schema, ["window_start"])
-    catch_up(windows, table.replace, f"{root}/_checkpoints/source_health", mode="update")
-    return table
+    end = (F.col("window_start") + F.make_dt_interval(F.lit(days))).alias("window_end")
+    windows = judged.select("verdict", _midnights(1 - days, 0).alias("window_start"))
+    totals = [figure.alias(name) for name, figure in figures.items()]
+    return windows.groupBy("window_start", end).agg(*totals)
+
+
+def keep_source_health(downloads: DataFrame, root: str, days: int = HEALTH_DAYS) -> KeyedTable:
+    """Keep a table of ``source_health``; each batch counts again just the windows that it touches.
+
+    The verdicts seen so far lie in a table partitioned by day, so no executor holds any state.
+    """
+    spark = downloads.sparkSession
+    seen = KeyedTable(spark, f"{root}/source_verdicts", _SEEN, ["snapshot_id"], by_day("fetched_at"))
+    health = KeyedTable(spark, f"{root}/source_health", _HEALTH, ["window_start"])
+
+    def apply(batch: DataFrame) -> None:
+        judged = materialize(verdicts(batch))
+        seen.replace(judged)
+        touched = judged.select(_midnights(1 - days, 0).alias("window_start")).distinct()
+        around = seen.read(near=judged.select(_midnights(1 - days, days - 1).alias("fetched_at")))
+        health.replace(source_health(around, days).join(touched, "window_start", "left_semi"))
+
+    catch_up(downloads, apply, f"{root}/_checkpoints/source_health")
+    return health
+
+
+def _midnights(first: int, last: int) -> Column:
+    """Generate the starts of the days from ``first`` to ``last`` days after a download's own."""
+    day = F.col("fetched_at").cast("date")
+    shifts = range(first, last + 1)
+    return F.explode(F.array(*[F.date_add(day, shift).cast("timestamp_ntz") for shift in shifts]))

@@ -5,18 +5,17 @@ written table rather than in streaming state that a watermark would expire.
 """
 
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import marts
-from touchline.operators.combine import join_null_safe
-from touchline.operators.feeds import current_goals, current_matches
+from touchline.operators.combine import join_null_safe, union_all
+from touchline.operators.feeds import credited_goals, current_goals, current_matches
 from touchline.operators.serving import SCORERS_SHOWN
 from touchline.schemas import EDITION, GOAL, GROUP, INPUT_TABLES, MARTS, MATCH
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.keyed_table import KeyedTable, by_edition
 from touchline.sources.scratch import materialize
 from touchline.streaming.runner import catch_up
 
@@ -28,14 +27,24 @@ class Feed(NamedTuple):
     keys: list[str]
     latest: Callable[[DataFrame], DataFrame]
 
+    def table(self, spark: SparkSession, path: str) -> KeyedTable:
+        """A table for the latest records, of which a batch reads only its editions' partitions."""
+        return KeyedTable(spark, path, self.schema, self.keys, by_edition())
+
 
 MATCH_FEED = Feed(INPUT_TABLES["match_rows"], MATCH, current_matches)
 GOAL_FEED = Feed(INPUT_TABLES["goal_rows"], GOAL, current_goals)
 
+_PLAYER = [*EDITION, "player", "team"]
+# A tally's last_change is the highest id among the records that changed it last.
+_TALLIES = """
+    competition_id bigint, year int, player string, team string, goals bigint,
+    last_change bigint"""
+
 
 def keep_current_matches(match_rows: DataFrame, root: str) -> KeyedTable:
     """Keep a table of each match's latest record."""
-    table = KeyedTable(match_rows.sparkSession, f"{root}/current_matches", MATCH_FEED.schema, MATCH)
+    table = MATCH_FEED.table(match_rows.sparkSession, f"{root}/current_matches")
 
     def apply(batch: DataFrame) -> None:
         table.replace(_news(MATCH_FEED, batch, table.read(only=batch.select(EDITION))))
@@ -45,44 +54,66 @@ def keep_current_matches(match_rows: DataFrame, root: str) -> KeyedTable:
 
 
 def keep_standings(match_rows: DataFrame, root: str) -> KeyedTable:
-    """Keep the group tables of the current results; a corrected result is taken back."""
-    return _keep_mart(MATCH_FEED, match_rows, root, "standings", GROUP, marts.standings)
+    """Keep the group tables of the current results, by ranking again each group that changes.
+
+    The tables are written before the records. A batch that is replayed after a stop between the
+    two therefore finds the same news as before, and changes the same groups in the same way.
+    """
+    spark = match_rows.sparkSession
+    records = MATCH_FEED.table(spark, f"{root}/live_standings_records")
+    tables = KeyedTable(spark, f"{root}/live_standings", MARTS["standings"], GROUP)
+
+    def apply(batch: DataFrame) -> None:
+        stored = records.read(only=batch.select(EDITION))
+        news = materialize(_news(MATCH_FEED, batch, stored))
+        displaced = stored.join(news, MATCH, "left_semi")
+        current = stored.join(news, MATCH, "left_anti").unionByName(news)
+        groups = materialize(news.unionByName(displaced).select(GROUP).distinct())
+        tables.replace(marts.standings(join_null_safe(current, groups, GROUP, "left_semi")), groups)
+        records.replace(news)
+
+    catch_up(match_rows, apply, f"{root}/_checkpoints/live_standings")
+    return tables
 
 
 def keep_top_scorers(goal_rows: DataFrame, root: str, limit: int = SCORERS_SHOWN) -> KeyedTable:
-    """Keep each edition's leading scorers; a goal that is sent again counts once."""
-    leaders = partial(marts.top_scorers, limit=limit)
-    return _keep_mart(GOAL_FEED, goal_rows, root, "top_scorers", EDITION, leaders)
-
-
-def _keep_mart(
-    feed: Feed,
-    stream: DataFrame,
-    root: str,
-    name: str,
-    unit: list[str],
-    derive: Callable[[DataFrame], DataFrame],
-) -> KeyedTable:
-    """Keep a mart current by deriving it again for each ``unit`` that gains or loses a record.
-
-    The mart is written before the records. A batch that is replayed after a stop between the two
-    therefore finds the same news as before, and changes the same units in the same way.
+    """Keep each edition's leading scorers; a goal that is sent again counts once.
+
+    Every player has a running tally. A new record adds one to it, and takes one from the scorer of
+    the record that it displaces. The records are written last, so a batch that is replayed after a
+    stop finds the same news, and a tally recognises by its ``last_change`` that it has had them.
     """
-    spark = stream.sparkSession
-    records = KeyedTable(spark, f"{root}/live_{name}_records", feed.schema, feed.keys)
-    mart = KeyedTable(spark, f"{root}/live_{name}", MARTS[name], unit)
+    spark = goal_rows.sparkSession
+    records = GOAL_FEED.table(spark, f"{root}/live_top_scorers_records")
+    tallies = KeyedTable(spark, f"{root}/live_top_scorers_tallies", _TALLIES, _PLAYER, by_edition())
+    leaders = KeyedTable(spark, f"{root}/live_top_scorers", MARTS["top_scorers"], EDITION)
 
     def apply(batch: DataFrame) -> None:
         stored = records.read(only=batch.select(EDITION))
-        news = materialize(_news(feed, batch, stored))
-        displaced = stored.join(news, feed.keys, "left_semi")
-        current = stored.join(news, feed.keys, "left_anti").unionByName(news)
-        affected = materialize(news.unionByName(displaced).select(unit).distinct())
-        mart.replace(derive(join_null_safe(current, affected, unit, "left_semi")), affected)
+        news = materialize(_news(GOAL_FEED, batch, stored))
+        changes = materialize(_tally_changes(news, stored))
+        editions = changes.select(EDITION).distinct()
+        known = tallies.read(only=editions).toDF(*_PLAYER, "goals", "applied")
+        pending = join_null_safe(changes, known, _PLAYER, "left")
+        pending = pending.where(~F.col("last_change").eqNullSafe(F.col("applied")))
+        tallies.replace(pending.withColumn("goals", F.zeroifnull("goals") + F.col("change")))
+        scoring = tallies.read(only=editions).where("goals > 0")
+        leaders.replace(marts.rank_scorers(scoring, limit), editions)
         records.replace(news)
 
-    catch_up(stream, apply, f"{root}/_checkpoints/live_{name}")
-    return mart
+    catch_up(goal_rows, apply, f"{root}/_checkpoints/live_top_scorers")
+    return leaders
+
+
+def _tally_changes(news: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each player's net ``change`` of goals, and the highest id of the new records behind it."""
+    displaced = stored.drop("record_id").join(news.select(*GOAL, "record_id"), GOAL)
+    steps = [news.withColumn("step", F.lit(1)), displaced.withColumn("step", F.lit(-1))]
+    return (
+        credited_goals(union_all(steps))
+        .groupBy(*EDITION, F.col("scorer").alias("player"), "team")
+        .agg(F.sum("step").alias("change"), F.max("record_id").alias("last_change"))
+    )
 
 
 def _news(feed: Feed, batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,17 +5,17 @@ the newest unconfirmed goals. Here both feeds are kept in tables instead, and ea
 again just the goals that it can affect.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.times import utc_time, whole_seconds
+from touchline.functions.times import whole_seconds
 from touchline.operators.combine import union_all
 from touchline.schemas import MATCH
 from touchline.session import run_concurrently
-from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.keyed_table import KeyedTable, by_day
 from touchline.sources.scratch import materialize
 from touchline.streaming.runner import catch_up
 
@@ -36,24 +36,25 @@ def keep_goal_pairs(
 ) -> KeyedTable:
     """Keep one row per goal and confirming report, and one for each goal that has none."""
     spark = goal_rows.sparkSession
-    goals = KeyedTable(spark, f"{root}/goal_pairs_goals", _GOALS, ["goal_record_id"])
-    reports = KeyedTable(spark, f"{root}/goal_pairs_reports", _REPORTS, ["match_record_id"])
+    daily = by_day("reported_at")
+    goals = KeyedTable(spark, f"{root}/goal_pairs_goals", _GOALS, ["goal_record_id"], daily)
+    reports = KeyedTable(spark, f"{root}/goal_pairs_reports", _REPORTS, ["match_record_id"], daily)
     pairs = KeyedTable(spark, f"{root}/goal_pairs", _PAIRS, ["goal_record_id"])
     feeds = {goals: goal_rows, reports: match_rows.where("played")}
 
     def apply(batch: DataFrame) -> None:
         records = materialize(batch.distinct())
-        if records.isEmpty():
-            return
         new = {
             table: records.dropna(subset=table.keys).select(table.schema.names) for table in feeds
         }
-        nearby = _near_in_time(records, tolerance)
-        earlier_goals = goals.read().where(nearby).join(new[goals], goals.keys, "left_anti")
+        earlier_goals = goals.read(near=_times_within(new[reports], tolerance))
+        earlier_goals = earlier_goals.join(new[goals], goals.keys, "left_anti")
         reopened = _join_by_time(earlier_goals, new[reports], tolerance, "left_semi")
         run_concurrently(spark, lambda table: table.replace(new[table]), feeds)
         affected = new[goals].unionByName(reopened)
-        pairs.replace(pair_goals(affected, reports.read().where(nearby), tolerance))
+        # A reopened goal is paired anew with all its reports, also those on its far side.
+        in_reach = reports.read(near=_times_within(records, 2 * tolerance))
+        pairs.replace(pair_goals(affected, in_reach, tolerance))
 
     both_feeds = union_all(
         rows.withColumnRenamed("record_id", *table.keys).select(table.schema.names)
@@ -76,11 +77,12 @@ def pair_goals(goals: DataFrame, reports: DataFrame, tolerance: timedelta) -> Da
     )
 
 
-def _near_in_time(records: DataFrame, tolerance: timedelta) -> Column:
-    """A filter for the stored rows that could pair with ``records``, so scans skip the rest."""
-    span = records.agg(F.min("reported_at").cast("string"), F.max("reported_at").cast("string"))
-    first, last = (utc_time(datetime.fromisoformat(time)) for time in span.first())
-    return F.col("reported_at").between(first - F.lit(tolerance), last + F.lit(tolerance))
+def _times_within(records: DataFrame, reach: timedelta) -> DataFrame:
+    """A ``reported_at`` on every day that lies within reach of one of the records."""
+    day = timedelta(days=1)
+    shifts = [*(step * day - reach for step in range(ceil(2 * reach / day))), reach]
+    times = F.array(*[F.col("reported_at") + F.lit(shift) for shift in shifts])
+    return records.select(F.explode(times).alias("reported_at"))
 
 
 def _join_by_time(

@@ -4,19 +4,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from touchline.sources.scratch import scratch_scope
 
-def catch_up(
-    stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, mode: str = "append"
-) -> None:
-    """Hand every waiting micro-batch to ``apply``, and return when there are no more.
+
+def catch_up(stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Hand every waiting micro-batch with rows to ``apply``, and return when there are no more.
 
     The checkpoint folder records how far the stream got. A batch that was under way when the job
-    stopped is handed over again, so ``apply`` must be safe to repeat.
+    stopped is handed over again, so ``apply`` must be safe to repeat. The scratch tables of a
+    batch are freed as soon as it is done.
     """
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        if not batch.isEmpty():
+            with scratch_scope():
+                apply(batch)
+
     query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _batch_id: apply(batch))
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(apply_batch)
         .trigger(availableNow=True)
         .start()
     )
