@@ -1,7 +1,5 @@
 """The command line, from an empty warehouse to reports and exports."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support import deliver, document, fixture, match, rows_of, snapshot, write_tables
@@ -28,8 +26,9 @@ def run(spark, tmp_path, capsys):
 
 def test_a_working_day(spark, run, tmp_path):
     with temporary_settings(spark, {"spark.touchline.publish.location": str(tmp_path / "target")}):
-        assert "published" in run("refresh", "DATA", "HOUSE")
-    assert spark.read.parquet(str(tmp_path / "target/team_records/00000001-full")).count() == 2
+        assert "published|" in run("refresh", "DATA", "HOUSE").splitlines()[3]
+        assert "in sync" in run("reconcile", "HOUSE")
+    assert spark.read.parquet(str(tmp_path / "target/team_records")).count() == 2
 
     shown = {
         "tournaments": "World Cup 2026",
@@ -43,10 +42,14 @@ def test_a_working_day(spark, run, tmp_path):
     for report, text in shown.items():
         assert text in run("report", report, "HOUSE")
     assert "2026-1-1-1" in run("sql", "SELECT goal_key FROM stg_goals", "HOUSE")
-    folder = run("export", "csv", str(tmp_path / "out"), "HOUSE").strip().removeprefix("file:")
-    assert (Path(folder) / "1" / "standings_2026.csv").exists()
     run("export", "csv", str(tmp_path / "out"), "HOUSE")
-    assert run("expired", str(tmp_path / "out")) == f"file:{folder}\n"
+    assert (tmp_path / "out" / "1" / "standings_2026.csv").exists()
+    assert "goal_difference" in run("catalog", "HOUSE")
+    assert "kept" in run("roll-back", "DATA", "HOUSE")
+    run("reconcile", "HOUSE", status=2)
+    with temporary_settings(spark, {"spark.touchline.publish.location": str(tmp_path / "target")}):
+        run("reconcile", "HOUSE")
+    assert run("expired", "HOUSE") == f"file:{tmp_path}/house/discrepancies/00000001-full\n"
 
 
 def test_failing_data_gives_status_one(run, tmp_path):

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import serving, staging
-from touchline.plans import build, load, quality, refresh, update
+from touchline.plans import build, catalog, load, quality, update
 from touchline.plans.export import export_year
+from touchline.plans.reconcile import reconcile
+from touchline.plans.repair import roll_back
+from touchline.plans.run_log import daily_run
 from touchline.queries.catalogue import QUERIES
 from touchline.session import build_session
 from touchline.sources.exports import LAYOUTS
@@ -38,8 +41,8 @@ def run_refresh(spark: SparkSession, args: Namespace) -> int:
     """The daily run: load the expected editions, then build, test and publish the marts."""
     tables = read_tables(spark, args.data, "expected_editions", "source_snapshots")
     target = PublishTarget.from_settings(spark.conf.getAll)
-    runs = refresh.full_refresh(Warehouse(spark, args.warehouse), *tables, target)
-    return _emit_with_status(runs, F.col("status") != refresh.PUBLISHED, args)
+    runs = daily_run(Warehouse(spark, args.warehouse), *tables, target)
+    return _emit_with_status(runs, F.col("cause").isNotNull(), args)
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
@@ -75,10 +78,32 @@ def run_publish(spark: SparkSession, args: Namespace) -> None:
     publish(_built_warehouse(spark, args).marts(), PublishTarget.from_settings(spark.conf.getAll))
 
 
+def run_reconcile(spark: SparkSession, args: Namespace) -> int:
+    """Compare the marts with their published copy, and store the rows in which they differ."""
+    target = PublishTarget.from_settings(spark.conf.getAll)
+    if target is None:
+        raise ValueError("no target is set, so there is nothing to compare with")
+    report = reconcile(_built_warehouse(spark, args), target)
+    return _emit_with_status(report, F.col("status") != "in sync", args)
+
+
+def run_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Offer the marts as plain Parquet tables in the session's catalog, and describe them."""
+    catalog.register_marts(_built_warehouse(spark, args), args.database)
+    _emit(catalog.data_dictionary(spark, args.database), args)
+
+
+def run_roll_back(spark: SparkSession, args: Namespace) -> int:
+    """Replace each stored document that fails the data tests by its newest version that passes."""
+    history = read_tables(spark, args.data, "raw_payloads", "source_snapshots")
+    report = roll_back(_loaded_warehouse(spark, args), *history)
+    return _emit_with_status(report, F.col("action") == "unrepairable", args)
+
+
 def run_export(spark: SparkSession, args: Namespace) -> None:
-    """Export one year's group tables and scorers of each competition, and print the folder."""
+    """Export one year's group tables and scorers of each competition, in place of earlier ones."""
     standings, scorers = map(_built_warehouse(spark, args).mart, ("standings", "top_scorers"))
-    print(export_year(standings, scorers, args.year, args.folder, args.format))
+    export_year(standings, scorers, args.year, args.folder, args.format)
 
 
 def run_report(spark: SparkSession, args: Namespace) -> None:
@@ -145,10 +170,9 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_expired(spark: SparkSession, args: Namespace) -> None:
-    """List the old generations in a warehouse, target or export folder, for a retention job."""
-    subfolders = [f"{args.folder}/{name}" for name in Folder(spark, args.folder).names()]
-    for folder in [args.folder, *subfolders]:
-        for path in Generations(spark, folder).expired():
+    """List the old generations of a warehouse's tables, for a retention job."""
+    for table in Folder(spark, args.warehouse).names():
+        for path in Generations(spark, f"{args.warehouse}/{table}").expired():
             print(path)
 
 
@@ -180,6 +204,10 @@ def build_parser() -> ArgumentParser:
     add("build", run_build, "warehouse", "output")
     add("check", run_check, "warehouse", "output")
     add("publish", run_publish, "warehouse")
+    add("reconcile", run_reconcile, "warehouse", "output")
+    tables = add("catalog", run_catalog, "warehouse", "output")
+    tables.add_argument("--database", default=catalog.DEFAULT_DATABASE)
+    add("roll-back", run_roll_back, "data", "warehouse", "output")
     export = add("export", run_export, "warehouse", "year")
     export.add_argument("format", choices=LAYOUTS)
     export.add_argument("folder")
@@ -192,7 +220,7 @@ def build_parser() -> ArgumentParser:
     follow.add_argument("--files-per-batch", type=int)
     query = add("query", run_query, "data", "output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
-    add("expired", run_expired).add_argument("folder")
+    add("expired", run_expired, "warehouse")
     return parser
 
 

@@ -1,5 +1,8 @@
 """Queries that run a batch job against a fresh warehouse and report on what it wrote."""
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +10,21 @@ from touchline.operators import marts
 from touchline.operators.combine import join_null_safe, union_all
 from touchline.operators.serving import CURRENT_YEAR, SCORERS_SHOWN, in_year
 from touchline.operators.snapshots import replacements
-from touchline.plans import build, load, quality, refresh, update
+from touchline.plans import build, catalog, load, quality, refresh, update
 from touchline.plans.export import export_year
+from touchline.plans.reconcile import reconcile
+from touchline.plans.repair import roll_back
+from touchline.plans.retention import prune_downloads
+from touchline.plans.run_log import daily_run
 from touchline.schemas import COMPETITION, EDITION
 from touchline.sources import exports
-from touchline.sources.publishing import SETTINGS_PREFIX, PublishTarget, publish, with_iso_dates
+from touchline.sources.publishing import SETTINGS_PREFIX, PublishTarget, publish
 from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.tables import read_table, read_tables
 from touchline.sources.warehouse import Warehouse
 
+KEEP_DOWNLOADS_FROM = datetime(2026, 7, 1)
+
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every download: unreachable, invalid JSON, without matches, or accepted."""
@@ -58,9 +67,10 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     build.build_marts(read_table(spark, data_dir, "raw_payloads"), warehouse)
     tables = warehouse.marts()
     publish(tables, target)
+    copies = target.read_copies(tables)
 
     def describe(name: str) -> DataFrame:
-        rows = target.read(spark, name, with_iso_dates(tables[name]).schema)
+        rows = copies[name]
         dates = F.col("match_date") if "match_date" in rows.columns else F.lit(None).cast("string")
         return rows.agg(
             F.lit(name).alias("mart"),
@@ -79,7 +89,51 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     load.import_raw(warehouse, read_table(spark, data_dir, "raw_payloads"))
     expected, downloads = read_tables(spark, data_dir, "expected_editions", "source_snapshots")
     report = refresh.full_refresh(warehouse, expected, downloads, _scratch_target(spark))
-    return report.drop("cause")
+    return report.drop("rows_built", "cause")
+
+
+def refresh_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of two daily runs on one warehouse: the first without a target, the second with."""
+    warehouse = Warehouse(spark, scratch_folder(spark))
+    load.import_raw(warehouse, read_table(spark, data_dir, "raw_payloads"))
+    expected, downloads = read_tables(spark, data_dir, "expected_editions", "source_snapshots")
+    for target in (None, _scratch_target(spark)):
+        daily_run(warehouse, expected, downloads, target)
+    return warehouse.run_log.read()
+
+
+def mart_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, register them in a database of their own, and describe their columns."""
+    warehouse, database = Warehouse(spark, scratch_folder(spark)), f"marts_{uuid.uuid4().hex}"
+    build.build_marts(read_table(spark, data_dir, "raw_payloads"), warehouse, with_views=False)
+    catalog.register_marts(warehouse, database)
+    return catalog.data_dictionary(spark, database)
+
+
+def reconcile_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a target published from the stored documents lags behind the newest downloads."""
+    raw, downloads = read_tables(spark, data_dir, "raw_payloads", "source_snapshots")
+    earlier, target = Warehouse(spark, scratch_folder(spark)), _scratch_target(spark)
+    build.build_marts(raw, earlier, with_views=False)
+    publish(earlier.marts(), target)
+    current = _merged(raw, downloads)
+    build.build_marts(current.raw.read(), current, with_views=False)
+    return reconcile(current, target)
+
+
+def roll_back_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the downloads, then undo each load whose document fails the data tests."""
+    raw, downloads = read_tables(spark, data_dir, "raw_payloads", "source_snapshots")
+    return roll_back(_merged(raw, downloads), raw, downloads)
+
+
+def prune_download_log(
+    spark: SparkSession, data_dir: str, cutoff: datetime = KEEP_DOWNLOADS_FROM
+) -> DataFrame:
+    """Store a copy of the downloads and prune it; each edition's size before and after."""
+    log = Warehouse(spark, scratch_folder(spark)).downloads
+    log.overwrite(read_table(spark, data_dir, "source_snapshots"))
+    return prune_downloads(log, cutoff)
 
 
 def incremental_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +165,14 @@ def export_csv(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) ->
     return exports.read_csv_export(spark, _export(spark, data_dir, year, "csv"))
 
 
+def _merged(raw: DataFrame, downloads: DataFrame) -> Warehouse:
+    """A fresh warehouse whose raw table is ``raw`` with the downloads merged in."""
+    warehouse = Warehouse(raw.sparkSession, scratch_folder(raw.sparkSession))
+    load.import_raw(warehouse, raw)
+    load.merge_downloads(warehouse, downloads)
+    return warehouse
+
+
 def _scratch_target(spark: SparkSession) -> PublishTarget | None:
     """A target of the query's own, so that it never truncates one that the session is set to."""
     settings = {"location": scratch_folder(spark), "format": "json"}
