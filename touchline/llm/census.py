@@ -105,6 +105,9 @@ class Lots:
             lot = Lot.of(rows)
             return _questions(lot, tokenize(lot), n_buckets, name_holders)
 
+        def answer(questions: pa.Table) -> pa.Table:
+            return _answer(questions, name_holders)
+
         def listen(lot: Lot, answers: pa.Table) -> pa.Table:
             tokens = tokenize(lot)
             places = np.unique(tokens.values, return_inverse=True)[1]
@@ -113,7 +116,7 @@ class Lots:
             return work(lot, tokens, Answers(*found))
 
         questions = self._rows.groupBy("lot").applyInArrow(ask, f"{_ANSWER}, tokens binary")
-        return self.meet(questions.groupBy("bucket").applyInArrow(_answer, _ANSWER), listen, schema)
+        return self.meet(questions.groupBy("bucket").applyInArrow(answer, _ANSWER), listen, schema)
 
 
 def _questions(lot: Lot, tokens: Tokens, n_buckets: int, name_holders: bool) -> pa.Table:
@@ -122,10 +125,8 @@ def _questions(lot: Lot, tokens: Tokens, n_buckets: int, name_holders: bool) ->
     holdings = sorted_distinct(places << 32 | tokens.documents)
     firsts = run_starts(holdings >> 32)
     counts = np.diff(firsts, append=len(holdings)).astype(np.uint32)
-    holders = np.zeros_like(counts)
-    if name_holders:
-        labels = mix((lot.ranks ^ lot.text_hashes).view(np.uint64)).astype(np.uint32)
-        holders = np.minimum.reduceat(labels[holdings & _MOST], firsts)
+    # A holder travels as the low bits of its place in the lot; the bucket knows which lot it is.
+    holders = (holdings[firsts] * name_holders).astype(np.uint16)
 
     buckets = ((distinct >> 32) * n_buckets >> 32).astype(np.int64)
     starts = run_starts(buckets)
@@ -141,13 +142,15 @@ def _questions(lot: Lot, tokens: Tokens, n_buckets: int, name_holders: bool) ->
     )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
+def _answer(questions: pa.Table, name_holders: bool) -> pa.Table:
     """Answer all the messages of one bucket."""
     tokens, offsets = unpack(questions["tokens"], np.uint32)
     distinct, places = np.unique(tokens, return_inverse=True)
     totals = np.bincount(places, unpack(questions["counts"], np.uint32)[0]).clip(max=_MOST)
     holders = np.full(len(distinct), _MOST, np.uint32)
-    np.minimum.at(holders, places, unpack(questions["holders"], np.uint32)[0])
+    senders = np.repeat(questions["lot"].to_numpy().view(np.uint64), np.diff(offsets))
+    labels = mix(senders << 16 | unpack(questions["holders"], np.uint16)[0])
+    np.minimum.at(holders, places, labels.astype(np.uint32) * name_holders)
     return pa.table(
         {
             "lot": questions["lot"],

@@ -270,7 +270,8 @@ def _sorted_valleys(text: _Text, depth: int) -> Iterator[Suffixes]:
         known = valleys[order[block] + equal_names[block]] - positions
         return Suffixes(positions, text.common_prefix(previous, positions, depth, known))
 
-    return map(translated, blocks(count))
+    # Once it is used up, a generator lets go of the arrays and so of their disk space.
+    return (translated(block) for block in blocks(count))
 
 
 def _name_stretches(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, int]:

@@ -176,8 +176,8 @@ def _combine(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Spool a shard's pieces to disk, sort its suffixes, and return the spans to remove."""
-    text, owners = Spool(np.uint8), Spool(np.uint32)
-    lots, shifts, ranks = Spool(np.int64), Spool(np.int64), Spool(np.int64)
+    text = Spool(np.uint8)
+    places, lots, shifts, ranks = (Spool(np.int64) for _ in range(4))
     for batch in bounded(batches, "piece", _BATCH_BYTES):
         rows = pa.table(batch)
         pieces, copies = _combine(rows.filter(pc.is_valid(rows["piece"])))
@@ -185,17 +185,18 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             yield from decided.select(["lot", "start", "end"]).to_batches()
 
         data, offsets = unpack(pieces["piece"])
-        numbers = np.arange(len(pieces))
-        owners.append(np.repeat(ranks.length + numbers, np.diff(offsets) + 1))
-        shifts.append(pieces["start"].to_numpy() - (text.length + offsets[:-1] + numbers))
+        in_shard = text.length + offsets[:-1] + np.arange(len(pieces))
+        places.append(in_shard)
+        shifts.append(pieces["start"].to_numpy() - in_shard)
         lots.append(pieces["lot"].to_numpy())
         ranks.append(pieces["rank"].to_numpy())
         text.append(np.insert(data, offsets[1:], _SEPARATOR))
     text.append(np.zeros(PADDING))
-    owners.append(np.full(window, ranks.length))
 
-    owners, lots, shifts, ranks = (spool.finish() for spool in (owners, lots, shifts, ranks))
-    repeated = _repeated_windows(sort_suffixes(text.finish(), 256, window), owners, ranks, window)
+    places, lots, shifts, ranks = (spool.finish() for spool in (places, lots, shifts, ranks))
+    suffixes = sort_suffixes(text.finish(), 256, window)
+    owners = _owners(places, len(suffixes.positions), window)
+    repeated = _repeated_windows(suffixes, owners, ranks, window)
     for block in blocks(len(repeated)):
         edges = block.start + np.flatnonzero(np.diff(repeated[block], prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2] + window - 1
@@ -203,6 +204,13 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield from _spans(lots[owners[starts]], starts + shift, ends + shift).to_batches()
 
 
+def _owners(piece_starts: np.ndarray, length: int, spare: int) -> np.ndarray:
+    """The number of the piece at each position of a shard, and one more for some beyond its end."""
+    owners = disk_array(length + spare, np.min_scalar_type(len(piece_starts)))
+    owners[piece_starts[1:]] = owners[length] = 1
+    return np.cumsum(owners, out=owners, dtype=owners.dtype)
+
+
 def _repeated_windows(
     suffixes: Suffixes, owners: np.ndarray, ranks: np.ndarray, window: int
 ) -> np.ndarray:
