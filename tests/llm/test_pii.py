@@ -60,7 +60,7 @@ def test_the_dynamic_programs_equal_enumerating_all_paths():
     for start, end in pairwise([0, *lengths.cumsum()]):
         paths = np.array(list(product(range(3), repeat=end - start)))
         previous = np.pad(paths, ((0, 0), (1, 0)))[:, :-1]
-        scores = (emissions[paths, np.arange(start, end)] + transitions[previous, paths]).sum(axis=1)
+        scores = (emissions[paths, np.arange(start, end)] + transitions[previous, paths]).sum(1)
         log_z += np.log(np.exp(scores).sum())
         best += list(paths[scores.argmax()])
         for path, before, share in zip(paths, previous, np.exp(scores) / np.exp(scores).sum()):
@@ -91,6 +91,11 @@ def test_pattern_spans_of_odd_and_tricky_documents(spark, tagger):
     assert rows_of(listed) == in_order(wanted)
 
 
+def test_spans_keep_their_places_far_into_a_long_text(tagger):
+    lead = f"{prose(1, 200_000)}\n{'word ' * 20_000}ask Dr. "
+    assert tagger.tag([f"{lead}Edda Marlow about it."]) == [[("name", len(lead), len(lead) + 11)]]
+
+
 def test_long_runs_take_linear_time():
     assert pii.pattern_spans(f"{'a' * 500_000} @ {'7' * 500_000}.1.1.1") == []
 

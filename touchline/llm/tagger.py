@@ -8,7 +8,7 @@ words, its role. A batch has millions of words but few shapes, so features are c
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, product
+from itertools import batched, pairwise, product
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -51,6 +51,8 @@ _OPENERS, _CLOSERS = "\"'<", "\"'>.,;:!?"
 _CONTEXT = (-2, -1, 0, 1, 2)
 _FORBIDDEN = -1e4
 _EXAMPLES_PER_LINE = 8
+_PASSAGE = re.compile(r"(?s).{1,32768}(?:\n|\Z)|.{1,32768}\S*")
+_BATCH_CHARACTERS = 1 << 20
 
 
 class Words:
@@ -118,7 +120,21 @@ class Tagger:
     max_words: int
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of each text in code points, without the punctuation around them."""
+        """The spans of each text in code points, without the punctuation around them.
+
+        A long text is decoded in passages of whole lines, so memory does not grow with it. A line
+        that is longer than a passage goes on as a new sequence after a space.
+        """
+        passages = [(n, part) for n, text in enumerate(texts) for part in _PASSAGE.finditer(text)]
+        starts = offsets_of([part.end() - part.start() for _, part in passages])[:-1]
+        found: list[list[Span]] = [[] for _ in texts]
+        for first, last in pairwise([*run_starts(starts // _BATCH_CHARACTERS), len(passages)]):
+            batch = passages[first:last]
+            for (n, part), spans in zip(batch, self._tag_batch([part[0] for _, part in batch])):
+                found[n] += [(kind, part.start() + a, part.start() + b) for kind, a, b in spans]
+        return found
+
+    def _tag_batch(self, texts: Sequence[str]) -> list[list[Span]]:
         words = Words(texts)
         emissions = self.emissions(words, self.feature_table(words), np.float32)
         labels = words.chains.viterbi(emissions, self.transitions.astype(np.float32))
@@ -176,8 +192,8 @@ def fit(
         emissions = tagger.emissions(words, table)
         expected, moves, log_z = words.chains.expectations(emissions, tagger.transitions)
         score = emissions[observed].sum() + (tagger.transitions * observed_moves).sum()
-        slopes = [moves - observed_moves, _feature_totals(words, table, expected - observed, tagger)]
-        gradient = np.concatenate(slopes, axis=None) + penalty * parameters
+        by_feature = _feature_totals(words, table, expected - observed, tagger)
+        gradient = np.append(moves - observed_moves, by_feature) + penalty * parameters
         return log_z - score + penalty / 2 * (parameters @ parameters), gradient
 
     return model(minimise(loss, size, steps))
