@@ -34,9 +34,9 @@ def assert_exact(spark, rows, n_words=4, percent=85, **options):
 def test_odd_documents_short_texts_and_the_threshold_itself(spark):
     words = [f"w{number}" for number in range(23)]
     short = ["One two", "one\tTWO", "one two three", "two one", "É", "é", "a a a a", "a a a a a a"]
-    at_and_below = [" ".join(words), " ".join(words[:20]), " ".join(words[4:])]
+    borderline = [" ".join(words), " ".join(words[:20]), " ".join(words[4:])]
     long_copy = edited(prose(10, 60_000), 100, seed=1)
-    assert_exact(spark, [*ODD_DOCUMENTS, *enumerate([*short, *at_and_below, long_copy], 100)])
+    assert_exact(spark, [*ODD_DOCUMENTS, *enumerate([*short, *borderline, long_copy], 100)])
 
 
 @pytest.mark.parametrize("n_words, percent, group_size", [(4, 85, 1), (5, 80, 5), (1, 95, 256)])

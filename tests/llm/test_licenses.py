@@ -62,8 +62,8 @@ def test_notices_are_found_inside_long_text_and_comments(spark):
 
 
 def test_own_templates_and_ties(spark):
-    own = [Template("b", "Nur für Mitglieder"), Template("a", "nur für mitglieder"), Template("c", "")]
-    found = licenses.scan_licenses(documents(spark, [(1, "NUR FÜR MITGLIEDER.")]), own)
+    own = [Template("b", "Nur für Gäste"), Template("a", "nur für gäste"), Template("c", "")]
+    found = licenses.scan_licenses(documents(spark, [(1, "NUR FÜR GÄSTE.")]), own)
     assert rows_of(found) == [(1, "a", 1.0, ["a"])]
 
 

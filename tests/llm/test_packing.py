@@ -32,7 +32,8 @@ def ids_of(tokenizer_path):
 
 @pytest.mark.parametrize("normalizer", [None, {"type": "Lowercase"}])
 def test_batches_get_the_librarys_ids(tokenizer_path, normalizer):
-    definition = json.dumps({**json.loads(read_definition(tokenizer_path)), "normalizer": normalizer})
+    stored = json.loads(read_definition(tokenizer_path))
+    definition = json.dumps({**stored, "normalizer": normalizer})
     library, tokenizer = Tokenizer.from_str(definition), BatchTokenizer(definition)
 
     @settings(deadline=None, database=None, derandomize=True, max_examples=300)

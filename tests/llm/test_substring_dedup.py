@@ -29,7 +29,8 @@ def test_the_edges_of_a_match(spark):
         (6, "9876543210" * 3),
         (7, "0123456789" * 3 + "9876543210" * 3),
     ]
-    found = {row.doc_id: row for row in remove_repeated_substrings(documents(spark, rows)).collect()}
+    trimmed = remove_repeated_substrings(documents(spark, rows))
+    found = {row.doc_id: row for row in trimmed.collect()}
     assert [doc_id for doc_id, row in sorted(found.items()) if row.n_removed] == [3, 4]
     assert (found[3].spans, found[3].kept) == ([(1, 51), (52, 102)], b"<>")
     assert (found[4].spans, found[4].kept) == ([(0, 50)], b"")
@@ -57,7 +58,8 @@ def test_every_way_of_routing_is_exact(spark, options):
 @pytest.mark.parametrize("window", [8, 13, 300])
 def test_other_window_lengths(spark, window):
     chance = random.Random(window)
-    texts = ["".join(chance.choices("aé", [window, 1], k=chance.randrange(900))) for _ in range(25)]
+    odds = [window, 1]
+    texts = ["".join(chance.choices("aé", odds, k=chance.randrange(900))) for _ in range(25)]
     assert_exact(spark, list(enumerate(texts)), window)
 
 

@@ -83,7 +83,8 @@ def test_the_library_decodes_the_query(spark, sample_dir, library):
 def test_decoding_odd_ids_and_empty_tables(spark, model_path, library):
     hello, stray_byte = library.encode("hello"), library.piece_to_id("<0xFF>")
     rows = [(1, None), (2, [1, *hello, 2]), (3, [*hello, None, 10**6]), (4, [stray_byte])]
-    decoded = subwords.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), model_path)
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
+    decoded = subwords.decode(encoded, model_path)
     assert rows_of(decoded) == [(1, ""), (2, "hello"), (3, "hello ⁇  ⁇ "), (4, "�")]
     nothing = subwords.encode(documents(spark, []), model_path)
     assert rows_of(subwords.decode(nothing, model_path)) == []

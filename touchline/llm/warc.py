@@ -13,7 +13,7 @@ import io
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain
 from string import ascii_uppercase, digits
 
 import pyarrow as pa
@@ -86,7 +86,8 @@ def deduplicate(responses: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     eligible = responses.where(F.col("payload_bytes") >= min_payload_bytes)
     # Joining two written tables lets Spark split a hot digest among tasks.
     headers = materialize(eligible.select("payload_digest", capture.alias("capture")))
-    originals = materialize(headers.groupBy("payload_digest").agg(F.max("capture").alias("original")))
+    original = F.max("capture").alias("original")
+    originals = materialize(headers.groupBy("payload_digest").agg(original))
     revisits = (
         headers.join(originals, "payload_digest")
         .select("capture.record_id", "original")
@@ -155,11 +156,10 @@ def write_archives(records: DataFrame, folder: str, file_bytes: int = 1 << 30) -
             for first in range(0, len(batch), _BATCH_ROWS)
             for row in batch.slice(first, _BATCH_ROWS).to_pylist()
         )
-        for number, opening in zip(count(), rows):
+        for number, opening in enumerate(rows):
             name = f"pages-{TaskContext.get().partitionId():06d}-{number:03d}.warc.gz"
-            members = chain(
-                [format_file_info(name, opening["date"])], map(format_record, chain([opening], rows))
-            )
+            info = format_file_info(name, opening["date"])
+            members = chain([info, format_record(opening)], map(format_record, rows))
             n_members, n_bytes = _write_file(uri, name, members, file_bytes)
             yield pa.record_batch(
                 {"path": [f"{uri}/{name}"], "n_records": [n_members - 1], "n_bytes": [n_bytes]}
