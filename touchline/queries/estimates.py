@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import rules
-from touchline.models import forecasts, ratings, styles
+from touchline.models import chances, forecasts, ratings, styles
 from touchline.models.forecasts import Forecaster, GoalForecaster, ResultForecaster
 from touchline.operators import sketches
 from touchline.operators.feeds import current_matches, settled_matches
+from touchline.operators.serving import CURRENT_YEAR, in_year
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.scratch import scratch_folder
 from touchline.sources.tables import read_table
@@ -79,6 +80,13 @@ def predict_upsets(
     return forecasts.predict_upsets(matches, cutoff)
 
 
+def simulate_tournaments(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Each team's chances of a top-two place, the final and the title in unfinished editions."""
+    latest = team_elo(spark, data_dir).groupBy("team").agg(F.max_by("rating_after", "year"))
+    matches = current_matches(in_year(read_table(spark, data_dir, "match_rows"), year))
+    return chances.tournament_chances(matches, latest)
+
+
 def cluster_team_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five playing styles, by how much teams score, concede and draw."""
     return styles.team_styles(settled_matches(read_table(spark, data_dir, "match_rows")))
