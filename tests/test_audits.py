@@ -66,7 +66,8 @@ def test_schema_drift_tells_types_apart_and_counts_explicit_nulls(answer):
 
 
 def test_unreadable_values_are_those_that_typing_drops(answer):
-    goals = [{"minute": "+3", "penalty": "true", "owngoal": "?"}, {"minute": "90+", "penalty": None}]
+    goals = [{"minute": "+3", "penalty": "true", "owngoal": "?"}]
+    goals.append({"minute": "90+", "penalty": None})
     faulty = fixture("Avon", "Bree", ["", 1, "third"], num=2**31, date="2026-02-30", goals1=goals)
     rows = [payload(document(faulty)), payload(document({"score": {"p": ["", ""]}}), year=2022)]
     assert answer("unreadable_values", raw_payloads=rows) == [

@@ -64,7 +64,7 @@ def test_a_comeback_needs_complete_timed_goals(answer):
 
 def test_coverage_compares_each_side_with_its_score(answer):
     matches = [match("Avon", "Bree", (0, 0), year=1930), match("Avon", "Bree", year=1934)]
-    matches += [match("Avon", "Bree", (0, 0), (1, 0), match_id=1), match("Cole", "Dale", match_id=2)]
+    matches += [match("Avon", "Bree", (0, 0), (1, 0), match_id=1), match("Elm", "Fen", match_id=2)]
     goals = goals_of(1, (1, "95")) * 2 + goals_of(2, (2, "5")) + goals_of(-1, (1, "5"))
     assert answer("goal_coverage", match_rows=matches, goal_rows=goals) == [
         (1, 1930, 1, 0, 0, 1, 0, "complete"),

@@ -84,5 +84,5 @@ def test_ignores_the_session_time_zone(spark, result_on, awkward_dir, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_empty_tables(result_on, empty_dir, name):
-    fixed_rows = {"quality_report": 27, "publish_marts": 5}
+    fixed_rows = {"quality_report": 27, "publish_marts": 5, "mart_catalog": 53}
     assert result_on(empty_dir).num_rows == fixed_rows.get(name, 0)

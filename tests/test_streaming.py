@@ -144,7 +144,8 @@ def test_a_second_report_leaves_the_first_pair_standing(inbox, stream, warehouse
     # The first report lies on the day before the goal, beyond the reach of the second.
     first, scored, second = (START + timedelta(minutes=minute - 10) for minute in (0, 50, 100))
     report = match("Avon", "Bree", match_id=1, reported_at=first)
-    write_tables(inbox, goal_rows=[goal("Ana", match_id=1, reported_at=scored)], match_rows=[report])
+    goals = [goal("Ana", match_id=1, reported_at=scored)]
+    write_tables(inbox, goal_rows=goals, match_rows=[report])
     assert rows_of(goal_pairs(stream, warehouse), "lag_seconds") == [(3000,)]
     deliver(inbox, "match_rows", [match("Avon", "Bree", match_id=1, reported_at=second)])
     assert rows_of(goal_pairs(stream, warehouse), "lag_seconds") == [(-3000,), (3000,)]

@@ -75,7 +75,8 @@ def test_level_teams_are_separated_by_their_meeting(answer):
 
 def test_daily_tables_list_teams_that_rest_or_have_yet_to_play(answer):
     rows = [match("Avon", "Bree"), match("Cole", "Bree", (2, 0), match_date=day(4))]
-    assert answer("standings_by_date", "match_date position team played points", match_rows=rows) == [
+    columns = "match_date position team played points"
+    assert answer("standings_by_date", columns, match_rows=rows) == [
         (day(1), 1, "Avon", 1, 3),
         (day(1), 2, "Cole", 0, 0),
         (day(1), 3, "Bree", 1, 0),

@@ -100,7 +100,7 @@ def test_a_bad_load_is_rolled_back_to_the_newest_sound_document(spark, warehouse
     load.merge_downloads(warehouse, downloads)
 
     report = roll_back(warehouse, raw, downloads)
-    assert rows_of(report, "competition_id", "action", "failures", "snapshot_id", "passed_over") == [
+    assert rows_of(report.drop("year", "fetched_at", "payload_bytes")) == [
         (1, "kept", 0, 0, 0),
         (2, "rolled back", 3, 1, 2),
         (3, "rolled back", 3, None, 1),

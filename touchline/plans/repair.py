@@ -24,7 +24,8 @@ def roll_back(warehouse: Warehouse, earlier_raw: DataFrame, downloads: DataFrame
         faulty = materialize(loaded.where("NOT sound").select(EDITION))
         versions = _tested(_versions(earlier_raw, downloads, faulty))
         versions = versions.withColumn("recency", _recency())
-        restored = materialize(first_per_group(versions.where("sound"), EDITION, [F.desc("recency")]))
+        sound = versions.where("sound")
+        restored = materialize(first_per_group(sound, EDITION, [F.desc("recency")]))
         if not restored.isEmpty():
             warehouse.displaced.replace(loaded.join(restored, EDITION, "left_semi"))
             warehouse.raw.replace(restored)

@@ -3,6 +3,7 @@
 from touchline.queries.history_sql import SNAPSHOT_CTES
 from touchline.queries.marts_sql import DOCUMENT_MART_CTES, STORED_MART_CTES
 from touchline.queries.serving_sql import SCORERS_FOR_YEAR, STANDINGS_FOR_YEAR
+from touchline.schemas import MARTS
 
 # Per model: its table expression, its required columns and its unique columns.
 _CONSTRAINTS = {
@@ -140,6 +141,110 @@ LEFT JOIN (SELECT competition_id, count(*) AS built FROM mart_rows GROUP BY 1)
     USING (competition_id)
 """
 
+REFRESH_RUN_LOG = f"""
+SELECT run_no, competition_id, stage,
+       CASE WHEN stage = 'load' THEN if(status = 'extract failed', 'failed', 'done')
+            WHEN stage = 'transform' AND status = 'tests failed' THEN 'failed'
+            WHEN status != 'published' THEN 'not run'
+            WHEN stage = 'publish' AND run_no = 1 THEN 'skipped' ELSE 'done' END AS outcome,
+       if(stage = 'load', matches_loaded, if(outcome = 'done', rows_published, NULL)) AS row_count,
+       if(stage = 'load', failed_year, NULL) AS failed_year,
+       if(stage = 'transform', failures, NULL) AS failures
+FROM ({FULL_REFRESH}), (VALUES (1), (2)) runs(run_no),
+     (VALUES ('load'), ('transform'), ('publish')) stages(stage)
+"""
+
+_AS_TEXT = {"double": "printf('%.3f', {})"}
+_COLUMN_STATISTICS = " UNION ALL ".join(
+    f"""SELECT '{mart}' AS mart, '{column}' AS column_name, '{kind}' AS data_type,
+        count(*) AS row_count, count(*) - count({column}) AS null_count,
+        count(DISTINCT {column}) AS distinct_values,
+        {_AS_TEXT.get(kind, "{}::VARCHAR").format(f"min({column})")} AS min_value,
+        {_AS_TEXT.get(kind, "{}::VARCHAR").format(f"max({column})")} AS max_value
+    FROM {mart} ANTI JOIN violations USING (competition_id)"""
+    for mart, schema in MARTS.items()
+    for column, kind in map(str.split, schema.split(","))
+)
+
+MART_CATALOG = f"WITH {STORED_MART_CTES}, {_TESTED_CTES} {_COLUMN_STATISTICS}"
+
+_WHOLE_ROWS = " UNION ALL ".join(
+    f"""SELECT competition_id, '{mart}' AS mart, to_json(whole)::VARCHAR AS content
+    FROM {mart} AS whole ANTI JOIN violations USING (competition_id)"""
+    for mart in MARTS
+)
+
+RECONCILE_TARGETS = f"""
+SELECT competition_id, mart, sum(here)::BIGINT AS rows_local, sum(there)::BIGINT AS rows_target,
+       sum(greatest(here - there, 0))::BIGINT AS only_local,
+       sum(greatest(there - here, 0))::BIGINT AS only_target,
+       CASE WHEN rows_target = 0 THEN 'missing' WHEN rows_local = 0 THEN 'orphaned'
+            WHEN bool_and(here = there) THEN 'in sync' ELSE 'stale' END AS status
+FROM (
+    SELECT competition_id, mart, count(*) FILTER (fresh) AS here, count(*) - here AS there
+    FROM (
+        (WITH {STORED_MART_CTES}, {_TESTED_CTES} SELECT *, false AS fresh FROM ({_WHOLE_ROWS}))
+        UNION ALL
+        (WITH {_MERGED_MART_CTES}, {_TESTED_CTES} SELECT *, true FROM ({_WHOLE_ROWS}))
+    )
+    GROUP BY competition_id, mart, content
+)
+GROUP BY competition_id, mart
+"""
+
+ROLL_BACK_EDITIONS = f"""
+WITH {SNAPSHOT_CTES},
+versions AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS version_id,
+           row_number() OVER (
+               PARTITION BY competition_id, year
+               ORDER BY fetched_at DESC, snapshot_id DESC NULLS FIRST
+           ) - 1 AS passed_over
+    FROM (
+        SELECT competition_id, year, fetched_at, body AS payload, snapshot_id FROM accepted
+        UNION ALL BY NAME FROM raw_payloads
+    )
+),
+documents AS (SELECT version_id AS competition_id, year, payload FROM versions),
+{DOCUMENT_MART_CTES}, {_TESTED_CTES},
+judged AS (
+    SELECT *, ifnull(n, 0) AS faults,
+           faults = 0 AND ifnull(
+               json_array_length(if(json_valid(payload), payload, NULL), '$.matches') > 0, false
+           ) AS sound
+    FROM versions LEFT JOIN (
+        SELECT competition_id AS version_id, count(*) AS n FROM violations GROUP BY 1
+    ) USING (version_id)
+)
+SELECT DISTINCT ON (competition_id, year) competition_id, year,
+       if(sound, if(passed_over = 0, 'kept', 'rolled back'), 'unrepairable') AS action,
+       arg_min(faults, passed_over) OVER (PARTITION BY competition_id, year) AS failures,
+       snapshot_id, fetched_at, strlen(payload) AS payload_bytes, passed_over
+FROM judged ORDER BY sound DESC, passed_over
+"""
+
+PRUNE_DOWNLOAD_LOG = f"""
+WITH {SNAPSHOT_CTES},
+staying AS (
+    SELECT *, fetched_at >= TIMESTAMP '2026-07-01' AS recent FROM downloads
+    WINDOW newest AS (
+        PARTITION BY competition_id, year, recent ORDER BY fetched_at DESC, snapshot_id DESC
+    )
+    QUALIFY recent OR row_number() OVER newest = 1
+        OR (verdict = 'accepted' AND count(match_count) OVER newest = 1)
+)
+FROM (
+    SELECT competition_id, year, count(*) AS rows_before,
+           ifnull(sum(strlen(body)), 0)::BIGINT AS bytes_before
+    FROM source_snapshots GROUP BY ALL
+)
+JOIN (
+    SELECT competition_id, year, count(*) AS rows_after,
+           ifnull(sum(strlen(body)), 0)::BIGINT AS bytes_after, min(fetched_at) AS oldest_kept
+    FROM staying GROUP BY ALL
+) USING (competition_id, year)
+"""
+
 INCREMENTAL_UPSETS = f"""
 SELECT competition_id, year, winner, loser, points_gap,
        count(*) FILTER (NOT updated) AS rows_before, count(*) FILTER (updated) AS rows_after

@@ -116,8 +116,8 @@ class KeyedTable:
             self.overwrite(new)
             return
         with scratch_scope():
-            differences = count_on_both_sides(old, new.select(old.columns)).where("n_left != n_right")
-            changed = materialize(differences.select(self.keys).distinct())
+            counted = count_on_both_sides(old, new.select(old.columns))
+            changed = materialize(counted.where("n_left != n_right").select(self.keys).distinct())
             if not changed.isEmpty():
                 self.replace(join_null_safe(new, changed, self.keys, "left_semi"), changed)
 

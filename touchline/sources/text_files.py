@@ -91,7 +91,8 @@ def _load(spark: SparkSession, root: Folder, pattern: str, **options: object) ->
     # By default Spark starts a task per subfolder, which costs far more than listing it.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with temporary_settings(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
-        return spark.read.load(root.path, recursiveFileLookup=True, pathGlobFilter=pattern, **options)
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        return reader.load(root.path, **options)
 
 
 def _names_below(root: Folder, uri: Column) -> Column:

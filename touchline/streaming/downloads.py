@@ -57,8 +57,8 @@ def keep_source_health(downloads: DataFrame, root: str, days: int = HEALTH_DAYS)
 
     The verdicts seen so far lie in a table partitioned by day, so no executor holds any state.
     """
-    spark = downloads.sparkSession
-    seen = KeyedTable(spark, f"{root}/source_verdicts", _SEEN, ["snapshot_id"], by_day("fetched_at"))
+    spark, daily = downloads.sparkSession, by_day("fetched_at")
+    seen = KeyedTable(spark, f"{root}/source_verdicts", _SEEN, ["snapshot_id"], daily)
     health = KeyedTable(spark, f"{root}/source_health", _HEALTH, ["window_start"])
 
     def apply(batch: DataFrame) -> None:
