@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import mix, pack, run_starts, sorted_distinct, unpack
@@ -25,8 +25,10 @@ from touchline.llm.corpus import doc_id, text_hash, whole_text
 LOT_BYTES = 6 << 20
 
 _ROW_BYTES = 64
+# Beyond this, a task works through several lots, one at a time.
+_MAX_TASKS = 1 << 17
 _MOST = np.iinfo(np.uint32).max
-_ANSWER = "lot bigint, bucket bigint, counts binary, holders binary"
+_ANSWER = "lot bigint, bucket int, counts binary, holders binary"
 
 
 class Lot(NamedTuple):
@@ -78,13 +80,14 @@ class Lots:
         self.total_bytes = size or 0
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(ceil(self.total_bytes / lot_bytes), partitions)
-        self._rows = rows.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text_hash"), self.count))
+        rows = rows.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text_hash"), self.count))
+        self._lots = self._grouped(rows, "lot")
 
     def meet(
         self, mail: DataFrame, work: Callable[[Lot, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``work`` on each lot together with the rows of ``mail`` that name it as ``lot``."""
-        groups = self._rows.groupBy("lot").cogroup(mail.groupBy("lot"))
+        groups = self._lots.cogroup(self._grouped(mail, "lot"))
         return groups.applyInArrow(lambda rows, received: work(Lot.of(rows), received), schema)
 
     def with_census(
@@ -115,8 +118,14 @@ class Lots:
             found = [unpack(answers[name], np.uint32)[0][places] for name in Answers._fields]
             return work(lot, tokens, Answers(*found))
 
-        questions = self._rows.groupBy("lot").applyInArrow(ask, f"{_ANSWER}, tokens binary")
-        return self.meet(questions.groupBy("bucket").applyInArrow(answer, _ANSWER), listen, schema)
+        questions = self._lots.applyInArrow(ask, f"{_ANSWER}, tokens binary")
+        answers = self._grouped(questions, "bucket").applyInArrow(answer, _ANSWER)
+        return self.meet(answers, listen, schema)
+
+    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Give lots or buckets to tasks in turn. Hashing so few keys would load them unevenly."""
+        numbered = rows.withColumn(number, F.col(number).cast("int"))
+        return numbered.repartitionById(min(self.count, _MAX_TASKS), number).groupBy(number)
 
 
 def _questions(lot: Lot, tokens: Tokens, n_buckets: int, name_holders: bool) -> pa.Table:
@@ -128,7 +137,7 @@ def _questions(lot: Lot, tokens: Tokens, n_buckets: int, name_holders: bool) ->
     # A holder travels as the low bits of its place in the lot; the bucket knows which lot it is.
     holders = (holdings[firsts] * name_holders).astype(np.uint16)
 
-    buckets = ((distinct >> 32) * n_buckets >> 32).astype(np.int64)
+    buckets = ((distinct >> 32) * n_buckets >> 32).astype(np.int32)
     starts = run_starts(buckets)
     offsets = np.append(starts, len(distinct))
     return pa.table(

@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounded, pack
-from touchline.llm.corpus import utf8_texts
+from touchline.llm.corpus import doc_id, whole_text
 from touchline.llm.tokenizing import TOKEN, BatchTokenizer, read_definition
 from touchline.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def pack_documents(
         f"sequence(first DIV {sequence_length}, (first + doc_tokens - 1) DIV {sequence_length})"
     )
 
-    def piece(sequence_id):
+    def piece(sequence_id: Column) -> Column:
         window_start = sequence_id * sequence_length
         start = F.greatest(window_start, first) - first
         length = F.least(window_start + sequence_length - first, F.col("doc_tokens")) - start
@@ -113,5 +113,6 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             position += len(ids)
 
     schema = "doc_id bigint, position bigint, doc_tokens bigint, ids binary"
-    tokens = utf8_texts(docs).coalesce(_MAX_PARTITIONS).mapInArrow(tokenize, schema)
-    return tokens.withColumn("part", F.spark_partition_id())
+    valid_text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
+    rows = docs.select(doc_id(), valid_text).coalesce(_MAX_PARTITIONS)
+    return rows.mapInArrow(tokenize, schema).withColumn("part", F.spark_partition_id())

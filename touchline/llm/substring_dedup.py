@@ -43,6 +43,7 @@ _SPAN = "lot bigint, start bigint, end bigint"
 _PIECE = f"{_SPAN}, route bigint, rank bigint, piece binary"
 # Bounds the runs of one byte in a shard, which induction can only follow step by step.
 _WINDOWS_PER_PIECE = 2048
+_SMALLEST_CROWD = 1000
 _SEPARATOR = 0xFF
 _BATCH_BYTES = 1 << 20
 
@@ -52,7 +53,7 @@ def remove_repeated_substrings(
     min_bytes: int = 50,
     corpus_bytes_per_shard: int = 16 << 20,
     few: int = 32,
-    crowd: int = 50_000,
+    crowd: int | None = None,
     lot_bytes: int = LOT_BYTES,
 ) -> DataFrame:
     """Remove each byte covered by a window that also starts in a document with a smaller id.
@@ -68,6 +69,8 @@ def remove_repeated_substrings(
     if not 8 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must lie between 8 and {MAX_DEPTH}")
     lots = Lots(docs, lot_bytes)
+    # By default, the pieces of one anchor may weigh about as much as one lot.
+    crowd = crowd or max(lots.total_bytes // lots.count // min_bytes, _SMALLEST_CROWD)
     pieces = lots.with_census(
         partial(_anchors, window=min_bytes),
         partial(_route_pieces, window=min_bytes, few=min(few, crowd), crowd=crowd),

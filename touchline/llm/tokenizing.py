@@ -39,8 +39,7 @@ class BatchTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the UTF-8 texts, and the offsets at which each text's ids start."""
         if not self._by_word:
-            rows = [self._ids([text.as_py()]) for text in texts]
-            return np.concatenate([np.empty(0, TOKEN), *rows]), offsets_of(list(map(len, rows)))
+            return self._encode_each(texts)
 
         data, text_starts = unpack(texts)
         word_starts = sorted_distinct(np.concatenate([text_starts, _safe_cuts(data)]))
@@ -49,25 +48,23 @@ class BatchTokenizer:
         return ids, id_starts[np.searchsorted(word_starts, text_starts)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        parts, word_bytes = [np.empty(0, TOKEN)], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            parts.append(self._ids(some))
-            word_bytes += [len(word.decode(errors="replace").encode()) for word in some]
-        ids = np.concatenate(parts)
-        return pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(word_bytes)))
-
-    def _ids(self, parts: list[bytes]) -> np.ndarray:
-        """The ids of several strings, each encoded on its own, in one array."""
-        strings = [part.decode(errors="replace") for part in parts]
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [strings], is_pretokenized=True, add_special_tokens=False
-        )
-        return np.array(encoding.ids, TOKEN)
+        """The packed ids of each word. Words are handed over joined wherever that is safe."""
+        data, starts = unpack(words)
+        is_joined = np.isin(starts, _safe_cuts(data), kind="table")
+        is_joined[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_each(pack(data, starts[~is_joined]))
+        return pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), starts))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        rows = []
+        for text in texts.cast(pa.string()):
+            [encoding] = self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)
+            rows.append(np.array(encoding.ids, TOKEN))
+        return np.concatenate([np.empty(0, TOKEN), *rows]), offsets_of([len(row) for row in rows])
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow a visible character. Bytes up to 0xAF may end a wide space."""
+    """The spaces that follow visible ASCII or U+00C0 to U+07FF, none of which is white space."""
     spaces = np.flatnonzero(data[2:] == 0x20) + 2
     last, lead = data[spaces - 1], data[spaces - 2]
     return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead < 0xE0))]
@@ -80,11 +77,12 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(map(definition["model"].get, ["continuing_subword_prefix", "end_of_word_suffix"]))
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
         and all(_stays_within_a_word(token) for token in definition["added_tokens"])
     )
 
 
 def _stays_within_a_word(added_token: dict) -> bool:
-    text = added_token["content"]
-    return text.isascii() and " " not in text and not (added_token["lstrip"] or added_token["rstrip"])
+    text, strips = added_token["content"], added_token["lstrip"] or added_token["rstrip"]
+    return text.isascii() and " " not in text and not strips
