@@ -87,3 +87,15 @@ def test_the_query_has_the_checksums_of_the_librarys_ids(spark, sample_dir, ids_
 def test_an_empty_table(spark, tokenizer_path):
     pieces = packing.pack_documents(documents(spark, []), tokenizer_path, 1)
     assert rows_of(packing.assemble_sequences(pieces, 0)) == []
+
+
+@pytest.mark.parametrize("cache_bytes", [0, 200, 1 << 20])
+def test_ids_do_not_depend_on_the_words_of_earlier_batches(tokenizer_path, cache_bytes):
+    library = Tokenizer.from_file(tokenizer_path)
+    tokenizer = BatchTokenizer(library.to_str(), cache_bytes)
+    many = " ".join(f"word{number}" for number in range(700))
+    batches = [["one two"], ["one two"], [""], ["two one", "", many], ["été two  one\n"], [many]]
+    for texts in batches:
+        ids, offsets = tokenizer.encode(pa.array([text.encode() for text in texts]))
+        found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]

@@ -23,10 +23,11 @@ class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, uncut and unpadded.
 
     A plain byte-level tokenizer never joins a word to the space that follows it. For those, each
-    distinct word of a batch is encoded only once, which is several times faster.
+    distinct word is encoded only once, which is several times faster. Words are remembered from
+    batch to batch, and forgotten once they and their ids take more than ``cache_bytes``.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = 32 << 20):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -35,6 +36,8 @@ class BatchTokenizer:
         # A byte-level vocabulary spells every byte with one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._cache_bytes = cache_bytes
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the UTF-8 texts, and the offsets at which each text's ids start."""
@@ -43,10 +46,24 @@ class BatchTokenizer:
 
         data, text_starts = unpack(texts)
         word_starts = sorted_distinct(np.concatenate([text_starts, _safe_cuts(data)]))
-        words = pack(data, word_starts).dictionary_encode()
-        ids, id_starts = unpack(self._encode_words(words.dictionary).take(words.indices), TOKEN)
+        ids, id_starts = unpack(self._look_up(pack(data, word_starts)), TOKEN)
         return ids, id_starts[np.searchsorted(word_starts, text_starts)]
 
+    def _forget_words(self) -> None:
+        self._words = self._word_ids = pack(np.empty(0, np.uint8), np.zeros(1, np.int64))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, of which only the new ones are encoded."""
+        if self._words.nbytes + self._word_ids.nbytes > self._cache_bytes:
+            self._forget_words()
+        n_known = len(self._words)
+        # Words are numbered in order of first appearance, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        if len(new := numbered.dictionary[n_known:]):
+            self._words = numbered.dictionary
+            self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        return self._word_ids.take(numbered.indices[n_known:])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Words are handed over joined wherever that is safe."""
         data, starts = unpack(words)
