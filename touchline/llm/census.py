@@ -10,24 +10,26 @@ Within a bucket, tokens are told apart by 32 bits. Two that agree share their to
 can be too high but never too low, and is the same for all holders of a token.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import mix, pack, run_starts, sorted_distinct, unpack
-from touchline.llm.corpus import doc_id, text_hash, whole_text
+from touchline.llm.corpus import doc_id, first_of_each, text_hash, whole_text
 
 LOT_BYTES = 6 << 20
 
+_DOCUMENT_KEY = ["doc_id", "text_hash"]
 _ROW_BYTES = 64
 # Beyond this, a task works through several lots, one at a time.
 _MAX_TASKS = 1 << 17
 _MOST = np.iinfo(np.uint32).max
+_DOCUMENT = "doc_id bigint, text_hash bigint, text binary"
 _ANSWER = "lot bigint, bucket int, counts binary, holders binary"
 
 
@@ -51,7 +53,6 @@ class Lot(NamedTuple):
         ranks = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         hashes = rows["text_hash"].to_numpy()
         order = np.lexsort((hashes, unnamed, ranks))
-        order = order[run_starts(ranks[order], unnamed[order], hashes[order])]
         ids, texts = rows["doc_id"].take(order), rows["text"].take(order)
         return cls(rows["lot"][0].as_py(), ids, hashes[order], ranks[order], *unpack(texts))
 
@@ -72,7 +73,11 @@ class Answers(NamedTuple):
 
 
 class Lots:
-    """A corpus dealt into lots. All steps of one query share a single shuffle of the texts."""
+    """A corpus dealt into lots. All steps of one query share a single shuffle of the texts.
+
+    Rows that repeat both id and text are one document. They are thinned out before the shuffle and
+    reduced to one after it, so however many there are, they swell no lot.
+    """
 
     def __init__(self, docs: DataFrame, lot_bytes: int = LOT_BYTES):
         rows = docs.select(doc_id(), text_hash(), whole_text().cast("binary").alias("text"))
@@ -80,14 +85,16 @@ class Lots:
         self.total_bytes = size or 0
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(ceil(self.total_bytes / lot_bytes), partitions)
-        rows = rows.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text_hash"), self.count))
-        self._lots = self._grouped(rows, "lot")
+        rows = rows.mapInArrow(_distinct_within_batches, _DOCUMENT)
+        rows = rows.withColumn("lot", F.pmod(F.xxhash64(*_DOCUMENT_KEY), self.count))
+        single = first_of_each(self._dealt(rows, "lot"), ["lot", *_DOCUMENT_KEY], F.length("text"))
+        self._lots = single.groupBy("lot")
 
     def meet(
         self, mail: DataFrame, work: Callable[[Lot, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``work`` on each lot together with the rows of ``mail`` that name it as ``lot``."""
-        groups = self._lots.cogroup(self._grouped(mail, "lot"))
+        groups = self._lots.cogroup(self._dealt(mail, "lot").groupBy("lot"))
         return groups.applyInArrow(lambda rows, received: work(Lot.of(rows), received), schema)
 
     def with_census(
@@ -119,13 +126,23 @@ class Lots:
             return work(lot, tokens, Answers(*found))
 
         questions = self._lots.applyInArrow(ask, f"{_ANSWER}, tokens binary")
-        answers = self._grouped(questions, "bucket").applyInArrow(answer, _ANSWER)
+        answers = self._dealt(questions, "bucket").groupBy("bucket").applyInArrow(answer, _ANSWER)
         return self.meet(answers, listen, schema)
 
-    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+    def _dealt(self, rows: DataFrame, number: str) -> DataFrame:
         """Give lots or buckets to tasks in turn. Hashing so few keys would load them unevenly."""
         numbered = rows.withColumn(number, F.col(number).cast("int"))
-        return numbered.repartitionById(min(self.count, _MAX_TASKS), number).groupBy(number)
+        return numbered.repartitionById(min(self.count, _MAX_TASKS), number)
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of each batch."""
+    for batch in batches:
+        ids = batch["doc_id"]
+        keys = [np.asarray(key) for key in (batch["text_hash"], ids.is_null(), ids.fill_null(0))]
+        order = np.lexsort(keys)
+        firsts = order[run_starts(*(key[order] for key in keys))]
+        yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
 
 def _questions(lot: Lot, tokens: Tokens, n_buckets: int, name_holders: bool) -> pa.Table:

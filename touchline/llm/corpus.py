@@ -44,13 +44,15 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``doc_id`` and ``text_hash`` in ``chosen``."""
     rows = docs.select(F.struct(doc_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
     keys = chosen.select(F.struct("doc_id", "text_hash").alias("key"))
-    repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
-    return (
-        rows.join(keys, "key", "left_semi")
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where(F.col("repeat") == 1)
-        .select("row.*")
-    )
+    # Repeats go before the join, so that each task sends only one copy of a much repeated row.
+    single = first_of_each(rows, ["key"], F.col("row").dropFields("text").cast("string"))
+    return single.join(keys, "key", "left_semi").select("row.*")
+
+
+def first_of_each(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    """The first row for each value of ``keys``. Spark drops the others without holding them."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 @contextmanager
