@@ -1,6 +1,9 @@
 """Licence scans against a comparison of every passage with every template."""
 
 import re
+import textwrap
+from functools import cache
+from itertools import combinations
 
 import pytest
 
@@ -18,13 +21,16 @@ from touchline.llm import licenses, queries
 from touchline.llm.license_templates import TEMPLATES, Template
 
 
+@cache
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower())
     return set(zip(words, words[1:]))
 
 
 def closest(text, min_dice):
-    passages = [bigrams(part) for part in [text, *re.split(r"(?<=[.!?])\s+", text)]]
+    pieces = re.split(r"(?<=[.!?])\s+|\n", text)
+    runs = combinations(range(len(pieces) + 1), 2)
+    passages = [bigrams(" ".join(pieces[start:end])) for start, end in runs]
     scores = [
         (-2 * len(passage & wanted) / (len(passage) + len(wanted)), name)
         for name, wanted in [(name, bigrams(wording)) for name, wording in TEMPLATES]
@@ -61,6 +67,31 @@ def test_notices_are_found_inside_long_text_and_comments(spark):
     ]
 
 
+def test_wrapped_licences_are_found_in_text_without_blank_lines(spark):
+    cases = [(*template, width) for template in TEMPLATES[-9:] for width in (12, 40, 72)]
+    texts = [
+        f"{prose(1, 500)}\n{textwrap.fill(text, width, break_long_words=False)}\n{prose(2, 500)}"
+        for _, text, width in cases
+    ]
+    found = licenses.scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(found) == [(n, name, 1.0, [name]) for n, (name, _, _) in enumerate(cases)]
+
+
+def test_neighbouring_nested_and_repeated_notices_are_all_listed(spark):
+    mit = textwrap.wrap(TEMPLATES[-2].text, 60)
+    texts = [
+        "\n".join([*mit, "Also licensed under CC BY-NC 4.0.", "Thank you."]),
+        "\n".join([*mit[:3], "All rights reserved.", *mit[3:]]),
+        "Released under\nthe MIT License.\n" * 5000,
+    ]
+    found = licenses.scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "licenses") == [
+        (0, ["CC-BY-NC-4.0", "MIT"]),
+        (1, ["LicenseRef-All-Rights-Reserved", "MIT"]),
+        (2, ["MIT"]),
+    ]
+
+
 def test_own_templates_and_ties(spark):
     own = [Template("b", "Nur für Gäste"), Template("a", "nur für gäste"), Template("c", "")]
     found = licenses.scan_licenses(documents(spark, [(1, "NUR FÜR GÄSTE.")]), own)

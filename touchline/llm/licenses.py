@@ -1,12 +1,15 @@
 """Recognising licences, with Spark's built-in functions only and without a shuffle.
 
-A licence may fill a document or be one sentence of it, so the whole text and each paragraph, line
-and sentence is a *passage*. Passages and templates are normalised to sets of word bigrams and
-compared by the Dice coefficient, 2 * |A & B| / (|A| + |B|). Two exact bounds avoid most of that:
+A licence may fill a document, be one sentence of it or be wrapped over some of its lines. So a text
+is cut into *pieces* at the end of every line and sentence, and each run of consecutive pieces is a
+*passage*. Passages and templates are normalised to sets of word bigrams and compared by the Dice
+coefficient, 2 * |A & B| / (|A| + |B|). Exact bounds avoid most of that:
 
-- Dice is at most 2 * min(|A|, |B|) / (|A| + |B|), which rules out templates of another size.
 - A match lacks only a small share of the template's bigrams. So it holds one of any *anchor* words
   that together touch more than that share, and text without an anchor is passed over.
+- For the same reason, a template is ruled out if the whole text holds too little of it.
+- With f bigrams that are foreign to B, Dice is at most 2 * |B| / (2 * |B| + f), however the passage
+  goes on. This ends a run.
 """
 
 import json
@@ -23,13 +26,15 @@ from touchline.llm.license_templates import TEMPLATES, Template
 _WORD = r"[\p{L}\p{N}]+"
 # A copyright statement names a holder, who differs from copy to copy. It ends with its sentence.
 _COPYRIGHT = r"copyright *(?:\(c\)|©)? *[0-9]{4}[^.\n]*"
-_PASSAGE_BREAKS = (r"\n[ \t\r#*/]*\n", r"\n", r"(?<=[.!?])\s+|\n")
+_PIECE_BREAK = r"(?<=[.!?])\s+|\n"
 # Frequent words, which make poor anchors.
 _STOP_WORDS = frozenset(
     "a all an and any are as at be by for from in is it not of on one or that the this to was "
     "with you".split()
 )
 _INDEX = "array<struct<license: string, bigrams: array<string>>>"
+_RUNS = "array<struct<start: int, known: array<string>, foreign: array<string>>>"
+_MATCHES = "array<struct<rank: struct<order: double, license: string>, size: int, end: int>>"
 
 
 def scan_licenses(
@@ -37,35 +42,40 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row, with the licences whose templates its passages resemble.
 
-    Each passage counts for its closest template, if that reaches ``min_dice``. ``licenses`` lists
-    them all in order of name; ``license`` and ``dice`` are those of the closest match, and a tie
-    goes to the first name. Without a match, as for a null or empty text, the list is empty and the
-    other two are null. Repeated rows and rows without an id are scanned like any other.
+    Each passage counts for its closest template, if that reaches ``min_dice`` and no overlapping
+    passage is a better reading of the same words. ``licenses`` lists them all in order of name;
+    ``license`` and ``dice`` are those of the closest match, and a tie goes to the first name.
+    Without a match, as for a null or empty text, the list is empty and the other two are null.
+    Repeated rows and rows without an id are scanned like any other.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     index = _index_templates(docs.sparkSession, templates)
     anchors = sorted({word for entry in index for word in _anchors(entry["bigrams"], min_dice)})
-    known = F.from_json(F.lit(json.dumps(index)), _INDEX)
+    vocabulary = sorted({bigram for entry in index for bigram in entry["bigrams"]})
+    indexed = F.from_json(F.lit(json.dumps(index)), _INDEX)
 
-    def anchored(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(anchors))
+    def within_reach(held: Column) -> Column:
+        def enough(template: Column) -> Column:
+            shared = F.size(F.array_intersect(held, template["bigrams"]))
+            return let(shared, lambda size: _dice(size, size, template) >= min_dice)
 
-    def closest(passage: Column) -> Column:
-        return let(_bigrams(passage), lambda bigrams: _closest(bigrams, known, min_dice))
+        return F.filter(indexed, enough)
 
     def matches(text: Column) -> Column:
-        passages = F.concat(F.array(text), *[F.split(text, gap) for gap in _PASSAGE_BREAKS])
-        scored = F.transform(F.filter(F.array_distinct(passages), anchored), closest)
-        accepted = F.filter(scored, lambda match: match["dice"] >= min_dice)
-        return F.when(anchored(text), accepted).otherwise(F.array())
+        def search(candidates: Column) -> Column:
+            return F.when(F.size(candidates) > 0, _search(text, candidates, min_dice))
+
+        anchored = F.exists(_words(text), lambda word: word.isin(anchors))
+        held = F.filter(_bigrams(text), lambda bigram: bigram.isin(vocabulary))
+        return F.coalesce(F.when(anchored, let(let(held, within_reach), search)), F.array())
 
     found = docs.select(doc_id(), let(_normalised(whole_text()), matches).alias("matches"))
     best = F.array_min("matches")
     return found.select(
         "doc_id",
         best["license"].alias("license"),
-        best["dice"].alias("dice"),
+        (-best["order"]).alias("dice"),
         F.sort_array(F.array_distinct(F.col("matches.license"))).alias("licenses"),
     )
 
@@ -80,32 +90,138 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.size(words))
-        return F.transform(seconds, lambda second, index: F.concat_ws(" ", words[index], second))
+    return let(_words(text), _pairs)
+
+
+def _pairs(words: Column) -> Column:
+    seconds = F.slice(words, 2, F.size(words))
+    pairs = F.transform(seconds, lambda second, index: F.concat_ws(" ", words[index], second))
+    return F.array_distinct(pairs)
+
+
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + F.size(template["bigrams"]))
+
+
+def _search(text: Column, templates: Column, min_dice: float) -> Column:
+    """The ranks of a text's matches, from one walk that extends all open runs piece by piece."""
+
+    def walk(pieces: Column, largest: Column) -> Column:
+        def state(runs: Column, kept: Column) -> Column:
+            return F.struct(runs.alias("runs"), kept.alias("kept"))
+
+        def may_match(run: Column) -> Column:
+            return 2 * largest / (2 * largest + F.size(run["foreign"])) >= min_dice
+
+        def step(before: Column, piece: Column) -> Column:
+            def scored(runs: Column) -> Column:
+                closest = F.transform(runs, lambda run: _closest(run, templates, min_dice))
+                accepted = F.filter(closest, lambda match: -match["rank"]["order"] >= min_dice)
+                end = piece["alone"]["start"]
+                return state(runs, let(accepted, lambda new: _kept(before["kept"], new, runs, end)))
+
+            return let(F.filter(_extended(before["runs"], piece), may_match), scored)
+
+        empty = state(F.array().cast(_RUNS), F.array().cast(_MATCHES))
+        return F.aggregate(pieces, empty, step)["kept"]["rank"]
+
+    vocabulary = F.array_distinct(F.flatten(templates["bigrams"]))
+    sizes = F.transform(templates, lambda template: F.size(template["bigrams"]))
+    pieces = let(vocabulary, lambda known: _pieces(text, known))
+    return let(F.array_max(sizes), lambda largest: walk(pieces, largest))
+
+
+def _run(start: Column, known: Column, foreign: Column) -> Column:
+    """A passage: its first piece, its bigrams that some template has, and its other bigrams."""
+    return F.struct(start.alias("start"), known.alias("known"), foreign.alias("foreign"))
+
+
+def _size(run: Column) -> Column:
+    return F.size(run["known"]) + F.size(run["foreign"])
+
+
+def _pieces(text: Column, vocabulary: Column) -> Column:
+    """Each piece that has words, ``alone`` and ``joined`` to the last word before it."""
 
-    return F.array_distinct(let(_words(text), pairs))
+    def as_run(start: Column, words: Column) -> Column:
+        def divided(bigrams: Column) -> Column:
+            shared = F.array_intersect(vocabulary, bigrams)
+            return let(shared, lambda known: _run(start, known, F.array_except(bigrams, known)))
 
+        return let(let(words, _pairs), divided)
 
-def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
-    """The best of the templates that are of a possible size; null if there is none."""
+    def described(pieces: Column) -> Column:
+        def piece(words: Column, index: Column) -> Column:
+            lead = F.coalesce(F.slice(F.get(pieces, index - 1), -1, 1), F.array())
+            joined = as_run(index, F.concat(lead, words))
+            return F.struct(as_run(index, words).alias("alone"), joined.alias("joined"))
 
-    def dice(template: Column, shared: Column) -> Column:
-        return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+        return F.transform(pieces, piece)
+
+    pieces = F.transform(F.split(text, _PIECE_BREAK), _words)
+    return let(F.filter(pieces, lambda words: F.size(words) > 0), described)
+
+
+def _extended(runs: Column, piece: Column) -> Column:
+    """The runs that end with a piece, the longest first.
+
+    Each holds the next, so two of one size have the same bigrams. Only the later one stays, which
+    keeps the number of runs bounded in text that repeats itself.
+    """
+
+    def longer(run: Column) -> Column:
+        parts = (F.array_union(run[part], piece["joined"][part]) for part in ("known", "foreign"))
+        return _run(run["start"], *parts)
+
+    def distinct(grown: Column) -> Column:
+        return F.filter(grown, lambda run, at: ~_size(run).eqNullSafe(_size(F.get(grown, at + 1))))
+
+    return let(F.concat(F.transform(runs, longer), F.array(piece["alone"])), distinct)
+
+
+def _closest(run: Column, templates: Column, min_dice: float) -> Column:
+    """A run's match with the best of the templates of a possible size; null if there is none."""
 
     def possible(template: Column) -> Column:
-        return dice(template, F.least(F.size(bigrams), F.size(template["bigrams"]))) >= min_dice
+        most = F.least(F.size(run["known"]), F.size(template["bigrams"]))
+        return _dice(most, _size(run), template) >= min_dice
 
     def scored(template: Column) -> Column:
-        name = template["license"].alias("license")
-        return let(
-            dice(template, F.size(F.array_intersect(bigrams, template["bigrams"]))),
-            lambda score: F.struct((-score).alias("order"), name, score.alias("dice")),
-        )
+        shared = F.size(F.array_intersect(run["known"], template["bigrams"]))
+        order = -_dice(shared, _size(run), template)
+        rank = F.struct(order.alias("order"), template["license"].alias("license"))
+        return F.struct(rank.alias("rank"), _size(run).alias("size"), run["start"].alias("start"))
 
     return F.array_min(F.transform(F.filter(templates, possible), scored))
 
 
+def _kept(earlier: Column, new: Column, runs: Column, end: Column) -> Column:
+    """The matches so far, with the new ones that end at the piece ``end``.
+
+    Part of one licence often resembles a related one, so of two overlapping matches the closer one
+    stays. A notice does not displace a licence of more than twice its size in which it stands.
+    """
+
+    def beats(one: Column, other: Column) -> Column:
+        return (one["rank"] <= other["rank"]) & (2 * one["size"] >= other["size"])
+
+    def ending(match: Column, at: Column) -> Column:
+        return F.struct(match["rank"].alias("rank"), match["size"].alias("size"), at.alias("end"))
+
+    def admit(kept: Column, match: Column) -> Column:
+        beaten = F.exists(kept, lambda old: (old["end"] >= match["start"]) & beats(old, match))
+        others = F.filter(kept, lambda old: (old["end"] < match["start"]) | ~beats(match, old))
+        return F.when(beaten, kept).otherwise(F.concat(others, F.array(ending(match, end))))
+
+    def rounded(old: Column) -> Column:
+        # An end only tells which open runs overlap, so repeats of a notice can share one entry.
+        starts = F.filter(runs["start"], lambda start: start <= old["end"])
+        return ending(old, F.coalesce(F.array_max(starts), F.lit(-1)))
+
+    merged = F.aggregate(F.sort_array(new), F.array_distinct(F.transform(earlier, rounded)), admit)
+    return F.when(F.size(new) > 0, merged).otherwise(earlier)
+
+
 def _index_templates(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """Each template's bigrams, from the very expressions that documents go through."""
     given = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>")
