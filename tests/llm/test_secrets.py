@@ -1,6 +1,7 @@
 """Secret scans. Every credential in this file is made up for the test."""
 
 import random
+from base64 import b64encode, urlsafe_b64encode
 from collections import Counter
 from math import log2
 
@@ -72,6 +73,26 @@ def test_entropy_finds_a_key_inside_padding_but_no_long_word(spark):
     assert kinds_found(spark, RANDOM_KEY, buried, *harmless) == [["entropy"], ["entropy"], [], []]
 
 
+@pytest.mark.parametrize("encode", [b64encode, lambda raw: urlsafe_b64encode(raw).rstrip(b"=")])
+def test_random_keys_of_15_to_32_bytes_are_redacted(spark, encode):
+    # The keys are made up for the test, from a seeded generator.
+    chance, sizes = random.Random(1), range(15, 33)
+    rows = [(n, f"use {encode(chance.randbytes(n)).decode()} now") for n in [*sizes] * 500]
+    redacted = rows_of(secrets.redact_secrets(documents(spark, rows), "#"), "doc_id", "text")
+    found = Counter(size for size, text in redacted if text == "use # now")
+    assert min(found[size] for size in sizes) >= 0.96 * 500
+
+
+def test_short_keys_with_signs_are_told_from_paths_and_identifiers(spark):
+    keys = ["q7Zp2LxV9b+k4RmW8sYc", "qZpLxVbTk_RmWsYcHnDf"]
+    harmless = [
+        "/usr/lib/python3/dist-packages",
+        "Report_2024-Q3_Final-Draft",
+        "toUpperCaseWithLocale",
+    ]
+    assert kinds_found(spark, *keys, *harmless) == [["entropy"], ["entropy"], [], [], []]
+
+
 def test_the_allow_list_suppresses_only_entropy(spark):
     assert kinds_found(spark, f"sha256-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE") == [[], []]
     assert kinds_found(spark, HEX_KEY) == [["hex", "entropy"]]

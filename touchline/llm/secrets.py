@@ -32,11 +32,16 @@ class Pattern(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet, and the bits per character from which a window of it counts as random."""
+    """An alphabet, and the bits per character from which a window of it counts as random.
+
+    Long words and long numbers are varied enough too, so a run must also match every expression
+    in ``mixture``. By default, it must mix letters with digits.
+    """
 
     alphabet: str
     window: int
     min_bits: float
+    mixture: tuple[str, ...] = ("[0-9]", "[A-Za-z]")
 
 
 PATTERNS = {
@@ -51,12 +56,19 @@ PATTERNS = {
 ENTROPY = "entropy"
 KINDS = (*PATTERNS, ENTROPY)
 
+_BASE64 = ascii_letters + digits + "+/_-"
+# Over 20 characters, paths and identifiers are as varied as keys. What sets a key apart is that
+# it changes between digits, capitals and small letters where no word begins, and more than once.
+_ODD_CHANGE = "[0-9](?=[a-z])|[a-z0-9](?=[A-Z](?![a-z]{2}))|[A-Z](?=[A-Z][a-z](?![a-z]{2}))"
+_UNLIKE_WORDS = ("[a-z]", "[A-Z]", f"(?:{_ODD_CHANGE}).*?(?:{_ODD_CHANGE})")
+
 # Each limit lies two to three standard deviations below the mean of a random window.
 CHARACTER_CLASSES = (
     CharacterClass(hexdigits, window=24, min_bits=3.0),
     CharacterClass(ascii_uppercase + digits, window=20, min_bits=3.45),
     CharacterClass(ascii_letters + digits, window=20, min_bits=3.75),
-    CharacterClass(ascii_letters + digits + "+/_-", window=32, min_bits=4.3),
+    CharacterClass(_BASE64, window=32, min_bits=4.3),
+    CharacterClass(_BASE64, window=20, min_bits=3.65, mixture=_UNLIKE_WORDS),
 )
 
 # Candidates that look random but are no secrets: UUIDs, integrity hashes, placeholders, alphabets.
@@ -156,8 +168,9 @@ def peak_entropy(run: Column, kind: CharacterClass) -> Column:
 
 def _has_random_run(candidate: Column, kind: CharacterClass) -> Column:
     def is_random(run: Column) -> Column:
-        # Long words and long numbers are varied enough too, but do not mix letters with digits.
-        mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
+        mixed = F.lit(True)
+        for ingredient in kind.mixture:
+            mixed &= run.rlike(ingredient)
         return mixed & (peak_entropy(run, kind) >= kind.min_bits)
 
     runs = f"[{re.escape(kind.alphabet)}]{{{kind.window},}}"
