@@ -4,6 +4,7 @@ import re
 import textwrap
 from functools import cache
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -27,14 +28,20 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+@cache
+def required(wording):
+    return set().union(*map(bigrams, re.findall(r"(?s)\[\[(.*?)\]\]", wording)))
+
+
 def closest(text, min_dice):
     pieces = re.split(r"(?<=[.!?])\s+|\n", text)
     runs = combinations(range(len(pieces) + 1), 2)
     passages = [bigrams(" ".join(pieces[start:end])) for start, end in runs]
     scores = [
         (-2 * len(passage & wanted) / (len(passage) + len(wanted)), name)
-        for name, wanted in [(name, bigrams(wording)) for name, wording in TEMPLATES]
+        for name, wanted, needed in [(name, bigrams(t), required(t)) for name, t in TEMPLATES]
         for passage in passages
+        if needed <= passage
     ]
     score, name = min(scores)
     return (name, pytest.approx(-score)) if -score >= min_dice else (None, None)
@@ -92,6 +99,35 @@ def test_neighbouring_nested_and_repeated_notices_are_all_listed(spark):
     ]
 
 
+def test_published_licence_texts_get_their_own_name_and_no_other(spark):
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    cases = [(file.stem, file.read_text(encoding="utf-8")) for file in files]
+    cases += [
+        (name, f"{prose(1, 300)}\n{textwrap.fill(' '.join(text.split()))}\n{prose(2, 300)}")
+        for name, text in cases
+    ]
+    found = licenses.scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    rows = rows_of(found, "doc_id", "license", "licenses")
+    stated = [(best, set(names) - {"LicenseRef-All-Rights-Reserved"}) for _, best, names in rows]
+    assert files and stated == [(name, {name}) for name, _ in cases]
+
+
+def test_usual_notices_and_headers_need_the_name_of_their_licence(spark):
+    notices = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Widget is distributed under the terms of the Apache License 2.0.": ["Apache-2.0"],
+        "This library is released under the 3-clause BSD license.": ["BSD-3-Clause"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives "
+        "4.0 International License.": ["CC-BY-NC-ND-4.0"],
+        "Widget is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU Affero General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version.": ["AGPL-3.0"],
+        "This project is licensed under the terms of the Zlib License.": [],
+    }
+    found = licenses.scan_licenses(documents(spark, enumerate(notices)))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(notices.values()))
+
+
 def test_own_templates_and_ties(spark):
     own = [Template("b", "Nur für Gäste"), Template("a", "nur für gäste"), Template("c", "")]
     found = licenses.scan_licenses(documents(spark, [(1, "NUR FÜR GÄSTE.")]), own)

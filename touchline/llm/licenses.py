@@ -21,18 +21,19 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import let
 from touchline.llm.corpus import doc_id, whole_text
-from touchline.llm.license_templates import TEMPLATES, Template
+from touchline.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, Template
 
 _WORD = r"[\p{L}\p{N}]+"
 # A copyright statement names a holder, who differs from copy to copy. It ends with its sentence.
 _COPYRIGHT = r"copyright *(?:\(c\)|©)? *[0-9]{4}[^.\n]*"
 _PIECE_BREAK = r"(?<=[.!?])\s+|\n"
+_REQUIRED = r"(?s)\[\[(.*?)\]\]"
 # Frequent words, which make poor anchors.
 _STOP_WORDS = frozenset(
     "a all an and any are as at be by for from in is it not of on one or that the this to was "
     "with you".split()
 )
-_INDEX = "array<struct<license: string, bigrams: array<string>>>"
+_INDEX = "array<struct<license: string, bigrams: array<string>, required: array<string>>>"
 _RUNS = "array<struct<start: int, known: array<string>, foreign: array<string>>>"
 _MATCHES = "array<struct<rank: struct<order: double, license: string>, size: int, end: int>>"
 
@@ -44,9 +45,10 @@ def scan_licenses(
 
     Each passage counts for its closest template, if that reaches ``min_dice`` and no overlapping
     passage is a better reading of the same words. ``licenses`` lists them all in order of name;
-    ``license`` and ``dice`` are those of the closest match, and a tie goes to the first name.
-    Without a match, as for a null or empty text, the list is empty and the other two are null.
-    Repeated rows and rows without an id are scanned like any other.
+    ``license`` and ``dice`` are those of the closest match, and a tie goes to the first name. "All
+    rights reserved" takes that place only in a document that states no licence. Without a match, as
+    for a null or empty text, the list is empty and the other two are null. Repeated rows and rows
+    without an id are scanned like any other.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -60,7 +62,7 @@ def scan_licenses(
             shared = F.size(F.array_intersect(held, template["bigrams"]))
             return let(shared, lambda size: _dice(size, size, template) >= min_dice)
 
-        return F.filter(indexed, enough)
+        return F.filter(indexed, lambda template: _has_required(held, template) & enough(template))
 
     def matches(text: Column) -> Column:
         def search(candidates: Column) -> Column:
@@ -71,7 +73,8 @@ def scan_licenses(
         return F.coalesce(F.when(anchored, let(let(held, within_reach), search)), F.array())
 
     found = docs.select(doc_id(), let(_normalised(whole_text()), matches).alias("matches"))
-    best = F.array_min("matches")
+    granted = F.filter("matches", lambda match: match["license"] != RIGHTS_RESERVED)
+    best = F.coalesce(F.array_min(granted), F.array_min("matches"))
     return found.select(
         "doc_id",
         best["license"].alias("license"),
@@ -103,6 +106,10 @@ def _dice(shared: Column, size: Column, template: Column) -> Column:
     return 2 * shared / (size + F.size(template["bigrams"]))
 
 
+def _has_required(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
+
+
 def _search(text: Column, templates: Column, min_dice: float) -> Column:
     """The ranks of a text's matches, from one walk that extends all open runs piece by piece."""
 
@@ -180,11 +187,12 @@ def _extended(runs: Column, piece: Column) -> Column:
 
 
 def _closest(run: Column, templates: Column, min_dice: float) -> Column:
-    """A run's match with the best of the templates of a possible size; null if there is none."""
+    """A run's match with the best of the templates that it could fit; null if there is none."""
 
     def possible(template: Column) -> Column:
         most = F.least(F.size(run["known"]), F.size(template["bigrams"]))
-        return _dice(most, _size(run), template) >= min_dice
+        fits = _dice(most, _size(run), template) >= min_dice
+        return fits & _has_required(run["known"], template)
 
     def scored(template: Column) -> Column:
         shared = F.size(F.array_intersect(run["known"], template["bigrams"]))
@@ -224,11 +232,18 @@ def _kept(earlier: Column, new: Column, runs: Column, end: Column) -> Column:
 
 def _index_templates(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """Each template's bigrams, from the very expressions that documents go through."""
+
+    def described(text: Column) -> Column:
+        phrases = F.regexp_extract_all(_normalised(text), F.lit(_REQUIRED), 1)
+        return F.array(_bigrams(_normalised(text)), F.flatten(F.transform(phrases, _bigrams)))
+
     given = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>")
-    indexed = F.transform(given, lambda text: _bigrams(_normalised(text)))
-    [sets] = spark.range(1, numPartitions=1).select(indexed).first()
-    names = [template.license for template in templates]
-    return [{"license": name, "bigrams": found} for name, found in zip(names, sets) if found]
+    [sets] = spark.range(1, numPartitions=1).select(F.transform(given, described)).first()
+    return [
+        {"license": template.license, "bigrams": bigrams, "required": required}
+        for template, (bigrams, required) in zip(templates, sets)
+        if bigrams
+    ]
 
 
 def _anchors(bigrams: list[str], min_dice: float) -> list[str]:
