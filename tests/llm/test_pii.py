@@ -96,6 +96,16 @@ def test_spans_keep_their_places_far_into_a_long_text(tagger):
     assert tagger.tag([f"{lead}Edda Marlow about it."]) == [[("name", len(lead), len(lead) + 11)]]
 
 
+@pytest.mark.parametrize("marked", [HELD_OUT[n] for n in (0, 1, 5, 7, 10)])
+def test_spans_are_found_whole_and_once_wherever_a_long_line_is_cut(tagger, marked):
+    sentence = parse_marked(marked)["text"]
+    line = f"{'word ' * 40}{sentence}{' word' * 40}"
+    [uncut] = tagger.tag([line])
+    shifts = [32_768 - line.index(sentence) - cut for cut in range(len(sentence))]
+    found = tagger.tag([("word " * 7000)[-shift:] + line for shift in shifts])
+    assert uncut and found == [[(k, a + shift, b + shift) for k, a, b in uncut] for shift in shifts]
+
+
 def test_long_runs_take_linear_time():
     assert pii.pattern_spans(f"{'a' * 500_000} @ {'7' * 500_000}.1.1.1") == []
 

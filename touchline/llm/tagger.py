@@ -52,6 +52,8 @@ _CONTEXT = (-2, -1, 0, 1, 2)
 _FORBIDDEN = -1e4
 _EXAMPLES_PER_LINE = 8
 _PASSAGE = re.compile(r"(?s).{1,32768}(?:\n|\Z)|.{1,32768}\S*")
+_BLANKS = WHITESPACE.replace("\n", "")
+_NEXT_WORD = f"[{_BLANKS}]*+[^{WHITESPACE}]++"
 _BATCH_CHARACTERS = 1 << 20
 
 
@@ -123,15 +125,22 @@ class Tagger:
         """The spans of each text in code points, without the punctuation around them.
 
         A long text is decoded in passages of whole lines, so memory does not grow with it. A line
-        that is longer than a passage goes on as a new sequence after a space.
+        that is longer than a passage is cut at a space, and both sides read on past the cut, far
+        enough to see the longest span whole and with its context.
         """
-        passages = [(n, part) for n, text in enumerate(texts) for part in _PASSAGE.finditer(text)]
-        starts = offsets_of([part.end() - part.start() for _, part in passages])[:-1]
+        margin = self.max_words + max(map(abs, _CONTEXT))
+        passages = [(n, *part) for n, text in enumerate(texts) for part in _passages(text, margin)]
+        starts = offsets_of([read.stop - read.start for _, _, read in passages])[:-1]
         found: list[list[Span]] = [[] for _ in texts]
         for first, last in pairwise([*run_starts(starts // _BATCH_CHARACTERS), len(passages)]):
             batch = passages[first:last]
-            for (n, part), spans in zip(batch, self._tag_batch([part[0] for _, part in batch])):
-                found[n] += [(kind, part.start() + a, part.start() + b) for kind, a, b in spans]
+            tagged = self._tag_batch([texts[n][read] for n, _, read in batch])
+            for (n, own, read), spans in zip(batch, tagged):
+                covered = found[n][-1][2] if found[n] else 0
+                for kind, a, b in spans:
+                    start, end = read.start + a, read.start + b
+                    if covered <= start < own.stop and end > own.start:
+                        found[n].append((kind, start, end))
         return found
 
     def _tag_batch(self, texts: Sequence[str]) -> list[list[Span]]:
@@ -199,6 +208,18 @@ def fit(
     return model(minimise(loss, size, steps))
 
 
+def _passages(text: str, margin: int) -> Iterator[tuple[slice, slice]]:
+    """Each passage with words: as it is cut, and with ``margin`` more words of any line it cuts."""
+    beyond = re.compile(f"(?:{_NEXT_WORD}){{0,{margin}}}")
+    first = 0
+    for part in _PASSAGE.finditer(text):
+        if part[0].strip(WHITESPACE):
+            start, end = part.span()
+            first = start - beyond.match(text[first:start][::-1]).end()
+            last = end if text[end - 1] == "\n" else beyond.match(text, end).end()
+            yield slice(start, end), slice(first, last)
+
+
 def _with_running_text(
     texts: Sequence[str], spans: Sequence[Sequence[Span]]
 ) -> tuple[list[str], list[Sequence[Span]]]:
