@@ -2,10 +2,11 @@
 
 from math import exp, factorial
 
+import numpy as np
 import pytest
 
 from tests.support import frame, match, rows_of
-from touchline.models.chances import tournament_chances
+from touchline.models.chances import TRIALS, _picks, _slot, tournament_chances
 
 # These ratings make Avon's expected score against any other team 10 / 11.
 RATINGS = [("Avon", 1900.0), ("Bree", 1500.0)]
@@ -71,3 +72,34 @@ def test_dependent_slots_agree_and_unresolvable_ones_are_anonymous(spark):
         "Elm": roughly(1500, 0, 1, 0.5),
         **dict.fromkeys(["Cole", "Dale", "Fen"], (1500, 0, 0, 0)),
     }
+
+
+def test_finished_groups_are_ranked_without_being_played_out(spark, monkeypatch):
+    def refuse(fixtures):
+        raise AssertionError("a finished group was played out")
+
+    monkeypatch.setattr("touchline.models.chances._play_group", refuse)
+    rows = [
+        # All have one point. Unknown goals rank last, and no name ranks after any name.
+        match("Avon", "Bree", None),
+        match(None, "Cole", (1, 1)),
+        match("Dale", "Elm", (0, 0)),
+        # The second place of this group is nobody's.
+        match("Fen", "Fen", match_group="Group B"),
+        knockout(0, "1A", "2B", round="Final"),
+    ]
+    assert chances(spark, rows) == {
+        "Avon": (1900, 0, 0, 0),
+        "Cole": roughly(1500, 1, 1, 0.5),
+        "Fen": (1500, 1, 0, 0),
+        **dict.fromkeys(["Bree", "Dale", "Elm"], (1500, 0, 0, 0)),
+    }
+
+
+@pytest.mark.parametrize(("n_teams", "bits"), [(1, 0), (2, 1), (4, 2), (5, 3), (300, 9)])
+def test_a_slot_keeps_every_trial_in_few_bits(n_teams, bits):
+    teams = [f"team{n}" for n in range(2 * n_teams)]
+    picks = 2 * (np.arange(TRIALS) % n_teams)
+    slot = _slot(teams, np.zeros(len(teams)), picks)
+    assert len(slot["picks"]) == bits * TRIALS // 8
+    assert (np.array(slot["teams"])[_picks(slot)] == np.array(teams)[picks]).all()

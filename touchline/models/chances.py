@@ -5,24 +5,26 @@ as "second of Group A" or "winner of match 25", is a *slot*: the teams that may
 of them does in each trial. Groups fill their slots first. Every pass then plays the knockout
 matches whose two slots are filled, so there are as many passes as the deepest bracket has rounds.
 Trials line up across slots, which keeps dependent outcomes consistent with each other.
+
+Only what is uncertain costs trials: finished groups are ranked once, and a slot that a single team
+fills has no picks to store or count.
 """
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import rules
 from touchline.functions.rules import ERA_POINTS
 from touchline.models.ratings import ELO_SCALE, INITIAL_ELO
 from touchline.operators.combine import union_all
-from touchline.operators.results import group_stage, per_side
+from touchline.operators.results import full_time_sides, group_stage, per_side
 from touchline.schemas import COMPETITION, SIDES
 from touchline.sources.scratch import materialize, release, scratch_scope
 
@@ -31,9 +33,19 @@ TRIALS = 10_000
 GOALS_PER_MATCH = 2.6
 
 _TEAM = [*COMPETITION, "team"]
+_GROUP = [*COMPETITION, "letter"]
 _CELLS_PER_BLOCK = 1 << 20
+_ROWS_PER_BLOCK = 256
 _SLOT = "struct<teams: array<string>, ratings: array<double>, picks: binary>"
 _FILLED = f"competition_id bigint, source string, slot {_SLOT}"
+_SHARE = "competition_id bigint, team string, share double"
+_ARROW_SLOT = pa.struct(
+    {"teams": pa.list_(pa.string()), "ratings": pa.list_(pa.float64()), "picks": pa.binary()}
+)
+_ARROW_SCHEMAS = {
+    _FILLED: pa.schema({"competition_id": pa.int64(), "source": pa.string(), "slot": _ARROW_SLOT}),
+    _SHARE: pa.schema({"competition_id": pa.int64(), "team": pa.string(), "share": pa.float64()}),
+}
 
 # The tasks' code travels with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,7 +67,7 @@ def tournament_chances(matches: DataFrame, ratings: DataFrame, seed: int = 0) ->
         rated = materialize(_with_sources(rated.fillna(INITIAL_ELO, ["rating1", "rating2"])))
         places = materialize(_group_places(rated, seed))
         results = _play_brackets(rated, places, seed)
-        deciders = results.join(_finals(rated), [*COMPETITION, "source"])
+        deciders = materialize(results.join(_finals(rated), [*COMPETITION, "source"]))
         figures = {
             "p_top_two": _shares(places, F.substr("source", F.lit(2))),
             "p_final": _shares(deciders, F.lit("final")),
@@ -104,16 +116,49 @@ def _finals(matches: DataFrame) -> DataFrame:
 
 
 def _group_places(matches: DataFrame, seed: int) -> DataFrame:
-    fixtures = group_stage(matches).where(F.col("match_group").isNotNull())
-    fixtures = fixtures.select(
-        *COMPETITION,
-        "match_group",
+    """The slots of the first and the second place of every group."""
+    name = F.col("match_group")
+    # No placeholder can refer to a group that is named otherwise.
+    unlettered = F.concat(F.lit("\0"), name)
+    letter = F.when(name.startswith("Group "), F.substr(name, F.lit(7))).otherwise(unlettered)
+    fixtures = group_stage(matches).where(name.isNotNull()).withColumn("letter", letter)
+    unfinished = fixtures.where(~F.col("played")).select(_GROUP).distinct()
+    to_play = fixtures.join(unfinished, _GROUP, "semi").select(
+        *_GROUP,
         "played",
-        *[name.format(side) for name in ("team{}", "rating{}", "score{}_ft") for side in SIDES],
+        *[column.format(side) for column in ("team{}", "rating{}", "score{}_ft") for side in SIDES],
         ERA_POINTS.for_win(F.col("year")).alias("for_win"),
-        F.xxhash64(F.lit(seed), *COMPETITION, "match_group").alias("seed"),
+        F.xxhash64(F.lit(seed), *COMPETITION, name).alias("seed"),
+    )
+    # Few bytes mean much work here, so Spark must not merge the tasks by their size.
+    tasks = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    played_out = to_play.repartition(tasks, "seed").groupBy("seed", *_GROUP)
+    decided = _decided_places(fixtures.join(unfinished, _GROUP, "anti"))
+    return played_out.applyInArrow(_play_group, _FILLED).unionByName(decided)
+
+
+def _decided_places(fixtures: DataFrame) -> DataFrame:
+    """The slots of finished groups. Figures that are wholly unknown rank last."""
+    rating = rules.of_side(F.col("side"), F.col("rating1"), F.col("rating2"))
+    teams = full_time_sides(fixtures).groupBy(*_GROUP, "team")
+    tables = teams.agg(
+        F.sum("points").alias("points"),
+        (F.sum("goals_for") - F.sum("goals_against")).alias("difference"),
+        F.sum("goals_for").alias("scored"),
+        F.max(rating).alias("rating"),
+    )
+    order = [*map(F.desc_nulls_last, ("points", "difference", "scored")), F.asc_nulls_last("team")]
+    place = F.row_number().over(Window.partitionBy(_GROUP).orderBy(order))
+    leaders = tables.withColumn("place", place).where(F.col("place") <= 2)
+    return leaders.select(
+        *COMPETITION,
+        F.concat("place", "letter").alias("source"),
+        _certain_slot(F.col("team"), F.col("rating")).alias("slot"),
     )
-    return fixtures.groupBy(*COMPETITION, "match_group").applyInPandas(_play_group, _FILLED)
+
+
+def _certain_slot(team: Column, rating: Column) -> Column:
+    return F.struct(F.array(team), F.array(rating), F.lit(b"")).cast(_SLOT)
 
 
 def _play_brackets(matches: DataFrame, places: DataFrame, seed: int) -> DataFrame:
@@ -122,9 +167,13 @@ def _play_brackets(matches: DataFrame, places: DataFrame, seed: int) -> DataFram
     def fixed(side: int) -> Column:
         named = F.col(f"named{side}")
         rating = F.when(named, F.col(f"rating{side}")).otherwise(INITIAL_ELO)
-        team = F.when(named, F.col(f"team{side}"))
-        slot = F.struct(F.array(team), F.array(rating), F.lit(bytes(2)))
-        return F.when(F.col(f"source{side}").isNull(), slot.cast(_SLOT)).alias(f"slot{side}")
+        slot = _certain_slot(F.when(named, F.col(f"team{side}")), rating)
+        return F.when(F.col(f"source{side}").isNull(), slot).alias(f"slot{side}")
+
+    def vacant(side: int) -> Column:
+        """A group of one team has no second place, for which a match would wait forever."""
+        nobody = _certain_slot(F.lit(None), F.lit(INITIAL_ELO))
+        return F.when(F.col(f"source{side}").startswith("2"), nobody)
 
     waiting = matches.where("stage = 'knockout'").select(
         *COMPETITION,
@@ -143,78 +192,93 @@ def _play_brackets(matches: DataFrame, places: DataFrame, seed: int) -> DataFram
             news = filled[-1].toDF(*COMPETITION, f"source{side}", "slot")
             waiting = (
                 waiting.join(news, [*COMPETITION, f"source{side}"], "left")
-                .withColumn(f"slot{side}", F.coalesce(f"slot{side}", "slot"))
+                .withColumn(f"slot{side}", F.coalesce(f"slot{side}", "slot", vacant(side)))
                 .drop("slot")
             )
         previous, table = table, materialize(waiting)
         release(previous)
-        filled.append(materialize(table.where(is_ready).mapInArrow(_play_matches, _FILLED)))
+        filled.append(materialize(_each_row(table.where(is_ready), _play_match, _FILLED)))
         waiting = table.where(~is_ready)
     return union_all(filled)
 
 
 def _shares(slots: DataFrame, event: Column) -> DataFrame:
     """Each team's chance of filling some slot; slots of different events are independent."""
+    teams = F.col("slot.teams")
+    is_certain = F.size(teams) == 1
+    certain = slots.where(is_certain).select(*COMPETITION, teams[0], F.lit(1.0))
+    events = slots.where(~is_certain).groupBy(*COMPETITION, event.alias("event"))
+    counted = _each_row(events.agg(F.collect_list("slot").alias("slots")), _count_fills, _SHARE)
+    return counted.union(certain).groupBy(_TEAM).agg(1 - F.product(1 - F.col("share")))
+
+
+def _each_row(rows: DataFrame, work: Callable[[dict], list[dict]], schema: str) -> DataFrame:
+    """The rows that ``work`` makes of each row, passed to and from Python in blocks."""
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        fills = defaultdict(bool)
-        for slot in rows["slot"]:
-            for pick, team in enumerate(slot["teams"]):
-                fills[team] |= _picks(slot) == pick
-        owner = rows["competition_id"][0]
-        return pd.DataFrame([(team, trials.mean(), owner) for team, trials in fills.items()])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_PER_BLOCK):
+                made = map(work, batch.slice(start, _ROWS_PER_BLOCK).to_pylist())
+                yield pa.RecordBatch.from_pylist(list(chain(*made)), _ARROW_SCHEMAS[schema])
 
-    events = slots.withColumn("event", event).groupBy(*COMPETITION, "event")
-    shares = events.applyInPandas(count, "team string, share double, competition_id bigint")
-    return shares.groupBy(_TEAM).agg(1 - F.product(1 - F.col("share")))
+    return rows.mapInArrow(run, schema)
 
 
-def _play_group(fixtures: pd.DataFrame) -> pd.DataFrame:
-    """The slots of a group's first and second place."""
-    sides = pd.concat([fixtures["team1"], fixtures["team2"]])
-    codes, names = pd.factorize(sides, sort=True, use_na_sentinel=False)
-    codes, teams = codes.reshape(2, -1), [None if pd.isna(name) else name for name in names]
+def _count_fills(event: dict) -> list[dict]:
+    """Each team's share of the trials in which it fills one or more of an event's slots."""
+    teams = dict.fromkeys(team for slot in event["slots"] for team in slot["teams"])
+    code_of = {team: code for code, team in enumerate(teams)}
+    fills, earlier = np.zeros(len(teams)), np.empty((0, TRIALS), np.intp)
+    for slot in event["slots"]:
+        codes = np.array([code_of[team] for team in slot["teams"]])[_picks(slot)]
+        fills += np.bincount(codes[(codes != earlier).all(axis=0)], minlength=len(teams))
+        earlier = np.vstack([earlier, codes])
+    return [{**event, "team": team, "share": share} for team, share in zip(teams, fills / TRIALS)]
+
+
+def _play_group(fixtures: pa.Table) -> pa.Table:
+    """The slots of an unfinished group's first and second place."""
+
+    def of_sides(column: str) -> list[list]:
+        return [fixtures[column.format(side)].to_pylist() for side in SIDES]
+
+    (group,), sides = fixtures.slice(0, 1).to_pylist(), of_sides("team{}")
+    teams = sorted(set(chain(*sides)), key=lambda team: (team is None, team))
+    code_of = {team: code for code, team in enumerate(teams)}
+    codes = np.array([[code_of[team] for team in side] for side in sides])
     ratings = np.empty(len(teams))
-    ratings[codes] = fixtures[["rating1", "rating2"]].to_numpy().T
-    played, for_win = fixtures["played"].to_numpy(), fixtures["for_win"][0]
-    known = fixtures[["score1_ft", "score2_ft"]].to_numpy(float, na_value=np.nan).T
-    expected = _expected_score(fixtures["rating1"], fixtures["rating2"]).to_numpy()[~played]
+    ratings[codes] = of_sides("rating{}")
+    played, known = fixtures["played"].to_numpy(), np.array(of_sides("score{}_ft"), float)
+    expected = _expected_score(*ratings[codes[:, ~played]])
     means = GOALS_PER_MATCH * np.array([expected, 1 - expected])
 
     def totals(which: np.ndarray, goals: np.ndarray) -> np.ndarray:
-        """Per team and trial: points, goals for and against, and how many of each are known."""
-        points = np.where(goals > goals[::-1], for_win, ~(goals < goals[::-1]))
-        counted, is_known = np.nan_to_num(goals), ~np.isnan(goals)
-        sums = np.zeros((5, len(teams), goals.shape[2]))
-        for total, figure in zip(sums, (points, counted, counted[::-1], is_known, is_known[::-1])):
-            for team, values in zip(codes[:, which].ravel(), np.vstack(figure)):
+        """Per team and trial: points, goals for and goals against."""
+        wins, losses = goals > goals[::-1], goals < goals[::-1]
+        points, counted = wins * group["for_win"] + (wins == losses), np.nan_to_num(goals)
+        sums = np.zeros((3, len(teams), goals.shape[2]), goals.dtype)
+        for total, figure in zip(sums, (points, counted, counted[::-1])):
+            for team, values in zip(codes[:, which].ravel(), chain(*figure)):
                 total[team] += values
         return sums
 
-    chance, so_far = _generator(fixtures["seed"][0]), totals(played, known[:, played, None])
-    n_trials = 1 if played.all() else TRIALS
+    chance, so_far = _generator(group["seed"]), totals(played, known[:, played, None])
+    has_goals = ~(played & np.isnan(known))
+    for total, is_known in zip(so_far[1:], (has_goals, has_goals[::-1])):
+        total[np.bincount(codes[is_known], minlength=len(teams)) == 0] = np.nan
+
     leaders, block = [], max(_CELLS_PER_BLOCK // len(fixtures), 1)
-    for done in range(0, n_trials, block):
-        goals = chance.poisson(means[:, :, None], (*means.shape, min(block, n_trials - done)))
-        points, scored, conceded, n_scored, n_conceded = so_far + totals(~played, goals)
+    for done in range(0, TRIALS, block):
+        goals = chance.poisson(means[:, :, None], (*means.shape, min(block, TRIALS - done)))
+        points, scored, conceded = so_far + totals(~played, goals)
         # Figures that are wholly unknown rank last; the stable sort leaves ties in order of name.
-        scored[n_scored == 0] = conceded[n_conceded == 0] = np.nan
         leaders.append(np.lexsort((-scored, conceded - scored, -points), axis=0)[:2])
 
-    group = fixtures["match_group"][0]
-    letter = group.removeprefix("Group ") if group.startswith("Group ") else f"\0{group}"
     places = [
-        (fixtures["competition_id"][0], f"{place}{letter}", _slot(teams, ratings, picks))
+        {**group, "source": f"{place}{group['letter']}", "slot": _slot(teams, ratings, picks)}
         for place, picks in enumerate(np.hstack(leaders), 1)
     ]
-    return pd.DataFrame(places, columns=[*COMPETITION, "source", "slot"])
-
-
-def _play_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kinds = {"competition_id": pa.int64(), "source": pa.string(), "slot": batch["slot1"].type}
-        for match in batch.to_struct_array():
-            yield pa.RecordBatch.from_pylist(_play_match(match.as_py()), pa.schema(kinds))
+    return pa.Table.from_pylist(places, _ARROW_SCHEMAS[_FILLED])
 
 
 def _play_match(match: dict) -> list[dict]:
@@ -222,7 +286,7 @@ def _play_match(match: dict) -> list[dict]:
     first, second = match["slot1"], match["slot2"]
     teams = [*first["teams"], *second["teams"], None]
     ratings = np.array([*first["ratings"], *second["ratings"], INITIAL_ELO])
-    sides = np.array([_picks(first), _picks(second) + len(first["teams"])])
+    sides = np.array(np.broadcast_arrays(_picks(first), _picks(second) + len(first["teams"])))
     if not match["played"]:
         first_wins = _generator(match["seed"]).random(TRIALS) < _expected_score(*ratings[sides])
     else:
@@ -235,17 +299,28 @@ def _play_match(match: dict) -> list[dict]:
 
 
 def _slot(teams: list[str | None], ratings: np.ndarray, picks: np.ndarray) -> dict:
-    """A slot with only the teams that fill it, and with a single pick if that is certain."""
-    used, picks = np.unique(picks, return_inverse=True)
+    """A slot with only the teams that fill it, and as few bits a trial as tell them apart."""
+    is_used = np.bincount(picks) > 0
+    (used,) = is_used.nonzero()
+    picks = (is_used.cumsum() - 1).astype(np.uint16)[picks]
     return {
         "teams": [teams[team] for team in used],
         "ratings": ratings[used].tolist(),
-        "picks": picks[: TRIALS if len(used) > 1 else 1].astype(np.uint16).tobytes(),
+        "picks": np.packbits((picks & _bit_values(len(used))) > 0).tobytes(),
     }
 
 
 def _picks(slot: dict) -> np.ndarray:
-    return np.broadcast_to(np.frombuffer(slot["picks"], np.uint16), TRIALS).astype(np.intp)
+    """Which of its teams fills a slot in each trial; a single pick if that is certain."""
+    if len(slot["teams"]) == 1:
+        return np.zeros(1, np.intp)
+    values = _bit_values(len(slot["teams"]))
+    bits = np.unpackbits(np.frombuffer(slot["picks"], np.uint8), count=len(values) * TRIALS)
+    return (bits.reshape(-1, TRIALS) * values).sum(axis=0, dtype=np.uint16).astype(np.intp)
+
+
+def _bit_values(n_teams: int) -> np.ndarray:
+    return 1 << np.arange((n_teams - 1).bit_length(), dtype=np.uint16)[:, None]
 
 
 def _expected_score(rating: np.ndarray, other: np.ndarray) -> np.ndarray:
