@@ -1,7 +1,7 @@
 """Ratings and graph algorithms against dense, single-machine solutions."""
 
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import combinations, groupby
 from random import Random
 
 import numpy as np
@@ -9,9 +9,10 @@ import pytest
 
 from tests.support import frame, in_order, match, rows_of, run_sql, write_tables
 from touchline.models import ratings
-from touchline.operators import knockouts
+from touchline.operators import graphs, knockouts
 from touchline.queries import estimates
 from touchline.queries.staging_sql import SETTLED_CTES
+from touchline.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,38 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def leagues(spark):
+    """Thirty made-up leagues of ten teams, in which each pair met once."""
+    rows = [
+        match(f"team{a} of {league}", f"team{b} of {league}", ((a * b + league) % 4, 1))
+        for league in range(30)
+        for a, b in combinations(range(10), 2)
+    ]
+    return frame(spark, "match_rows", rows)
+
+
+@pytest.fixture
+def names_written(monkeypatch):
+    """Run a rating, and count the names in the tables that it writes on the way."""
+
+    def run(rate, matches, tolerance) -> int:
+        counts = []
+
+        def counting(rows):
+            table = materialize(rows)
+            if columns := sum(kind == "string" for _, kind in table.dtypes):
+                counts.append(columns * table.count())
+            return table
+
+        for module in (graphs, ratings):
+            monkeypatch.setattr(module, "materialize", counting)
+        rate(matches, tolerance)
+        return sum(counts)
+
+    return run
+
+
 def settled(data_dir: str, model: str) -> list[dict]:
     return run_sql(data_dir, f"WITH {SETTLED_CTES} SELECT * FROM {model} ORDER BY year").to_pylist()
 
@@ -65,6 +98,11 @@ def test_margin_ratings_solve_every_equation(spark, data_dir):
     ]
 
 
+def test_margin_ratings_store_names_once_however_many_passes(leagues, names_written):
+    few, many = (names_written(ratings.margin_ratings, leagues, limit) for limit in (10, 1e-6))
+    assert few == many <= 2 * leagues.count() + 2 * 300
+
+
 def test_win_rank_is_within_one_percent(spark, data_dir):
     outcomes = settled(data_dir, "outcomes")
     teams = sorted({outcome[side] for outcome in outcomes for side in ("team1", "team2")})

@@ -43,13 +43,16 @@ def margin_ratings(matches: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """
     meetings = materialize(
         full_time_sides(matches)
-        .groupBy(F.col("team").alias("source"), F.col("opponent").alias("target"))
-        .agg(F.count("*").alias("weight"), F.sum("margin").alias("margin"))
+        .where(F.col("team") < F.col("opponent"))
+        .groupBy(F.col("team").alias("team1"), F.col("opponent").alias("team2"))
+        .agg(F.count("*").alias("weight"), F.sum("margin").alias("lead"))
     )
-    equations = meetings.groupBy(F.col("source").alias("node")).agg(
+    sides = per_side(meetings, margin=("lead", -F.col("lead")))
+    equations = sides.groupBy(F.col("team").alias("node")).agg(
         (F.sum("weight") + PRIOR_MATCHES).alias("diagonal"), F.sum("margin").alias("constant")
     )
-    return solve_on_links(equations, meetings.drop("margin"), tolerance).select(
+    links = meetings.drop("lead").toDF("source", "target", "weight")
+    return solve_on_links(equations, links, tolerance).select(
         F.col("node").alias("team"),
         (F.col("diagonal") - PRIOR_MATCHES).alias("matches"),
         F.col("value").alias("rating"),

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins. Each pass is written out, so none outgrows its lineage."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 from math import inf
 
@@ -13,6 +13,7 @@ from touchline.sources.scratch import cached, materialize, release, scratch_scop
 
 HUB_LINKS_SETTING = "spark.touchline.maxHubLinks"
 
+_BLOCK_BITS = 8
 _LIGHT_TASK_ROWS = 100_000
 _STEPS_PER_WRITE = 10
 
@@ -89,35 +90,37 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     test does not wait longer for a hub with a huge score than for any other node.
     """
     node, score = F.col("node"), F.col("score")
-    # A weightless link to itself keeps every node in the result.
-    loops = nodes.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("weight"))
     received = (1 + damping * F.sum(F.col("weight") * score)).alias("score")
 
-    links = links.unionByName(loops)
-    with scratch_scope() as keep, _link_joiner(materialize(links)) as along_links:
+    with scratch_scope() as keep, ExitStack() as stack:
+        nodes, links = _numbered(nodes, materialize(links))
+        # A weightless link to itself keeps every node in the result.
+        loops = nodes.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("weight"))
+        along_links = stack.enter_context(_link_joiner(links.unionByName(loops)))
 
         def advance(scores: DataFrame) -> DataFrame:
             for _ in range(_STEPS_PER_WRITE):
-                sent = along_links(scores.withColumnRenamed("node", "source"))
+                sent = along_links(scores, "score")
                 scores = sent.groupBy(F.col("target").alias("node")).agg(received)
             return materialize(scores)
 
-        history = [nodes.withColumn("score", F.lit(0.0))]
+        history = [nodes.select(node, F.lit(0.0).alias("score"))]
         while True:
             history.append(advance(history[-1]))
             history.append(advance(history[-1]))
             compared = history[-1].join(history[len(history) // 2].toDF("node", "halfway"), "node")
             gain, mean = compared.agg(F.max(score / F.col("halfway") - 1), F.avg(score)).first()
             if gain is None or gain * gain <= tolerance * (1 - gain):
-                return keep(history[-1].withColumn("score", score / mean))
+                return keep(_named(history[-1].withColumn("score", score / mean), nodes))
 
 
 def solve_on_links(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """Find each node's ``value`` in ``diagonal * value - sum(weight * linked value) = constant``.
 
-    ``links`` (``source``, ``target``, ``weight``) must be a written table and symmetric, and each
-    ``diagonal`` must exceed the node's weights. In the end, no value is further than ``tolerance``
-    from what its own equation asks for.
+    ``links`` (``source``, ``target``, ``weight``) must be a written table. They are symmetric, so
+    those whose source is above their target may be left out. Each ``diagonal`` must exceed the
+    node's weights. In the end, no value is further than ``tolerance`` from what its own equation
+    asks for.
 
     The method is conjugate gradients with the diagonal as preconditioner, in the form of
     Chronopoulos and Gear (1989), which needs one pass over the links and one set of totals a step.
@@ -129,21 +132,26 @@ def solve_on_links(equations: DataFrame, links: DataFrame, tolerance: float) ->
     totals = [F.max(F.abs(error)), F.sum(error * residual), F.sum(error * response)]
 
     zeros = [F.lit(0.0).alias(name) for name in ("value", "direction", "image")]
-    state = equations.select("node", "diagonal", F.col("constant").alias("residual"), *zeros)
-    gathered = [F.max(name).alias(name) for name in state.columns[1:]]
-    gathered.append(F.sum(F.col("weight") * F.col("error")).alias("received"))
     last_energy, last_step = inf, inf
-    with scratch_scope() as keep, _link_joiner(links) as along_links:
+    with scratch_scope() as keep, ExitStack() as stack:
+        # Numbering one direction and mirroring it moves half as many names.
+        equations, one_way = _numbered(equations, links.where("source <= target"))
+        way_back = one_way.where("source != target").select("target", "source", "weight")
+        along_links = stack.enter_context(_link_joiner(one_way.union(way_back)))
+
+        state = equations.select("node", "diagonal", F.col("constant").alias("residual"), *zeros)
+        gathered = [F.max(name).alias(name) for name in state.columns[1:]]
+        gathered.append(F.sum(F.col("weight") * F.col("error")).alias("received"))
         written = state
         while True:
-            sent = along_links(state.select(F.col("node").alias("source"), error.alias("error")))
+            sent = along_links(state.withColumn("error", error), "error")
             inboxes = union_all([state, sent.withColumnRenamed("target", "node")])
             state = materialize(inboxes.groupBy("node").agg(*gathered))
             release(written)
             written = state
             worst, energy, curvature = state.agg(*totals).first()
             if worst is None or worst <= tolerance:
-                return keep(state.select("node", "diagonal", "value"))
+                return keep(_named(state.select("node", "diagonal", "value"), equations))
 
             momentum = energy / last_energy
             step = energy / (curvature - momentum * energy / last_step)
@@ -160,31 +168,74 @@ def solve_on_links(equations: DataFrame, links: DataFrame, tolerance: float) ->
             )
 
 
+def _numbered(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes and links with numbers for names; each ``node`` keeps its own as ``_name``.
+
+    Nodes are numbered in order of the lowest hash among themselves and their neighbours. The more
+    neighbours two nodes share, the likelier it is that they agree in it and land in one block.
+    """
+    nodes, ends = materialize(nodes), ("source", "target")
+    lowest = F.least(*map(F.xxhash64, ends)).alias("_home")
+    homes = links.select(F.explode(F.array(*ends)).alias("node"), lowest)
+    homes = homes.groupBy("node").agg(F.min("_home").alias("_home"))
+    in_order = nodes.join(homes, "node", "left").orderBy("_home", "node").drop("_home")
+    # Each task counts up from a multiple of the block size, so no block has a gap.
+    numbers = {"_name": F.col("node"), "node": F.monotonically_increasing_id()}
+    nodes = materialize(in_order.withColumns(numbers))
+    for end in ends:
+        of_end = nodes.select(F.col("_name").alias(end), F.col("node").alias(f"_{end}"))
+        links = links.join(of_end, end)
+    return nodes, materialize(links.select("_source", "_target", "weight").toDF(*ends, "weight"))
+
+
+def _named(rows: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Give each ``node`` back the name that it had before it was numbered."""
+    named = rows.join(numbered.select("node", "_name"), "node")
+    return named.withColumn("node", F.col("_name")).drop("_name")
+
+
 @contextmanager
-def _link_joiner(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins values keyed by ``source`` to the links that leave each source.
+def _link_joiner(links: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Yield a function that sends a column of all numbered nodes along the links that leave them.
 
     For an algorithm that does this many times, the links are partitioned once and stay in place;
-    only the values move. The links of a hub are divided into shards that each get its value.
+    only the values move, as one array for each block of consecutive nodes. Neighbours tend to share
+    a block, so most of what one ``target`` receives can be added up before it is shuffled. The
+    links of a block with a hub are divided into shards that each get its values.
     """
+
+    def block_of(node: str) -> Column:
+        return F.shiftright(node, _BLOCK_BITS).alias("_block")
+
     settings = links.sparkSession.conf
     fair_share = links.count() // int(settings.get("spark.sql.shuffle.partitions"))
     limit = int(settings.get(HUB_LINKS_SETTING, str(max(fair_share, _LIGHT_TASK_ROWS))))
-    degrees = links.groupBy("source").agg(F.ceil(F.count("*") / limit).alias("_shards"))
+    place = (F.col("source") % (1 << _BLOCK_BITS)).cast("int").alias("_place")
+    links = links.select(block_of("source"), place, "target", "weight")
+    degrees = links.groupBy("_block").agg(F.ceil(F.count("*") / limit).alias("_shards"))
     hubs = materialize(degrees.where(F.col("_shards") > 1))
     has_hubs = not hubs.isEmpty()
-    keys = ["source", "_shard"] if has_hubs else ["source"]
+    keys = ["_block", "_shard"] if has_hubs else ["_block"]
 
     def sharded(rows: DataFrame, shard: Column) -> DataFrame:
         if not has_hubs:
             return rows
-        return rows.join(hubs, "source", "left").withColumn("_shard", shard).drop("_shards")
+        return rows.join(hubs, "_block", "left").withColumn("_shard", shard).drop("_shards")
 
     shards = F.coalesce("_shards", F.lit(1))
     own_shard = F.pmod(F.xxhash64("target"), shards)
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     with cached(sharded(links, own_shard).repartition(*keys).sortWithinPartitions(*keys)) as placed:
-        yield lambda values: placed.join(sharded(values, every_shard), keys)
+        # Spark knows how cached rows are partitioned only once they are stored.
+        placed.count()
+
+        def along_links(nodes: DataFrame, column: str) -> DataFrame:
+            values = F.sort_array(F.collect_list(F.struct("node", column)))[column]
+            blocks = nodes.groupBy(block_of("node")).agg(values.alias("_values"))
+            sent = placed.join(sharded(blocks, every_shard).hint("merge"), keys)
+            return sent.select("target", "weight", F.get("_values", "_place").alias(column))
+
+        yield along_links
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
