@@ -120,6 +120,12 @@ def test_win_rank_is_within_one_percent(spark, data_dir):
     assert rows_of(estimates.team_win_rank(spark, data_dir)) == expected
 
 
+def test_win_rank_stores_no_names_in_its_passes(leagues, names_written):
+    few, many = (names_written(ratings.win_rank, leagues, limit) for limit in (0.9, 0.009))
+    links = leagues.count() + leagues.where("score1_ft != score2_ft").count()
+    assert few == many <= 2 * links + 3 * 300
+
+
 def test_components(spark, data_dir):
     pairs = rows_of(run_sql(data_dir, "SELECT team1, team2 FROM match_rows WHERE played"))
     members = {}

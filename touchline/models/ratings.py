@@ -61,18 +61,18 @@ def margin_ratings(matches: DataFrame, tolerance: float = 0.004) -> DataFrame:
 
 def win_rank(matches: DataFrame, tolerance: float = 0.009) -> DataFrame:
     """PageRank over links from losers to winners, each score within a share ``tolerance``."""
-    side, won = F.col("side"), F.col("winning_side")
+    # The loser comes first. A draw is no defeat, but keeps both teams in the ranking.
+    ends = F.coalesce("loser", "team1").alias("team1"), F.coalesce("winner", "team2").alias("team2")
     meetings = materialize(
-        per_side(with_outcome(matches))
-        .groupBy("team", "opponent")
-        .agg(F.count_if(side == won).alias("wins"), F.count_if(side != won).alias("losses"))
+        with_outcome(matches).groupBy(*ends).agg(F.count("winner").alias("defeats"))
     )
+    sides = per_side(meetings, wins=(F.lit(0), "defeats"), losses=("defeats", F.lit(0)))
     teams = materialize(
-        meetings.groupBy("team").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+        sides.groupBy("team").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
     )
     defeats = (
-        meetings.where(F.col("losses") > 0)
-        .select("team", "opponent", F.col("losses").alias("defeats"))
+        meetings.where(F.col("defeats") > 0)
+        .toDF("team", "opponent", "defeats")
         .join(teams, "team")
         .select("team", "opponent", F.col("defeats") / F.col("losses"))
         .toDF("source", "target", "weight")
