@@ -111,10 +111,10 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return connection.sql(sql).to_arrow_table()
 
