@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, match, rows_of
-from touchline.models.chances import TRIALS, _picks, _slot, tournament_chances
+from touchline.models.chances import TRIALS, _picks, _slot, _top_two, tournament_chances
 
 # These ratings make Avon's expected score against any other team 10 / 11.
 RATINGS = [("Avon", 1900.0), ("Bree", 1500.0)]
@@ -96,6 +96,39 @@ def test_finished_groups_are_ranked_without_being_played_out(spark, monkeypatch)
     }
 
 
+def test_played_knockout_matches_pass_their_slots_on_without_trials(spark, monkeypatch):
+    def refuse(match):
+        raise AssertionError("a played match was played out")
+
+    monkeypatch.setattr("touchline.models.chances._play_match", refuse)
+    rows = [
+        to_play("Cole", "Dale", match_id=1),
+        knockout(2, "1A", "2A", (0, 1)),
+        knockout(3, "W2", "L2", (1, 1), round="Final"),
+        to_play("Elm", "Fen", match_id=1, competition_id=2),
+        knockout(2, "Avon", "Bree", (0, 1), competition_id=2),
+        knockout(3, "L2", "Elm", (2, 0), round="Final", competition_id=2),
+    ]
+    assert chances(spark, rows) == {
+        "Avon": (1900, 0, 1, 1),
+        "Bree": (1500, 0, 0, 0),
+        "Fen": (1500, 1, 0, 0),
+        **dict.fromkeys(["Cole", "Dale", "Elm"], (1500, 1, 1, 0)),
+    }
+
+
+def test_chances_do_not_depend_on_the_order_of_the_rows(spark):
+    pairs = [("Avon", "Bree"), ("Bree", "Cole"), ("Cole", "Avon")]
+    rows = [to_play(*pair, match_id=n) for n, pair in enumerate(pairs)]
+    assert chances(spark, rows) == chances(spark, rows[::-1])
+
+
+@pytest.mark.parametrize("n_teams", [1, 2, 4, 30])
+def test_the_top_two_are_those_of_a_full_sort(n_teams):
+    figures = np.random.default_rng(0).choice([-1, 0, 1, np.nan], (3, n_teams, 500))
+    assert np.array_equal(_top_two(*figures), np.lexsort(-figures[::-1], axis=0)[:2])
+
+
 @pytest.mark.parametrize(("n_teams", "bits"), [(1, 0), (2, 1), (4, 2), (5, 3), (300, 9)])
 def test_a_slot_keeps_every_trial_in_few_bits(n_teams, bits):
     teams = [f"team{n}" for n in range(2 * n_teams)]

@@ -6,8 +6,8 @@ of them does in each trial. Groups fill their slots first. Every pass then plays
 matches whose two slots are filled, so there are as many passes as the deepest bracket has rounds.
 Trials line up across slots, which keeps dependent outcomes consistent with each other.
 
-Only what is uncertain costs trials: finished groups are ranked once, and a slot that a single team
-fills has no picks to store or count.
+Only what is uncertain costs trials: finished groups are ranked once, played matches pass their
+slots on as they are, and a slot that a single team fills has no picks to store or count.
 """
 
 import sys
@@ -58,12 +58,12 @@ def tournament_chances(matches: DataFrame, ratings: DataFrame, seed: int = 0) ->
     sides score Poisson goals in proportion to their expected scores; a knockout match is won with
     the expected score as probability. Unknown and unnamed sides have the initial rating.
     """
-    unfinished = matches.where(~F.col("played")).select(COMPETITION).distinct()
-    rated = matches.join(unfinished, COMPETITION)
-    for side in SIDES:
-        rated = rated.join(ratings.toDF(f"team{side}", f"rating{side}"), f"team{side}", "left")
-
     with scratch_scope() as keep:
+        # Joined with a written table, one vast tournament can be split over several tasks.
+        unfinished = materialize(matches.where(~F.col("played")).select(COMPETITION).distinct())
+        rated = matches.drop("record_id", "match_date", "reported_at").join(unfinished, COMPETITION)
+        for side in SIDES:
+            rated = rated.join(ratings.toDF(f"team{side}", f"rating{side}"), f"team{side}", "left")
         rated = materialize(_with_sources(rated.fillna(INITIAL_ELO, ["rating1", "rating2"])))
         places = materialize(_group_places(rated, seed))
         results = _play_brackets(rated, places, seed)
@@ -90,19 +90,22 @@ def _with_sources(matches: DataFrame) -> DataFrame:
         matches.where(is_knockout).select(*COMPETITION, _sources("WL", "match_id"), "match_id"),
     ]
     origins = materialize(union_all(origins).distinct())
+    # Only knockout matches have placeholders, so the others need not be shuffled to look them up.
+    knockouts, others = matches.where(is_knockout), matches.where(~is_knockout)
     for side in SIDES:
         team, source = F.col(f"team{side}"), F.col(f"source{side}")
-        follows_match = is_knockout & team.rlike(r"\A[WL][0-9]+\z")
+        follows_match = team.rlike(r"\A[WL][0-9]+\z")
         wanted = F.regexp_replace(team, r"\A([WL])0+(?=[0-9]+\z)", "$1")
         known = origins.toDF("owner", f"source{side}", "origin_id")
         is_earlier = F.coalesce(F.col("origin_id") < F.col("match_id"), F.lit(True))
         is_meant = (F.col("owner") == F.col("competition_id")) & (source == wanted)
-        matches = (
-            matches.join(known, is_meant & is_knockout & is_earlier, "left")
+        knockouts = (
+            knockouts.join(known, is_meant & is_earlier, "left")
             .withColumn(f"named{side}", team.isNotNull() & source.isNull() & ~follows_match)
             .drop("owner", "origin_id")
         )
-    return matches
+        others = others.withColumn(f"named{side}", team.isNotNull())
+    return union_all([knockouts, others])
 
 
 def _sources(prefixes: str, name: Column | str) -> Column:
@@ -110,9 +113,9 @@ def _sources(prefixes: str, name: Column | str) -> Column:
 
 
 def _finals(matches: DataFrame) -> DataFrame:
-    """The sources of the winner and the loser of each competition's last final."""
+    """The sources of those who win, lose or draw each competition's last final."""
     finals = matches.where("stage = 'knockout' AND round = 'Final'").groupBy(COMPETITION)
-    return finals.agg(F.max("match_id").alias("id")).select(*COMPETITION, _sources("WL", "id"))
+    return finals.agg(F.max("match_id").alias("id")).select(*COMPETITION, _sources("WLD", "id"))
 
 
 def _group_places(matches: DataFrame, seed: int) -> DataFrame:
@@ -125,6 +128,7 @@ def _group_places(matches: DataFrame, seed: int) -> DataFrame:
     unfinished = fixtures.where(~F.col("played")).select(_GROUP).distinct()
     to_play = fixtures.join(unfinished, _GROUP, "semi").select(
         *_GROUP,
+        "match_id",
         "played",
         *[column.format(side) for column in ("team{}", "rating{}", "score{}_ft") for side in SIDES],
         ERA_POINTS.for_win(F.col("year")).alias("for_win"),
@@ -161,6 +165,10 @@ def _certain_slot(team: Column, rating: Column) -> Column:
     return F.struct(F.array(team), F.array(rating), F.lit(b"")).cast(_SLOT)
 
 
+def _nobody() -> Column:
+    return _certain_slot(F.lit(None), F.lit(INITIAL_ELO))
+
+
 def _play_brackets(matches: DataFrame, places: DataFrame, seed: int) -> DataFrame:
     """The slots of the winner and the loser of every knockout match."""
 
@@ -170,17 +178,19 @@ def _play_brackets(matches: DataFrame, places: DataFrame, seed: int) -> DataFram
         slot = _certain_slot(F.when(named, F.col(f"team{side}")), rating)
         return F.when(F.col(f"source{side}").isNull(), slot).alias(f"slot{side}")
 
+    def awaited(side: int) -> Column:
+        """Sides without a source get one that nothing fills; nulls would all meet in one task."""
+        return F.coalesce(f"source{side}", F.concat(F.lit("-"), "match_id")).alias(f"source{side}")
+
     def vacant(side: int) -> Column:
         """A group of one team has no second place, for which a match would wait forever."""
-        nobody = _certain_slot(F.lit(None), F.lit(INITIAL_ELO))
-        return F.when(F.col(f"source{side}").startswith("2"), nobody)
+        return F.when(F.col(f"source{side}").startswith("2"), _nobody())
 
     waiting = matches.where("stage = 'knockout'").select(
         *COMPETITION,
         "match_id",
         "played",
-        "source1",
-        "source2",
+        *map(awaited, SIDES),
         *map(fixed, SIDES),
         rules.winning_side().alias("winning_side"),
         F.xxhash64(F.lit(seed), *COMPETITION, "match_id").alias("seed"),
@@ -197,11 +207,30 @@ def _play_brackets(matches: DataFrame, places: DataFrame, seed: int) -> DataFram
             )
         previous, table = table, materialize(waiting)
         release(previous)
-        filled.append(materialize(_each_row(table.where(is_ready), _play_match, _FILLED)))
-        waiting = table.where(~is_ready)
+        ready, waiting = table.where(is_ready), table.where(~is_ready)
+        played_out = _each_row(ready.where(~F.col("played")), _play_match, _FILLED)
+        filled.append(materialize(played_out.union(_decided_results(ready.where("played")))))
     return union_all(filled)
 
 
+def _decided_results(matches: DataFrame) -> DataFrame:
+    """The slots of the winner and the loser of played matches.
+
+    After a draw both are nobody, and the two sides that played are kept under the role "D".
+    """
+    side, first, second = F.col("winning_side"), F.col("slot1"), F.col("slot2")
+    slots = [
+        ("W", F.coalesce(rules.of_side(side, first, second), _nobody())),
+        ("L", F.coalesce(rules.of_side(side, second, first), _nobody())),
+        *[("D", F.when(side.isNull(), slot)) for slot in (first, second)],
+    ]
+    results = [
+        F.struct(F.concat(F.lit(role), "match_id").alias("source"), slot.alias("slot"))
+        for role, slot in slots
+    ]
+    return matches.select(*COMPETITION, F.inline(F.array(*results))).where("slot IS NOT NULL")
+
+
 def _shares(slots: DataFrame, event: Column) -> DataFrame:
     """Each team's chance of filling some slot; slots of different events are independent."""
     teams = F.col("slot.teams")
@@ -238,6 +267,8 @@ def _count_fills(event: dict) -> list[dict]:
 
 def _play_group(fixtures: pa.Table) -> pa.Table:
     """The slots of an unfinished group's first and second place."""
+    # Each match gets the same random numbers in whatever order the rows arrive.
+    fixtures = fixtures.sort_by("match_id")
 
     def of_sides(column: str) -> list[list]:
         return [fixtures[column.format(side)].to_pylist() for side in SIDES]
@@ -254,8 +285,8 @@ def _play_group(fixtures: pa.Table) -> pa.Table:
 
     def totals(which: np.ndarray, goals: np.ndarray) -> np.ndarray:
         """Per team and trial: points, goals for and goals against."""
-        wins, losses = goals > goals[::-1], goals < goals[::-1]
-        points, counted = wins * group["for_win"] + (wins == losses), np.nan_to_num(goals)
+        wins, counted = goals > goals[::-1], np.nan_to_num(goals)
+        points = wins * np.int8(group["for_win"]) + (wins == wins[::-1])
         sums = np.zeros((3, len(teams), goals.shape[2]), goals.dtype)
         for total, figure in zip(sums, (points, counted, counted[::-1])):
             for team, values in zip(codes[:, which].ravel(), chain(*figure)):
@@ -270,9 +301,8 @@ def _play_group(fixtures: pa.Table) -> pa.Table:
     leaders, block = [], max(_CELLS_PER_BLOCK // len(fixtures), 1)
     for done in range(0, TRIALS, block):
         goals = chance.poisson(means[:, :, None], (*means.shape, min(block, TRIALS - done)))
-        points, scored, conceded = so_far + totals(~played, goals)
-        # Figures that are wholly unknown rank last; the stable sort leaves ties in order of name.
-        leaders.append(np.lexsort((-scored, conceded - scored, -points), axis=0)[:2])
+        points, scored, conceded = so_far + totals(~played, goals.astype(np.int32))
+        leaders.append(_top_two(points, scored - conceded, scored))
 
     places = [
         {**group, "source": f"{place}{group['letter']}", "slot": _slot(teams, ratings, picks)}
@@ -281,17 +311,29 @@ def _play_group(fixtures: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(places, _ARROW_SCHEMAS[_FILLED])
 
 
+def _top_two(*figures: np.ndarray) -> np.ndarray:
+    """Per trial, the two best teams by one figure after the other, without sorting the rest.
+
+    Figures that are wholly unknown rank last, and ties go to the earlier team.
+    """
+    figures = [np.fmax(figure, -np.inf) for figure in figures]
+    leaders, remaining = [], np.ones(figures[0].shape, bool)
+    for _ in range(min(2, len(remaining))):
+        level = remaining.copy()
+        for figure in figures:
+            level &= figure == np.where(level, figure, -np.inf).max(axis=0)
+        leaders.append(level.argmax(axis=0))
+        remaining &= np.arange(len(remaining))[:, None] != leaders[-1]
+    return np.array(leaders)
+
+
 def _play_match(match: dict) -> list[dict]:
-    """The slots of a match's winner and loser; both are nobody if it was played and drawn."""
+    """The slots of an unplayed match's winner and loser."""
     first, second = match["slot1"], match["slot2"]
-    teams = [*first["teams"], *second["teams"], None]
-    ratings = np.array([*first["ratings"], *second["ratings"], INITIAL_ELO])
+    teams = [*first["teams"], *second["teams"]]
+    ratings = np.array([*first["ratings"], *second["ratings"]])
     sides = np.array(np.broadcast_arrays(_picks(first), _picks(second) + len(first["teams"])))
-    if not match["played"]:
-        first_wins = _generator(match["seed"]).random(TRIALS) < _expected_score(*ratings[sides])
-    else:
-        first_wins = match["winning_side"] == 1
-        sides = sides if match["winning_side"] else np.full_like(sides, len(teams) - 1)
+    first_wins = _generator(match["seed"]).random(TRIALS) < _expected_score(*ratings[sides])
     return [
         {**match, "source": f"{role}{match['match_id']}", "slot": _slot(teams, ratings, picks)}
         for role, picks in zip("WL", np.where(first_wins, sides, sides[::-1]))
